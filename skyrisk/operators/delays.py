@@ -1,0 +1,35 @@
+"""Flights labelled with the delay that was reported for them.
+
+A flight is an aircraft, a callsign and a UTC date.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyrisk.functions.times import utc_date
+from skyrisk.operators.flights import require
+from skyrisk.operators.picking import keep_greatest, keep_least
+from skyrisk.sources.messages import ARRIVAL_ORDER, decode_enriched
+
+FLIGHT = ("icao24", "callsign", "flight_date")
+
+# A flight counts as delayed from this many minutes on.
+DELAYED_MINUTES = 15
+
+
+def final_delays(reports: DataFrame) -> DataFrame:
+    """The latest report of each flight, unless it leaves the delay unknown."""
+    latest = keep_greatest(require(reports, *FLIGHT), FLIGHT, ["reported_at", "report_id"])
+    known = require(latest, "delay_minutes")
+    return known.withColumn("delayed", F.col("delay_minutes") >= DELAYED_MINUTES)
+
+
+def labelled_flights(messages: DataFrame, reports: DataFrame, *fields: str) -> DataFrame:
+    """Each flight with a known delay, and the `fields` of its first message that has weather.
+
+    The first message is what would have been known when a prediction was still of use.
+    """
+    records = decode_enriched(messages, "icao24", "callsign", "timestamp", "weather_code", *fields)
+    dated = require(records.withColumn("flight_date", utc_date("timestamp")), *FLIGHT, "weather")
+    examples = keep_least(dated.select(*FLIGHT, *ARRIVAL_ORDER, *fields), FLIGHT, ARRIVAL_ORDER)
+    return examples.drop(*ARRIVAL_ORDER).join(final_delays(reports), list(FLIGHT))

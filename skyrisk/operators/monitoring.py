@@ -1,0 +1,70 @@
+"""Windowed statistics and alerts over messages. Each works on a table and on a stream.
+
+Windows follow `msg_time`, the arrival at the broker. It stands for processing time, yet gives
+the same result whenever a topic is read again.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyrisk.functions.risk import HIGH
+from skyrisk.operators.flights import airborne, imperial_units
+from skyrisk.sources.messages import MESSAGE_ID, decode_enriched, decode_flights
+
+WINDOW_LENGTH = "30 seconds"
+
+COUNTRY_FIELDS = ("origin_country", "on_ground", "baro_altitude", "velocity")
+
+
+def country_statistics(flights: DataFrame, time: str, length: str = WINDOW_LENGTH) -> DataFrame:
+    """Airborne traffic, altitude and speed per country and window of `time`."""
+    statistics = (
+        imperial_units(airborne(flights))
+        .groupBy("origin_country", F.window(time, length))
+        .agg(
+            F.count("*").alias("flight_count"),
+            F.avg("altitude_ft").alias("avg_altitude_ft"),
+            F.avg("speed_mph").alias("avg_speed_mph"),
+            F.max("altitude_ft").alias("max_altitude_ft"),
+        )
+    )
+    return _with_window_bounds(statistics)
+
+
+def country_windows(raw: DataFrame, length: str = WINDOW_LENGTH) -> DataFrame:
+    """The `country_statistics` of raw messages by their arrival."""
+    return country_statistics(decode_flights(raw, *COUNTRY_FIELDS), "msg_time", length)
+
+
+def risk_windows(enriched: DataFrame, length: str = WINDOW_LENGTH) -> DataFrame:
+    """Messages and mean weather per stated risk level and window; unreadable ones have no level."""
+    fields = ("risk_level", "delay_probability", "temperature", "wind_speed")
+    statistics = (
+        decode_enriched(enriched, *fields, keep_malformed=True)
+        .groupBy("risk_level", F.window("msg_time", length))
+        .agg(
+            F.count("*").alias("flight_count"),
+            F.avg("delay_probability").alias("avg_delay_prob"),
+            F.avg("temperature").alias("avg_temp"),
+            F.avg("wind_speed").alias("avg_wind_speed"),
+        )
+    )
+    return _with_window_bounds(statistics)
+
+
+def alerts(enriched: DataFrame) -> DataFrame:
+    """One alert for each HIGH risk message."""
+    flight = ("callsign", "origin_country", "latitude", "longitude")
+    fields = (*flight, "temperature", "wind_speed", "weather_main", "delay_probability")
+    return (
+        decode_enriched(enriched, *fields, "risk_level")
+        .where(F.col("risk_level") == HIGH)
+        .select(*MESSAGE_ID, *fields)
+        .withColumnRenamed("weather_main", "weather_condition")
+    )
+
+
+def _with_window_bounds(statistics: DataFrame) -> DataFrame:
+    key, _, *measures = statistics.columns
+    bounds = (F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
+    return statistics.select(key, *bounds, *measures)
