@@ -1,5 +1,7 @@
 """Filters and projections of flight records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from skyrisk.functions.flights import is_airborne, is_locatable_airborne
@@ -8,6 +10,9 @@ from skyrisk.functions.units import feet, mph
 from skyrisk.operators.picking import keep_least
 
 RECORD_ID = ("snapshot_id", "pos")
+AIRCRAFT = ("icao24",)
+# Tells apart the aircraft that share an address, as long as they send a callsign.
+AIRCRAFT_AND_CALLSIGN = ("icao24", "callsign")
 
 
 def require(rows: DataFrame, *columns: str) -> DataFrame:
@@ -40,10 +45,12 @@ def distinct_records(states: DataFrame, *columns: str) -> DataFrame:
     return states.select(*RECORD_ID, *columns).distinct()
 
 
-def aircraft_series(states: DataFrame, *columns: str, time: str = "snapshot_time") -> DataFrame:
+def aircraft_series(
+    states: DataFrame, *columns: str, time: str = "snapshot_time", keys: Sequence[str] = AIRCRAFT
+) -> DataFrame:
     """Select `columns` of one record per aircraft and `time`: the one stored first.
 
     This also bounds how many rows an address shared by many aircraft has in a span of time.
     """
-    known = require(states, "icao24", time).select("icao24", time, *RECORD_ID, *columns)
-    return keep_least(known, ["icao24", time], RECORD_ID)
+    selected = dict.fromkeys((*keys, time, *RECORD_ID, *columns))
+    return keep_least(require(states, *keys, time).select(*selected), [*keys, time], RECORD_ID)

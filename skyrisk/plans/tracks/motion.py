@@ -1,14 +1,14 @@
 """Legs, impossible jumps and holding patterns in each aircraft's successive positions."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrisk.functions.flights import is_airborne
 from skyrisk.functions.geo import EARTH_RADIUS_KM, great_circle_km, turn_hundredths
-from skyrisk.operators.flights import RECORD_ID, airborne, aircraft_series, require
+from skyrisk.operators.flights import AIRCRAFT, RECORD_ID, airborne, aircraft_series, require
 from skyrisk.operators.sequences import Fold, collapse_runs, with_previous
 from skyrisk.sources.tables import read_table
 
@@ -27,41 +27,42 @@ def step_km() -> Column:
     return great_circle_km("previous.latitude", "previous.longitude", "latitude", "longitude")
 
 
-def leg_points(states: DataFrame, *columns: str, max_gap: int = LEG_MAX_GAP_SECONDS) -> DataFrame:
+def leg_points(states: DataFrame, *columns: str, keys: Sequence[str] = AIRCRAFT) -> DataFrame:
     """The airborne positions of each aircraft, with the `previous` one of the same leg.
 
-    A leg ends when the aircraft touches down, changes callsign or is unseen for over `max_gap`
-    seconds. Both the points and `previous` also carry `columns`.
+    A leg ends when the aircraft touches down, changes callsign or is unseen for over
+    `LEG_MAX_GAP_SECONDS`. Both the points and `previous` also carry `columns`.
     """
-    carried = ("callsign", "on_ground", "latitude", "longitude", *columns)
-    series = aircraft_series(require(states, "on_ground", "latitude", "longitude"), *carried)
+    fix = ("on_ground", "latitude", "longitude")
+    carried = ("callsign", *fix, *columns)
+    series = aircraft_series(require(states, *fix), *carried, keys=keys)
     previous = F.col("previous")
     same_leg = ~previous.on_ground & (previous.callsign == F.col("callsign"))
     return (
-        with_previous(series, ["icao24"], "snapshot_time", max_gap, carried)
+        with_previous(series, keys, "snapshot_time", LEG_MAX_GAP_SECONDS, carried)
         .where(is_airborne())
         .withColumn("previous", F.when(same_leg, previous))
     )
 
 
-def summarise_legs(points: DataFrame, extra: Mapping[str, Fold]) -> DataFrame:
-    """Reduce `leg_points` to one row per leg with its span, its length and `extra` measures."""
-    measures = {
-        "start_time": Fold(F.min, "snapshot_time"),
-        "end_time": Fold(F.max, "snapshot_time"),
-        "callsign": Fold(F.min, "callsign"),
-        "points": Fold(F.sum, F.lit(1)),
-        "distance_km": Fold(F.sum, F.zeroifnull(step_km())),
-        **extra,
-    }
+def summarise_legs(
+    points: DataFrame, measures: Mapping[str, Fold], keys: Sequence[str] = AIRCRAFT
+) -> DataFrame:
+    """Reduce `leg_points` to one row per leg, with its time span and `measures`."""
+    span = {"start_time": Fold(F.min, "snapshot_time"), "end_time": Fold(F.max, "snapshot_time")}
     continues = F.col("previous").isNotNull()
-    return collapse_runs(points, ["icao24"], "snapshot_time", continues, measures)
+    return collapse_runs(points, keys, "snapshot_time", continues, {**span, **measures})
 
 
 def cut_legs(states: DataFrame) -> DataFrame:
     """Each aircraft's flight legs with their duration, distance and top altitude."""
-    points = leg_points(states, "baro_altitude")
-    return summarise_legs(points, {"max_altitude_m": Fold(F.max, "baro_altitude")})
+    measures = {
+        "callsign": Fold(F.min, "callsign"),
+        "points": Fold(F.sum, F.lit(1)),
+        "distance_km": Fold(F.sum, F.zeroifnull(step_km())),
+        "max_altitude_m": Fold(F.max, "baro_altitude"),
+    }
+    return summarise_legs(leg_points(states, "baro_altitude"), measures)
 
 
 def find_jumps(states: DataFrame, max_speed_ms: float = MAX_PLAUSIBLE_SPEED_MS) -> DataFrame:
@@ -70,7 +71,7 @@ def find_jumps(states: DataFrame, max_speed_ms: float = MAX_PLAUSIBLE_SPEED_MS)
     reach = math.ceil(_HALF_CIRCUMFERENCE_M / max_speed_ms)
     position = ("latitude", "longitude")
     series = aircraft_series(require(states, *position), *position, time="time_position")
-    steps = with_previous(series, ["icao24"], "time_position", reach, position).select(
+    steps = with_previous(series, AIRCRAFT, "time_position", reach, position).select(
         "icao24",
         "time_position",
         *RECORD_ID,
@@ -86,7 +87,7 @@ def find_holding(states: DataFrame) -> DataFrame:
     """The unbroken runs of sharp turns to one side that add up to a full circle."""
     carried = ("callsign", "true_track")
     series = aircraft_series(require(airborne(states), "true_track"), *carried)
-    steps = with_previous(series, ["icao24"], "snapshot_time", TURN_MAX_SECONDS, carried).select(
+    steps = with_previous(series, AIRCRAFT, "snapshot_time", TURN_MAX_SECONDS, carried).select(
         "icao24",
         F.col("previous.snapshot_time").alias("start_time"),
         F.col("snapshot_time").alias("end_time"),
@@ -97,8 +98,8 @@ def find_holding(states: DataFrame) -> DataFrame:
 
     previous, turn = F.col("previous"), F.col("turn")
     circles = collapse_runs(
-        with_previous(turns, ["icao24"], "end_time", TURN_MAX_SECONDS, ["turn"]),
-        keys=["icao24"],
+        with_previous(turns, AIRCRAFT, "end_time", TURN_MAX_SECONDS, ["turn"]),
+        keys=AIRCRAFT,
         order="end_time",
         continues=(previous.end_time == F.col("start_time")) & (previous.turn * turn > 0),
         folds={

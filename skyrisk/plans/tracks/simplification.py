@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrisk.functions.times import utc_date
-from skyrisk.operators.flights import RECORD_ID, require
-from skyrisk.operators.picking import keep_least
+from skyrisk.operators.flights import aircraft_series, require
 from skyrisk.session import ship_with_tasks
 from skyrisk.sources.tables import read_table
 
@@ -30,10 +29,8 @@ def simplify_tracks(states: DataFrame, tolerance: float = TOLERANCE_DEGREES) ->
     A track is one aircraft, callsign and UTC day. It has one point per second at most, so no
     track exceeds 86,400 points, however many aircraft share its address.
     """
-    located = require(states, "icao24", "latitude", "longitude")
-    points = keep_least(
-        located.select(*_FLIGHT, *_POINT, *RECORD_ID), [*_FLIGHT, "snapshot_time"], RECORD_ID
-    ).select(*_FLIGHT, *_POINT)
+    located = require(states, "latitude", "longitude")
+    points = aircraft_series(located, *_POINT, keys=_FLIGHT).select(*_FLIGHT, *_POINT)
     tracks = points.groupBy(*_FLIGHT, utc_date("snapshot_time").alias("day")).agg(
         F.sort_array(F.collect_list(F.struct(*_POINT))).alias("points")
     )
