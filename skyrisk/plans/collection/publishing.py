@@ -3,7 +3,7 @@
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrisk.functions.risk import UNKNOWN_LEVEL
@@ -70,13 +70,9 @@ def republish_latest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(records: DataFrame, topic: Topic, beside: tuple[str, ...]) -> dict[str, int]:
-    counts = Observation()
-    counted = records.observe(
-        counts,
-        F.count("icao24").alias("published"),
-        F.count_if(F.col("icao24").isNull()).alias("refused"),
-    )
-    messages = encode_messages(counted, F.col("json"), F.current_timestamp(), beside)
+    messages = encode_messages(records, F.col("json"), F.current_timestamp(), beside)
     topic.publish(messages, uuid.uuid4().hex)
-    log.info("published %(published)d records, refused %(refused)d without a key", counts.get)
-    return counts.get
+    keyless = F.count_if(F.col("icao24").isNull())
+    counts = records.agg(F.count("icao24").alias("published"), keyless.alias("refused")).first()
+    log.info("published %d records, refused %d without a key", *counts)
+    return counts.asDict()

@@ -2,6 +2,7 @@
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,15 +40,19 @@ class EnrichedHistory:
             records = require(unpack_archives(archives.where("readable")), "icao24", "timestamp")
             dated = records.withColumn("flight_date", utc_date("timestamp"))
             self.records.merge(dated.select(*self.records.schema.names), _newest_records)
-            self.files.merge(archives.select("file_name", "readable"), _latest_verdicts)
+            self.files.merge(archives.select("file_name", "readable"), _latest_status)
 
     def load_folder(self, archive_folder: str) -> None:
-        """Load those of a folder's enriched archives that have not been read successfully yet."""
-        names = list_archives(self.spark, archive_folder)
-        listed = self.spark.createDataFrame([(name,) for name in names], "file_name string")
+        """Load those of a folder's enriched archives that have not been read successfully yet.
+
+        They are first noted as unreadable, which is how a file without any text stays.
+        """
+        names = pa.array(list_archives(self.spark, archive_folder), pa.string())
+        listed = self.spark.createDataFrame(pa.table({"file_name": names}))
         pending = listed.join(self.files.read().where("readable"), "file_name", "left_anti")
         pending_names = [name for (name,) in pending.collect()]
         log.info("loading %d of %d archives in %s", len(pending_names), len(names), archive_folder)
+        self.files.merge(pending.withColumn("readable", F.lit(False)), _latest_status)
         self.load(read_archives(self.spark, archive_folder, pending_names))
 
     def unreadable_files(self) -> DataFrame:
@@ -105,5 +110,5 @@ def _newest_records(records: DataFrame) -> DataFrame:
     return keep_greatest(records, _FLIGHT_RECORD_KEY, ["file_name", -F.col("pos")])
 
 
-def _latest_verdicts(files: DataFrame) -> DataFrame:
+def _latest_status(files: DataFrame) -> DataFrame:
     return keep_greatest(files, ["file_name"], ["is_change", ~F.col("readable")])

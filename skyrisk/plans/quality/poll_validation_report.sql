@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         poll_id,
         CASE WHEN json_valid(payload) THEN payload END AS doc,
@@ -25,4 +25,4 @@ SELECT
     ]) AS no_position,
     CASE WHEN outcome = 'ok' THEN json_type(doc, '$.time') IN ('BIGINT', 'UBIGINT') IS true END
         AS has_time
-FROM judged
+FROM checked

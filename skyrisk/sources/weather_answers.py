@@ -27,7 +27,7 @@ def decode_weather(answers: DataFrame) -> DataFrame:
     The measures of a failed lookup are null.
     """
     parsed = expand_object(answers, F.col("payload"), _PAYLOAD)
-    judged = parsed.withColumn("outcome", answer_outcome(F.col("current").isNotNull(), "no_weather"))
+    checked = parsed.withColumn("outcome", answer_outcome(F.col("current").isNotNull(), "no_weather"))
     found = F.when(F.col("outcome") == OK, F.col("current"))
     measures = {name: found[sent_as] for name, sent_as in _SENT_AS.items()}
-    return judged.withColumns(measures).drop("payload", "current", "malformed")
+    return checked.withColumns(measures).drop("payload", "current", "malformed")

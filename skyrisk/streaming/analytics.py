@@ -16,7 +16,17 @@ from skyrisk.sources.topics import (
     raw_topic,
     read_message_stream,
 )
-from skyrisk.streaming.job import AS_SOON_AS_POSSIBLE, Flow, StreamingJob, to_batches, to_parquet
+from skyrisk.streaming.job import (
+    AS_SOON_AS_POSSIBLE,
+    Flow,
+    StreamingJob,
+    to_batches,
+    to_console,
+    to_parquet,
+)
+
+RISK_STATS_INTERVAL = "10 seconds"
+ALERTS_INTERVAL = "5 seconds"
 
 
 class _CompleteStatistics(StreamingJob):
@@ -30,19 +40,28 @@ class _CompleteStatistics(StreamingJob):
         self, name: str, statistics: DataFrame, order: Column, interval: str, folder: str
     ) -> None:
         super().__init__(statistics.sparkSession, folder)
-        self.table = MergeTable(self.spark, f"{folder}/{name}", statistics.schema)
-        self._order = order
-        self._flow = Flow(name, to_batches(statistics, self._store, "complete"), interval)
+        self._name = name
+        self._statistics = statistics
+        self._order = (order, "window_start")
+        self._interval = interval
+        self._table = MergeTable(self.spark, f"{folder}/{name}", statistics.schema)
 
     def flows(self) -> list[Flow]:
-        return [self._flow]
+        writer = to_batches(self._statistics, self._store, "complete")
+        return [Flow(self._name, writer, self._interval)]
+
+    def console_flow(self) -> Flow:
+        """A flow that prints the top of the result."""
+        writer = to_console(self._statistics.orderBy(*self._order), "complete")
+        return Flow(f"{self._name}_console", writer, self._interval)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._table.read()
 
     def _store(self, statistics: DataFrame, label: str) -> None:
+        # Sorting samples its input first; the cache keeps that from updating the state twice.
         with cached(statistics):
-            self.table.replace(statistics.orderBy(self._order, "window_start"))
+            self._table.replace(statistics.orderBy(*self._order))
 
 
 class CountryStats(_CompleteStatistics):
@@ -58,7 +77,7 @@ class RiskStats(_CompleteStatistics):
 
     def __init__(self, enriched: DataFrame, folder: str) -> None:
         order = F.asc("risk_level")
-        super().__init__("risk_stats", risk_windows(enriched), order, "10 seconds", folder)
+        super().__init__("risk_stats", risk_windows(enriched), order, RISK_STATS_INTERVAL, folder)
 
 
 class HighRiskAlerts(StreamingJob):
@@ -70,17 +89,27 @@ class HighRiskAlerts(StreamingJob):
         self._path = f"{folder}/alerts"
 
     def flows(self) -> list[Flow]:
-        return [Flow("alerts", to_parquet(self._alerts, self._path), "5 seconds")]
+        return [Flow("alerts", to_parquet(self._alerts, self._path), ALERTS_INTERVAL)]
+
+    def console_flow(self) -> Flow:
+        """A flow that prints new alerts."""
+        return Flow("alerts_console", to_console(self._alerts), ALERTS_INTERVAL)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self._alerts.schema).parquet(self._path)
 
 
 class Analytics(StreamingJob):
-    """All three outputs as one application."""
+    """All three outputs as one application, which with `console` also prints them."""
 
     def __init__(
-        self, spark: SparkSession, raw: Topic, enriched: Topic, folder: str, start: str = EARLIEST
+        self,
+        spark: SparkSession,
+        raw: Topic,
+        enriched: Topic,
+        folder: str,
+        start: str = EARLIEST,
+        console: bool = False,
     ) -> None:
         super().__init__(spark, folder)
         flights = read_message_stream(spark, raw, start, f"{folder}/bookmarks/raw")
@@ -88,9 +117,12 @@ class Analytics(StreamingJob):
         self.country_stats = CountryStats(flights, folder)
         self.risk_stats = RiskStats(scored, folder)
         self.alerts = HighRiskAlerts(scored, folder)
+        self._console = console
 
     def flows(self) -> list[Flow]:
-        return [*self.country_stats.flows(), *self.risk_stats.flows(), *self.alerts.flows()]
+        parts = (self.country_stats, self.risk_stats, self.alerts)
+        printed = [part.console_flow() for part in parts] if self._console else []
+        return [flow for part in parts for flow in part.flows()] + printed
 
     def read(self) -> DataFrame:
         """For reconciling with the topics: the rows and messages behind each output and label."""

@@ -65,6 +65,11 @@ def to_parquet(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
+def to_console(stream: DataFrame, mode: str = "append", rows: int = 20) -> DataStreamWriter:
+    """Print the first `rows` of each micro-batch in full width."""
+    return stream.writeStream.format("console").outputMode(mode).options(truncate=False, numRows=rows)
+
+
 def to_batches(
     stream: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append"
 ) -> DataStreamWriter:

@@ -39,10 +39,10 @@ class EventTimeCountryStats(StreamingJob):
     ) -> None:
         super().__init__(raw.sparkSession, folder)
         flights = decode_flights(raw, "timestamp", *COUNTRY_FIELDS, keep_malformed=True)
-        judged = flights.withColumn("reason", _reason_to_set_aside(max_delay))
-        self._set_aside = require(judged, "reason").select(*MESSAGE.names, "reason")
+        checked = flights.withColumn("reason", _reason_to_set_aside(max_delay))
+        self._set_aside = require(checked, "reason").select(*MESSAGE.names, "reason")
         on_time = (
-            judged.where(F.col("reason").isNull())
+            checked.where(F.col("reason").isNull())
             .withColumn("event_time", F.timestamp_seconds("timestamp"))
             .withWatermark("event_time", f"{max_delay + max_disorder} seconds")
         )
