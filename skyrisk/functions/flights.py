@@ -12,14 +12,14 @@ UNKNOWN_COUNTRY = "Unknown"
 LOW_ALTITUDE_M = 3000
 MEDIUM_ALTITUDE_M = 10_000
 
-_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# Unicode has no white space beyond the ideographic space, U+3000.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def normalize_callsign(callsign: ColumnOrName = "callsign") -> Column:
     """`N/A` if no callsign was sent; otherwise the callsign without its padding."""
     callsign = as_column(callsign)
-    stripped = F.regexp_replace(callsign, rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}+\z", "")
-    return F.when(callsign != "", stripped).otherwise(NO_CALLSIGN)
+    return F.when(callsign != "", F.btrim(callsign, F.lit(_WHITE_SPACE))).otherwise(NO_CALLSIGN)
 
 
 def is_airborne() -> Column:

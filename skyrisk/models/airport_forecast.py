@@ -2,7 +2,6 @@
 
 import logging
 from datetime import timedelta
-from itertools import product
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +19,7 @@ from skyrisk.models.training import (
     weather_hazards,
 )
 from skyrisk.operators.flights import require
-from skyrisk.operators.weather import airport_cells, by_cell, weather_on_the_hour
+from skyrisk.operators.weather import airport_cells, by_cell, spread_over_cells, weather_on_the_hour
 from skyrisk.session import cut_lineage, scratch_folder
 from skyrisk.sources.tables import read_tables
 
@@ -38,20 +37,13 @@ def airport_hours(airports: DataFrame, observations: DataFrame) -> DataFrame:
     hourly = weather_on_the_hour(
         by_cell(observations, *WEATHER_INPUTS, (risk_level() == HIGH).alias("is_high"))
     )
-    # Each airport looks at the nine cells around it now, and at its own an hour back and ahead.
-    looks = [(*step, 0) for step in product((-1, 0, 1), repeat=2)] + [(0, 0, -1), (0, 0, 1)]
-    listed = F.array(*[F.struct(*map(F.lit, look)) for look in looks])
-    watched = (
-        airport_cells(airports)
-        .select("*", F.inline(listed).alias("north", "east", "ahead"))
-        .withColumn("cell_lat", F.col("cell_lat") + F.col("north"))
-        .withColumn("cell_lon", F.col("cell_lon") + F.col("east"))
-    )
-    ahead, is_high = F.col("ahead"), F.col("is_high")
-    is_own = (F.col("north") == 0) & (F.col("east") == 0)
+    watched = spread_over_cells(airport_cells(airports))
+    ahead, is_high, is_own = F.col("ahead"), F.col("is_high"), F.col("is_own")
     seen_from = F.timestamp_seconds(F.unix_seconds("check_time") - ahead * HOUR)
     return (
         hourly.join(watched, list(CELL))
+        .withColumn("ahead", F.explode(F.lit([-1, 0, 1])))
+        .where(is_own | (ahead == 0))
         .groupBy("airport_id", seen_from.alias("check_time"))
         .agg(
             F.max(F.when(is_own & (ahead == 0), F.struct(*WEATHER_INPUTS, is_high))).alias("now"),

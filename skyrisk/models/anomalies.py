@@ -8,7 +8,7 @@ be explained: it names the trait that stands out, and by how much.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrisk.functions.geo import WHOLE_GLOBE, earth_centred_km, turn_hundredths
+from skyrisk.functions.geo import EARTH_RADIUS_KM, WHOLE_GLOBE, earth_centred_km, turn_hundredths
 from skyrisk.operators.flights import AIRCRAFT_AND_CALLSIGN, within_bbox
 from skyrisk.operators.sequences import Fold
 from skyrisk.plans.tracks.motion import MAX_PLAUSIBLE_SPEED_MS, leg_points, step_km, summarise_legs
@@ -21,13 +21,12 @@ TRAITS = {
     "detour_km": 10.0,
     "turning_degrees": 90.0,
     "descent_rate_ms": 2.0,
-    "reclimb_m": 150.0,
-    "speed_change_ms": 15.0,
+    "reclimb_m": 300.0,
 }
 UNUSUAL_SCORE = 2.0
 
-# Altitude that changes faster than this is a faulty reading, not behaviour.
-_MAX_PLAUSIBLE_CLIMB_MS = 60
+# A vertical rate within this is level flight.
+_LEVEL_FLIGHT_MS = 1.0
 _NORMS = "trait string, median double, deviation double"
 
 
@@ -37,21 +36,23 @@ def describe_legs(states: DataFrame) -> DataFrame:
     - `detour_km`: the distance flown beyond the straight way, as in a diversion.
     - `turning_degrees`: all turns added up, as in holding.
     - `descent_rate_ms`: the steepest descent.
-    - `reclimb_m`: the height regained after descending, as in a go-around.
-    - `speed_change_ms`: the sharpest change of speed, per minute.
+    - `reclimb_m`: the height lost and regained by a leg that climbs after descending.
     """
     has_fix = (F.col("latitude") != 0) & (F.col("longitude") != 0)
-    motion = ("baro_altitude", "velocity", "true_track")
     located = within_bbox(states, WHOLE_GLOBE).where(has_fix)
-    points = leg_points(located, *motion, keys=AIRCRAFT_AND_CALLSIGN)
-    legs = summarise_legs(points, _leg_measures(), AIRCRAFT_AND_CALLSIGN)
-
-    straight_km = F.sqrt(sum(F.col(f"shift_{axis}") ** 2 for axis in "xyz"))
-    # A leg that only climbs and then descends has climbed exactly from its start to its top.
-    reclimb = F.col("climbed_m") - (F.col("top_m") - F.col("opening.baro_altitude"))
-    derived = {"detour_km": F.col("flown_km") - straight_km, "reclimb_m": reclimb}
-    traits = [F.greatest(derived.get(name, F.col(name)), F.lit(0.0)).alias(name) for name in TRAITS]
-    return legs.select(*AIRCRAFT_AND_CALLSIGN, "start_time", "end_time", "points", *traits)
+    points = leg_points(located, "vertical_rate", "true_track", keys=AIRCRAFT_AND_CALLSIGN)
+    legs = summarise_legs(points, _path_measures() | _height_measures(), AIRCRAFT_AND_CALLSIGN)
+
+    chord = F.sqrt(sum(F.col(f"shift_{axis}") ** 2 for axis in "xyz"))
+    straight_km = 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1)))
+    climbs_again = F.col("last_climb") > F.col("first_descent")
+    derived = {
+        "detour_km": F.col("flown_km") - straight_km,
+        "reclimb_m": F.when(climbs_again, F.least("climbed_m", "descended_m")),
+    }
+    traits = [F.greatest(name, F.lit(0.0)).alias(name) for name in TRAITS]
+    leg = (*AIRCRAFT_AND_CALLSIGN, "start_time", "end_time", "points")
+    return legs.withColumns(derived).select(*leg, *traits)
 
 
 def learn_norms(legs: DataFrame, model_path: str) -> None:
@@ -95,31 +96,37 @@ def flight_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_legs(legs, model_path)
 
 
-def _leg_measures() -> dict[str, Fold]:
+def _path_measures() -> dict[str, Fold]:
     previous = F.col("previous")
-    seconds = F.col("snapshot_time") - previous.snapshot_time
-    is_flown = 1000 * step_km() / seconds <= MAX_PLAUSIBLE_SPEED_MS
+    is_flown = 1000 * step_km() / _step_seconds() <= MAX_PLAUSIBLE_SPEED_MS
     here = earth_centred_km("latitude", "longitude")
     before = earth_centred_km(previous.latitude, previous.longitude)
-
-    height_change = F.col("baro_altitude") - previous.baro_altitude
-    is_climbable = F.abs(height_change) / seconds <= _MAX_PLAUSIBLE_CLIMB_MS
-    climb = F.when(is_climbable, height_change)
-    opening = F.struct(previous.snapshot_time.alias("time"), previous.baro_altitude.alias("baro_altitude"))
-
-    is_speed = F.greatest("velocity", previous.velocity) <= MAX_PLAUSIBLE_SPEED_MS
-    speed_change = F.abs(F.col("velocity") - previous.velocity) / F.greatest(seconds / 60, F.lit(1))
+    shifts = {
+        f"shift_{axis}": Fold(F.sum, F.when(is_flown, end - start))
+        for axis, start, end in zip("xyz", before, here)
+    }
+    turn = F.abs(turn_hundredths(previous.true_track, "true_track")) / 100
     return {
         "points": Fold(F.sum, F.lit(1)),
         "flown_km": Fold(F.sum, F.when(is_flown, step_km())),
-        **{
-            f"shift_{axis}": Fold(F.sum, F.when(is_flown, end - start))
-            for axis, start, end in zip("xyz", before, here)
-        },
-        "turning_degrees": Fold(F.sum, F.abs(turn_hundredths(previous.true_track, "true_track")) / 100),
-        "descent_rate_ms": Fold(F.max, -climb / seconds),
-        "climbed_m": Fold(F.sum, F.when(climb > 0, climb)),
-        "top_m": Fold(F.max, F.when(is_climbable, F.greatest("baro_altitude", previous.baro_altitude))),
-        "opening": Fold(F.min, F.when(is_climbable, opening)),
-        "speed_change_ms": Fold(F.max, F.when(is_speed, speed_change)),
+        "turning_degrees": Fold(F.sum, turn),
+        **shifts,
     }
+
+
+def _height_measures() -> dict[str, Fold]:
+    """These rest on the reported vertical rate, which has none of the altitude's spikes."""
+    rate = (F.col("vertical_rate") + F.col("previous.vertical_rate")) / 2
+    change = rate * _step_seconds()
+    is_descending, is_climbing = rate < -_LEVEL_FLIGHT_MS, rate > _LEVEL_FLIGHT_MS
+    return {
+        "descent_rate_ms": Fold(F.max, -rate),
+        "climbed_m": Fold(F.sum, F.when(is_climbing, change)),
+        "descended_m": Fold(F.sum, F.when(is_descending, -change)),
+        "first_descent": Fold(F.min, F.when(is_descending, F.col("snapshot_time"))),
+        "last_climb": Fold(F.max, F.when(is_climbing, F.col("snapshot_time"))),
+    }
+
+
+def _step_seconds() -> Column:
+    return F.col("snapshot_time") - F.col("previous.snapshot_time")

@@ -17,7 +17,7 @@ from skyrisk.functions.weather_codes import CONDITIONS
 from skyrisk.models.training import Trained, feature_vector, fit_and_save
 from skyrisk.operators.flights import require
 from skyrisk.session import cut_lineage, scratch_folder
-from skyrisk.sources.archives import parse_archives, unpack_archives
+from skyrisk.sources.archives import archived_records
 from skyrisk.sources.messages import MESSAGE_ID, decode_enriched
 from skyrisk.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def train_risk_model(records: DataFrame, model_path: str) -> None:
 
 def train_on_archives(texts: DataFrame, model_path: str) -> None:
     """Learn from the records of saved collection runs."""
-    train_risk_model(unpack_archives(parse_archives(texts), *MODEL_INPUTS, "risk_level"), model_path)
+    train_risk_model(archived_records(texts, *MODEL_INPUTS, "risk_level"), model_path)
 
 
 def predict_risk(records: DataFrame, model_path: str) -> DataFrame:

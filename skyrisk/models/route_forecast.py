@@ -20,7 +20,7 @@ from skyrisk.operators.delays import FLIGHT, final_delays
 from skyrisk.operators.flights import locatable_airborne, require
 from skyrisk.operators.picking import keep_least
 from skyrisk.operators.proximity import with_nearest_airport
-from skyrisk.operators.weather import airport_cells, by_cell, weather_on_the_hour
+from skyrisk.operators.weather import airport_cells, by_cell, spread_over_cells, weather_on_the_hour
 from skyrisk.session import cut_lineage, scratch_folder
 from skyrisk.sources.messages import ARRIVAL_ORDER, decode_enriched
 from skyrisk.sources.tables import read_tables
@@ -32,8 +32,9 @@ HOURS_BEHIND = 3
 HELD_OUT_HOURS = 48
 
 _ROUTE = ("origin_id", "destination_id")
-_PROJECTION_KM = 100
+_PROJECTION_KM = 150
 _SEARCH_KM = 400
+_CELLS_AROUND = 2
 
 
 def route_hours(messages: DataFrame, reports: DataFrame, airports: DataFrame) -> DataFrame:
@@ -59,12 +60,16 @@ def route_hours(messages: DataFrame, reports: DataFrame, airports: DataFrame) ->
 
 
 def airport_sequences(traffic: DataFrame, observations: DataFrame, airports: DataFrame) -> DataFrame:
-    """Per airport and full hour `issued`, the `sequence` of its recent weather and traffic."""
+    """Per airport and full hour `issued`, the `sequence` of its recent weather and traffic.
+
+    The weather is the mean over the surrounding cells, through which its flights pass.
+    """
     badness = sum(F.zeroifnull(hazard.cast("double")) for hazard in weather_hazards())
     weather = (
         weather_on_the_hour(by_cell(observations, badness.alias("badness")))
-        .join(airport_cells(airports), list(CELL))
-        .select("airport_id", F.unix_seconds("check_time").alias("known"), "badness")
+        .join(spread_over_cells(airport_cells(airports), _CELLS_AROUND), list(CELL))
+        .groupBy("airport_id", F.unix_seconds("check_time").alias("known"))
+        .agg(F.avg("badness").alias("badness"))
     )
     # An hour's traffic is known only once the hour is over.
     visits = traffic.select(
@@ -101,7 +106,7 @@ def train_route_forecast(
     traffic = cut_lineage(route_hours(messages, reports, airports))
     cases = cut_lineage(_cases(traffic, airport_sequences(traffic, observations, airports), now))
 
-    regression = LinearRegression(loss="huber", regParam=0.05, maxIter=50, tol=1e-4)
+    regression = LinearRegression(loss="huber", regParam=0.01, maxIter=50, tol=1e-4)
     training = cases.where((F.col("known_from") < cutoff) & (F.col("issued") < cutoff))
     fit_and_save(regression, training, F.col("actual_minutes"), _features(), model_path)
 
@@ -160,11 +165,20 @@ def _cases(traffic: DataFrame, sequences: DataFrame, now: Column) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    """Every step of both sequences, and the latest weather again, fading with the lead time."""
-    origin, destination = (F.col(f"at_{end}") for end in _ROUTE)
-    features = [1 / F.col("hours_ahead")]
-    for end, other_end in ((origin, destination), (destination, origin)):
-        weather = [F.coalesce(end[f"badness_{age}"], other_end[f"badness_{age}"]) for age in range(HOURS_BEHIND)]
-        features += [*weather, weather[0] / F.col("hours_ahead")]
-        features += [F.log1p(end[f"flights_{age}"]) for age in range(HOURS_BEHIND)]
-    return features
+    """The steps of the route's sequences, averaged over its two ends.
+
+    Weather enters once per lead time, because the hour that matters moves with the lead time.
+    """
+
+    def at_both_ends(step: str) -> Column:
+        origin, destination = (F.col(f"at_{end}")[step] for end in _ROUTE)
+        return F.coalesce((origin + destination) / 2, origin, destination)
+
+    ages = range(HOURS_BEHIND)
+    traffic = [F.log1p(at_both_ends(f"flights_{age}")) for age in ages]
+    weather = [
+        F.when(F.col("hours_ahead") == ahead, at_both_ends(f"badness_{age}"))
+        for ahead in range(1, HOURS_AHEAD + 1)
+        for age in ages
+    ]
+    return traffic + weather

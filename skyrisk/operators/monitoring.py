@@ -7,9 +7,8 @@ the same result whenever a topic is read again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyrisk.functions.risk import HIGH
 from skyrisk.operators.flights import airborne, imperial_units
-from skyrisk.sources.messages import MESSAGE_ID, decode_enriched, decode_flights
+from skyrisk.sources.messages import MESSAGE_ID, decode_enriched, decode_flights, decode_high_risk
 
 WINDOW_LENGTH = "30 seconds"
 
@@ -56,12 +55,8 @@ def alerts(enriched: DataFrame) -> DataFrame:
     """One alert for each HIGH risk message."""
     flight = ("callsign", "origin_country", "latitude", "longitude")
     fields = (*flight, "temperature", "wind_speed", "weather_main", "delay_probability")
-    return (
-        decode_enriched(enriched, *fields, "risk_level")
-        .where(F.col("risk_level") == HIGH)
-        .select(*MESSAGE_ID, *fields)
-        .withColumnRenamed("weather_main", "weather_condition")
-    )
+    high = decode_high_risk(enriched, *fields).select(*MESSAGE_ID, *fields)
+    return high.withColumnRenamed("weather_main", "weather_condition")
 
 
 def _with_window_bounds(statistics: DataFrame) -> DataFrame:

@@ -6,48 +6,41 @@ cube and the other under every cube within reach. Only rows that share a cube ar
 pair once, and the poles and the 180th meridian need no special care.
 """
 
+import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyrisk.functions.geo import earth_centred_km, great_circle_km
+from skyrisk.functions.geo import EARTH_RADIUS_KM, earth_centred_km, great_circle_km
 
-
-class _Axis(NamedTuple):
-    """A coordinate, the side of a cube along it, and how far to search down and up."""
-
-    position: Column
-    side: float
-    down: float
-    up: float
+POSITION = ("latitude", "longitude")
 
 
 def with_nearest_airport(
     places: DataFrame,
     airports: DataFrame,
     radius_km: float,
-    position: tuple[str, str] = ("latitude", "longitude"),
+    position: tuple[str, str] = POSITION,
     name: str = "airport_id",
 ) -> DataFrame:
     """Add the id of the nearest airport within `radius_km`, or null. Ties go to the least id.
 
-    Each cube lists its few airports, so the join adds no rows and needs no regrouping.
+    Each cube lists its few airports, so the join adds no rows and needs no regrouping. Spark
+    broadcasts that index if the airport table is small, and shuffles by cube otherwise.
     """
     side = 2 * radius_km
-    reachable = _in_reached_cubes(airports, _surface_axes("latitude", "longitude", side, radius_km))
-    nearby = reachable.groupBy("_cube").agg(
-        F.collect_list(F.struct("airport_id", "latitude", "longitude")).alias("_nearby")
-    )
+    listed = F.collect_list(F.struct("airport_id", *POSITION)).alias("_nearby")
+    index = _in_reached_cubes(airports, side, radius_km).groupBy("_cube").agg(listed)
 
     def if_in_range(airport: Column) -> Column:
         km = great_circle_km(*position, airport.latitude, airport.longitude)
         return F.when(km <= radius_km, F.struct(km.alias("km"), airport.airport_id.alias("id")))
 
     return (
-        _in_own_cube(places, _surface_axes(*position, side, radius_km))
-        .join(nearby, "_cube", "left")
+        _in_own_cube(places, side, position)
+        .join(index, "_cube", "left")
         .withColumn(name, F.array_min(F.transform("_nearby", if_in_range))["id"])
         .drop("_cube", "_nearby")
     )
@@ -56,39 +49,47 @@ def with_nearest_airport(
 def close_pairs(flights: DataFrame, distance_km: float, height_m: float) -> DataFrame:
     """Pair the flights of a snapshot that are under `distance_km` and `height_m` apart.
 
-    Each pair comes once, as the structs `lower` and `upper` with their `distance_km` and
-    `altitude_gap_m`. Only the lower aircraft searches, and only upwards.
+    Each pair comes once: the lower flight's columns, the other's with the prefix `upper_`, and
+    their `distance_km` and `altitude_gap_m`. Cubes are further cut into bands of altitude, in
+    which only the lower flight searches, and only upwards.
     """
-    axes = [
-        *_surface_axes("latitude", "longitude", 4 * distance_km, distance_km),
-        _Axis(F.col("baro_altitude"), side=2 * height_m, down=0, up=height_m),
-    ]
-    row = F.struct(*flights.columns)
-    lower = _in_reached_cubes(flights, axes).select("snapshot_id", "_cube", row.alias("lower"))
-    upper = _in_own_cube(flights, axes).select("snapshot_id", "_cube", row.alias("upper"))
-
-    gap = F.col("upper.baro_altitude") - F.col("lower.baro_altitude")
-    is_above = (gap > 0) | ((gap == 0) & (F.col("upper.pos") > F.col("lower.pos")))
-    km = great_circle_km("lower.latitude", "lower.longitude", "upper.latitude", "upper.longitude")
+    side, band = 3 * distance_km, 2 * height_m
+    altitude = F.col("baro_altitude")
+    own_band = F.zeroifnull(F.floor(altitude / band))
+    reached_bands = F.explode(F.sequence(own_band, F.floor((altitude + height_m) / band)))
+    lower = _in_reached_cubes(flights, side, distance_km).withColumn("_band", reached_bands)
+    prefixed = {name: f"upper_{name}" for name in flights.columns if name != "snapshot_id"}
+    upper = _in_own_cube(flights, side).withColumn("_band", own_band).withColumnsRenamed(prefixed)
+
+    gap = F.col("upper_baro_altitude") - altitude
+    is_above = (gap > 0) | ((gap == 0) & (F.col("upper_pos") > F.col("pos")))
+    # The distance along a meridian is a lower bound that costs no trigonometry.
+    meridian_km = F.abs(F.col("upper_latitude") - F.col("latitude")) * math.radians(EARTH_RADIUS_KM)
+    km = great_circle_km(*POSITION, "upper_latitude", "upper_longitude")
+    # Both sides grow with the data and Spark cannot foresee the copies, so neither is broadcast.
     return (
-        lower.join(upper, ["snapshot_id", "_cube"])
-        .where(is_above & (gap < height_m) & (km < distance_km))
-        .select("snapshot_id", "lower", "upper", km.alias("distance_km"), gap.alias("altitude_gap_m"))
+        lower.join(upper.hint("merge"), ["_cube", "_band", "snapshot_id"])
+        .where(is_above & (gap < height_m) & (meridian_km <= distance_km) & (km < distance_km))
+        .withColumns({"distance_km": km, "altitude_gap_m": gap})
+        .drop("_cube", "_band")
     )
 
 
-def _surface_axes(latitude: str, longitude: str, side: float, reach: float) -> list[_Axis]:
-    return [_Axis(at, side, reach, reach) for at in earth_centred_km(latitude, longitude)]
+def _in_own_cube(rows: DataFrame, side: float, position: tuple[str, str] = POSITION) -> DataFrame:
+    """A row without a position lands at the centre of the Earth, where it meets nothing."""
+    indexes = [F.zeroifnull(F.floor(axis / side)) for axis in earth_centred_km(*position)]
+    return rows.withColumn("_cube", _cube_number(indexes, side))
 
 
-def _in_own_cube(rows: DataFrame, axes: Sequence[_Axis]) -> DataFrame:
-    indexes = [F.floor(axis.position / axis.side).alias(f"_axis{n}") for n, axis in enumerate(axes)]
-    return rows.withColumn("_cube", F.struct(*indexes))
+def _in_reached_cubes(rows: DataFrame, side: float, reach: float) -> DataFrame:
+    names = ("_x", "_y", "_z")
+    rows = rows.withColumns(dict(zip(names, earth_centred_km(*POSITION))))
+    for name in names:
+        first, last = (F.floor((F.col(name) + shift) / side) for shift in (-reach, reach))
+        rows = rows.withColumn(name, F.explode(F.sequence(first, last)))
+    return rows.withColumn("_cube", _cube_number(list(map(F.col, names)), side)).drop(*names)
 
 
-def _in_reached_cubes(rows: DataFrame, axes: Sequence[_Axis]) -> DataFrame:
-    names = [f"_axis{n}" for n in range(len(axes))]
-    for name, (position, side, down, up) in zip(names, axes):
-        reached = F.sequence(F.floor((position - down) / side), F.floor((position + up) / side))
-        rows = rows.withColumn(name, F.explode(reached))
-    return rows.withColumn("_cube", F.struct(*names)).drop(*names)
+def _cube_number(indexes: Sequence[Column], side: float) -> Column:
+    cubes_across = 2 * math.ceil(EARTH_RADIUS_KM / side) + 3
+    return reduce(lambda number, index: number * cubes_across + index, indexes)

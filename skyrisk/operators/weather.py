@@ -48,6 +48,18 @@ def airport_cells(airports: DataFrame) -> DataFrame:
     return airports.withColumns(cell_columns()).select("airport_id", *CELL)
 
 
+def spread_over_cells(rows: DataFrame, reach: int = 1) -> DataFrame:
+    """Copy each row to every `CELL` up to `reach` steps away, flagging its own as `is_own`."""
+    steps = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
+    moved = {
+        "is_own": (F.col("_north") == 0) & (F.col("_east") == 0),
+        "cell_lat": F.try_add("cell_lat", "_north"),
+        "cell_lon": F.try_add("cell_lon", "_east"),
+    }
+    spread = rows.withColumn("_north", steps).withColumn("_east", steps)
+    return spread.withColumns(moved).drop("_north", "_east")
+
+
 def attach_weather(
     places: DataFrame,
     observations: DataFrame,
@@ -74,7 +86,8 @@ def attach_weather(
         floor_to(time, _BUCKET_SECONDS) == F.col("_during.bucket"),
         F.col(time).between(F.col("_during.first_second"), F.col("_during.last_second")),
     ]
-    return located.join(timeline, holds, how).drop("_cell_lat", "_cell_lon", "_during")
+    # Spark underestimates both sides, which grow with the data, so neither may be broadcast.
+    return located.join(timeline.hint("merge"), holds, how).drop("_cell_lat", "_cell_lon", "_during")
 
 
 def enrich_with_weather(flights: DataFrame, observations: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from skyrisk.functions.risk import risk_level
 from skyrisk.functions.times import DAY, HOUR, floor_to
 from skyrisk.operators.flights import aircraft_series, require
 from skyrisk.operators.pagerank import page_rank
 from skyrisk.operators.proximity import with_nearest_airport
 from skyrisk.operators.sequences import Fold, earlier, look_back, running, with_previous
+from skyrisk.operators.weather import attach_weather
 from skyrisk.session import cut_lineage
 from skyrisk.sources.tables import read_tables
 
@@ -54,6 +56,23 @@ def find_movements(states: DataFrame, airports: DataFrame) -> DataFrame:
     return linked.select(*movements.columns, ground_seconds.alias("ground_seconds"))
 
 
+def compare_ground_times(
+    movements: DataFrame, airports: DataFrame, observations: DataFrame
+) -> DataFrame:
+    """Each airport's turnarounds by its risk level at take-off, null if there was no weather."""
+    take_offs = require(movements, "ground_seconds").join(airports, "airport_id")
+    level = risk_level().alias("risk_level")
+    return (
+        attach_weather(take_offs, observations, level, time="movement_time", how="left")
+        .groupBy("airport_id", "risk_level")
+        .agg(
+            F.count("*").alias("turnarounds"),
+            F.avg("ground_seconds").alias("avg_ground_seconds"),
+            F.max("ground_seconds").alias("max_ground_seconds"),
+        )
+    )
+
+
 def find_trips(states: DataFrame, airports: DataFrame) -> DataFrame:
     """The trips seen from ground to ground: `icao24`, `origin_id`, `destination_id`, `seconds`."""
     grounded = F.col("on_ground")
@@ -126,6 +145,14 @@ def airport_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_movements(*read_tables(spark, data_dir, "flight_states", "airports"))
 
 
+def ground_time_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether aircraft stay longer on the ground at an airport when its weather is risky."""
+    states, airports, observations = read_tables(
+        spark, data_dir, "flight_states", "airports", "weather_observations"
+    )
+    return compare_ground_times(find_movements(states, airports), airports, observations)
+
+
 def route_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes flown between airports, with their traffic, usual duration and slow trips."""
     return summarise_routes(find_trips(*read_tables(spark, data_dir, "flight_states", "airports")))

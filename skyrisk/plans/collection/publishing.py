@@ -11,7 +11,7 @@ from skyrisk.functions.times import iso_text
 from skyrisk.operators.flights import RECORD_ID
 from skyrisk.schemas import FLIGHT_RECORD, LONG, TEXT
 from skyrisk.session import scratch_folder
-from skyrisk.sources.archives import archived_records, enriched_texts
+from skyrisk.sources.archives import archived_json, enriched_texts
 from skyrisk.sources.messages import decode_enriched, encode_messages, record_json
 from skyrisk.sources.tables import read_table
 from skyrisk.sources.topics import FolderTopic, Topic
@@ -32,8 +32,7 @@ def publish_states(states: DataFrame, topic: Topic) -> dict[str, int]:
 
 def publish_archives(texts: DataFrame, topic: Topic) -> dict[str, int]:
     """Publish the records of readable enriched archives as they were saved, extra fields too."""
-    records = archived_records(texts, "icao24").withColumn("json", F.to_json("element"))
-    return _publish(records, topic, ("file_name", "pos"))
+    return _publish(archived_json(texts, "icao24"), topic, ("file_name", "pos"))
 
 
 def newest_archive(texts: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 Panels take the result of `dashboard_records`. Everything counts messages, not aircraft.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from skyrisk.functions.units import MPH_PER_MS_SHORT, feet, mph, whole
 from skyrisk.functions.weather_codes import UNKNOWN_WEATHER
 from skyrisk.operators.picking import first_overall, last_overall
 from skyrisk.operators.sequences import Fold, running
+from skyrisk.session import cut_lineage
 from skyrisk.sources.messages import ARRIVAL_ORDER, decode_enriched
 from skyrisk.sources.tables import read_table
 
@@ -21,6 +24,8 @@ ALERTS_SHOWN = 10
 RECENT_SHOWN = 100
 FEED_SHOWN = 20
 
+_MESSAGES_TRIED_PER_ENTRY = 100
+
 # What the dashboard shows in place of a missing field.
 DEFAULTS = {
     "callsign": NO_CALLSIGN,
@@ -99,6 +104,23 @@ def recent_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def latest_entries(
+    messages: DataFrame, entries: Callable[[DataFrame], DataFrame], count: int
+) -> DataFrame:
+    """The last `count` list `entries` of a stored topic with their `place`, oldest first.
+
+    The end of the topic is found from arrival times alone and is parsed first. Only if it holds
+    too few entries is the whole topic parsed; the result is the same either way.
+    """
+    newest = messages.select(F.unix_micros("msg_time").alias("arrived")).orderBy(F.desc("arrived"))
+    (since,) = newest.limit(count * _MESSAGES_TRIED_PER_ENTRY).agg(F.min("arrived")).first()
+    end = messages.where(F.col("msg_time") >= F.timestamp_micros(F.lit(since).cast("long")))
+    found = cut_lineage(last_overall(entries(dashboard_records(end)), ARRIVAL_ORDER, count))
+    if found.count() == count:
+        return found
+    return last_overall(entries(dashboard_records(messages)), ARRIVAL_ORDER, count)
+
+
 def format_feed(recent: DataFrame, count: int = FEED_SHOWN) -> DataFrame:
     """The last `count` of `recent_rows`, newest first, in feet and mph and with a badge."""
     risk = F.col("risk")
@@ -130,19 +152,20 @@ def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten latest HIGH risk messages, oldest first."""
-    alerts = alert_rows(_read_records(spark, data_dir))
-    return _as_list(last_overall(alerts, ARRIVAL_ORDER, ALERTS_SHOWN))
+    messages = read_table(spark, data_dir, "enriched_messages")
+    return _as_list(latest_entries(messages, alert_rows, ALERTS_SHOWN))
 
 
 def recent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 latest enriched messages, oldest first."""
-    recent = recent_rows(_read_records(spark, data_dir))
-    return _as_list(last_overall(recent, ARRIVAL_ORDER, RECENT_SHOWN))
+    messages = read_table(spark, data_dir, "enriched_messages")
+    return _as_list(latest_entries(messages, recent_rows, RECENT_SHOWN))
 
 
 def activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 latest enriched messages, newest first, formatted for display."""
-    return format_feed(recent_rows(_read_records(spark, data_dir)))
+    messages = read_table(spark, data_dir, "enriched_messages")
+    return format_feed(latest_entries(messages, recent_rows, FEED_SHOWN))
 
 
 def _read_records(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:

@@ -36,8 +36,8 @@ class EnrichedHistory:
 
     def load(self, texts: DataFrame) -> None:
         """Merge archive texts into `records`, and note in `files` which were unreadable."""
-        with cached(parse_archives(texts)) as archives:
-            records = require(unpack_archives(archives.where("readable")), "icao24", "timestamp")
+        with cached(parse_archives(texts).drop("file_text")) as archives:
+            records = require(unpack_archives(archives), "icao24", "timestamp")
             dated = records.withColumn("flight_date", utc_date("timestamp"))
             self.records.merge(dated.select(*self.records.schema.names), _newest_records)
             self.files.merge(archives.select("file_name", "readable"), _latest_status)

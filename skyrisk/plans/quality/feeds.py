@@ -11,7 +11,7 @@ from skyrisk.functions.times import ceil_seconds, utc_date
 from skyrisk.operators.flights import RECORD_ID
 from skyrisk.schemas import STATE_VECTOR
 from skyrisk.sources.outcomes import OK, answer_outcome
-from skyrisk.sources.polls import parse_polls, vector_slot, vector_value
+from skyrisk.sources.polls import parse_polls, state_vectors, vector_slot, vector_value
 from skyrisk.sources.tables import read_table
 
 STALE_SECONDS = 30
@@ -28,7 +28,7 @@ def validate_polls(polls: DataFrame) -> DataFrame:
     outcome = answer_outcome(F.size("states") > 0, "no_states")
     return (
         parse_polls(polls)
-        .withColumn("outcome", outcome)
+        .withColumns({"outcome": outcome, "states": state_vectors()})
         .select(
             "poll_id",
             "outcome",

@@ -5,8 +5,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyrisk.functions.flights import airline_code
 from skyrisk.functions.risk import HIGH, LEVELS, delay_probability
-from skyrisk.operators.delays import labelled_flights
+from skyrisk.operators.delays import final_delays, labelled_flights
 from skyrisk.operators.flights import require
 from skyrisk.sources.messages import decode_enriched
 from skyrisk.sources.tables import read_table, read_tables
@@ -76,6 +77,17 @@ def backtest_rules(messages: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def measure_punctuality(reports: DataFrame) -> DataFrame:
+    """Each airline's reported delays per day. The median counts whole minutes, of which few occur."""
+    flights = require(final_delays(reports).withColumn("operator", airline_code()), "operator")
+    return flights.groupBy("flight_date", "operator").agg(
+        F.count("*").alias("flights"),
+        F.avg(F.col("delayed").cast("int")).alias("delayed_share"),
+        F.median("delay_minutes").alias("median_delay_minutes"),
+        F.max("delay_minutes").alias("max_delay_minutes"),
+    )
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features correlated with each other and with the delay probability."""
     messages = read_table(spark, data_dir, "enriched_messages")
@@ -85,3 +97,8 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_accuracy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-based risk levels and their fixed probabilities, tested on reported delays."""
     return backtest_rules(*read_tables(spark, data_dir, "enriched_messages", "delay_reports"))
+
+
+def operator_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each airline's flights really arrived per day, to set beside its risk ranking."""
+    return measure_punctuality(read_table(spark, data_dir, "delay_reports"))

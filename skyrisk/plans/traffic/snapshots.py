@@ -77,15 +77,14 @@ def find_encounters(
     """The pairs of airborne records in one snapshot that are closer than both limits."""
     flying = require(within_bbox(locatable_airborne(states), WHOLE_GLOBE), "baro_altitude")
     flights = distinct_records(flying, "icao24", "latitude", "longitude", "baro_altitude")
-    lower, upper = F.col("lower"), F.col("upper")
-    first = F.when(lower.pos < upper.pos, lower).otherwise(upper)
-    second = F.when(lower.pos < upper.pos, upper).otherwise(lower)
+    in_order = F.col("pos") < F.col("upper_pos")
+    lower, upper = F.col("icao24"), F.col("upper_icao24")
     return close_pairs(flights, distance_km, height_m).select(
         "snapshot_id",
-        first.pos.alias("pos_a"),
-        second.pos.alias("pos_b"),
-        first.icao24.alias("icao24_a"),
-        second.icao24.alias("icao24_b"),
+        F.least("pos", "upper_pos").alias("pos_a"),
+        F.greatest("pos", "upper_pos").alias("pos_b"),
+        F.when(in_order, lower).otherwise(upper).alias("icao24_a"),
+        F.when(in_order, upper).otherwise(lower).alias("icao24_b"),
         "distance_km",
         "altitude_gap_m",
     )

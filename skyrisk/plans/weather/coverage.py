@@ -1,7 +1,5 @@
 """The weather that stored flights met, and where it is missing or badly sampled."""
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from skyrisk.functions.times import HOUR, ceil_seconds, floor_to, utc_date
 from skyrisk.functions.weather_codes import weather_main
 from skyrisk.operators.flights import distinct_records, locatable_airborne
 from skyrisk.operators.sampling import LIVE_SAMPLING, Sampling, mark_sample
-from skyrisk.operators.weather import attach_weather, by_cell
+from skyrisk.operators.weather import attach_weather, by_cell, spread_over_cells
 from skyrisk.sources.tables import read_tables
 
 _TABLES = ("flight_states", "weather_observations")
@@ -101,16 +99,11 @@ def _hourly_cover(observations: DataFrame) -> DataFrame:
         .groupBy(*CELL, floor_to(second, HOUR).alias("hour"))
         .agg(F.min(second).alias("first"), F.max(second).alias("last"))
     )
-    shifts = [F.struct(*map(F.lit, shift)) for shift in product((-1, 0, 1), (-1, 0, 1), (0, HOUR))]
-    spread = hours.select("*", F.inline(F.array(*shifts)).alias("north", "east", "later"))
-    is_own = (F.col("north") == 0) & (F.col("east") == 0)
+    spread = spread_over_cells(hours).withColumn("later", F.explode(F.lit([0, HOUR])))
+    is_own = F.col("is_own")
     covered_from = F.when(F.col("later") == 0, F.col("first"))
     covered_until = F.when(F.col("later") == HOUR, F.col("last") + HOUR)
-    return spread.groupBy(
-        F.try_add("cell_lat", "north").alias("cell_lat"),
-        F.try_add("cell_lon", "east").alias("cell_lon"),
-        (F.col("hour") + F.col("later")).alias("hour"),
-    ).agg(
+    return spread.groupBy(*CELL, (F.col("hour") + F.col("later")).alias("hour")).agg(
         F.min(F.when(is_own, covered_from)).alias("own_from"),
         F.max(F.when(is_own, covered_until)).alias("own_until"),
         F.min(covered_from).alias("near_from"),

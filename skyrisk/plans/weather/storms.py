@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrisk.functions.geo import CELL
+from skyrisk.functions.geo import CELL, cell_columns
 from skyrisk.functions.risk import HIGH, risk_level
-from skyrisk.functions.times import HOUR
+from skyrisk.functions.times import HOUR, hour_start
+from skyrisk.operators.flights import distinct_records, locatable_airborne
 from skyrisk.operators.picking import keep_greatest
 from skyrisk.operators.regions import label_regions
 from skyrisk.operators.weather import RECENCY, by_cell
-from skyrisk.sources.tables import read_table
+from skyrisk.sources.tables import read_table, read_tables
 
 
 def find_storms(observations: DataFrame) -> DataFrame:
@@ -34,6 +35,28 @@ def find_storms(observations: DataFrame) -> DataFrame:
     return members.join(systems, "system_id").select(*members.columns, *systems.columns[1:])
 
 
+def measure_storm_traffic(states: DataFrame, storms: DataFrame) -> DataFrame:
+    """Each system of `find_storms` that was flown through, with the traffic that it met."""
+    located = locatable_airborne(states).withColumns(
+        {**cell_columns(), "hour_start": hour_start("snapshot_time")}
+    )
+    return (
+        distinct_records(located, "icao24", "callsign", *CELL, "hour_start")
+        .join(storms, [*CELL, "hour_start"])
+        .groupBy("system_id", "system_size", "first_hour", "last_hour")
+        .agg(
+            F.count("*").alias("positions"),
+            F.count_distinct("icao24", "callsign").alias("flights"),
+        )
+    )
+
+
 def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every HIGH risk cell-hour with the size and lifetime of its storm system."""
     return find_storms(read_table(spark, data_dir, "weather_observations"))
+
+
+def storm_traffic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flights flew through each storm system, to show which storms mattered."""
+    states, observations = read_tables(spark, data_dir, "flight_states", "weather_observations")
+    return measure_storm_traffic(states, find_storms(observations))

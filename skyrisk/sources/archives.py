@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyrisk.schemas import ENRICHED_RECORD, narrow, record
+from skyrisk.schemas import ENRICHED_RECORD, TEXT, narrow, record
 from skyrisk.sources.folders import Folder
 from skyrisk.sources.messages import JSON_WITH_NULLS, flatten_enriched
 from skyrisk.sources.polls import POLL_ORIGIN
-from skyrisk.sources.strict_json import expand_array, is_object, variant_fields
+from skyrisk.sources.strict_json import expand_objects
 
 FLIGHT_ARCHIVE = "sample_flights"
 ENRICHED_ARCHIVE = "enriched_flights"
@@ -73,30 +73,36 @@ def enriched_texts(texts: DataFrame) -> DataFrame:
     return texts.where(name.startswith(f"{ENRICHED_ARCHIVE}_") & name.endswith(".json"))
 
 
-def parse_archives(texts: DataFrame) -> DataFrame:
-    """Add the `elements` of each enriched archive text, and whether it is `readable`.
+def parse_archives(texts: DataFrame, *fields: str) -> DataFrame:
+    """Add the `records` of each enriched archive text, and whether it is `readable`.
 
-    A readable text is one complete JSON array of objects.
+    A readable text is one complete JSON array of objects; nothing is taken from any other.
+    Records hold the named `fields`, as for `decode_enriched`.
     """
-    parsed = expand_array(enriched_texts(texts), F.col("file_text"), "elements")
-    readable = F.coalesce(F.forall("elements", is_object), F.lit(False))
-    return parsed.withColumn("readable", readable).drop("file_text")
+    declared = narrow(ENRICHED_RECORD, fields)
+    parsed = expand_objects(enriched_texts(texts), F.col("file_text"), declared, "records")
+    return parsed.withColumn("readable", F.col("records").isNotNull())
 
 
-def unpack_archives(archives: DataFrame, *fields: str, keep_empty: bool = False) -> DataFrame:
-    """One row per element of parsed archives: `file_name`, `pos`, `element` and `fields`.
+def unpack_archives(archives: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One flat row per record of parsed archives, with its `file_name` and `pos`.
 
-    `fields` are named as for `decode_enriched`. With `keep_empty`, an archive without elements
-    gives one row whose `pos` is null.
+    With `keep_empty`, a readable archive without records gives one row whose `pos` is null.
     """
     unpack = F.posexplode_outer if keep_empty else F.posexplode
     first_pos = F.col("first_pos") if "first_pos" in archives.columns else F.lit(0).cast("long")
-    elements = archives.select("*", unpack("elements").alias("index", "element"))
-    typed = variant_fields(F.col("element"), narrow(ENRICHED_RECORD, fields))
+    records = archives.where("readable").select("*", unpack("records").alias("index", "record"))
     pos = (first_pos + F.col("index")).alias("pos")
-    return flatten_enriched(elements.select("file_name", pos, "element", *typed))
+    return flatten_enriched(records.select("file_name", pos, "record.*"))
 
 
 def archived_records(texts: DataFrame, *fields: str, keep_empty: bool = False) -> DataFrame:
-    """Unpack the readable enriched archives; nothing is taken from any other."""
-    return unpack_archives(parse_archives(texts).where("readable"), *fields, keep_empty=keep_empty)
+    """Parse and unpack archive texts."""
+    return unpack_archives(parse_archives(texts, *fields), keep_empty)
+
+
+def archived_json(texts: DataFrame, *fields: str) -> DataFrame:
+    """Like `archived_records`, with each record's whole `json` as it was saved."""
+    saved = F.from_json("file_text", T.ArrayType(TEXT))
+    paired = F.zip_with("records", saved, lambda typed, json: typed.withField("json", json))
+    return unpack_archives(parse_archives(texts, *fields).withColumn("records", paired))

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyrisk.functions.risk import HIGH
 from skyrisk.schemas import ENRICHED_RECORD, FLIGHT_RECORD, narrow
-from skyrisk.sources.strict_json import expand_object
+from skyrisk.sources.strict_json import expand_object, may_hold_word
 
 MESSAGE_ID = ("msg_partition", "msg_offset")
 ARRIVAL_ORDER = ("msg_time", *MESSAGE_ID)
@@ -37,6 +38,12 @@ def decode_enriched(messages: DataFrame, *fields: str, keep_malformed: bool = Fa
     return flatten_enriched(_decode(messages, narrow(ENRICHED_RECORD, fields), keep_malformed))
 
 
+def decode_high_risk(messages: DataFrame, *fields: str) -> DataFrame:
+    """Like `decode_enriched`, for the messages that state HIGH. Most others are not parsed."""
+    candidates = messages.where(may_hold_word(F.col("msg_value").cast("string"), HIGH))
+    return decode_enriched(candidates, "risk_level", *fields).where(F.col("risk_level") == HIGH)
+
+
 def flatten_enriched(records: DataFrame) -> DataFrame:
     """Lift the members of `weather` and `delay_assessment` to columns.
 

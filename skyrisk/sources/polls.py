@@ -23,9 +23,14 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     return expand_object(polls, F.col("payload"), _PAYLOAD)
 
 
+def state_vectors() -> Column:
+    """The parsed `states` as lists of variants; an element that is no list is null."""
+    return F.transform("states", lambda element: element.try_cast(VARIANT_LIST))
+
+
 def vector_slot(vector: Column, name: str) -> Column:
     """What a state vector holds in the place of a field, as a variant; null if it is too short."""
-    return F.try_variant_get(vector, f"$[{STATE_VECTOR.names.index(name)}]", "variant")
+    return F.get(vector, STATE_VECTOR.names.index(name))
 
 
 def vector_value(vector: Column, name: str) -> Column:
@@ -69,7 +74,7 @@ def _answered(polls: DataFrame) -> DataFrame:
     """The `states` of successful polls. The time of receipt stands in for a missing `time`."""
     return parse_polls(polls.where(succeeded())).select(
         "poll_id",
-        "states",
+        state_vectors().alias("states"),
         F.coalesce("time", F.unix_seconds("fetch_time")).alias("timestamp"),
         iso_text("fetch_time").alias("fetch_time"),
     )

@@ -25,53 +25,49 @@ def expand_object(rows: DataFrame, text: Column, declared: T.StructType) -> Data
 
     Every field of a malformed text is null.
     """
-    parsed, value = _parse(rows, text, _text_as_variant(declared))
+    parsed, value = _parse(rows, text, declared)
     fields = {field.name: _restore_text(value[field.name], field.dataType) for field in declared}
     return parsed.withColumns({"malformed": value.isNull(), **fields}).drop(*_ENVELOPE)
 
 
-def expand_array(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the elements of the JSON array in `text` as variants; null if it is malformed."""
-    parsed, value = _parse(rows, text, VARIANT_LIST)
-    return parsed.withColumn(name, value).drop(*_ENVELOPE)
+def expand_objects(rows: DataFrame, text: Column, declared: T.StructType, name: str) -> DataFrame:
+    """Add the JSON array of objects in `text` as the list `name`; null for any other text."""
+    shape = T.ArrayType(declared)
+    parsed, value = _parse(rows, text, shape)
+    objects = F.when(F.forall(value, F.isnotnull), _restore_text(value, shape))
+    return parsed.withColumn(name, objects).drop(*_ENVELOPE)
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant holds a JSON object."""
-    return value.try_cast("struct<>").isNotNull()
+def may_hold_word(text: Column, word: str) -> Column:
+    """A cheap test, never false for JSON with a string that holds the letters `word`.
+
+    Filtering by it first spares the parser most texts when only a rare value is of interest.
+    """
+    return text.contains(word) | text.contains("\\u00")
 
 
 def from_variant(value: Column, declared: T.DataType) -> Column:
-    """Convert a variant to the `declared` type, or to null if its JSON type does not fit."""
-    if isinstance(declared, T.StructType):
-        return F.when(is_object(value), F.struct(*variant_fields(value, declared)))
+    """Convert a variant to a `declared` scalar or list; null if its JSON type does not fit."""
     if isinstance(declared, T.ArrayType):
         elements = value.try_cast(VARIANT_LIST)
         return F.transform(elements, lambda element: from_variant(element, declared.elementType))
     kind = F.schema_of_variant(value)
-    fits = ~kind.isin("STRING", "BOOLEAN") if declared == DOUBLE else kind == _VARIANT_KIND[declared]
+    if declared == DOUBLE:
+        fits = ~kind.isin("STRING", "BOOLEAN")
+    else:
+        fits = kind == _VARIANT_KIND[declared]
     return F.when(fits, value.try_cast(declared.simpleString()))
 
 
-def variant_fields(value: Column, declared: T.StructType) -> list[Column]:
-    """The `declared` fields of a variant that holds a JSON object."""
-    return [
-        from_variant(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType).alias(
-            field.name
-        )
-        for field in declared
-    ]
-
-
-def _parse(rows: DataFrame, text: Column, shape: T.DataType) -> tuple[DataFrame, Column]:
+def _parse(rows: DataFrame, text: Column, declared: T.DataType) -> tuple[DataFrame, Column]:
     """Parse `text` inside an envelope whose last field is reached only if the text is whole.
 
     The result passes through a generator, which keeps the optimizer from copying the parse
     into every later filter.
     """
-    envelope = F.concat(F.lit('{"values":['), F.try_validate_utf8(text), F.lit('],"complete":true}'))
-    schema = record(values=T.ArrayType(shape), complete=BOOLEAN)
-    parsed = F.inline(F.array(F.from_json(envelope, schema, _STANDARD_JSON))).alias(*_ENVELOPE)
+    wrapped = F.concat(F.lit('{"values":['), F.try_validate_utf8(text), F.lit('],"complete":true}'))
+    schema = record(values=T.ArrayType(_text_as_variant(declared)), complete=BOOLEAN)
+    parsed = F.inline(F.array(F.from_json(wrapped, schema, _STANDARD_JSON))).alias(*_ENVELOPE)
     values, complete = map(F.col, _ENVELOPE)
     return rows.select("*", parsed), F.when(complete & (F.size(values) == 1), F.get(values, 0))
 

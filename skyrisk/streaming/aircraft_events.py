@@ -9,13 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from skyrisk.functions.flights import is_airborne
-from skyrisk.functions.risk import HIGH, LEVELS, severity
-from skyrisk.functions.times import DAY, HOUR, MICROS_PER_SECOND, floor_to, utc_date
+from skyrisk.functions.risk import LEVELS, severity
+from skyrisk.functions.times import DAY, MICROS_PER_SECOND, floor_to, utc_date
 from skyrisk.operators.flights import require
 from skyrisk.operators.picking import keep_least
 from skyrisk.operators.sequences import Fold, collapse_runs, earlier, look_back, running
 from skyrisk.session import cached, scratch_folder
-from skyrisk.sources.messages import ARRIVAL_ORDER, decode_enriched, decode_flights
+from skyrisk.sources.messages import (
+    ARRIVAL_ORDER,
+    decode_enriched,
+    decode_flights,
+    decode_high_risk,
+)
 from skyrisk.sources.outputs import AppendTable, MergeTable
 from skyrisk.sources.topics import enriched_topic, raw_topic
 from skyrisk.streaming.job import Flow, StreamingJob, to_batches
@@ -64,24 +69,15 @@ class RiskChanges(StreamingJob):
         return self._changes.read()
 
     def _advance(self, levels: DataFrame, label: str) -> None:
-        """Link each message to its `successor`: the first to arrive with a newer timestamp.
-
-        A message is accepted if it arrived before its successor, which is then accepted next.
-        """
         if self._accepted.has_load(label):
             return
         known = self._accepted.read().unionByName(levels)
-        linked = running(
-            keep_least(known, ["icao24", "timestamp"], ["arrival"]),
-            keys=["icao24"],
-            order=[F.desc("timestamp")],
-            sliced_by=-F.floor(F.col("timestamp") / HOUR),
-            before={"successor": Fold(F.min, F.struct("arrival", "timestamp", "callsign", "risk_level"))},
-        )
         successor = F.col("successor")
-        is_change = (F.col("arrival") < successor.arrival) & (F.col("risk_level") != successor.risk_level)
-        with cached(linked.where(is_change | successor.isNull())) as notable:
-            changes = notable.where(is_change).select(
+        with (
+            cached(keep_least(known, ["icao24", "timestamp"], ["arrival"])) as first_arrivals,
+            cached(_last_at_each_level(first_arrivals)) as ends,
+        ):
+            changes = require(ends, "successor").select(
                 "icao24",
                 successor.timestamp.alias("change_time"),
                 successor.callsign.alias("callsign"),
@@ -91,7 +87,7 @@ class RiskChanges(StreamingJob):
                 (severity(successor.risk_level) > severity()).alias("worsened"),
             )
             self._changes.append(changes, label)
-            self._accepted.replace(notable.where(successor.isNull()), label)
+            self._accepted.replace(ends.where(successor.isNull()), label)
 
 
 class AlertEpisodes(StreamingJob):
@@ -105,9 +101,8 @@ class AlertEpisodes(StreamingJob):
         self, enriched: DataFrame, folder: str, max_gap: int = EPISODE_MAX_GAP_SECONDS
     ) -> None:
         super().__init__(enriched.sparkSession, folder)
-        records = decode_enriched(enriched, "icao24", "timestamp", "risk_level", "wind_speed")
-        high = require(records, "icao24", "timestamp").where(F.col("risk_level") == HIGH)
-        self._alerts = high.select(
+        high = decode_high_risk(enriched, "icao24", "timestamp", "wind_speed")
+        self._alerts = require(high, "icao24", "timestamp").select(
             "icao24",
             F.col("timestamp").alias("start_time"),
             F.col("timestamp").alias("end_time"),
@@ -210,3 +205,23 @@ def stream_lost_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aircraft that fell silent for over five minutes while airborne."""
     raw = raw_topic(data_dir).stream(spark)
     return LostContacts(raw, scratch_folder(spark, "lost-contacts")).catch_up()
+
+
+def _last_at_each_level(levels: DataFrame) -> DataFrame:
+    """The accepted messages whose `successor` has another level, or that have none yet.
+
+    A message's successor is the first to arrive with a newer timestamp. The message is accepted
+    if it arrived before its successor, which is then the next to be accepted.
+    """
+    earliest = Fold(F.min, F.struct("arrival", "timestamp", "callsign", "risk_level"))
+    linked = running(
+        levels,
+        keys=["icao24"],
+        order=[F.desc("timestamp")],
+        sliced_by=-F.floor(F.col("timestamp") / DAY),
+        before={"successor": earliest},
+    )
+    successor = F.col("successor")
+    is_accepted = F.col("arrival") < successor.arrival
+    differs = F.col("risk_level") != successor.risk_level
+    return linked.where(successor.isNull() | (is_accepted & differs))

@@ -56,7 +56,7 @@ class _CompleteStatistics(StreamingJob):
         return Flow(f"{self._name}_console", writer, self._interval)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().orderBy(*self._order)
 
     def _store(self, statistics: DataFrame, label: str) -> None:
         # Sorting samples its input first; the cache keeps that from updating the state twice.

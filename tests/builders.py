@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyrisk.schemas import TABLES
+from skyrisk.sources.messages import ARRIVAL_ORDER
 
 # Midnight UTC on 1 March 2025. Tests give times as seconds after it.
 T0 = 1_740_787_200
@@ -113,6 +115,11 @@ def messages(*values: object) -> list[dict]:
     return [message(offset, value, offset) for offset, value in enumerate(values)]
 
 
+def in_arrival_order(rows: Iterable[dict]) -> list[dict]:
+    """Messages in the order in which a consumer receives them."""
+    return sorted(rows, key=itemgetter(*ARRIVAL_ORDER))
+
+
 def archive(epoch: int, records: object) -> dict:
     """An enriched archive; content that is not text is written as indented JSON."""
     text = records if isinstance(records, str) else json.dumps(records, indent=2)
@@ -133,7 +140,8 @@ def add_file(folder: Path, name: str, rows: Iterable[dict]) -> str:
     """Add one file of rows to the table `name` of a data folder, and return the table's path."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), table / "_unfinished")
+    (table / "_unfinished").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(table)
 
 

@@ -36,7 +36,7 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """Check columns, types and rows against the SQL definition of the query `name`."""
     actual, expected = _plain(result), _plain(run_sql(sql_definition(name), data_dir))
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"

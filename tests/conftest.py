@@ -5,6 +5,8 @@ import os
 import pytest
 
 from skyrisk.session import build_session
+from tests.awkward import awkward_tables
+from tests.builders import write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -27,3 +29,21 @@ def spark():
 def sample_data():
     """The folder of sample tables, a week of dirty traffic."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    """A data folder of the awkward tables, each dealt over three files."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["sample_data", "awkward_data", "empty_data"])
+def data_dir(request):
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(request.param)
