@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from skyrisk.catalog import named_queries
 from skyrisk.cli.commands import BATCH_COMMANDS, STREAM_COMMANDS
@@ -35,6 +36,7 @@ _OPTIONS = {
     "enriched": {"type": open_topic, "help": f"the enriched topic: {_TOPIC}"},
     "box": {"type": parse_box, "help": "MIN_LAT,MAX_LAT,MIN_LON,MAX_LON, or none"},
     "sample_size": {"type": int, "help": "flights to enrich per poll (default: %(default)s)"},
+    "since": {"type": date.fromisoformat, "help": "leave the days before YYYY-MM-DD as they are"},
     "start": {"choices": STARTS, "help": "where the first run begins (default: %(default)s)"},
     "console": {"action": "store_true", "help": "also print the results as they change"},
 }

@@ -1,5 +1,7 @@
 """The commands, each of which opens its inputs and hands them to a job."""
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 from skyrisk.catalog import named_queries
@@ -86,9 +88,11 @@ def load_archives(spark: SparkSession, archives: str, folder: str) -> None:
         print(f"unreadable: {name}")
 
 
-def load_positions(spark: SparkSession, states: str, folder: str) -> None:
-    """Rebuild the days of the position history that the stored records cover."""
-    write_position_history(read_table_at(spark, states, "flight_states"), folder)
+def compact_positions(
+    spark: SparkSession, states: str, folder: str, since: date | None = None
+) -> None:
+    """Rebuild the position history from all stored records."""
+    write_position_history(read_table_at(spark, states, "flight_states"), folder, since)
 
 
 def load_weather(spark: SparkSession, weather: str, folder: str) -> None:
@@ -213,7 +217,7 @@ BATCH_COMMANDS = (
     republish,
     export_features,
     load_archives,
-    load_positions,
+    compact_positions,
     load_weather,
     load_country_days,
     load_sketches,

@@ -10,6 +10,8 @@ HOUR = 3600
 DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
+_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+
 
 def floor_to(value: ColumnOrName, step: int) -> Column:
     """The greatest multiple of `step` that does not exceed a whole number."""
@@ -23,14 +25,20 @@ def ceil_seconds(time: ColumnOrName, step: int = 1) -> Column:
     return F.unix_seconds(F.timestamp_micros(micros))
 
 
+def is_datable(epoch_seconds: ColumnOrName) -> Column:
+    """Whether epoch seconds lie in the years 1 to 9999, which milliseconds by mistake do not."""
+    return as_column(epoch_seconds).between(*_CALENDAR_SECONDS)
+
+
 def utc_date(epoch_seconds: ColumnOrName) -> Column:
-    """The UTC date of epoch seconds; null if no date is that far away."""
-    return F.date_from_unix_date(F.floor(as_column(epoch_seconds) / DAY).try_cast("int"))
+    """The UTC date of epoch seconds; null if they are not datable."""
+    days = F.floor(as_column(epoch_seconds) / DAY).try_cast("int")
+    return F.when(is_datable(epoch_seconds), F.date_from_unix_date(days))
 
 
 def hour_start(epoch_seconds: ColumnOrName) -> Column:
-    """The timestamp at which the UTC hour of epoch seconds begins."""
-    return F.timestamp_seconds(floor_to(epoch_seconds, HOUR))
+    """The timestamp at which the UTC hour of epoch seconds begins; null if they are not datable."""
+    return F.timestamp_seconds(F.when(is_datable(epoch_seconds), floor_to(epoch_seconds, HOUR)))
 
 
 def iso_text(time: ColumnOrName) -> Column:

@@ -85,7 +85,8 @@ def train_forecast(airports: DataFrame, observations: DataFrame, model_path: str
 def airport_risk_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the last two days, the forecast chance that an airport is HIGH risk an hour later."""
     airports, observations = read_tables(spark, data_dir, "airports", "weather_observations")
-    return train_forecast(airports, observations, scratch_folder(spark, "airport-model")).predictions
+    model_path = scratch_folder(spark, "airport-model")
+    return train_forecast(airports, observations, model_path).predictions
 
 
 def _features() -> list[Column]:

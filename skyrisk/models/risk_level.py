@@ -41,7 +41,8 @@ _MISSING = -1000.0
 def train_risk_model(records: DataFrame, model_path: str) -> None:
     """Learn from the flattened enriched records that have weather and a valid level."""
     tree = DecisionTreeClassifier(maxDepth=10, maxBins=256, minInstancesPerNode=2, seed=0)
-    fit_and_save(tree, _labelled(records), severity(), _features(), model_path, len(LEVELS), _MISSING)
+    examples = _labelled(records)
+    fit_and_save(tree, examples, severity(), _features(), model_path, len(LEVELS), _MISSING)
 
 
 def train_on_archives(texts: DataFrame, model_path: str) -> None:

@@ -59,7 +59,9 @@ def route_hours(messages: DataFrame, reports: DataFrame, airports: DataFrame) ->
     )
 
 
-def airport_sequences(traffic: DataFrame, observations: DataFrame, airports: DataFrame) -> DataFrame:
+def airport_sequences(
+    traffic: DataFrame, observations: DataFrame, airports: DataFrame
+) -> DataFrame:
     """Per airport and full hour `issued`, the `sequence` of its recent weather and traffic.
 
     The weather is the mean over the surrounding cells, through which its flights pass.
@@ -73,7 +75,9 @@ def airport_sequences(traffic: DataFrame, observations: DataFrame, airports: Dat
     )
     # An hour's traffic is known only once the hour is over.
     visits = traffic.select(
-        F.explode(F.array(*_ROUTE)).alias("airport_id"), (F.col("hour") + HOUR).alias("known"), "flights"
+        F.explode(F.array(*_ROUTE)).alias("airport_id"),
+        (F.col("hour") + HOUR).alias("known"),
+        "flights",
     )
     steps = [
         F.sum(F.when(F.col("age") == age, F.col(signal))).alias(f"{signal}_{age}")
@@ -110,10 +114,10 @@ def train_route_forecast(
     training = cases.where((F.col("known_from") < cutoff) & (F.col("issued") < cutoff))
     fit_and_save(regression, training, F.col("actual_minutes"), _features(), model_path)
 
-    unseen = cases.where(F.col("issued") >= cutoff).withColumn("features", feature_vector(_features()))
+    unseen = cases.where(F.col("issued") >= cutoff)
     predictions = (
         LinearRegressionModel.load(model_path)
-        .transform(unseen)
+        .transform(unseen.withColumn("features", feature_vector(_features())))
         .select(
             *_ROUTE,
             F.timestamp_seconds("issued").alias("issued_at"),
@@ -130,7 +134,7 @@ def train_route_forecast(
 
 
 def route_delay_sequence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's forecast delay for the next three hours, with a backtest of the last two days."""
+    """Each route's forecast delay for the next three hours, with a two-day backtest."""
     names = ("enriched_messages", "weather_observations", "delay_reports", "airports")
     path = scratch_folder(spark, "route-model")
     return train_route_forecast(*read_tables(spark, data_dir, *names), path).predictions
@@ -146,7 +150,7 @@ def _along_track(km: float) -> dict[str, Column]:
 
 
 def _cases(traffic: DataFrame, sequences: DataFrame, now: Column) -> DataFrame:
-    """Each past hour with a known delay and each coming hour, as seen from 1, 2, ... hours ahead."""
+    """Each past hour with a known delay and each coming hour, once for each lead time."""
     horizons = F.explode(F.sequence(F.lit(1), F.lit(HOURS_AHEAD))).alias("hours_ahead")
     lead_time = (F.col("hours_ahead") - 1) * HOUR
     past = (

@@ -27,9 +27,9 @@ def find_regimes(observations: DataFrame, centres_path: str, regimes: int = 6) -
     deviations. The centres are saved at `centres_path` in the measures' own units.
     """
     complete = require(observations, *REGIME_MEASURES)
-    (deviations,) = complete.agg(F.array(*map(F.stddev_pop, REGIME_MEASURES))).first()
+    spreads = complete.agg(*[F.stddev_pop(name).alias(name) for name in REGIME_MEASURES]).first()
     # Distances ignore the mean, so scaling is all the standardising that they need.
-    scales = {name: 1 / spread if spread else 0 for name, spread in zip(REGIME_MEASURES, deviations)}
+    scales = {name: 1 / spread if spread else 0 for name, spread in spreads.asDict().items()}
     assigned = _assign(complete, scales, regimes)
 
     centres = assigned.groupBy("regime").agg(
@@ -37,10 +37,13 @@ def find_regimes(observations: DataFrame, centres_path: str, regimes: int = 6) -
     )
     centres.write.parquet(centres_path)
     stored = observations.sparkSession.read.schema(centres.schema).parquet(centres_path)
-    centre = stored.select("regime", F.struct(*REGIME_MEASURES).alias("centre"))
-    squares = [((F.col(name) - F.col("centre")[name]) * scale) ** 2 for name, scale in scales.items()]
+    entries = F.collect_list(F.struct("regime", F.struct(*REGIME_MEASURES)))
+    by_regime = stored.agg(F.map_from_entries(entries)).scalar()
+
+    centre = F.col("centres")[F.col("regime")]
+    squares = [((F.col(name) - centre[name]) * scale) ** 2 for name, scale in scales.items()]
     distance = F.sqrt(sum(squares)).alias("distance")
-    return assigned.join(centre, "regime").select("observation_id", "regime", distance)
+    return assigned.withColumn("centres", by_regime).select("observation_id", "regime", distance)
 
 
 def weather_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Weighted PageRank with a fixed number of iterations."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,12 +29,19 @@ def page_rank(
     node_count = nodes.count()
     if node_count + links.count() > max_single_task_size:
         return _iterate_by_joins(nodes, links, node_count, iterations, damping)
-    whole_graph = nodes.groupBy().cogroup(links.groupBy())
-    iterate = partial(_iterate_in_memory, iterations=iterations, damping=damping)
-    return whole_graph.applyInArrow(lambda left, right: iterate(left, right), "node long, score double")
+    return (
+        nodes.groupBy()
+        .cogroup(links.groupBy())
+        .applyInArrow(
+            lambda left, right: _iterate_in_memory(left, right, iterations, damping),
+            "node long, score double",
+        )
+    )
 
 
-def _iterate_in_memory(nodes: pa.Table, links: pa.Table, iterations: int, damping: float) -> pa.Table:
+def _iterate_in_memory(
+    nodes: pa.Table, links: pa.Table, iterations: int, damping: float
+) -> pa.Table:
     ids = np.sort(nodes["node"].to_numpy())
     source, target = (np.searchsorted(ids, links[end].to_numpy()) for end in ("source", "target"))
     weight = links["weight"].to_numpy()
@@ -52,10 +57,9 @@ def _iterate_by_joins(
     nodes: DataFrame, links: DataFrame, node_count: int, iterations: int, damping: float
 ) -> DataFrame:
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    share = (F.col("weight") / F.col("total")).alias("share")
     shares = cut_lineage(
-        links.join(totals, "source").select(
-            F.col("source").alias("node"), "target", (F.col("weight") / F.col("total")).alias("share")
-        )
+        links.join(totals, "source").select(F.col("source").alias("node"), "target", share)
     )
     scores = nodes.select("node", F.try_divide(F.lit(1), F.lit(node_count)).alias("score"))
     for _ in range(iterations):

@@ -37,8 +37,8 @@ def label_regions(
         side *= tile_side
         links = _links_inside_tiles(labelled, origin, side)
         merged = links.groupBy("tile").applyInArrow(_merge_linked, "region long, root long")
-        relabelled = labelled.join(merged, "region", "left")
-        labelled = cut_lineage(relabelled.select(*axes, F.coalesce("root", "region").alias("region")))
+        region = F.coalesce("root", "region").alias("region")
+        labelled = cut_lineage(labelled.join(merged, "region", "left").select(*axes, region))
     return labelled
 
 
@@ -70,7 +70,8 @@ def _merge_linked(links: pa.Table) -> pa.Table:
     left, right = numbered.reshape(ends.shape)
     root = np.arange(len(regions))
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        lesser, greater = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, greater, lesser)
         while (root != root[root]).any():
             root = root[root]
     return pa.table({"region": regions, "root": regions[root]})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyrisk.functions.times import floor_to
 from skyrisk.operators.sequences import SLICE, Fold, running
 
-_POSITIONS_PER_SLICE = 4096
+_POSITIONS_PER_SLICE = 2**16
 
 
 @dataclass(frozen=True)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyrisk.functions import ColumnOrName
-from skyrisk.functions.geo import CELL, cell_columns
+from skyrisk.functions.geo import CELL, cell_columns, grid_index
 from skyrisk.functions.risk import delay_probability, risk_factors, risk_level
-from skyrisk.functions.times import HOUR, ceil_seconds, floor_to, iso_text
+from skyrisk.functions.times import HOUR, MINUTE, ceil_seconds, floor_to, is_datable, iso_text
 from skyrisk.functions.weather_codes import weather_description, weather_main
 from skyrisk.operators.picking import keep_greatest
 from skyrisk.operators.sequences import SLICE, Fold, running, with_next_time
@@ -79,15 +79,14 @@ def attach_weather(
     compared with at most 300 intervals and a crowded cell is spread over its buckets.
     """
     timeline = _timeline(by_cell(observations, *columns, cell_degrees=cell_degrees), max_age)
-    located = places.withColumns({f"_{name}": at for name, at in cell_columns(cell_degrees).items()})
     holds = [
-        F.col("_cell_lat") == F.col("_during.cell_lat"),
-        F.col("_cell_lon") == F.col("_during.cell_lon"),
+        grid_index("latitude", cell_degrees) == F.col("_during.cell_lat"),
+        grid_index("longitude", cell_degrees) == F.col("_during.cell_lon"),
         floor_to(time, _BUCKET_SECONDS) == F.col("_during.bucket"),
         F.col(time).between(F.col("_during.first_second"), F.col("_during.last_second")),
     ]
     # Spark underestimates both sides, which grow with the data, so neither may be broadcast.
-    return located.join(timeline.hint("merge"), holds, how).drop("_cell_lat", "_cell_lon", "_during")
+    return places.join(timeline.hint("merge"), holds, how).drop("_during")
 
 
 def enrich_with_weather(flights: DataFrame, observations: DataFrame) -> DataFrame:
@@ -110,7 +109,8 @@ def current_during(observations: DataFrame, flights: DataFrame) -> DataFrame:
 
     The filter reaches the scan, so a micro-batch reads hours of weather and not its history.
     """
-    first, last = flights.agg(F.min("timestamp"), F.max("timestamp")).first()
+    dated = flights.where(is_datable("timestamp"))
+    first, last = dated.agg(F.min("timestamp"), F.max("timestamp")).first()
     if first is None:
         return observations.limit(0)
     bounds = [F.lit(second).cast("timestamp") for second in (first - MAX_AGE_SECONDS, last)]
@@ -132,14 +132,14 @@ def with_validity(cell_observations: DataFrame, carried: Sequence[str] = ()) ->
     """Keep one observation per cell and instant, and add the time `valid_to` which it holds.
 
     It holds until it expires or until its `successor` in the cell, a struct of `fetch_time`
-    and the `carried` columns. Cells are read backwards in time, a few minutes to a slice.
+    and the `carried` columns. Cells are read backwards in time, one minute to a slice.
     """
     latest = keep_greatest(cell_observations, [*CELL, "fetch_time"], ["observation_id"])
     linked = running(
         latest,
         keys=CELL,
         order=[F.desc("fetch_time")],
-        sliced_by=-floor_to(F.unix_seconds("fetch_time"), _BUCKET_SECONDS),
+        sliced_by=-floor_to(F.unix_seconds("fetch_time"), MINUTE),
         before={"successor": Fold(F.min, F.struct("fetch_time", *carried))},
     )
     expiry = F.col("fetch_time") + timedelta(seconds=MAX_AGE_SECONDS)

@@ -10,7 +10,8 @@ WITH marked AS (
 ),
 numbered AS (
     SELECT
-        *, sum((continues IS NOT true)::INT) OVER (PARTITION BY airport_id ORDER BY fetch_us) AS spell
+        *,
+        sum((continues IS NOT true)::INT) OVER (PARTITION BY airport_id ORDER BY fetch_us) AS spell
     FROM marked
     WHERE risk_level = 'HIGH'
 )

@@ -7,4 +7,5 @@ SELECT
 FROM airport_fixes
 WHERE on_ground
 WINDOW stops AS (PARTITION BY icao24 ORDER BY fix)
-QUALIFY fix - lag(fix) OVER stops > 1 AND seconds <= 21600 AND origin_id + destination_id IS NOT NULL
+QUALIFY fix - lag(fix) OVER stops > 1 AND seconds <= 21600
+    AND origin_id + destination_id IS NOT NULL

@@ -12,10 +12,11 @@ from skyrisk.sources.tables import read_table
 def risk_mix(level: str = "risk_level", counted: str = "*") -> list[Column]:
     """Aggregates for the `total` of `counted`, and the count and percentage of each level."""
     total = F.count(counted)
-    shares = [
-        F.round(F.try_divide(100 * F.count_if(F.col(level) == value), total), 1).alias(f"{name}_pct")
-        for name, value in LEVEL_COLUMNS.items()
-    ]
+
+    def percentage(value: str) -> Column:
+        return F.round(F.try_divide(100 * F.count_if(F.col(level) == value), total), 1)
+
+    shares = [percentage(value).alias(f"{name}_pct") for name, value in LEVEL_COLUMNS.items()]
     return [total.alias("total"), *count_levels("_risk", level), *shares]
 
 

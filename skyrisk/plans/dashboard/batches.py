@@ -7,7 +7,7 @@ from skyrisk.functions.risk import UNKNOWN_LEVEL
 from skyrisk.functions.times import DAY, floor_to
 from skyrisk.operators.flights import require
 from skyrisk.operators.sequences import Fold, running
-from skyrisk.sources.messages import decode_enriched, decode_flights
+from skyrisk.sources.messages import both_topics, decode_enriched, decode_flights
 from skyrisk.sources.tables import read_table, read_tables
 
 
@@ -25,9 +25,8 @@ def count_batch_levels(enriched: DataFrame) -> DataFrame:
 
 def count_batches(raw: DataFrame, enriched: DataFrame) -> DataFrame:
     """Count each batch's messages on both topics, with running totals."""
-    both = raw.withColumn("is_raw", F.lit(True)).union(enriched.withColumn("is_raw", F.lit(False)))
     batches = (
-        require(decode_flights(both, "timestamp"), "timestamp")
+        require(decode_flights(both_topics(raw, enriched), "timestamp"), "timestamp")
         .groupBy(F.col("timestamp").alias("batch_time"))
         .agg(
             F.count_if("is_raw").alias("raw_count"),

@@ -46,8 +46,9 @@ class DailyCountryStats:
         waiting = {load_date for load_date, _ in touched}
         for load_date, flight_dates in sorted(touched):
             waiting.remove(load_date)
-            merged = stored.where(~F.col("load_date").isin(waiting))
-            self.statistics.replace(_statistics(merged.where(F.col("flight_date").isin(flight_dates))))
+            so_far = stored.where(~F.col("load_date").isin(waiting))
+            of_touched_days = so_far.where(F.col("flight_date").isin(flight_dates))
+            self.statistics.replace(_statistics(of_touched_days))
 
     def read(self) -> DataFrame:
         """The statistics of every flight date and country."""

@@ -1,6 +1,8 @@
 """Dated histories of enriched records and of position reports."""
 
+import calendar
 import logging
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -76,8 +78,10 @@ def compact_positions(states: DataFrame) -> DataFrame:
     )
 
 
-def write_position_history(states: DataFrame, path: str) -> MergeTable:
-    """Rebuild the days of a position history that `states` cover, and return the table."""
+def write_position_history(states: DataFrame, path: str, since: date | None = None) -> MergeTable:
+    """Rebuild a position history from all stored `states`, or only its days from `since` on."""
+    if since:
+        states = states.where(F.col("time_position") >= calendar.timegm(since.timetuple()))
     positions = compact_positions(states)
     history = MergeTable(states.sparkSession, path, positions.schema, partition_by="position_date")
     history.replace(positions)

@@ -21,7 +21,8 @@ SELECT
     len([v FOR v IN states IF coalesce(json_type(v, '$[0]'), 'NULL') = 'NULL']) AS no_address,
     len([
         v FOR v IN states
-        IF (json_type(v, '$[5]') IN numeric_types AND json_type(v, '$[6]') IN numeric_types) IS NOT true
+        IF (json_type(v, '$[5]') IN numeric_types AND json_type(v, '$[6]') IN numeric_types)
+            IS NOT true
     ]) AS no_position,
     CASE WHEN outcome = 'ok' THEN json_type(doc, '$.time') IN ('BIGINT', 'UBIGINT') IS true END
         AS has_time

@@ -34,9 +34,9 @@ def find_misstated_levels(messages: DataFrame) -> DataFrame:
         risk_level().alias("rescored_level"),
     )
     excess = severity("stated_level") - severity("rescored_level")
-    direction = F.when(excess < 0, "understated").when(excess > 0, "overstated").otherwise("invalid")
+    direction = F.when(excess < 0, "understated").when(excess > 0, "overstated")
     differing = levels.where(~F.col("stated_level").eqNullSafe(F.col("rescored_level")))
-    return differing.withColumn("direction", direction)
+    return differing.withColumn("direction", direction.otherwise("invalid"))
 
 
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

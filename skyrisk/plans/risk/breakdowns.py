@@ -110,11 +110,10 @@ def rank_operators(messages: DataFrame) -> DataFrame:
 
     Three-letter codes allow at most 17,576 airlines, which bounds each day's ranking.
     """
-    records = decode_enriched(messages, "icao24", "callsign", "timestamp", "risk_level").withColumns(
-        {"flight_date": utc_date("timestamp"), "operator": airline_code()}
-    )
+    records = decode_enriched(messages, "icao24", "callsign", "timestamp", "risk_level")
+    dated = records.withColumns({"flight_date": utc_date("timestamp"), "operator": airline_code()})
     operators = (
-        require(records, "icao24", "timestamp", "operator")
+        require(dated, "icao24", "timestamp", "operator")
         .groupBy("flight_date", "operator", "icao24", "callsign")
         .agg(F.bool_or(F.col("risk_level") == HIGH).alias("met_high"))
         .groupBy("flight_date", "operator")

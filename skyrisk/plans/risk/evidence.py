@@ -40,7 +40,7 @@ def correlate(rows: DataFrame, *columns: str) -> DataFrame:
     each_two = F.inline(F.expr(f"array({indexes})")).alias("a", "b")
     values = F.array(*[F.col(name).cast("double") for name in names]).alias("values")
     readings = rows.select(values).select("values", each_two)
-    paired = readings.select("a", "b", F.get("values", "a").alias("x"), F.get("values", "b").alias("y"))
+    paired = readings.withColumns({"x": F.get("values", "a"), "y": F.get("values", "b")})
 
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
@@ -78,7 +78,10 @@ def backtest_rules(messages: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def measure_punctuality(reports: DataFrame) -> DataFrame:
-    """Each airline's reported delays per day. The median counts whole minutes, of which few occur."""
+    """Each airline's reported delays per day.
+
+    The exact median keeps one count per distinct number of minutes, not one value per flight.
+    """
     flights = require(final_delays(reports).withColumn("operator", airline_code()), "operator")
     return flights.groupBy("flight_date", "operator").agg(
         F.count("*").alias("flights"),

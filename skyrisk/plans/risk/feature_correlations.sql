@@ -2,16 +2,16 @@
 WITH features AS (
     SELECT [
         'latitude', 'longitude', 'baro_altitude', 'velocity', 'vertical_rate', 'true_track',
-        'temperature', 'humidity', 'pressure', 'wind_speed', 'wind_gusts', 'clouds', 'precipitation',
-        'delay_probability'
+        'temperature', 'humidity', 'pressure', 'wind_speed', 'wind_gusts', 'clouds',
+        'precipitation', 'delay_probability'
     ] AS names
 ),
 named AS (SELECT unnest(names) AS name, generate_subscripts(names, 1) AS i FROM features),
 readings AS (
     SELECT [
         latitude, longitude, baro_altitude, velocity, vertical_rate, true_track,
-        temperature, humidity, pressure, wind_speed, wind_gusts, clouds, precipitation,
-        delay_probability
+        temperature, humidity, pressure, wind_speed, wind_gusts, clouds,
+        precipitation, delay_probability
     ] AS v
     FROM enriched_records
 )

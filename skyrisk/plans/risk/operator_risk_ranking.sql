@@ -11,6 +11,7 @@ FROM (
         count(DISTINCT (icao24, callsign)) FILTER (risk_level = 'HIGH') AS high_flights,
         high_flights / flights AS high_share
     FROM enriched_records
-    WHERE icao24 IS NOT NULL AND "timestamp" IS NOT NULL AND regexp_matches(callsign, '^[A-Z]{3}[0-9]')
+    WHERE icao24 IS NOT NULL AND "timestamp" IS NOT NULL
+        AND regexp_matches(callsign, '^[A-Z]{3}[0-9]')
     GROUP BY 1, 2
 )

@@ -7,7 +7,8 @@ WITH series AS (
 lasting AS (
     SELECT
         *,
-        lead(snapshot_time) OVER (PARTITION BY icao24 ORDER BY snapshot_time) - snapshot_time AS gap,
+        lead(snapshot_time) OVER (PARTITION BY icao24 ORDER BY snapshot_time) - snapshot_time
+            AS gap,
         CASE WHEN gap <= 300 THEN gap ELSE 0 END AS seconds
     FROM series
 )

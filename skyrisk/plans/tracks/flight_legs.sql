@@ -20,8 +20,8 @@ SELECT
     icao24, min(snapshot_time) AS start_time, max(snapshot_time) AS end_time, callsign,
     count(*) AS points,
     sum(CASE WHEN continues THEN 2 * 6371 * asin(sqrt(least(1, abs(
-        sin(radians(latitude - from_lat) / 2) ^ 2
-        + cos(radians(from_lat)) * cos(radians(latitude)) * sin(radians(longitude - from_lon) / 2) ^ 2
+        sin(radians(latitude - from_lat) / 2) ^ 2 + cos(radians(from_lat))
+        * cos(radians(latitude)) * sin(radians(longitude - from_lon) / 2) ^ 2
     )))) ELSE 0 END) AS distance_km,
     max(baro_altitude) AS max_altitude_m
 FROM numbered

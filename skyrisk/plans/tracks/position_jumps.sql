@@ -15,8 +15,8 @@ steps AS (
 SELECT
     icao24, time_position, snapshot_id, pos, latitude, longitude, gap_seconds,
     2 * 6371 * asin(sqrt(least(1, abs(
-        sin(radians(latitude - from_lat) / 2) ^ 2
-        + cos(radians(from_lat)) * cos(radians(latitude)) * sin(radians(longitude - from_lon) / 2) ^ 2
+        sin(radians(latitude - from_lat) / 2) ^ 2 + cos(radians(from_lat))
+        * cos(radians(latitude)) * sin(radians(longitude - from_lon) / 2) ^ 2
     )))) AS distance_km,
     1000 * distance_km / gap_seconds AS implied_speed_ms
 FROM steps

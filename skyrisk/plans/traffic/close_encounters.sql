@@ -1,6 +1,7 @@
 -- uses: stored_records
 WITH flying AS (
-    SELECT * FROM stored_records WHERE is_candidate AND abs(latitude) <= 90 AND abs(longitude) <= 180
+    SELECT * FROM stored_records
+    WHERE is_candidate AND abs(latitude) <= 90 AND abs(longitude) <= 180
 )
 SELECT
     a.snapshot_id, a.pos AS pos_a, b.pos AS pos_b, a.icao24 AS icao24_a, b.icao24 AS icao24_b,

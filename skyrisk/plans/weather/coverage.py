@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyrisk.functions.geo import CELL, cell_columns
 from skyrisk.functions.risk import delay_probability, risk_level
-from skyrisk.functions.times import HOUR, ceil_seconds, floor_to, utc_date
+from skyrisk.functions.times import HOUR, ceil_seconds, floor_to, hour_start, utc_date
 from skyrisk.functions.weather_codes import weather_main
 from skyrisk.operators.flights import distinct_records, locatable_airborne
 from skyrisk.operators.sampling import LIVE_SAMPLING, Sampling, mark_sample
@@ -61,7 +61,7 @@ def find_coverage_gaps(states: DataFrame, observations: DataFrame) -> DataFrame:
     uncovered = ~is_covered("own")
     return (
         flights.join(_hourly_cover(observations), [*CELL, "hour"], "left")
-        .groupBy(*CELL, F.timestamp_seconds("hour").alias("hour_start"))
+        .groupBy(*CELL, hour_start("hour").alias("hour_start"))
         .agg(
             F.count("*").alias("positions"),
             F.count_if(uncovered).alias("uncovered"),

@@ -12,8 +12,10 @@ WITH graded AS (
         END AS level
     FROM (
         SELECT *
-        FROM (SELECT unnest([80, 90, 95]) AS cloud_limit), (SELECT unnest([10, 12, 15]) AS wind_limit),
-            (SELECT unnest([17, 20, 25]) AS gale_limit), (SELECT unnest([2, 5]) AS rain_limit)
+        FROM (SELECT unnest([80, 90, 95]) AS cloud_limit),
+            (SELECT unnest([10, 12, 15]) AS wind_limit),
+            (SELECT unnest([17, 20, 25]) AS gale_limit),
+            (SELECT unnest([2, 5]) AS rain_limit)
     )
     LEFT JOIN scored_observations ON true
 )

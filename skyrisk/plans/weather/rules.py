@@ -90,5 +90,6 @@ def _profiles(observations: DataFrame, sets: Sequence[RiskLimits]) -> DataFrame:
         F.count("*").alias("weight"), *[F.max(measure).alias(measure) for measure in RULE_MEASURES]
     )
     # A weightless profile keeps every set in the result when there are no observations.
-    weightless = observations.sparkSession.range(1).select(F.col("id").alias("weight"))
-    return profiles.select("weight", *RULE_MEASURES).unionByName(weightless, True)
+    weightless = observations.sparkSession.range(1).select(F.lit(0).alias("weight"))
+    weighted = profiles.select("weight", *RULE_MEASURES)
+    return weighted.unionByName(weightless, allowMissingColumns=True)

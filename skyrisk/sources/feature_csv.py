@@ -33,4 +33,5 @@ def write_feature_csv(features: DataFrame, path: str) -> None:
 
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read back what `write_feature_csv` saved, line breaks inside text included."""
-    return spark.read.schema(FEATURES).options(**_DIALECT).csv(path, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(FEATURES).options(**_DIALECT)
+    return reader.csv(path, multiLine=True, mode="FAILFAST")

@@ -42,7 +42,9 @@ SELECT
     try_cast(wholes[2] AS INT) AS humidity,
     try_cast(wholes[3] AS INT) AS clouds,
     try_cast(wholes[4] AS INT) AS weather_code,
-    DATE '1970-01-01' + try_cast(floor(wholes[1] / 86400) AS INT) AS flight_date,
+    CASE WHEN wholes[1] BETWEEN -62135596800 AND 253402300799
+        THEN DATE '1970-01-01' + floor(wholes[1] / 86400)::INT
+    END AS flight_date,
     numbers[1] AS latitude, numbers[2] AS longitude, numbers[3] AS baro_altitude,
     numbers[4] AS velocity, numbers[5] AS vertical_rate, numbers[6] AS true_track,
     numbers[7] AS temperature, numbers[8] AS pressure, numbers[9] AS wind_speed,

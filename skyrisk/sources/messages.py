@@ -59,6 +59,12 @@ def flatten_enriched(records: DataFrame) -> DataFrame:
     return records.withColumns(lifted) if lifted else records
 
 
+def both_topics(raw: DataFrame, enriched: DataFrame) -> DataFrame:
+    """The messages of both topics, told apart by `is_raw`."""
+    marked = raw.withColumn("is_raw", F.lit(True))
+    return marked.unionByName(enriched.withColumn("is_raw", F.lit(False)))
+
+
 def record_json(schema: T.StructType) -> Column:
     """A row's columns of `schema` as one JSON object that spells out its nulls."""
     return F.to_json(F.struct(*schema.names), JSON_WITH_NULLS)

@@ -29,8 +29,8 @@ slots AS (
 )
 SELECT
     poll_id, pos, text[1] AS icao24,
-    CASE WHEN text[2] <> '' THEN regexp_replace(text[2], '^[\s\pZ]+|[\s\pZ]+$', '', 'g') ELSE 'N/A' END
-        AS callsign,
+    CASE WHEN text[2] <> '' THEN regexp_replace(text[2], '^[\s\pZ]+|[\s\pZ]+$', '', 'g') ELSE 'N/A'
+    END AS callsign,
     text[3] AS origin_country, whole[4] AS time_position, whole[5] AS last_contact,
     number[6] AS longitude, number[7] AS latitude, number[8] AS baro_altitude, flag[9] AS on_ground,
     number[10] AS velocity, number[11] AS true_track, number[12] AS vertical_rate,

@@ -82,5 +82,6 @@ def _answered(polls: DataFrame) -> DataFrame:
 
 def _flight_records(vectors: DataFrame) -> DataFrame:
     fields = [vector_value(F.col("vector"), name).alias(name) for name in STATE_VECTOR.names]
-    records = vectors.select("poll_id", F.col("pos").cast("long"), *fields, "timestamp", "fetch_time")
+    origin = ("poll_id", F.col("pos").cast("long"))
+    records = vectors.select(*origin, *fields, "timestamp", "fetch_time")
     return records.withColumn("callsign", normalize_callsign())

@@ -17,6 +17,9 @@ from skyrisk.sources.tables import table_path
 
 EARLIEST, LATEST = STARTS = ("earliest", "latest")
 
+# For jobs that cache each batch: a large backlog of files is worked off in batches of this size.
+CACHEABLE_BATCH_BYTES = 64 * 2**30
+
 _KAFKA_SCHEME = "kafka://"
 
 # Spark numbers the rows of one task within this range.
@@ -47,12 +50,13 @@ class Topic(ABC):
 class FolderTopic(Topic):
     """A topic kept as Parquet files, where publishing under a known label changes nothing.
 
-    Streams take files in the order they were written. Jobs that depend on arrival order
-    therefore expect later files to hold later messages; order within a batch does not matter.
+    A micro-batch takes all new files, or the oldest of them up to `batch_bytes`. Order within
+    a batch never matters, but jobs that depend on arrival order expect later batches to hold
+    later messages.
     """
 
     path: str
-    files_per_batch: int | None = None
+    batch_bytes: int | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, path: str) -> "FolderTopic":
@@ -65,20 +69,20 @@ class FolderTopic(Topic):
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, MESSAGE, self.files_per_batch)
+        return stream_files(spark, self.path, MESSAGE, self.batch_bytes)
 
     def stream_new(self, spark: SparkSession, bookmark: str) -> DataFrame:
         messages = self.stream(spark)
         backlog = AppendTable(spark, bookmark, "msg_partition bigint, last_offset bigint")
-        ends = self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset").alias("last_offset"))
-        backlog.append(ends, "first-start")
+        last_offset = F.max("msg_offset").alias("last_offset")
+        backlog.append(self.read(spark).groupBy("msg_partition").agg(last_offset), "first-start")
         is_new = F.col("last_offset").isNull() | (F.col("msg_offset") > F.col("last_offset"))
         marked = messages.join(backlog.read(), "msg_partition", "left")
         return marked.where(is_new).select(*MESSAGE.names)
 
     def publish(self, messages: DataFrame, label: str) -> None:
         """Write each task's messages as one partition, whose offsets rise from load to load."""
-        beside = T.StructType([field for field in messages.schema if field.name not in MESSAGE.names])
+        beside = messages.drop(*MESSAGE.names).schema
         log = AppendTable(messages.sparkSession, self.path, record(MESSAGE, beside))
         within_task = F.monotonically_increasing_id() % _OFFSETS_PER_LOAD
         placed = {
@@ -95,7 +99,7 @@ class KafkaTopic(Topic):
 
     servers: str
     name: str
-    messages_per_batch: int | None = None
+    batch_messages: int | None = None
 
     def read(self, spark: SparkSession, **beside: T.DataType) -> DataFrame:
         options = {**self._connection(), "subscribe": self.name, "includeHeaders": "true"}
@@ -116,19 +120,24 @@ class KafkaTopic(Topic):
 
     def _subscribe(self, spark: SparkSession, start: str) -> DataFrame:
         options = {**self._connection(), "subscribe": self.name, "startingOffsets": start}
-        if self.messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
+        if self.batch_messages:
+            options["maxOffsetsPerTrigger"] = str(self.batch_messages)
         return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at `kafka://host:port/name`, or else the folder at `address`."""
-    if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(address)
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    """The topic at `kafka://host:port/name`, or else the folder at `address`.
+
+    A suffix `?batch=N` limits a micro-batch to N messages of Kafka, or N bytes of a folder.
+    """
+    location, _, limit = address.partition("?batch=")
+    batch = int(limit) if limit else None
+    if not location.startswith(_KAFKA_SCHEME):
+        return FolderTopic(location, batch)
+    servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {_KAFKA_SCHEME}host:port/name, not {address}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, batch)
 
 
 def read_message_stream(spark: SparkSession, topic: Topic, start: str, bookmark: str) -> DataFrame:
@@ -141,23 +150,23 @@ def read_message_stream(spark: SparkSession, topic: Topic, start: str, bookmark:
     return topic.stream(spark) if start == EARLIEST else topic.stream_new(spark, bookmark)
 
 
-def raw_topic(data_dir: str) -> FolderTopic:
+def raw_topic(data_dir: str, batch_bytes: int | None = None) -> FolderTopic:
     """The topic of flight records in a data folder."""
-    return FolderTopic(table_path(data_dir, "flight_messages"))
+    return FolderTopic(table_path(data_dir, "flight_messages"), batch_bytes)
 
 
-def enriched_topic(data_dir: str) -> FolderTopic:
+def enriched_topic(data_dir: str, batch_bytes: int | None = None) -> FolderTopic:
     """The topic of enriched records in a data folder."""
-    return FolderTopic(table_path(data_dir, "enriched_messages"))
+    return FolderTopic(table_path(data_dir, "enriched_messages"), batch_bytes)
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType, batch_bytes: int | None = None
 ) -> DataFrame:
     """Follow the Parquet files at or under `path`."""
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path, recursiveFileLookup=True)
 
 

@@ -27,7 +27,8 @@ def decode_weather(answers: DataFrame) -> DataFrame:
     The measures of a failed lookup are null.
     """
     parsed = expand_object(answers, F.col("payload"), _PAYLOAD)
-    checked = parsed.withColumn("outcome", answer_outcome(F.col("current").isNotNull(), "no_weather"))
+    has_weather = F.col("current").isNotNull()
+    checked = parsed.withColumn("outcome", answer_outcome(has_weather, "no_weather"))
     found = F.when(F.col("outcome") == OK, F.col("current"))
     measures = {name: found[sent_as] for name, sent_as in _SENT_AS.items()}
     return checked.withColumns(measures).drop("payload", "current", "malformed")

@@ -111,7 +111,9 @@ class AlertEpisodes(StreamingJob):
             utc_date("timestamp").alias("episode_date"),
         )
         self._max_gap = max_gap
-        self._table = MergeTable(self.spark, f"{folder}/episodes", self._alerts.schema, "episode_date")
+        self._table = MergeTable(
+            self.spark, f"{folder}/episodes", self._alerts.schema, partition_by="episode_date"
+        )
 
     def flows(self) -> list[Flow]:
         return [Flow("episodes", to_batches(self._alerts, self._fold_in))]

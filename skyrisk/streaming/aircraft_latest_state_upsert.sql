@@ -3,7 +3,8 @@ SELECT
     icao24, min(state_time) OVER (PARTITION BY icao24) AS first_time, state_time, callsign,
     origin_country, latitude, longitude, baro_altitude, velocity, on_ground, source
 FROM (
-    SELECT 'history' AS source, snapshot_time AS state_time, * EXCLUDE (fetch_time) FROM flight_states
+    SELECT 'history' AS source, snapshot_time AS state_time, * EXCLUDE (fetch_time)
+    FROM flight_states
     UNION ALL BY NAME
     SELECT 'topic' AS source, "timestamp" AS state_time, * FROM raw_records
 )

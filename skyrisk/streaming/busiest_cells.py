@@ -47,22 +47,29 @@ class BusiestCells(StreamingJob):
     def read(self) -> DataFrame:
         total = F.sum("messages").over(Window.partitionBy())
         counters = require(self.counters.read().withColumn("total", total), *_CELL)
-        return counters.where(F.col("messages") >= F.col("total") * (self._share - 1 / self.capacity))
+        least_share = self._share - 1 / self.capacity
+        return counters.where(F.col("messages") >= F.col("total") * least_share)
 
     def _add(self, cells: DataFrame, label: str) -> None:
         if self.counters.has_load(label):
             return
-        counted = F.sum("messages").alias("messages")
-        with cached(self.counters.read().union(cells).groupBy(*_CELL).agg(counted)) as counts:
-            leaders = first_overall(require(counts, *_CELL), [F.desc("messages")], self.capacity + 1)
-            runner_up = F.when(F.col("place") > self.capacity, F.col("messages")).otherwise(0)
-            lowered = F.col("messages") - F.max(runner_up).over(Window.partitionBy())
-            kept = leaders.select(*_CELL, lowered.alias("messages")).where(F.col("messages") > 0)
-            rest = counts.union(kept.withColumn("messages", -F.col("messages"))).agg(counted)
-            self.counters.replace(kept.unionByName(rest, allowMissingColumns=True), label)
+        both = self.counters.read().union(cells)
+        with cached(both.groupBy(*_CELL).agg(F.sum("messages").alias("messages"))) as counts:
+            self.counters.replace(_lower_counters(counts, self.capacity), label)
 
 
 def approx_busiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half-degree cells with about 0.2% or more of the raw topic's airborne messages."""
     raw = raw_topic(data_dir).stream(spark)
     return BusiestCells(raw, scratch_folder(spark, "busiest-cells")).catch_up()
+
+
+def _lower_counters(counts: DataFrame, capacity: int) -> DataFrame:
+    """Take the count of the first cell beyond `capacity` off all cells, keeping the total."""
+    messages = F.col("messages")
+    leaders = first_overall(require(counts, *_CELL), [messages.desc()], capacity + 1)
+    cut = F.max(F.when(F.col("place") > capacity, messages).otherwise(0)).over(Window.partitionBy())
+    kept = leaders.select(*_CELL, (messages - cut).alias("messages")).where(messages > 0)
+    balance = counts.union(kept.withColumn("messages", -messages))
+    taken_off = balance.agg(F.sum(messages).alias("messages"))
+    return kept.unionByName(taken_off, allowMissingColumns=True)

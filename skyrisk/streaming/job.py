@@ -37,6 +37,9 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far, from its stored outputs."""
 
+    def prepare(self) -> None:
+        """Do whatever must precede the first batch; most jobs need nothing."""
+
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Follow the input until stopped, at each flow's own interval unless one is given."""
         return self._start(lambda flow: {"processingTime": interval or flow.interval})
@@ -47,6 +50,7 @@ class StreamingJob(ABC):
         return self.read()
 
     def _start(self, trigger: Callable[[Flow], dict]) -> list[StreamingQuery]:
+        self.prepare()
         queries = []
         with ExitStack() as on_failure:
             for flow in self.flows():
@@ -67,7 +71,8 @@ def to_parquet(stream: DataFrame, path: str) -> DataStreamWriter:
 
 def to_console(stream: DataFrame, mode: str = "append", rows: int = 20) -> DataStreamWriter:
     """Print the first `rows` of each micro-batch in full width."""
-    return stream.writeStream.format("console").outputMode(mode).options(truncate=False, numRows=rows)
+    writer = stream.writeStream.format("console").outputMode(mode)
+    return writer.options(truncate=False, numRows=rows)
 
 
 def to_batches(

@@ -79,9 +79,11 @@ class LatestStates(StreamingJob):
         self._history = _as_states(history, "snapshot_time", RECORD_ID, from_topic=False)
         self._table = MergeTable(self.spark, f"{folder}/aircraft", self._updates.schema)
 
-    def flows(self) -> list[Flow]:
+    def prepare(self) -> None:
         if not self._table.load_count():
             self._table.replace(_latest_states(self._history))
+
+    def flows(self) -> list[Flow]:
         return [Flow("upsert", to_batches(self._updates, self._upsert))]
 
     def read(self) -> DataFrame:
@@ -105,10 +107,11 @@ def aircraft_latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFram
     return LatestStates(history, raw, scratch_folder(spark, "latest-states")).catch_up()
 
 
-def _as_states(records: DataFrame, time: str, place: tuple[str, str], from_topic: bool) -> DataFrame:
+def _as_states(
+    records: DataFrame, time: str, place: tuple[str, str], from_topic: bool
+) -> DataFrame:
     """Shape records as table rows; `origin` says where each came from and so breaks ties."""
-    part, index = map(F.col, place)
-    origin = F.struct(F.lit(from_topic).alias("from_topic"), part.alias("part"), index.alias("index"))
+    origin = F.struct(F.lit(from_topic).alias("from_topic"), F.array(*place).alias("place"))
     return require(records, "icao24", time).select(
         "icao24",
         F.col(time).alias("first_time"),

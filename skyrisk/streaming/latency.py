@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyrisk.functions.times import MICROS_PER_SECOND, floor_to
 from skyrisk.operators.flights import require
 from skyrisk.session import cached, scratch_folder
-from skyrisk.sources.messages import MESSAGE_ID, decode_flights
+from skyrisk.sources.messages import MESSAGE_ID, both_topics, decode_flights
 from skyrisk.sources.outputs import AppendTable, MergeTable
 from skyrisk.sources.topics import enriched_topic, raw_topic
 from skyrisk.streaming.job import Flow, StreamingJob, to_batches
@@ -31,10 +31,14 @@ class EnrichmentLatency(StreamingJob):
     """
 
     def __init__(
-        self, raw: DataFrame, enriched: DataFrame, folder: str, max_latency: int = MAX_LATENCY_SECONDS
+        self,
+        raw: DataFrame,
+        enriched: DataFrame,
+        folder: str,
+        max_latency: int = MAX_LATENCY_SECONDS,
     ) -> None:
         super().__init__(raw.sparkSession, folder)
-        both = raw.withColumn("is_raw", F.lit(True)).union(enriched.withColumn("is_raw", F.lit(False)))
+        both = both_topics(raw, enriched)
         self._messages = decode_flights(both, *_RECORD_KEY, keep_malformed=True).select(
             "is_raw", *MESSAGE_ID, *_RECORD_KEY, F.unix_micros("msg_time").alias("arrived")
         )
@@ -94,15 +98,17 @@ def _match(messages: DataFrame, reach: int) -> DataFrame:
         .withColumn("slot", floor_to("instant", reach))
     )
     slot = Window.partitionBy(*_RECORD_KEY, "slot")
-    frames = {"arrivals": slot.orderBy("instant"), "expiries": slot.orderBy(F.desc("instant"))}
-    count = {name: F.sum(name).over(frame) for name, frame in frames.items()}
-    first = {name: F.min(F.when(F.col(name) > 0, instant)).over(frame) for name, frame in frames.items()}
-    earliest = F.coalesce(first["expiries"] - reach, first["arrivals"])
+    so_far, to_come = slot.orderBy(instant), slot.orderBy(instant.desc())
+    matches = F.sum("arrivals").over(so_far) + F.sum("expiries").over(to_come)
+    earliest = F.coalesce(
+        F.min(F.when(F.col("expiries") > 0, instant - reach)).over(to_come),
+        F.min(F.when(F.col("arrivals") > 0, instant)).over(so_far),
+    )
     answers = instants.select(
         *_RECORD_KEY,
         "is_asked",
         instant.alias("arrived"),
-        (count["arrivals"] + count["expiries"]).alias("raw_matches"),
+        matches.alias("raw_matches"),
         F.floor((instant - earliest) / 1000).alias("latency_ms"),
     ).where("is_asked")
     matched = keyed.where(~is_raw).join(answers, [*_RECORD_KEY, "arrived"])

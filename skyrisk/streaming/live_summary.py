@@ -21,7 +21,7 @@ from skyrisk.schemas import INT, record
 from skyrisk.session import cached, scratch_folder
 from skyrisk.sources.messages import ARRIVAL_ORDER
 from skyrisk.sources.outputs import MergeTable
-from skyrisk.sources.topics import enriched_topic
+from skyrisk.sources.topics import CACHEABLE_BATCH_BYTES, enriched_topic
 from skyrisk.streaming.job import Flow, StreamingJob, to_batches
 
 
@@ -35,7 +35,8 @@ class LiveSummary(StreamingJob):
     def __init__(self, enriched: DataFrame, folder: str) -> None:
         super().__init__(enriched.sparkSession, folder)
         self._records = records = dashboard_records(enriched)
-        self.countries = MergeTable(self.spark, f"{folder}/countries", count_countries(records).schema)
+        counts_schema = count_countries(records).schema
+        self.countries = MergeTable(self.spark, f"{folder}/countries", counts_schema)
         self.alerts = self._list_table("alerts", alert_rows(records))
         self.recent = self._list_table("recent", recent_rows(records))
         self.seconds = self._list_table("seconds", count_seconds(records))
@@ -77,7 +78,7 @@ class LiveSummary(StreamingJob):
 
 def stream_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's five sections once it has followed the enriched topic to its end."""
-    enriched = enriched_topic(data_dir).stream(spark)
+    enriched = enriched_topic(data_dir, CACHEABLE_BATCH_BYTES).stream(spark)
     return LiveSummary(enriched, scratch_folder(spark, "live-summary")).catch_up()
 
 
@@ -96,5 +97,7 @@ def _trend(seconds: DataFrame, totals: DataFrame) -> DataFrame:
     """What came before a second is the total, less that second and the few after it."""
     total = totals.select(F.struct(*LEVEL_COLUMNS)).scalar()
     since = Window.orderBy(F.desc("second"))
-    before = {f"{name}_before": F.col("total")[name] - F.sum(name).over(since) for name in LEVEL_COLUMNS}
+    before = {
+        f"{name}_before": F.col("total")[name] - F.sum(name).over(since) for name in LEVEL_COLUMNS
+    }
     return seconds.withColumn("total", total).withColumns(before).select("place", *point_columns())

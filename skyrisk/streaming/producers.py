@@ -13,11 +13,23 @@ from skyrisk.operators.sampling import LIVE_SAMPLING, Sampling
 from skyrisk.operators.weather import current_during, enrich_with_weather
 from skyrisk.schemas import ENRICHED_RECORD, FLIGHT_RECORD, LONG, TABLES
 from skyrisk.session import cached, scratch_folder
-from skyrisk.sources.messages import decode_enriched, decode_flights, encode_messages, record_json
+from skyrisk.sources.messages import (
+    both_topics,
+    decode_enriched,
+    decode_flights,
+    encode_messages,
+    record_json,
+)
 from skyrisk.sources.outputs import AppendTable
 from skyrisk.sources.polls import POLL_ORIGIN, decode_state_vectors, sample_state_vectors
 from skyrisk.sources.tables import read_table_at, table_path
-from skyrisk.sources.topics import FolderTopic, Topic, raw_topic, stream_files
+from skyrisk.sources.topics import (
+    CACHEABLE_BATCH_BYTES,
+    FolderTopic,
+    Topic,
+    raw_topic,
+    stream_files,
+)
 from skyrisk.streaming.analytics import RiskStats
 from skyrisk.streaming.job import Flow, StreamingJob, to_batches
 
@@ -61,6 +73,11 @@ class Ingest(StreamingJob):
         totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("raw_count", "enriched_count")]
         return self.read().agg(F.count("*").alias("polls"), *totals)
 
+    def catch_up(self) -> DataFrame:
+        counts = super().catch_up()
+        log.info("%d polls have given %d raw and %d enriched messages", *self.totals().first())
+        return counts
+
     def _publish(self, polls: DataFrame, label: str) -> None:
         with cached(decode_state_vectors(polls, self._box)) as flights:
             raw = _poll_messages(flights, FLIGHT_RECORD)
@@ -72,7 +89,6 @@ class Ingest(StreamingJob):
             with cached(scored):
                 self._enriched.publish(scored, label)
                 self._counts.append(_count_per_poll(polls, raw, scored), label)
-        log.info("published batch %s", label)
 
 
 class PollsToRiskStats(StreamingJob):
@@ -103,7 +119,9 @@ class WeatherEnrichment(StreamingJob):
     The raw message's partition and offset, and the observation's id, travel beside the result.
     """
 
-    def __init__(self, raw: DataFrame, observations_path: str, enriched: Topic, folder: str) -> None:
+    def __init__(
+        self, raw: DataFrame, observations_path: str, enriched: Topic, folder: str
+    ) -> None:
         super().__init__(raw.sparkSession, folder)
         flights = require(locatable_airborne(decode_flights(raw)), "icao24", "timestamp")
         self._flights = flights.select(
@@ -139,9 +157,9 @@ class WeatherEnrichment(StreamingJob):
             self._enriched.publish(messages, label)
 
 
-def stream_polls(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_polls(spark: SparkSession, path: str) -> DataFrame:
     """Follow a table of raw poll answers."""
-    return stream_files(spark, path, TABLES["state_payloads"], files_per_batch)
+    return stream_files(spark, path, TABLES["state_payloads"], CACHEABLE_BATCH_BYTES)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +193,7 @@ def stream_weather_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airborne message of the raw topic, scored as it arrives and published enriched."""
     folder = scratch_folder(spark, "enrichment")
     return WeatherEnrichment(
-        raw_topic(data_dir).stream(spark),
+        raw_topic(data_dir, CACHEABLE_BATCH_BYTES).stream(spark),
         table_path(data_dir, "weather_observations"),
         FolderTopic.create(spark, f"{folder}/enriched"),
         folder,
@@ -198,9 +216,9 @@ def _poll_messages(records: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _count_per_poll(polls: DataFrame, raw: DataFrame, enriched: DataFrame) -> DataFrame:
-    def marked(rows: DataFrame, kind: str) -> DataFrame:
-        return rows.select("poll_id", F.lit(kind).alias("kind"))
-
-    everything = marked(polls, "poll").union(marked(raw, "raw")).union(marked(enriched, "enriched"))
-    counts = [F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in ("raw", "enriched")]
-    return everything.groupBy("poll_id").agg(*counts)
+    published = both_topics(raw, enriched).select("poll_id", "is_raw")
+    every_poll = published.unionByName(polls.select("poll_id"), allowMissingColumns=True)
+    return every_poll.groupBy("poll_id").agg(
+        F.count_if("is_raw").alias("raw_count"),
+        F.count_if(~F.col("is_raw")).alias("enriched_count"),
+    )

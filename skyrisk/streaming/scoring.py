@@ -33,5 +33,6 @@ class ModelScoring(StreamingJob):
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched topic scored by a risk model that was trained on the saved archives."""
     folder = scratch_folder(spark, "model-scoring")
-    train_on_archives(read_table(spark, data_dir, "archive_files"), f"{folder}/model")
-    return ModelScoring(enriched_topic(data_dir).stream(spark), f"{folder}/model", folder).catch_up()
+    model_path = f"{folder}/model"
+    train_on_archives(read_table(spark, data_dir, "archive_files"), model_path)
+    return ModelScoring(enriched_topic(data_dir).stream(spark), model_path, folder).catch_up()

@@ -48,7 +48,7 @@ class EventTimeCountryStats(StreamingJob):
         )
         statistics = country_statistics(on_time, "event_time").drop("window_end", "max_altitude_ft")
         self._changes = _with_window_date(statistics)
-        self._table = MergeTable(self.spark, f"{folder}/windows", self._changes.schema, "window_date")
+        self._table = _window_table(self._changes, folder)
 
     def flows(self) -> list[Flow]:
         return [
@@ -89,14 +89,15 @@ class SlidingRiskShare(StreamingJob):
             F.col("wind_speed").alias("max_wind_speed"),
         )
         self._shares = _with_window_date(shares)
-        self._table = MergeTable(self.spark, f"{folder}/windows", self._shares.schema, "window_date")
+        self._table = _window_table(self._shares, folder)
 
     def flows(self) -> list[Flow]:
         return [Flow("windows", to_batches(self._shares, self._add))]
 
     def read(self) -> DataFrame:
         share = (F.col("high") / F.col("messages")).alias("high_share")
-        return self._table.read().select(*_REGION_WINDOW, "messages", "high", share, "max_wind_speed")
+        windows = self._table.read()
+        return windows.select(*_REGION_WINDOW, "messages", "high", share, "max_wind_speed")
 
     def _add(self, shares: DataFrame, label: str) -> None:
         self._table.merge(_add_shares(shares), _add_shares, label)
@@ -128,6 +129,11 @@ def _with_window_date(windows: DataFrame) -> DataFrame:
     return windows.withColumn("window_date", utc_date(F.unix_seconds("window_start")))
 
 
+def _window_table(windows: DataFrame, folder: str) -> MergeTable:
+    path = f"{folder}/windows"
+    return MergeTable(windows.sparkSession, path, windows.schema, partition_by="window_date")
+
+
 def _add_shares(shares: DataFrame) -> DataFrame:
     return shares.groupBy(*_REGION_WINDOW, "window_date").agg(
         F.sum("messages").alias("messages"),

@@ -76,7 +76,7 @@ def _states(random: Random) -> list[dict]:
             _fly(random, aircraft)
             seen = {name: value for name, value in aircraft.items() if name != "turn"}
             seen["time_position"] = T0 + seconds - random.choice([0, 0, 30, 31, 60])
-            row = builders.state(seconds, place * 1500, **_with_nulls(random, seen))
+            row = builders.state(seconds, place * 25_000, **_with_nulls(random, seen))
             row.update(snapshot_id=snapshot_id, callsign=aircraft["callsign"], fetch_time=received)
             rows += [row] * random.choice([1] * 9 + [3])
     random.shuffle(rows)
@@ -96,10 +96,14 @@ def _fly(random: Random, aircraft: dict) -> None:
     for name, (chance, values) in choices.items():
         if name not in aircraft or random.random() < chance:
             aircraft[name] = random.choice(values)
-    aircraft["latitude"], aircraft["longitude"] = random.choice(PLACES[:5] * 9 + PLACES + ODD_PLACES)
+    aircraft.update(_somewhere(random, PLACES[:5] * 9 + PLACES + ODD_PLACES))
     aircraft["true_track"] = round((aircraft["true_track"] + aircraft["turn"]) % 360, 2)
 
 
+def _somewhere(random: Random, places: list[tuple]) -> dict:
+    return dict(zip(("latitude", "longitude"), random.choice(places)))
+
+
 def _with_nulls(random: Random, fields: dict) -> dict:
     return {name: None if random.random() < 0.03 else value for name, value in fields.items()}
 
@@ -127,8 +131,10 @@ def _enriched(random: Random, row: dict) -> dict:
     record = builders.enriched_record(
         _seconds(row), random.choice(LEVELS), weather, **_flight_fields(row)
     )
-    record["delay_assessment"]["risk_factors"] = random.choice([[], ["Fog"], ["Wind, high", "Snow"]])
-    record["delay_assessment"]["delay_probability"] = random.choice([0.1, 0.3, 0.7])
+    record["delay_assessment"].update(
+        risk_factors=random.choice([[], ["Fog"], ["Wind, high", "Snow"]]),
+        delay_probability=random.choice([0.1, 0.3, 0.7]),
+    )
     for nested in ("weather", "delay_assessment"):
         record[nested] = _damaged(random, record[nested])
     return _damaged(random, record)
@@ -139,8 +145,8 @@ def _observations(random: Random, states: list[dict]) -> list[dict]:
     for observation_id in random.sample(range(10_000), 700):
         age = random.choice([-0.000001, 0, 0, 0.4, 0.6, 1800, 3599.999999, 3600, 3600.5])
         moment = random.choice([_seconds(random.choice(states)), 3600 * random.randrange(-2, 30)])
-        latitude, longitude = random.choice(PLACES[:5] * 3 + PLACES)
-        fields = _with_nulls(random, _measures(random)) | {"latitude": latitude, "longitude": longitude}
+        place = _somewhere(random, PLACES[:5] * 3 + PLACES)
+        fields = _with_nulls(random, _measures(random)) | place
         rows.append(builders.observation(observation_id, moment - age, **fields))
     return rows
 
@@ -176,14 +182,16 @@ def _polls(random: Random, states: list[dict]) -> list[dict]:
         sensors = random.choice([None, [], [3, 14]])
         fields = _damaged(random, _flight_fields(row) | {"callsign": padded, "sensors": sensors})
         values = [fields.get(name) for name in builders.CRUISING]
-        return random.choice([values] * 30 + [values[:7], values[:16], [*values, 1], [], None, 5, {}])
+        misshapen = [values[:7], values[:16], [*values, 1], [], None, 5, {}]
+        return random.choice([values] * 30 + misshapen)
 
     payloads = [None, "", "<html>", "[]", '{"states": [[', {}, {"states": None}, {"states": "x"}]
     polls = [builders.poll(number, payload) for number, payload in enumerate(payloads)]
     for size in [0, 1, 9, 14, 20, 25, 30, 45, 70, 200] * 3:
         seconds = _seconds(random.choice(states))
         time = random.choice([T0 + seconds] * 6 + [None, "soon", 1.5])
-        payload = {"states": [damaged_vector(row) for row in random.sample(states, size)], "time": time}
+        vectors = [damaged_vector(row) for row in random.sample(states, size)]
+        payload = {"states": vectors, "time": time}
         status = random.choice([200] * 12 + [None, 429, 503])
         polls.append(builders.poll(len(polls), payload, seconds + 1.000123, status))
     return polls
@@ -203,8 +211,7 @@ def _weather_answers(random: Random) -> list[dict]:
         payload = random.choice([good] * 12 + [None, "{", {}, {"current": {}}, {"current": [1]}])
         status = random.choice([200] * 9 + [None, 500])
         answer = builders.poll(request_id, payload, random.choice([0, 60]), status)
-        latitude, longitude = random.choice(PLACES[:-1])
-        rows.append({**answer, "request_id": request_id, "latitude": latitude, "longitude": longitude})
+        rows.append({**answer, "request_id": request_id, **_somewhere(random, PLACES[:-1])})
     return rows
 
 
@@ -212,7 +219,8 @@ def _archives(random: Random, states: list[dict]) -> list[dict]:
     def run(size: int) -> list[dict]:
         return [_enriched(random, row) for row in random.choices(states[:40], k=size)]
 
-    contents = ["", "[", "{}", "[] []", [], [{}], [*run(3), 5], [None], *map(run, [3, 16, 30, 8, 20])]
+    contents = ["", "[", "{}", "[] []", [], [{}], [*run(3), 5], [None]]
+    contents += map(run, [3, 16, 30, 8, 20])
     files = [builders.archive(100 + number, content) for number, content in enumerate(contents)]
     others = ["enriched_flights_999.json.tmp", "sample_flights_999.json", "Enriched_flights_9.json"]
     return files + [builders.archive(0, run(3)) | {"file_name": name} for name in others]

@@ -91,7 +91,10 @@ def test_routes_equal_those_of_repeated_relaxation(spark, data_dir):
     airports = run_sql("FROM airports", data_dir).to_pylist()
     cells = {row["airport_id"]: index(row) for row in filter(index, airports)}
     best = {airport_id: best_from(cell) for airport_id, cell in cells.items()}
-    expected = [(a, b, *divmod(int(best[a][cells[b]]), per_cost)) for a, b in permutations(cells, 2)]
+    expected = [
+        (origin, destination, *divmod(int(best[origin][cells[destination]]), per_cost))
+        for origin, destination in permutations(cells, 2)
+    ]
     assert_rows(least_risk_routes(spark, data_dir), expected)
 
 

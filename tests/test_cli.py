@@ -69,7 +69,7 @@ def test_a_collected_dataset_feeds_the_other_jobs(skyrisk, spark, tmp_path):
         "collect-snapshots --polls @state_payloads --output +out",
         "check-airports --airports @airports --answers @weather_payloads --output +out",
         "publish --states @flight_states --raw +out",
-        "load-positions --states @flight_states --folder +out",
+        "compact-positions --states @flight_states --folder +out --since 2025-03-01",
         "load-weather --weather @weather_observations --folder +out",
         "load-country-days --states @flight_states --folder +out",
         "load-sketches --states @flight_states --folder +out",
@@ -98,6 +98,6 @@ def test_stream_command_starts_its_job(skyrisk, monkeypatch, command):
         "enriched": "@enriched_messages",
         "folder": "+job",
     }
-    options = [f"--{name} {values[name]}" for name in signature(command).parameters if name in values]
+    options = [f"--{name} {values[name]}" for name in signature(command).parameters & values.keys()]
     skyrisk(" ".join([command.__name__.replace("_", "-"), *options]))
     assert started

@@ -103,9 +103,10 @@ def test_both_archive_layouts_are_read_in_record_order(spark, dataset, tmp_path)
 def test_the_newest_archive_is_republished_with_unchanged_values(spark, tmp_path):
     unusual = enriched_record(velocity="n/a", note={"kept": [1.0, None]})
     newest = builders.archive(300, [unusual, enriched_record(icao24=None)])
-    leftover = builders.archive(0, [enriched_record()]) | {"file_name": "enriched_flights_9.json.tmp"}
+    older = builders.archive(200, [enriched_record()])
+    leftover = older | {"file_name": "enriched_flights_900.json.tmp"}
     assert read_latest_archive(spark, str(tmp_path)).isEmpty()
-    for saved in (builders.archive(200, [enriched_record()]), newest, leftover):
+    for saved in (older, newest, leftover):
         (tmp_path / saved["file_name"]).write_text(saved["file_text"])
 
     topic = FolderTopic(str(tmp_path / "topic"))
@@ -115,7 +116,8 @@ def test_the_newest_archive_is_republished_with_unchanged_values(spark, tmp_path
 
 
 def test_awkward_text_survives_csv(spark, tmp_path):
-    texts = ['a,"b"', " x ", " ", "#hash", "back\\slash\\", "two\r\nlines\n", "霧", "null", "callsign"]
+    texts = ['a,"b"', " x ", " ", "#hash", "back\\slash\\", "two\r\nlines\n"]
+    texts += ["霧", "null", "callsign"]
     topic = frame(spark, "enriched_messages", messages({}, *[{"callsign": text} for text in texts]))
     export_features(topic, str(tmp_path / "csv"))
     features = read_feature_csv(spark, str(tmp_path / "csv"))
@@ -141,12 +143,17 @@ def test_the_airport_report_gives_risk_factors_and_names_failed_lookups(spark, t
 def test_topic_addresses():
     assert open_topic("/topics/raw") == FolderTopic("/topics/raw")
     assert open_topic("kafka://one:9092,two:9092/raw") == KafkaTopic("one:9092,two:9092", "raw")
+    assert open_topic("kafka://one:9092/raw?batch=500") == KafkaTopic("one:9092", "raw", 500)
     with pytest.raises(ValueError):
         open_topic("kafka://one:9092")
 
 
 def test_messages_survive_the_shape_of_kafka_rows(spark):
     sent = frame(spark, "flight_messages", messages({})).withColumn("pos", F.lit(7).cast("long"))
-    by_broker = {"offset": F.lit(0), "partition": F.lit(0), "timestamp": F.timestamp_seconds(F.lit(T0))}
+    by_broker = {
+        "offset": F.lit(0),
+        "partition": F.lit(0),
+        "timestamp": F.timestamp_seconds(F.lit(T0)),
+    }
     received = from_kafka_rows(to_kafka_rows(sent).withColumns(by_broker), pos=LONG)
     assert_rows(received, rows_of(sent))

@@ -28,14 +28,15 @@ def test_text_cut_off_anywhere_is_malformed(spark, fields):
 
 
 def test_only_one_complete_utf8_object_is_readable(spark):
-    unreadable = [None, b" ", b"null", b"7", b'"{}"', b"[{}]", b"{} x", b"{}}", b"{},{}", b"{'a':1}"]
+    unreadable = [None, b" ", b"null", b"7", b'"{}"', b"[{}]", b"{} x", b"{}}", b"{},{}"]
+    unreadable += [b"{'a': 1}", b"{a: 1}"]
     unreadable += [b'{"a": NaN}', b'{"a": 01}', b'{"a": "\t"}', b'{"a": "\xff"}', b'{"a": 1,}']
     decoded = decode_flights(topic(spark, *unreadable, b" {}\n"), keep_malformed=True)
     assert in_order(decoded, "malformed") == [(True,)] * len(unreadable) + [(False,)]
 
 
 def test_a_mistyped_field_is_null_and_spares_the_others(spark):
-    wrong = {"icao24": 5, "callsign": ["x"], "velocity": "12", "timestamp": 1.5, "on_ground": "true"}
+    wrong = {"icao24": 5, "callsign": ["x"], "velocity": "12", "timestamp": 1.5, "on_ground": "no"}
     record = enriched_record(measures={"clouds": "n/a"}, sensors=[1, "x"], latitude=40, **wrong)
     decoded = decode_enriched(topic(spark, record))
     assert in_order(decoded, *wrong, "clouds") == [(None,) * 6]

@@ -76,12 +76,14 @@ def test_risk_classifier_learns_nothing_from_held_out_minutes(spark, tmp_path):
 
 def test_model_from_the_archives_makes_half_the_errors_of_guessing(spark, sample_data):
     scored = """
-        SELECT msg_partition, msg_offset, risk_level AS stated_level FROM {records} WHERE has_weather
+        SELECT msg_partition, msg_offset, risk_level AS stated_level FROM {records}
+        WHERE has_weather
     """
     rows = run(spark, "stream_model_scoring", sample_data, scored, records="enriched_records")
     assert rows.predicted_risk.isin(LEVELS).all()
     rows = rows[rows.stated_level.isin(LEVELS)]
-    assert (rows.predicted_risk != rows.stated_level).sum() <= (rows.stated_level != "LOW").sum() / 2
+    errors = (rows.predicted_risk != rows.stated_level).sum()
+    assert errors <= (rows.stated_level != "LOW").sum() / 2
 
 
 def test_delay_probability_beats_the_overall_share_on_held_out_flights(spark, sample_data):
@@ -116,7 +118,8 @@ def test_held_out_delays_do_not_move_the_predictions(spark, sample_data, tmp_pat
         train_minutes_model(messages, labels, str(tmp_path / name)).predictions.toPandas()
         for name, labels in [("honest", reports), ("misled", spoiled)]
     )
-    assert sorted(misled.predicted_minutes) == pytest.approx(sorted(honest.predicted_minutes), abs=0.01)
+    unmoved = pytest.approx(sorted(honest.predicted_minutes), abs=0.01)
+    assert sorted(misled.predicted_minutes) == unmoved
 
 
 def test_airport_forecast_beats_any_constant_answer(spark, sample_data):
@@ -142,12 +145,12 @@ def test_airport_forecast_beats_any_constant_answer(spark, sample_data):
 
 def test_airport_features_hold_nothing_from_after_their_hour(spark):
     fog = {"weather_code": 45}
-    weather = [observation(1, 0), observation(2, 0.001, **fog), observation(3, 1, latitude=41, **fog)]
-    hours = airport_hours(
-        frame(spark, "airports", [builders.airport(1)]), frame(spark, "weather_observations", weather)
-    )
+    just_after = [observation(2, 0.001, **fog), observation(3, 1, latitude=41, **fog)]
+    weather = frame(spark, "weather_observations", [observation(1, 0), *just_after])
+    hours = airport_hours(frame(spark, "airports", [builders.airport(1)]), weather)
+    features = ("weather_code", "high_around", "high_last_hour")
     assert_rows(
-        hours.select("check_time", "weather_code", "high_around", "high_last_hour", "high_next_hour"),
+        hours.select("check_time", *features, "high_next_hour"),
         [(at(0), 0, 0.0, None, True), (at(3600), 45, 1.0, False, None)],
     )
 
@@ -176,7 +179,8 @@ def test_odd_flights_are_singled_out_with_their_reason(spark, tmp_path):
         "reclimb_m": lambda minute: {"vertical_rate": -5.0 if minute < 10 else 5.0},
         "bad fix": lambda minute: {"latitude": 47.0} if minute == 9 else {},
     }
-    behaviours |= {f"normal {n}": lambda minute, n=n: {"vertical_rate": -n / 20} for n in range(150)}
+    for number in range(150):
+        behaviours[f"normal {number}"] = lambda minute, rate=-number / 20: {"vertical_rate": rate}
     states = [
         state(60 * minute, pos, callsign=name, **{"longitude": -100 + 0.1 * minute, **fly(minute)})
         for pos, (name, fly) in enumerate(behaviours.items())

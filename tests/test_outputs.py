@@ -85,7 +85,8 @@ def test_a_late_observation_shortens_or_replaces_an_interval_across_midnight(spa
 
 
 def test_cell_history_does_not_depend_on_how_it_is_loaded(spark, awkward_data, tmp_path):
-    observations = sorted(awkward_tables()["weather_observations"], key=lambda row: row["fetch_time"])
+    observations = awkward_tables()["weather_observations"]
+    observations.sort(key=lambda row: row["fetch_time"])
     parts = [observations[start : start + 175] for start in range(0, len(observations), 175)]
     for part in Random(6).sample(parts, len(parts)):
         CellHistory(spark, str(tmp_path)).load(frame(spark, "weather_observations", part))
@@ -106,10 +107,11 @@ def test_a_late_snapshot_corrects_its_day_once(spark, tmp_path):
     )
 
 
-def test_compacting_positions_twice_leaves_the_same_rows(spark, awkward_data, tmp_path):
+def test_compacting_positions_again_leaves_the_same_rows(spark, awkward_data, tmp_path):
     states = read_table(spark, awkward_data, "flight_states")
     write_position_history(states, str(tmp_path))
-    history = write_position_history(states, str(tmp_path)).read()
+    write_position_history(states, str(tmp_path))
+    history = write_position_history(states, str(tmp_path), since=date(2025, 3, 2)).read()
     assert_matches_definition(history, "position_history_compaction", awkward_data)
 
 
@@ -128,8 +130,9 @@ def test_later_runs_merge_a_folders_new_archives_and_list_the_unreadable(spark,
 
     older = [enriched_record(), enriched_record(callsign=None)]
     history = save_and_load(archive(100, older), archive(300, [enriched_record(86_400)]))
+    records = history.records.read()
     assert_rows(
-        history.records.read().select("callsign", F.day("flight_date"), "delay_assessment.risk_level"),
+        records.select("callsign", F.day("flight_date"), "delay_assessment.risk_level"),
         [("TST1", 1, "HIGH"), (None, 1, "LOW"), ("TST1", 2, "LOW")],
     )
     assert_rows(history.unreadable_files(), [("enriched_flights_400.json",)])

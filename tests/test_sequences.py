@@ -102,8 +102,8 @@ def test_runs_are_joined_across_slices(rows, times):
     ],
 )
 def test_rows_and_lists_are_sampled_alike(spark, candidates, sampling, taken):
-    far_apart = frame(spark, "flight_states", [state(pos=3000 * n) for n in range(candidates)])
+    far_apart = frame(spark, "flight_states", [state(pos=50_000 * n) for n in range(candidates)])
     sample = mark_sample(far_apart.select("snapshot_id", "pos"), sampling).where("sampled")
-    assert sorted(row.pos // 3000 for row in sample.collect()) == taken
+    assert sorted(row.pos // 50_000 for row in sample.collect()) == taken
     (of_list,) = spark.range(1).select(sampling.of_list(F.lit(list(range(candidates))))).first()
     assert of_list == taken

@@ -1,6 +1,7 @@
 """What the streaming jobs do between batches: their side outputs and the size of their state."""
 
 import json
+from itertools import starmap
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -57,7 +58,7 @@ def folder(tmp_path):
 def test_ingest_publishes_whole_records_and_counts_them(spark, tmp_path, folder):
     states = [builders.vector(), builders.vector(icao24=None), builders.vector(latitude=45.0)]
     payloads = [{"time": T0, "states": states}, {"time": T0, "states": states[:1]}, None]
-    polls = add_file(tmp_path, "state_payloads", [builders.poll(*poll) for poll in enumerate(payloads)])
+    polls = add_file(tmp_path, "state_payloads", starmap(builders.poll, enumerate(payloads)))
     weather = add_file(tmp_path, "weather_observations", [builders.observation(1)])
     topics = FolderTopic(f"{tmp_path}/raw"), FolderTopic(f"{tmp_path}/enriched")
     box = BoundingBox(40, 41, -101, -100)
@@ -72,7 +73,8 @@ def test_ingest_publishes_whole_records_and_counts_them(spark, tmp_path, folder)
 
 def test_starting_from_the_latest_skips_the_backlog_only_once(spark, raw, enriched, folder):
     def run():
-        return Analytics(spark, raw.topic, enriched.topic, folder, "latest", console=True).catch_up()
+        job = Analytics(spark, raw.topic, enriched.topic, folder, "latest", console=True)
+        return job.catch_up()
 
     enriched.deliver((0, enriched_record(level="LOW")))
     assert run().isEmpty()
@@ -80,7 +82,11 @@ def test_starting_from_the_latest_skips_the_backlog_only_once(spark, raw, enrich
     raw.deliver((29.999, flight_record()), (30, flight_record()), (31, flight_record()))
     assert_rows(
         run(),
-        [("country_stats", "Testland", 2, 3), ("risk_stats", "HIGH", 1, 1), ("alerts", "Clear", 1, 1)],
+        [
+            ("country_stats", "Testland", 2, 3),
+            ("risk_stats", "HIGH", 1, 1),
+            ("alerts", "Clear", 1, 1),
+        ],
     )
 
 
@@ -165,8 +171,10 @@ def test_a_loss_is_reported_as_soon_as_any_message_moves_the_clock(raw, folder):
 
 def test_latency_waits_for_a_slow_raw_topic_and_then_releases_it(raw, enriched, folder):
     def run(raw_arrivals, enriched_arrivals):
-        job = EnrichmentLatency(raw.deliver(*raw_arrivals), enriched.deliver(*enriched_arrivals), folder)
-        return job.catch_up().select("raw_matches", "latency_ms"), job.waiting.read().dropna().count()
+        streams = raw.deliver(*raw_arrivals), enriched.deliver(*enriched_arrivals)
+        job = EnrichmentLatency(*streams, folder)
+        latencies = job.catch_up().select("raw_matches", "latency_ms")
+        return latencies, job.waiting.read().dropna().count()
 
     latencies, _ = run([], [(600, enriched_record())])
     assert_rows(latencies, [(0, None)])
@@ -182,7 +190,9 @@ def test_live_summary_stores_full_list_entries(enriched, folder):
     job = LiveSummary(enriched.deliver((0, enriched_record(level="HIGH")), (1, {})), folder)
     job.catch_up()
     arrival = ("msg_time", "msg_partition", "msg_offset")
-    assert_rows(job.alerts.read().drop(*arrival), [(1, "TST1", "Testland", 10.0, 3.0, "Clear", 10.0)])
+    assert_rows(
+        job.alerts.read().drop(*arrival), [(1, "TST1", "Testland", 10.0, 3.0, "Clear", 10.0)]
+    )
     assert_rows(
         job.recent.read().drop(*arrival),
         [(1, "TST1", 9000.0, 200.0, "HIGH", 10.0), (2, "N/A", 0.0, 0.0, "UNKNOWN", 0.0)],

@@ -14,7 +14,8 @@ from tests.compare import assert_rows
 
 def test_weather_holds_from_its_fetch_time_for_just_under_an_hour(spark):
     flights = frame(spark, "flight_states", map(state, [-1, 0, 3599, 3600, 10_000, 10_001, 13_600]))
-    rows = [observation(1, 0), observation(2, 0), observation(9, 10_000.2), observation(3, 10_000.5)]
+    fetched = {1: 0, 2: 0, 9: 10_000.2, 3: 10_000.5}
+    rows = [observation(observation_id, seconds) for observation_id, seconds in fetched.items()]
     found = attach_weather(flights, frame(spark, "weather_observations", rows), how="left")
     assert_rows(
         found.select("snapshot_id", "observation_id"),
