@@ -15,13 +15,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyrisk.functions import ColumnOrName, as_column
-from skyrisk.functions.times import floor_to
+from skyrisk.functions.times import DAY, floor_to
 
 SLICE = "sequence_slice"
 
-# A slice of `look_back` is this many reaches long, so about 3% of rows are shuffled twice.
-_REACHES_PER_SLICE = 32
-
 
 class Fold(NamedTuple):
     """An aggregate that can also combine its own partial results: sum, min or max."""
@@ -42,13 +39,13 @@ def look_back(
     reach: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
 ) -> DataFrame:
-    """Add window `columns` that depend only on rows at most `reach` earlier in `time`.
+    """Add window `columns` that depend only on rows at most `reach` seconds earlier.
 
-    The rows near the end of a slice are lent to the next one. `time` is a whole number; with
-    one row per key and time, a slice holds at most `32 * reach` rows of its own.
+    The rows near the end of a slice are lent to the next one. `time` is in whole seconds, so
+    with one row per key and time the length of a slice bounds its number of rows.
     """
     time = as_column(time)
-    width = reach * _REACHES_PER_SLICE
+    width = _slice_seconds(reach)
     own = floor_to(time, width)
     needed_in = F.sequence(own, floor_to(time + reach, width), F.lit(width))
     window = Window.partitionBy(*keys, SLICE).orderBy(time)
@@ -162,6 +159,11 @@ def collapse_runs(
     )
 
 
+def _slice_seconds(reach: int) -> int:
+    """32 reaches but at most a day, unless over a quarter of the rows would then be lent."""
+    return max(min(32 * reach, DAY), 4 * reach)
+
+
 def _combined(folds: Mapping[str, Fold]) -> list[Column]:
     return [fold.combine(name).alias(name) for name, fold in folds.items()]
 

@@ -76,7 +76,8 @@ def attach_weather(
 
     Observations become disjoint validity intervals, at most one per cell and second however
     dense they are. The join is an equality on cell and five-minute bucket, so a place is
-    compared with at most 300 intervals and a crowded cell is spread over its buckets.
+    compared with at most 300 intervals and a crowded cell is spread over its buckets. A bucket
+    that is still crowded is split by adaptive execution, which a window would not allow.
     """
     timeline = _timeline(by_cell(observations, *columns, cell_degrees=cell_degrees), max_age)
     holds = [

@@ -5,7 +5,7 @@ Panels take the result of `dashboard_records`. Everything counts messages, not a
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyrisk.functions.flights import NO_CALLSIGN, UNKNOWN_COUNTRY
@@ -14,7 +14,7 @@ from skyrisk.functions.times import hour_start
 from skyrisk.functions.units import MPH_PER_MS_SHORT, feet, mph, whole
 from skyrisk.functions.weather_codes import UNKNOWN_WEATHER
 from skyrisk.operators.picking import first_overall, last_overall
-from skyrisk.operators.sequences import Fold, running
+from skyrisk.operators.sequences import Fold, earlier, running
 from skyrisk.session import cut_lineage
 from skyrisk.sources.messages import ARRIVAL_ORDER, decode_enriched
 from skyrisk.sources.tables import read_table
@@ -112,9 +112,7 @@ def latest_entries(
     The end of the topic is found from arrival times alone and is parsed first. Only if it holds
     too few entries is the whole topic parsed; the result is the same either way.
     """
-    newest = messages.select(F.unix_micros("msg_time").alias("arrived")).orderBy(F.desc("arrived"))
-    (since,) = newest.limit(count * _MESSAGES_TRIED_PER_ENTRY).agg(F.min("arrived")).first()
-    end = messages.where(F.col("msg_time") >= F.timestamp_micros(F.lit(since).cast("long")))
+    end = _end_of_topic(messages, count * _MESSAGES_TRIED_PER_ENTRY)
     found = cut_lineage(last_overall(entries(dashboard_records(end)), ARRIVAL_ORDER, count))
     if found.count() == count:
         return found
@@ -172,6 +170,20 @@ def _read_records(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame
     return dashboard_records(read_table(spark, data_dir, "enriched_messages"), *fields)
 
 
+def _end_of_topic(messages: DataFrame, wanted: int) -> DataFrame:
+    """The messages of as many last seconds as it takes to hold `wanted` of them."""
+    seconds = messages.groupBy(F.unix_seconds("msg_time").alias("second")).count()
+    later = F.zeroifnull(F.sum("count").over(earlier(Window.orderBy(F.desc("second")))))
+    needed = (
+        seconds.orderBy(F.desc("second"))
+        .limit(wanted)
+        .withColumn("later", later)
+        .where(F.col("later") < wanted)
+    )
+    (since,) = needed.agg(F.zeroifnull(F.min("second"))).first()
+    return messages.where(F.col("msg_time") >= F.timestamp_seconds(F.lit(since)))
+
+
 def _as_list(placed: DataFrame) -> DataFrame:
     shown = [name for name in placed.columns if name not in ("place", *ARRIVAL_ORDER)]
     return placed.select("place", *shown)

@@ -14,7 +14,7 @@ from skyrisk.sources.messages import MESSAGE_ID, decode_enriched, decode_flights
 from skyrisk.sources.tables import read_table, read_tables
 
 _PARTITION = ["topic", "msg_partition"]
-_OFFSETS_PER_SLICE = 2**18
+_OFFSETS_PER_SLICE = 2**16
 
 
 def audit_delivery(topics: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,8 +13,9 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2**14 HyperLogLog buckets: at most 16 kB per summary, with a standard error of 0.8%.
 _SKETCH_PRECISION = 14
-# Quantiles are off by at most one part in this many of the ranks.
-_QUANTILE_ACCURACY = 10_000
+# Quantiles are off by at most 0.05% of the ranks. Every reading task sends one summary per
+# country to be merged, so these should be no finer than needed.
+_QUANTILE_ACCURACY = 2000
 
 
 class AircraftSketches:

@@ -16,6 +16,8 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression slows down each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A streaming job runs more distinct plans per batch than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -22,6 +22,7 @@ from skyrisk.sources.strict_json import expand_objects
 FLIGHT_ARCHIVE = "sample_flights"
 ENRICHED_ARCHIVE = "enriched_flights"
 
+_ENRICHED_PATTERN = f"{ENRICHED_ARCHIVE}_*.json"
 # No poll holds this many records, as a list is indexed by a 32-bit integer.
 _POSITIONS_PER_POLL = 2**31
 
@@ -38,17 +39,17 @@ def read_json_archive(spark: SparkSession, path: str, schema: T.StructType) -> D
     return spark.read.schema(record(POLL_ORIGIN, schema)).json(path, mode="FAILFAST")
 
 
-def list_archives(spark: SparkSession, folder: str, kind: str = ENRICHED_ARCHIVE) -> list[str]:
-    """The names of a folder's archives, oldest first."""
-    return Folder(spark, folder).find(f"{kind}_*.json")
+def list_archives(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's enriched archives, oldest first."""
+    return Folder(spark, folder).find(_ENRICHED_PATTERN)
 
 
 def read_archives(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """The archive texts of the named archives. A zero-length file gives no row."""
+    """The archive texts of the named enriched archives. A zero-length file gives no row."""
     if not names:
         return spark.sql("SELECT '' AS file_name, '' AS file_text LIMIT 0")
     paths = [f"{folder.rstrip('/')}/{name}" for name in names]
-    arrays = spark.read.text(paths, wholetext=True, pathGlobFilter="*_flights_*.json").select(
+    arrays = spark.read.text(paths, wholetext=True, pathGlobFilter=_ENRICHED_PATTERN).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("file_text"),
         F.lit(0).alias("first_pos"),
@@ -64,7 +65,8 @@ def read_archives(spark: SparkSession, folder: str, names: Sequence[str]) -> Dat
 
 def read_latest_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archive texts of a folder's newest enriched archive; no other file is opened."""
-    return read_archives(spark, folder, list_archives(spark, folder)[-1:])
+    newest = Folder(spark, folder).last(_ENRICHED_PATTERN)
+    return read_archives(spark, folder, [newest] if newest else [])
 
 
 def enriched_texts(texts: DataFrame) -> DataFrame:

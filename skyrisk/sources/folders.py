@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -23,8 +25,13 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob pattern; none if the folder is missing."""
         depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._hadoop_path(self / pattern)) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        paths = (entry.getPath().toString() for entry in self._glob(pattern))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def last(self, pattern: str) -> str | None:
+        """The greatest name that matches, without fetching the others from the JVM."""
+        entries = self._glob(pattern)
+        return entries[-1].getPath().getName() if entries else None
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry a new name."""
@@ -34,3 +41,7 @@ class Folder:
     def remove(self, name: str) -> None:
         """Remove an entry and all that it holds."""
         self._files.delete(self._hadoop_path(self / name), True)
+
+    def _glob(self, pattern: str) -> Sequence:
+        """Hadoop's statuses of the matching entries, which it sorts by name."""
+        return self._files.globStatus(self._hadoop_path(self / pattern)) or []

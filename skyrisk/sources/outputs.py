@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from skyrisk.session import cached
 from skyrisk.sources.folders import Folder
 
+_NUMBER_DIGITS = 10
+
 
 class _Output:
     """A folder of numbered loads with a declared schema."""
@@ -34,19 +36,19 @@ class _Output:
 
     def has_load(self, label: str) -> bool:
         """Whether the load called `label` has taken effect."""
-        return bool(self.folder.find(f"load=*-{label}"))
+        return self.folder.last(f"load={'?' * _NUMBER_DIGITS}-{label}") is not None
 
     def load_count(self) -> int:
         """How many loads have taken effect."""
-        loads = self.folder.find("load=*")
-        return int(loads[-1].removeprefix("load=").partition("-")[0]) + 1 if loads else 0
+        latest = self.folder.last("load=*")
+        return int(latest.removeprefix("load=").partition("-")[0]) + 1 if latest else 0
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that occur in `rows`."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
     def _write_load(self, rows: DataFrame, label: str) -> str:
-        name = f"load={self.load_count():010d}-{label}"
+        name = f"load={self.load_count():0{_NUMBER_DIGITS}d}-{label}"
         unfinished = f"_unfinished-{uuid.uuid4().hex}"
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         if self.partition_by:
@@ -96,7 +98,7 @@ class MergeTable(_Output):
 
     A load rewrites only the partitions it touches, or everything if there are no partitions.
     Loads that this object wrote are removed once they have been out of use for a whole load.
-    What other runs wrote is never removed.
+    What other runs wrote is never removed; `outdated_loads` tells what may be.
     """
 
     def __init__(
@@ -117,7 +119,7 @@ class MergeTable(_Output):
         """Make `rows` the content of the partitions they fall in."""
         if label and self.has_load(label):
             return
-        being_read = {part.partition("/")[0] for part in self._current_parts()}
+        being_read = self._current_loads()
         written = self._write_load(rows, label or "batch")
         for outdated in self._own_loads - being_read:
             self.folder.remove(outdated)
@@ -150,8 +152,17 @@ class MergeTable(_Output):
         else:
             merge_into(self.read())
 
+    def outdated_loads(self) -> list[str]:
+        """The folders that hold nothing current any more, and that an operator may remove."""
+        all_but_latest = set(self.folder.find("load=*")[:-1])
+        return [self.folder / name for name in sorted(all_but_latest - self._current_loads())]
+
     def _current_parts(self) -> list[str]:
         if not self.partition_by:
-            return self.folder.find("load=*")[-1:]
+            latest = self.folder.last("load=*")
+            return [latest] if latest else []
         parts = self.folder.find(f"load=*/{self.partition_by}=*")
         return list({part.partition("/")[2]: part for part in parts}.values())
+
+    def _current_loads(self) -> set[str]:
+        return {part.partition("/")[0] for part in self._current_parts()}

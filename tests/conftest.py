@@ -16,6 +16,7 @@ def spark():
     """A session whose time zone is far from UTC and off the hour: no result may depend on it."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -36,7 +36,7 @@ def loads(folder: Path) -> list[str]:
 def test_a_repeated_load_is_taken_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     assert table.read().isEmpty()
-    for label in ("batch-1", "batch-11", "batch-1"):
+    for label in ("batch-1", "1", "batch-1"):
         table.append(rows(spark, "(1, 2, 3)"), label)
     assert table.read().count() == spark.read.parquet(str(tmp_path)).count() == 2
 
@@ -71,6 +71,7 @@ def test_only_outdated_loads_of_the_same_run_are_removed(spark, tmp_path):
 
     labels = [name.partition("-")[2] for name in loads(tmp_path)]
     assert labels == ["earlier", "untouched", "previous", "current"]
+    assert [path.rpartition("-")[2] for path in table.outdated_loads()] == ["earlier", "previous"]
     assert_rows(table.read(), [(1, 0, 2), (2, 0, 1)])
 
 

@@ -6,8 +6,11 @@ from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyrisk.catalog import named_queries
+from skyrisk.operators.weather import attach_weather
+from tests.builders import T0, frame, observation
 
 # Queries that do all their work in the DataFrame they return, so that its plan shows everything.
 READING_JSON = (
@@ -104,3 +107,16 @@ def test_filters_and_columns_reach_the_scan(query):
     plan = plan_of(query, "formatted")
     assert re.search(r"PushedFilters: .*In\(squawk", plan)
     assert not re.search(r"ReadSchema: .*sensors", plan)
+
+
+def test_flights_crowded_into_one_cell_and_instant_are_split_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    where_and_when = {"latitude": 40.5, "longitude": -100.5, "snapshot_time": T0}
+    crowd = session.range(100_000, numPartitions=8).withColumns(
+        {name: F.when(F.col("id") >= 0, value) for name, value in where_and_when.items()}
+    )
+    found = attach_weather(crowd, frame(session, "weather_observations", [observation(1)]))
+    assert len(found.toArrow()) == 100_000
+    assert "SortMergeJoin(skew=true)" in plan_of(found)
