@@ -18,7 +18,7 @@ from skyrisk.models.training import (
     positive_probability,
     weather_hazards,
 )
-from skyrisk.operators.flights import require
+from skyrisk.operators import require
 from skyrisk.operators.weather import airport_cells, by_cell, spread_over_cells, weather_on_the_hour
 from skyrisk.session import cut_lineage, scratch_folder
 from skyrisk.sources.tables import read_tables

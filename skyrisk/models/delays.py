@@ -15,7 +15,7 @@ from skyrisk.models.training import (
     positive_probability,
     weather_hazards,
 )
-from skyrisk.operators.delays import FLIGHT, labelled_flights
+from skyrisk.plans.risk.labels import FLIGHT, labelled_flights
 from skyrisk.session import cut_lineage, scratch_folder
 from skyrisk.sources.tables import read_tables
 

@@ -15,7 +15,7 @@ from skyrisk.functions.risk import LEVELS, level_of_severity, severity
 from skyrisk.functions.times import MINUTE
 from skyrisk.functions.weather_codes import CONDITIONS
 from skyrisk.models.training import Trained, feature_vector, fit_and_save
-from skyrisk.operators.flights import require
+from skyrisk.operators import require
 from skyrisk.session import cut_lineage, scratch_folder
 from skyrisk.sources.archives import archived_records
 from skyrisk.sources.messages import MESSAGE_ID, decode_enriched

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from skyrisk.functions.geo import CELL, EARTH_RADIUS_KM
 from skyrisk.functions.times import HOUR, floor_to, utc_date
 from skyrisk.models.training import Trained, feature_vector, fit_and_save, weather_hazards
-from skyrisk.operators.delays import FLIGHT, final_delays
-from skyrisk.operators.flights import locatable_airborne, require
+from skyrisk.operators import require
+from skyrisk.operators.flights import locatable_airborne
 from skyrisk.operators.picking import keep_least
 from skyrisk.operators.proximity import with_nearest_airport
 from skyrisk.operators.weather import airport_cells, by_cell, spread_over_cells, weather_on_the_hour
+from skyrisk.plans.risk.labels import FLIGHT, final_delays
 from skyrisk.session import cut_lineage, scratch_folder
 from skyrisk.sources.messages import ARRIVAL_ORDER, decode_enriched
 from skyrisk.sources.tables import read_tables

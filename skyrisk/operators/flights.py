@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from skyrisk.functions.flights import is_airborne, is_locatable_airborne
 from skyrisk.functions.geo import BoundingBox
 from skyrisk.functions.units import feet, mph
+from skyrisk.operators import require
 from skyrisk.operators.picking import keep_least
 
 RECORD_ID = ("snapshot_id", "pos")
@@ -15,11 +16,6 @@ AIRCRAFT = ("icao24",)
 AIRCRAFT_AND_CALLSIGN = ("icao24", "callsign")
 
 
-def require(rows: DataFrame, *columns: str) -> DataFrame:
-    """Keep the rows in which all `columns` are present. Unlike `dropna`, this reaches the scan."""
-    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
-
-
 def within_bbox(flights: DataFrame, box: BoundingBox | None) -> DataFrame:
     """Keep the flights inside `box`, or all of them if there is no box."""
     return flights if box is None else flights.where(box.contains())

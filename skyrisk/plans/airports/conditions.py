@@ -9,7 +9,8 @@ from skyrisk.functions.geo import CELL
 from skyrisk.functions.risk import HIGH, delay_probability, risk_level
 from skyrisk.functions.times import HOUR, ceil_seconds, hour_start
 from skyrisk.functions.weather_codes import weather_main
-from skyrisk.operators.flights import distinct_records, require
+from skyrisk.operators import require
+from skyrisk.operators.flights import distinct_records
 from skyrisk.operators.picking import keep_greatest
 from skyrisk.operators.proximity import with_nearest_airport
 from skyrisk.operators.sequences import Fold, collapse_runs

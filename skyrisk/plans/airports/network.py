@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skyrisk.functions.risk import risk_level
 from skyrisk.functions.times import DAY, HOUR, floor_to
-from skyrisk.operators.flights import aircraft_series, require
+from skyrisk.operators import require
+from skyrisk.operators.flights import aircraft_series
 from skyrisk.operators.pagerank import page_rank
 from skyrisk.operators.proximity import with_nearest_airport
 from skyrisk.operators.sequences import Fold, earlier, look_back, running, with_previous

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyrisk.functions.risk import UNKNOWN_LEVEL
 from skyrisk.functions.times import DAY, floor_to
-from skyrisk.operators.flights import require
+from skyrisk.operators import require
 from skyrisk.operators.sequences import Fold, running
 from skyrisk.sources.messages import both_topics, decode_enriched, decode_flights
 from skyrisk.sources.tables import read_table, read_tables

@@ -1,7 +1,8 @@
 """Windowed statistics and alerts over messages. Each works on a table and on a stream.
 
 Windows follow `msg_time`, the arrival at the broker. It stands for processing time, yet gives
-the same result whenever a topic is read again.
+the same result whenever a topic is read again. For the wall clock instead, replace that column
+with `current_timestamp()`.
 """
 
 from pyspark.sql import DataFrame

@@ -5,7 +5,7 @@ They need neither state nor checkpoints, which makes them the cheaper way to bac
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyrisk.operators.monitoring import alerts, country_windows, risk_windows
+from skyrisk.plans.dashboard.monitoring import alerts, country_windows, risk_windows
 from skyrisk.sources.tables import read_table
 
 

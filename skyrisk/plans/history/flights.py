@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrisk.functions.times import utc_date
-from skyrisk.operators.flights import RECORD_ID, distinct_records, require
+from skyrisk.operators import require
+from skyrisk.operators.flights import RECORD_ID, distinct_records
 from skyrisk.operators.picking import keep_greatest
 from skyrisk.schemas import DATE, ENRICHED_RECORD, LONG, TEXT, record
 from skyrisk.session import cached, scratch_folder

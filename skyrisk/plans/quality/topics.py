@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyrisk.functions.risk import RULE_MEASURES, risk_level, severity
 from skyrisk.functions.times import floor_to
-from skyrisk.operators.flights import require
+from skyrisk.operators import require
 from skyrisk.operators.sequences import Fold, running
 from skyrisk.sources.messages import MESSAGE_ID, decode_enriched, decode_flights
 from skyrisk.sources.tables import read_table, read_tables

@@ -9,7 +9,7 @@ from skyrisk.functions.flights import UNKNOWN_COUNTRY, airline_code
 from skyrisk.functions.geo import CELL, cell_columns, grid_edge
 from skyrisk.functions.risk import HIGH, LEVEL_COLUMNS, count_levels
 from skyrisk.functions.times import HOUR, floor_to, utc_date
-from skyrisk.operators.flights import require
+from skyrisk.operators import require
 from skyrisk.sources.messages import decode_enriched
 from skyrisk.sources.tables import read_table
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skyrisk.functions.flights import airline_code
 from skyrisk.functions.risk import HIGH, LEVELS, delay_probability
-from skyrisk.operators.delays import final_delays, labelled_flights
-from skyrisk.operators.flights import require
+from skyrisk.operators import require
+from skyrisk.plans.risk.labels import final_delays, labelled_flights
 from skyrisk.sources.messages import decode_enriched
 from skyrisk.sources.tables import read_table, read_tables
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyrisk.functions.times import utc_date
-from skyrisk.operators.flights import require
+from skyrisk.operators import require
 from skyrisk.operators.picking import keep_greatest, keep_least
 from skyrisk.sources.messages import ARRIVAL_ORDER, decode_enriched
 

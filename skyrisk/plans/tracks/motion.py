@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from skyrisk.functions.flights import is_airborne
 from skyrisk.functions.geo import EARTH_RADIUS_KM, great_circle_km, turn_hundredths
-from skyrisk.operators.flights import AIRCRAFT, RECORD_ID, airborne, aircraft_series, require
+from skyrisk.operators import require
+from skyrisk.operators.flights import AIRCRAFT, RECORD_ID, airborne, aircraft_series
 from skyrisk.operators.sequences import Fold, collapse_runs, with_previous
 from skyrisk.sources.tables import read_table
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrisk.functions.times import utc_date
-from skyrisk.operators.flights import aircraft_series, require
+from skyrisk.operators import require
+from skyrisk.operators.flights import aircraft_series
 from skyrisk.session import ship_with_tasks
 from skyrisk.sources.tables import read_table
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrisk.functions.times import utc_date
-from skyrisk.operators.flights import airborne, imperial_units, require
+from skyrisk.operators import require
+from skyrisk.operators.flights import airborne, imperial_units
 from skyrisk.session import scratch_folder
 from skyrisk.sources.outputs import MergeTable
 from skyrisk.sources.tables import read_table

@@ -7,13 +7,13 @@ from skyrisk.functions.flights import altitude_category, has_position
 from skyrisk.functions.geo import WHOLE_GLOBE
 from skyrisk.functions.times import utc_date
 from skyrisk.functions.units import whole
+from skyrisk.operators import require
 from skyrisk.operators.flights import (
     RECORD_ID,
     airborne,
     distinct_records,
     imperial_units,
     locatable_airborne,
-    require,
     within_bbox,
 )
 from skyrisk.operators.picking import first_of_each
@@ -53,7 +53,7 @@ def preview_snapshots(states: DataFrame, count: int = 10) -> DataFrame:
     who_and_where = ("callsign", "origin_country", "latitude", "longitude")
     motion = ("baro_altitude", "velocity", "true_track", "vertical_rate", "on_ground")
     records = distinct_records(states, *who_and_where, *motion)
-    sizes = states.groupBy("snapshot_id").agg(F.count_distinct("pos").alias("total_flights"))
+    sizes = records.groupBy("snapshot_id").agg(F.count("*").alias("total_flights"))
     return (
         imperial_units(first_of_each(records, ["snapshot_id"], ["pos"], count))
         .where(~F.col("on_ground").eqNullSafe(True))

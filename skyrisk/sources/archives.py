@@ -29,9 +29,10 @@ _POSITIONS_PER_POLL = 2**31
 
 def write_json_archive(records: DataFrame, folder: str, kind: str, run_epoch: int) -> str:
     """Save records as a new archive and return its path. An existing one is never replaced."""
-    path = f"{folder.rstrip('/')}/{kind}_{run_epoch}.json"
-    records.write.options(**JSON_WITH_NULLS).json(path)
-    return path
+    archives, name = Folder(records.sparkSession, folder), f"{kind}_{run_epoch}.json"
+    with archives.staging(name) as path:
+        records.write.options(**JSON_WITH_NULLS).json(path)
+    return archives / name
 
 
 def read_json_archive(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

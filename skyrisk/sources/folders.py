@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system Spark can reach."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,15 @@ class Folder:
         entries = self._glob(pattern)
         return entries[-1].getPath().getName() if entries else None
 
+    @contextmanager
+    def staging(self, name: str) -> Iterator[str]:
+        """Give a hidden path to write to, which becomes the new entry `name` once it is whole."""
+        if self._files.exists(self._hadoop_path(self / name)):
+            raise FileExistsError(f"{self / name} already exists")
+        unfinished = f"_unfinished-{uuid.uuid4().hex}"
+        yield self / unfinished
+        self.rename(unfinished, name)
+
     def rename(self, old: str, new: str) -> None:
         """Give an entry a new name."""
         if not self._files.rename(self._hadoop_path(self / old), self._hadoop_path(self / new)):

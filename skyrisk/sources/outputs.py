@@ -5,7 +5,6 @@ see half a load, nothing is overwritten, and a load whose label is already there
 which makes a replayed micro-batch harmless. An output has one writer at a time.
 """
 
-import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,15 +48,14 @@ class _Output:
 
     def _write_load(self, rows: DataFrame, label: str) -> str:
         name = f"load={self.load_count():0{_NUMBER_DIGITS}d}-{label}"
-        unfinished = f"_unfinished-{uuid.uuid4().hex}"
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
         if self.partition_by:
             # Rebalancing gives each partition few files, yet splits a large one over many tasks.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         else:
             writer = rows.write
-        writer.parquet(self.folder / unfinished)
-        self.folder.rename(unfinished, name)
+        with self.folder.staging(name) as path:
+            writer.parquet(path)
         return name
 
     def _read(self, paths: Collection[str], partitions: Collection | None = None) -> DataFrame:
@@ -134,7 +132,8 @@ class MergeTable(_Output):
         """Replace the partitions that `changes` touch with `resolve(their rows and changes)`.
 
         The rows given to `resolve` have a flag `is_change`. A `label` is needed only if merging
-        the same changes twice would alter the result.
+        the same changes twice would alter the result. The work runs in the table's own session,
+        and so has adaptive execution even for a batch of a stateful stream.
         """
         if label and self.has_load(label):
             return

@@ -4,7 +4,8 @@ Both kinds give rows of `schemas.MESSAGE`, so no job needs to know which one it
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ _OFFSETS_PER_LOAD = 2**33
 class Topic(ABC):
     """A log of messages that can be followed as a stream and published to."""
 
+    def create(self, spark: SparkSession) -> None:
+        """Make a new topic readable before its first message. A broker sees to that itself."""
+
     @abstractmethod
     def read(self, spark: SparkSession, **beside: T.DataType) -> DataFrame:
         """All messages so far, with the columns that were published `beside` them."""
@@ -58,11 +62,8 @@ class FolderTopic(Topic):
     path: str
     batch_bytes: int | None = None
 
-    @classmethod
-    def create(cls, spark: SparkSession, path: str) -> "FolderTopic":
-        """The topic at `path`, made empty if it is new so that it can be read right away."""
-        Folder(spark, path).create()
-        return cls(path)
+    def create(self, spark: SparkSession) -> None:
+        Folder(spark, self.path).create()
 
     def read(self, spark: SparkSession, **beside: T.DataType) -> DataFrame:
         reader = spark.read.schema(record(MESSAGE, **beside))
@@ -95,34 +96,44 @@ class FolderTopic(Topic):
 
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
-    """A Kafka topic. Needs Spark's Kafka connector; messages are published at least once."""
+    """A Kafka topic. Needs Spark's Kafka connector; messages are published at least once.
+
+    `client_settings` go to the Kafka client, for example to authenticate.
+    """
 
     servers: str
     name: str
     batch_messages: int | None = None
+    client_settings: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, **beside: T.DataType) -> DataFrame:
-        options = {**self._connection(), "subscribe": self.name, "includeHeaders": "true"}
-        return from_kafka_rows(spark.read.format("kafka").options(**options).load(), **beside)
+        rows = spark.read.load(format="kafka", includeHeaders=True, **self._subscription(spark))
+        return from_kafka_rows(rows, **beside)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._subscribe(spark, EARLIEST)
+        return self._follow(spark, EARLIEST)
 
     def stream_new(self, spark: SparkSession, bookmark: str) -> DataFrame:
-        return self._subscribe(spark, LATEST)
+        return self._follow(spark, LATEST)
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        options = {**self._connection(), "topic": self.name}
-        to_kafka_rows(messages).write.format("kafka").options(**options).mode("append").save()
+        writer = to_kafka_rows(messages).write.mode("append")
+        writer.save(format="kafka", topic=self.name, **self._connection())
 
     def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers}
+        settings = {"bootstrap.servers": self.servers, **self.client_settings}
+        return {f"kafka.{name}": value for name, value in settings.items()}
+
+    def _subscription(self, spark: SparkSession) -> dict[str, str]:
+        """Messages are keyed by aircraft, so a crowded partition must be read by many tasks."""
+        tasks = str(spark.sparkContext.defaultParallelism)
+        return {**self._connection(), "subscribe": self.name, "minPartitions": tasks}
 
-    def _subscribe(self, spark: SparkSession, start: str) -> DataFrame:
-        options = {**self._connection(), "subscribe": self.name, "startingOffsets": start}
+    def _follow(self, spark: SparkSession, start: str) -> DataFrame:
+        options = {**self._subscription(spark), "startingOffsets": start}
         if self.batch_messages:
             options["maxOffsetsPerTrigger"] = str(self.batch_messages)
-        return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
+        return from_kafka_rows(spark.readStream.load(format="kafka", **options))
 
 
 def open_topic(address: str) -> Topic:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyrisk.functions.flights import is_airborne
 from skyrisk.functions.risk import LEVELS, severity
 from skyrisk.functions.times import DAY, MICROS_PER_SECOND, floor_to, utc_date
-from skyrisk.operators.flights import require
+from skyrisk.operators import require
 from skyrisk.operators.picking import keep_least
 from skyrisk.operators.sequences import Fold, collapse_runs, earlier, look_back, running
 from skyrisk.session import cached, scratch_folder

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrisk.operators.monitoring import alerts, country_windows, risk_windows
+from skyrisk.plans.dashboard.monitoring import alerts, country_windows, risk_windows
 from skyrisk.session import cached, scratch_folder
 from skyrisk.sources.outputs import MergeTable
 from skyrisk.sources.topics import (
@@ -61,7 +61,7 @@ class _CompleteStatistics(StreamingJob):
     def _store(self, statistics: DataFrame, label: str) -> None:
         # Sorting samples its input first; the cache keeps that from updating the state twice.
         with cached(statistics):
-            self._table.replace(statistics.orderBy(*self._order))
+            self._table.merge(statistics, lambda rows: rows.where("is_change").sort(*self._order))
 
 
 class CountryStats(_CompleteStatistics):

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyrisk.functions.geo import grid_index
-from skyrisk.operators.flights import locatable_airborne, require
+from skyrisk.operators import require
+from skyrisk.operators.flights import locatable_airborne
 from skyrisk.operators.picking import first_overall
 from skyrisk.session import cached, scratch_folder
 from skyrisk.sources.messages import decode_flights

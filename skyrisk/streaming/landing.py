@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrisk.functions.times import utc_date
-from skyrisk.operators.flights import RECORD_ID, require
+from skyrisk.operators import require
+from skyrisk.operators.flights import RECORD_ID
 from skyrisk.operators.picking import keep_least
 from skyrisk.schemas import DATE, FLIGHT_RECORD, LONG, MESSAGE, TIMESTAMP, record
 from skyrisk.session import cached, scratch_folder

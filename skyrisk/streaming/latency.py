@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyrisk.functions.times import MICROS_PER_SECOND, floor_to
-from skyrisk.operators.flights import require
+from skyrisk.operators import require
 from skyrisk.session import cached, scratch_folder
 from skyrisk.sources.messages import MESSAGE_ID, both_topics, decode_flights
 from skyrisk.sources.outputs import AppendTable, MergeTable

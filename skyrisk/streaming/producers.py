@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from skyrisk.functions.geo import COVERAGE_BOX, BoundingBox
 from skyrisk.functions.times import from_iso_text
-from skyrisk.operators.flights import locatable_airborne, require
+from skyrisk.operators import require
+from skyrisk.operators.flights import locatable_airborne
 from skyrisk.operators.sampling import LIVE_SAMPLING, Sampling
 from skyrisk.operators.weather import current_during, enrich_with_weather
 from skyrisk.schemas import ENRICHED_RECORD, FLIGHT_RECORD, LONG, TABLES
@@ -61,6 +62,10 @@ class Ingest(StreamingJob):
         schema = "poll_id bigint, raw_count bigint, enriched_count bigint"
         self._counts = AppendTable(self.spark, f"{folder}/counts", schema)
 
+    def prepare(self) -> None:
+        self._raw.create(self.spark)
+        self._enriched.create(self.spark)
+
     def flows(self) -> list[Flow]:
         return [Flow("ingest", to_batches(self._polls, self._publish))]
 
@@ -96,9 +101,10 @@ class PollsToRiskStats(StreamingJob):
 
     def __init__(self, polls: DataFrame, observations_path: str, folder: str) -> None:
         super().__init__(polls.sparkSession, folder)
-        raw = FolderTopic.create(self.spark, f"{folder}/topics/raw")
-        enriched = FolderTopic.create(self.spark, f"{folder}/topics/enriched")
+        raw = FolderTopic(f"{folder}/topics/raw")
+        enriched = FolderTopic(f"{folder}/topics/enriched")
         self.producer = Ingest(polls, observations_path, raw, enriched, folder)
+        self.producer.prepare()
         self.consumer = RiskStats(enriched.stream(self.spark), folder)
 
     def flows(self) -> list[Flow]:
@@ -134,6 +140,9 @@ class WeatherEnrichment(StreamingJob):
         self._enriched = enriched
         self._beside = {"raw_partition": LONG, "raw_offset": LONG, "observation_id": LONG}
 
+    def prepare(self) -> None:
+        self._enriched.create(self.spark)
+
     def flows(self) -> list[Flow]:
         return [Flow("enrichment", to_batches(self._flights, self._publish))]
 
@@ -165,7 +174,7 @@ def stream_polls(spark: SparkSession, path: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that the producer publishes, as read back from the two topics."""
     folder = scratch_folder(spark, "ingest")
-    topics = {name: FolderTopic.create(spark, f"{folder}/{name}") for name in ("raw", "enriched")}
+    topics = {name: FolderTopic(f"{folder}/{name}") for name in ("raw", "enriched")}
     Ingest(*_producer_inputs(spark, data_dir), **topics, folder=folder).catch_up()
 
     raw, enriched = (
@@ -195,7 +204,7 @@ def stream_weather_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return WeatherEnrichment(
         raw_topic(data_dir, CACHEABLE_BATCH_BYTES).stream(spark),
         table_path(data_dir, "weather_observations"),
-        FolderTopic.create(spark, f"{folder}/enriched"),
+        FolderTopic(f"{folder}/enriched"),
         folder,
     ).catch_up()
 

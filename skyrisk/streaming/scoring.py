@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrisk.models.risk_level import MODEL_INPUTS, predict_risk, train_on_archives
-from skyrisk.operators.flights import require
+from skyrisk.operators import require
 from skyrisk.session import scratch_folder
 from skyrisk.sources.messages import MESSAGE_ID, decode_enriched
 from skyrisk.sources.tables import read_table

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from skyrisk.functions.geo import grid_edge
 from skyrisk.functions.risk import HIGH
 from skyrisk.functions.times import ceil_seconds, utc_date
-from skyrisk.operators.flights import require
-from skyrisk.operators.monitoring import COUNTRY_FIELDS, country_statistics
+from skyrisk.operators import require
 from skyrisk.operators.picking import keep_greatest
+from skyrisk.plans.dashboard.monitoring import COUNTRY_FIELDS, country_statistics
 from skyrisk.schemas import MESSAGE
 from skyrisk.session import scratch_folder
 from skyrisk.sources.messages import decode_enriched, decode_flights

@@ -1,6 +1,7 @@
 """Rows of the input tables with ordinary defaults. All content is made up for the tests."""
 
 import json
+import os
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from operator import itemgetter
@@ -140,8 +141,11 @@ def add_file(folder: Path, name: str, rows: Iterable[dict]) -> str:
     """Add one file of rows to the table `name` of a data folder, and return the table's path."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / "_unfinished")
-    (table / "_unfinished").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
+    number, unfinished = len(list(table.iterdir())), table / "_unfinished"
+    pq.write_table(arrow_table(name, rows), unfinished)
+    # Streams take files by modification time, which two quick writes might share.
+    os.utime(unfinished, (T0 + number, T0 + number))
+    unfinished.rename(table / f"part-{number}.parquet")
     return str(table)
 
 

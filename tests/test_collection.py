@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from skyrisk.operators.features import FEATURE_SOURCES
@@ -87,7 +86,7 @@ def test_a_run_stamps_both_outputs_and_reports_its_risk_mix(dataset):
 
 def test_an_existing_archive_is_never_replaced(polls, tmp_path):
     collect_snapshots(polls, str(tmp_path), run_epoch=1)
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         collect_snapshots(polls, str(tmp_path), run_epoch=1)
 
 

@@ -22,15 +22,16 @@ from skyrisk.streaming.producers import PollsToRiskStats, WeatherEnrichment, str
 from skyrisk.streaming.windows import EventTimeCountryStats, SlidingRiskShare
 from tests.awkward import awkward_tables
 from tests.background import run_selected
-from tests.builders import add_file, in_arrival_order, write_tables
+from tests.builders import add_file, in_arrival_order
 from tests.compare import assert_rows, rows_of, run_sql
 
-# The share of each input that has arrived before each run; the two topics are out of step.
-ARRIVED = {
-    "flight_messages": (0, 0.2, 0.8, 1),
-    "enriched_messages": (0, 0.45, 0.6, 1),
-    "state_payloads": (0, 0.5, 0.8, 1),
+# Where each input is cut into five files; the two topics are out of step.
+CUTS = {
+    "flight_messages": (0, 0.2, 0.7, 0.8, 0.85, 1),
+    "enriched_messages": (0, 0.45, 0.6, 0.7, 0.95, 1),
+    "state_payloads": (0, 0.5, 0.7, 0.8, 0.9, 1),
 }
+FILES_BEFORE_EACH_RUN = ([0], [1], [2, 3, 4])
 JOBS_ON_RAW = {
     "stream_country_stats": CountryStats,
     "stream_dedupe_messages": DedupedFlights,
@@ -53,10 +54,12 @@ OTHER_JOBS = (
     "stream_weather_enrichment",
 )
 CRASH = "made-up crash"
+# A limit in bytes under which every batch is a single file.
+ONE_FILE = 1
 
 
 def open_job(spark, name: str, data: str, folder: str) -> StreamingJob:
-    raw, enriched = raw_topic(data), enriched_topic(data)
+    raw, enriched = raw_topic(data, ONE_FILE), enriched_topic(data, ONE_FILE)
     weather = table_path(data, "weather_observations")
     if name in JOBS_ON_RAW:
         return JOBS_ON_RAW[name](raw.stream(spark), folder)
@@ -106,15 +109,21 @@ def results(request, spark, tmp_path_factory, doomed_folders):
     tables = awkward_tables()
     for topic in ("flight_messages", "enriched_messages"):
         tables[topic] = in_arrival_order(tables[topic])
-    stored = {name: rows for name, rows in tables.items() if name not in ARRIVED}
+    stored = {name: rows for name, rows in tables.items() if name not in CUTS}
     root = tmp_path_factory.mktemp("recovery")
 
+    def deliver(data: Path, file: int) -> None:
+        for table, cuts in CUTS.items():
+            start, stop = (int(cut * len(tables[table])) for cut in cuts[file : file + 2])
+            add_file(data, table, reversed(tables[table][start:stop]))
+
     def run_in_three_parts(name: str) -> DataFrame:
-        data, folder = write_tables(root / name, **stored), str(root / name / "job")
-        for part in range(3):
-            for table, shares in ARRIVED.items():
-                start, stop = (int(share * len(tables[table])) for share in shares[part : part + 2])
-                add_file(root / name, table, reversed(tables[table][start:stop]))
+        data, folder = str(root / name), str(root / name / "job")
+        for table, rows in stored.items():
+            add_file(root / name, table, rows)
+        for files in FILES_BEFORE_EACH_RUN:
+            for file in files:
+                deliver(root / name, file)
             result = catch_up_despite_crashes(partial(open_job, spark, name, data, folder))
             doomed_folders.add(folder)
         return result
