@@ -14,12 +14,12 @@ from skyrisk.functions import ColumnOrName
 
 def keep_least(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep the one row of each group that comes first in `order`."""
-    return _keep(rows, keys, order, F.min_by)
+    return _keep(rows, keys, order, F.min)
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep the one row of each group that comes last in `order`."""
-    return _keep(rows, keys, order, F.max_by)
+    return _keep(rows, keys, order, F.max)
 
 
 def first_of_each(
@@ -48,8 +48,11 @@ def _keep(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    pick: Callable[[Column, Column], Column],
+    extreme: Callable[[Column], Column],
 ) -> DataFrame:
+    """Compare whole rows that lead with `order`, which also settles ties the same way each time."""
     others = [name for name in rows.columns if name not in keys]
-    picked = pick(F.struct(*others), F.struct(*order)).alias("_picked")
-    return rows.groupBy(*keys).agg(picked).select(*keys, "_picked.*")
+    leading = {name for name in order if isinstance(name, str)}
+    row = F.struct(*order, *[name for name in others if name not in leading])
+    picked = rows.groupBy(*keys).agg(extreme(row).alias("_row"))
+    return picked.select(*keys, *[f"_row.{name}" for name in others])

@@ -69,11 +69,11 @@ def compact_positions(states: DataFrame) -> DataFrame:
     sightings = distinct_records(
         require(states, *_POSITION_KEY), *_POSITION_KEY, "snapshot_time", *details
     )
-    first = F.min_by(F.struct(*details), F.struct("snapshot_time", *RECORD_ID))
+    first = F.min(F.struct("snapshot_time", *RECORD_ID, *details))
     return sightings.groupBy(*_POSITION_KEY).agg(
         utc_date("time_position").alias("position_date"),
         F.count("*").alias("sightings"),
-        F.min("snapshot_time").alias("first_seen"),
+        first.snapshot_time.alias("first_seen"),
         F.max("snapshot_time").alias("last_seen"),
         *[first[name].alias(name) for name in details],
     )

@@ -38,11 +38,12 @@ class EventTimeCountryStats(StreamingJob):
         max_disorder: int = MAX_DELAY_SECONDS,
     ) -> None:
         super().__init__(raw.sparkSession, folder)
-        flights = decode_flights(raw, "timestamp", *COUNTRY_FIELDS, keep_malformed=True)
-        checked = flights.withColumn("reason", _reason_to_set_aside(max_delay))
-        self._set_aside = require(checked, "reason").select(*MESSAGE.names, "reason")
+        reason = _reason_to_set_aside(max_delay)
+        dated = decode_flights(raw, "timestamp", keep_malformed=True)
+        self._set_aside = require(dated.select(*MESSAGE.names, reason.alias("reason")), "reason")
         on_time = (
-            checked.where(F.col("reason").isNull())
+            decode_flights(raw, "timestamp", *COUNTRY_FIELDS, keep_malformed=True)
+            .where(reason.isNull())
             .withColumn("event_time", F.timestamp_seconds("timestamp"))
             .withWatermark("event_time", f"{max_delay + max_disorder} seconds")
         )
