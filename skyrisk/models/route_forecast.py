@@ -33,6 +33,7 @@ HOURS_BEHIND = 3
 HELD_OUT_HOURS = 48
 
 _ROUTE = ("origin_id", "destination_id")
+_PROJECTED = ("projected_latitude", "projected_longitude")
 _PROJECTION_KM = 150
 _SEARCH_KM = 400
 _CELLS_AROUND = 2
@@ -47,7 +48,7 @@ def route_hours(messages: DataFrame, reports: DataFrame, airports: DataFrame) ->
     flights = keep_least(sightings, FLIGHT, ARRIVAL_ORDER)
     for end, km in zip(_ROUTE, (-_PROJECTION_KM, _PROJECTION_KM)):
         projected = flights.withColumns(_along_track(km))
-        flights = with_nearest_airport(projected, airports, _SEARCH_KM, ("north", "east"), end)
+        flights = with_nearest_airport(projected, airports, _SEARCH_KM, _PROJECTED, end)
     return (
         require(flights, *_ROUTE)
         .join(final_delays(reports), list(FLIGHT), "left")
@@ -142,12 +143,11 @@ def route_delay_sequence_forecast(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _along_track(km: float) -> dict[str, Column]:
-    """The latitude `north` and longitude `east` of a point about `km` ahead of an aircraft."""
+    """The `_PROJECTED` position about `km` ahead of an aircraft."""
     degrees, track = math.degrees(km / EARTH_RADIUS_KM), F.radians("true_track")
-    return {
-        "north": F.col("latitude") + degrees * F.cos(track),
-        "east": F.col("longitude") + degrees * F.sin(track) / F.cos(F.radians("latitude")),
-    }
+    latitude = F.col("latitude") + degrees * F.cos(track)
+    longitude = F.col("longitude") + degrees * F.sin(track) / F.cos(F.radians("latitude"))
+    return dict(zip(_PROJECTED, (latitude, longitude)))
 
 
 def _cases(traffic: DataFrame, sequences: DataFrame, now: Column) -> DataFrame:

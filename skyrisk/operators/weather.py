@@ -130,7 +130,7 @@ def weather_on_the_hour(cell_observations: DataFrame) -> DataFrame:
 
 
 def with_validity(cell_observations: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Keep one observation per cell and instant, and add the time `valid_to` which it holds.
+    """Keep one observation per cell and instant, and add `valid_to`: when it stops holding.
 
     It holds until it expires or until its `successor` in the cell, a struct of `fetch_time`
     and the `carried` columns. Cells are read backwards in time, one minute to a slice.

@@ -69,6 +69,7 @@ def republish_latest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(records: DataFrame, topic: Topic, beside: tuple[str, ...]) -> dict[str, int]:
+    """Publish the `json` of records. They are counted apart, as not every sink reports metrics."""
     messages = encode_messages(records, F.col("json"), F.current_timestamp(), beside)
     topic.publish(messages, uuid.uuid4().hex)
     keyless = F.count_if(F.col("icao24").isNull())

@@ -49,13 +49,19 @@ class CellHistory:
         return self.table.read().drop("valid_date")
 
 
-def weather_cell_history(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """The validity intervals of all observations, merged in `loads` successive ranges of ids."""
-    observations = read_table(spark, data_dir, "weather_observations")
-    history = CellHistory(spark, scratch_folder(spark, "cell-history"))
+def split_into_loads(observations: DataFrame, count: int) -> list[DataFrame]:
+    """Divide all observations among `count` loads, in the order in which they were numbered."""
     first, last = observations.agg(F.min("observation_id"), F.max("observation_id")).first()
-    if first is not None:
-        cuts = [first + (last - first + 1) * load // loads for load in range(loads + 1)]
-        for start, stop in pairwise(cuts):
-            history.load(observations.where(F.col("observation_id").between(start, stop - 1)))
+    if first is None:
+        return []
+    cuts = [first + (last - first + 1) * load // count for load in range(count + 1)]
+    number = F.col("observation_id")
+    return [observations.where(number.between(start, stop - 1)) for start, stop in pairwise(cuts)]
+
+
+def weather_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which observation held in each cell and when, built up by merging three loads."""
+    history = CellHistory(spark, scratch_folder(spark, "cell-history"))
+    for load in split_into_loads(read_table(spark, data_dir, "weather_observations"), 3):
+        history.load(load)
     return history.read()

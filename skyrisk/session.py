@@ -76,6 +76,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's Python functions inside the tasks that use them.
 
-    Executors then need NumPy and PyArrow, but no installed copy of this package.
+    Executors then need NumPy, pandas and PyArrow, but no installed copy of this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
