@@ -34,7 +34,7 @@ class DedupedFlights(StreamingJob):
     """Appends the first arrival of each aircraft, callsign and timestamp to a dated table.
 
     A repeat may come days later, beyond any watermark. The table itself is therefore the memory:
-    a batch is checked against the key columns of just the dates that it touches.
+    a batch is checked against the stored keys of just the dates and the time span that it touches.
     """
 
     def __init__(self, raw: DataFrame, folder: str) -> None:
@@ -61,7 +61,8 @@ class DedupedFlights(StreamingJob):
             self.set_aside.append(messages.where("skipped"), label)
             usable = messages.where(~F.col("skipped")).select(*_LANDED.names)
             first = keep_least(usable, _RECORD_KEY, ARRIVAL_ORDER)
-            stored = self.records.read_touched_by(usable)
+            span = usable.agg(F.min("timestamp"), F.max("timestamp")).first()
+            stored = self.records.read_touched_by(usable).where(F.col("timestamp").between(*span))
             is_repeat = [first[name].eqNullSafe(stored[name]) for name in _RECORD_KEY]
             self.records.append(first.join(stored, is_repeat, "left_anti"), label)
 

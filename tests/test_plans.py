@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyrisk.catalog import named_queries
-from skyrisk.operators.weather import attach_weather
+from skyrisk.operators.weather import attach_weather, current_during
+from skyrisk.sources.tables import read_table
 from tests.builders import T0, frame, observation
 
 # Queries that do all their work in the DataFrame they return, so that its plan shows everything.
@@ -109,6 +110,13 @@ def test_filters_and_columns_reach_the_scan(query):
     assert not re.search(r"ReadSchema: .*sensors", plan)
 
 
+def test_a_batch_reads_only_the_weather_of_its_own_time(spark, sample_data):
+    flights = spark.range(T0, T0 + 60).toDF("timestamp")
+    weather = current_during(read_table(spark, sample_data, "weather_observations"), flights)
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(fetch_time.*LessThanOrEqual\(fetch_time"
+    assert re.search(pushed, plan_of(weather, "formatted"))
+
+
 def test_flights_crowded_into_one_cell_and_instant_are_split_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
