@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyrisk.functions.weather_codes import weather_main
+from skyrisk.functions.weather_codes import weather_description, weather_main
 from skyrisk.operators.features import FEATURE_SOURCES, feature_table
 from skyrisk.schemas import MEASURES
 from skyrisk.session import scratch_folder
@@ -50,6 +50,7 @@ def store_weather(answers: DataFrame, path: str) -> DataFrame:
         "longitude",
         *MEASURES.names,
         weather_main().alias("weather_main"),
+        weather_description().alias("weather_description"),
         "fetch_time",
         "outcome",
     )
@@ -80,7 +81,8 @@ def export_features(messages: DataFrame, path: str) -> None:
 def decode_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed weather record for every successful weather request."""
     answers = read_table(spark, data_dir, "weather_payloads")
-    return store_weather(answers, scratch_folder(spark, "weather-records"))
+    stored = store_weather(answers, scratch_folder(spark, "weather-records"))
+    return stored.drop("weather_description")
 
 
 def decode_flight_messages(spark: SparkSession, data_dir: str) -> DataFrame:

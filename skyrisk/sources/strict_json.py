@@ -6,6 +6,8 @@ text is either one complete JSON value of the declared shape or it is malformed,
 of the wrong JSON type is null without harming its neighbours.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,9 @@ VARIANT_LIST = T.ArrayType(VARIANT)
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _VARIANT_KIND = {TEXT: "STRING", BOOLEAN: "BOOLEAN", INT: "BIGINT", LONG: "BIGINT"}
-_ENVELOPE = ("_values", "_complete")
+_ENVELOPE = ("_values", "_complete", "_faulty", "_whole")
+# A name that no text can know, and so neither repeat nor forge.
+_SEAL = f"s{secrets.token_hex(6)}"
 
 
 def expand_object(rows: DataFrame, text: Column, declared: T.StructType) -> DataFrame:
@@ -32,12 +36,19 @@ def expand_object(rows: DataFrame, text: Column, declared: T.StructType) -> Data
 
 def expand_objects(rows: DataFrame, text: Column, declared: T.StructType, name: str) -> DataFrame:
     """Add the JSON array of objects in `text` as the list `name`; null for any other text."""
-    shape = T.ArrayType(declared)
-    parsed, value = _parse(rows, text, shape)
-    objects = F.when(F.forall(value, F.isnotnull), _restore_text(value, shape))
+    parsed, value = _parse(rows, text, T.ArrayType(declared))
+    unsealed = F.transform(value, lambda element: _restore_fields(element, declared))
+    objects = F.when(F.forall(value, F.isnotnull), unsealed)
     return parsed.withColumn(name, objects).drop(*_ENVELOPE)
 
 
+def explode_array(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """One row for each element of the JSON array in `text`, as JSON text; none for other texts."""
+    parsed, value = _parse(rows, text, VARIANT_LIST)
+    elements = parsed.withColumn(name, F.explode(value)).drop(*_ENVELOPE)
+    return elements.withColumn(name, F.to_json(name))
+
+
 def may_hold_word(text: Column, word: str) -> Column:
     """A cheap test, never false for JSON with a string that holds the letters `word`.
 
@@ -60,16 +71,42 @@ def from_variant(value: Column, declared: T.DataType) -> Column:
 
 
 def _parse(rows: DataFrame, text: Column, declared: T.DataType) -> tuple[DataFrame, Column]:
-    """Parse `text` inside an envelope whose last field is reached only if the text is whole.
+    """Parse `text` as the first of two list elements, of which the second is a seal.
 
-    The result passes through a generator, which keeps the optimizer from copying the parse
-    into every later filter.
+    The seal comes second only if the text is exactly one value. The parser passes over a fault
+    inside a requested field, be it of type or of syntax, so the few texts in which it met one are
+    scanned again without requesting any. Both results pass through a generator, which keeps the
+    optimizer from copying the parse into every later filter.
     """
-    wrapped = F.concat(F.lit('{"values":['), F.try_validate_utf8(text), F.lit('],"complete":true}'))
-    schema = record(values=T.ArrayType(_text_as_variant(declared)), complete=BOOLEAN)
-    parsed = F.inline(F.array(F.from_json(wrapped, schema, _STANDARD_JSON))).alias(*_ENVELOPE)
-    values, complete = map(F.col, _ENVELOPE)
-    return rows.select("*", parsed), F.when(complete & (F.size(values) == 1), F.get(values, 0))
+    is_list = isinstance(declared, T.ArrayType)
+    seal = f'[{{"{_SEAL}":true}}]' if is_list else f'{{"{_SEAL}":true}}'
+    opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f',{seal}],"complete":true}}')
+    wrapped = F.concat(opening, F.try_validate_utf8(text), closing)
+    listed = T.ArrayType(_with_seal(_text_as_variant(declared)))
+    schema = record(**{_SEAL: listed}, complete=BOOLEAN, faulty=TEXT)
+    parsed = F.from_json(wrapped, schema, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "faulty"})
+
+    values, complete, faulty, whole = map(F.col, _ENVELOPE)
+    is_sealed = (F.size(values) == 2) & _is_seal(F.get(values, 1), declared)
+    rescanned = F.from_json(faulty, record(complete=BOOLEAN), _STANDARD_JSON).complete
+    is_whole = complete & is_sealed & (faulty.isNull() | rescanned)
+    opened = rows.select("*", F.inline(F.array(parsed)).alias(*_ENVELOPE[:-1]))
+    checked = opened.select("*", F.explode(F.array(is_whole)).alias(_ENVELOPE[-1]))
+    return checked, F.when(whole, F.get(values, 0))
+
+
+def _with_seal(declared: T.DataType) -> T.DataType:
+    if isinstance(declared, T.ArrayType):
+        return T.ArrayType(_with_seal(declared.elementType))
+    return declared if declared == VARIANT else record(declared, **{_SEAL: BOOLEAN})
+
+
+def _is_seal(value: Column, declared: T.DataType) -> Column:
+    if isinstance(declared, T.ArrayType):
+        return _is_seal(F.get(value, 0), declared.elementType)
+    if declared == VARIANT:
+        return F.try_variant_get(value, f"$.{_SEAL}", "boolean")
+    return value[_SEAL]
 
 
 def _text_as_variant(declared: T.DataType) -> T.DataType:
@@ -85,10 +122,14 @@ def _restore_text(value: Column, declared: T.DataType) -> Column:
     if _text_as_variant(declared) == declared:
         return value
     if isinstance(declared, T.StructType):
-        fields = [
-            _restore_text(value[field.name], field.dataType).alias(field.name) for field in declared
-        ]
-        return F.when(value.isNotNull(), F.struct(*fields))
+        return F.when(value.isNotNull(), _restore_fields(value, declared))
     if isinstance(declared, T.ArrayType):
         return F.transform(value, lambda element: _restore_text(element, declared.elementType))
     return from_variant(value, declared)
+
+
+def _restore_fields(value: Column, declared: T.StructType) -> Column:
+    fields = [
+        _restore_text(value[field.name], field.dataType).alias(field.name) for field in declared
+    ]
+    return F.struct(*fields)

@@ -1,6 +1,7 @@
 """Decoding messages and polls. The corrupted texts are made up for these tests."""
 
 import json
+from random import Random
 
 import pytest
 
@@ -35,6 +36,43 @@ def test_only_one_complete_utf8_object_is_readable(spark):
     assert in_order(decoded, "malformed") == [(True,)] * len(unreadable) + [(False,)]
 
 
+def test_a_text_cannot_close_the_envelope_or_hide_a_fault_in_a_requested_field(spark):
+    unreadable = [
+        b'{"icao24":"a"}],"x":[1',
+        b'{"icao24":"a"}],"complete":true}',
+        b'{},{}],"values":[{"icao24":"a"}',
+        b'{"icao24":"a\x01,"callsign":"b"}',
+        b'{"icao24":"a\\q,"callsign":"b"}',
+    ]
+    decoded = decode_flights(topic(spark, *unreadable), "icao24", keep_malformed=True)
+    assert in_order(decoded, "malformed", "icao24") == [(True, None)] * len(unreadable)
+
+
+def is_json_object(value: bytes) -> bool:
+    try:
+        return isinstance(json.loads(value.decode(), parse_constant=int), dict)
+    except ValueError:
+        return False
+
+
+@pytest.mark.parametrize("fields", [(), ("icao24", "temperature")])
+def test_damaged_texts_are_readable_exactly_if_the_standard_parser_reads_them(spark, fields):
+    random, whole = Random(11), json.dumps(enriched_record(sensors=[1, 2])).encode()
+    scraps = [bytes([code]) for code in b'{}[]",:\\ \n\x00\x01\xff0-.eq']
+    scraps += [b"", b"null", b"NaN", b"\\u00", b'],"x":[', b"},{", b'],"complete":true}']
+    values = []
+    for _ in range(10_000):
+        damaged = whole
+        for _ in range(random.randint(1, 3)):
+            place = random.choice([0, len(damaged), *random.choices(range(len(damaged)), k=18)])
+            scrap, end = random.choice(scraps), place + random.randrange(3)
+            damaged = damaged[:place] + scrap + damaged[end:]
+        values.append(damaged)
+    readable = {row.msg_offset for row in decode_enriched(topic(spark, *values), *fields).collect()}
+    assert [v for number, v in enumerate(values) if is_json_object(v) != (number in readable)] == []
+    assert 1000 < len(readable) < 9000
+
+
 def test_a_mistyped_field_is_null_and_spares_the_others(spark):
     wrong = {"icao24": 5, "callsign": ["x"], "velocity": "12", "timestamp": 1.5, "on_ground": "no"}
     record = enriched_record(measures={"clouds": "n/a"}, sensors=[1, "x"], latitude=40, **wrong)
@@ -101,3 +139,4 @@ def test_failed_weather_requests_are_stored_under_their_reason(spark, tmp_path):
     store_weather(frame(spark, "weather_payloads", rows), str(tmp_path / "out"))
     stored = spark.read.parquet(str(tmp_path / "out"))
     assert_rows(stored.select("request_id", "outcome"), enumerate(answers))
+    assert stored.where("outcome = 'ok'").first().weather_description == "Unknown"
