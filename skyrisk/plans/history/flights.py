@@ -4,7 +4,6 @@ import calendar
 import logging
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +12,15 @@ from skyrisk.operators import require
 from skyrisk.operators.flights import RECORD_ID, distinct_records
 from skyrisk.operators.picking import keep_greatest
 from skyrisk.schemas import DATE, ENRICHED_RECORD, LONG, TEXT, record
-from skyrisk.session import cached, scratch_folder
+from skyrisk.session import cached, cut_lineage, scratch_folder
 from skyrisk.sources.archives import list_archives, parse_archives, read_archives, unpack_archives
 from skyrisk.sources.outputs import MergeTable
 from skyrisk.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+ARCHIVES_PER_LOAD = 10_000
+
 _FLIGHT_RECORD_KEY = ("icao24", "callsign", "timestamp")
 _POSITION_KEY = ("icao24", "time_position", "latitude", "longitude")
 
@@ -48,15 +49,17 @@ class EnrichedHistory:
     def load_folder(self, archive_folder: str) -> None:
         """Load those of a folder's enriched archives that have not been read successfully yet.
 
-        They are first noted as unreadable, which is how a file without any text stays.
+        They are first noted as unreadable, which is how a file without any text stays. A long
+        backlog is loaded `ARCHIVES_PER_LOAD` at a time, so a failure costs only the last of them.
         """
-        names = pa.array(list_archives(self.spark, archive_folder), pa.string())
-        listed = self.spark.createDataFrame(pa.table({"file_name": names}))
-        pending = listed.join(self.files.read().where("readable"), "file_name", "left_anti")
-        pending_names = [name for (name,) in pending.collect()]
-        log.info("loading %d of %d archives in %s", len(pending_names), len(names), archive_folder)
+        listed = list_archives(self.spark, archive_folder)
+        done = self.files.read().where("readable")
+        pending = cut_lineage(listed.join(done, "file_name", "left_anti"))
         self.files.merge(pending.withColumn("readable", F.lit(False)), _latest_status)
-        self.load(read_archives(self.spark, archive_folder, pending_names))
+        while names := [name for (name,) in pending.orderBy("file_name").take(ARCHIVES_PER_LOAD)]:
+            log.info("loading %d archives of %s, up to %s", len(names), archive_folder, names[-1])
+            self.load(read_archives(self.spark, archive_folder, names))
+            pending = pending.where(F.col("file_name") > names[-1])
 
     def unreadable_files(self) -> DataFrame:
         """The names of the archives from which nothing could be loaded."""

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyrisk.schemas import ENRICHED_RECORD, TEXT, narrow, record
-from skyrisk.sources.folders import Folder
+from skyrisk.sources.folders import Folder, input_files
 from skyrisk.sources.messages import JSON_WITH_NULLS, flatten_enriched
 from skyrisk.sources.polls import POLL_ORIGIN
-from skyrisk.sources.strict_json import expand_objects
+from skyrisk.sources.strict_json import expand_object, expand_objects, explode_array
 
 FLIGHT_ARCHIVE = "sample_flights"
 ENRICHED_ARCHIVE = "enriched_flights"
@@ -40,9 +40,21 @@ def read_json_archive(spark: SparkSession, path: str, schema: T.StructType) -> D
     return spark.read.schema(record(POLL_ORIGIN, schema)).json(path, mode="FAILFAST")
 
 
-def list_archives(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's enriched archives, oldest first."""
-    return Folder(spark, folder).find(_ENRICHED_PATTERN)
+def list_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of each of a folder's enriched archives, zero-length files included."""
+    archives = Folder(spark, folder)
+    if not archives.last(_ENRICHED_PATTERN):
+        return spark.sql("SELECT '' AS file_name LIMIT 0")
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    name = F.regexp_extract(path, rf"/({ENRICHED_ARCHIVE}_[^/]*\.json)(/part-[^/]*)?$", 1)
+    files = input_files(spark.read.text(archives / _ENRICHED_PATTERN))
+    return files.where(name != "").select(name.alias("file_name")).distinct()
+
+
+def read_all_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive texts of all of a folder's enriched archives, which Spark lists itself."""
+    any_there = Folder(spark, folder).last(_ENRICHED_PATTERN)
+    return read_archives(spark, folder, [_ENRICHED_PATTERN] if any_there else [])
 
 
 def read_archives(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
@@ -104,6 +116,13 @@ def archived_records(texts: DataFrame, *fields: str, keep_empty: bool = False) -
     return unpack_archives(parse_archives(texts, *fields), keep_empty)
 
 
+def salvaged_records(texts: DataFrame, *fields: str) -> DataFrame:
+    """The flat records of every archive that is a JSON array, less the elements that are none."""
+    elements = explode_array(enriched_texts(texts), F.col("file_text"), "json").select("json")
+    records = expand_object(elements, F.col("json"), narrow(ENRICHED_RECORD, fields))
+    return flatten_enriched(records.where(~F.col("malformed")).drop("json", "malformed"))
+
+
 def archived_json(texts: DataFrame, *fields: str) -> DataFrame:
     """Like `archived_records`, with each record's whole `json` as it was saved."""
     saved = F.from_json("file_text", T.ArrayType(TEXT))

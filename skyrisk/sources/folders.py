@@ -1,10 +1,12 @@
 """The few file operations that jobs need, on any file system Spark can reach."""
 
+import time
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -12,7 +14,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._spark, self._java = spark, spark.sparkContext._jvm
+        self._hadoop_path = getattr(self._java, "org.apache.hadoop.fs.Path")
         settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
 
@@ -30,6 +33,32 @@ class Folder:
         paths = (entry.getPath().toString() for entry in self._glob(pattern))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._files.exists(self._hadoop_path(self / name))
+
+    def read_note(self, name: str) -> str | None:
+        """The text of `write_note`; None if there is none, or it is being written just now."""
+        if not self.has(name):
+            return None
+        try:
+            with closing(self._files.open(self._hadoop_path(self / name))) as note:
+                return note.readUTF()
+        except Py4JJavaError:
+            return None
+
+    def write_note(self, name: str, text: str) -> None:
+        """Keep up to 64 KB of text in a file."""
+        with closing(self._files.create(self._hadoop_path(self / name))) as note:
+            note.writeUTF(text)
+
+    def stamp_in_order(self, names: Iterable[str]) -> None:
+        """Make each file newer than the one before it, by a millisecond or more."""
+        stamp = 0
+        for name in names:
+            stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+            self._files.setTimes(self._hadoop_path(self / name), stamp, -1)
+
     def last(self, pattern: str) -> str | None:
         """The greatest name that matches, without fetching the others from the JVM."""
         entries = self._glob(pattern)
@@ -38,7 +67,7 @@ class Folder:
     @contextmanager
     def staging(self, name: str) -> Iterator[str]:
         """Give a hidden path to write to, which becomes the new entry `name` once it is whole."""
-        if self._files.exists(self._hadoop_path(self / name)):
+        if self.has(name):
             raise FileExistsError(f"{self / name} already exists")
         unfinished = f"_unfinished-{uuid.uuid4().hex}"
         yield self / unfinished
@@ -56,3 +85,14 @@ class Folder:
     def _glob(self, pattern: str) -> Sequence:
         """Hadoop's statuses of the matching entries, which it sorts by name."""
         return self._files.globStatus(self._hadoop_path(self / pattern)) or []
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark listed for `rows`, without passing them through Python.
+
+    Unlike a scan, the listing includes files of length zero.
+    """
+    spark, java = rows.sparkSession, rows.sparkSession.sparkContext._jvm
+    listed = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listed, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(uris.toDF(), spark).toDF("uri")

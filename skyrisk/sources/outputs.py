@@ -3,9 +3,13 @@
 A load is written to a hidden folder and then renamed to `load=<number>-<label>`. Readers never
 see half a load, nothing is overwritten, and a load whose label is already there is skipped,
 which makes a replayed micro-batch harmless. An output has one writer at a time.
+
+A small note names the latest `REMEMBERED_LOADS`, so a job that has run for years still finds its
+last load without listing the folder. Only their labels are recognised.
 """
 
-from collections.abc import Callable, Collection
+import re
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +18,10 @@ from pyspark.sql import types as T
 from skyrisk.session import cached
 from skyrisk.sources.folders import Folder
 
+REMEMBERED_LOADS = 200
+
 _NUMBER_DIGITS = 10
+_NOTE = "_recent_loads"
 
 
 class _Output:
@@ -35,28 +42,47 @@ class _Output:
 
     def has_load(self, label: str) -> bool:
         """Whether the load called `label` has taken effect."""
-        return self.folder.last(f"load={'?' * _NUMBER_DIGITS}-{label}") is not None
+        return any(_label_of(load) == label for load in self._recent_loads())
+
+    def latest_label(self) -> str | None:
+        """The label of the last load that has taken effect."""
+        recent = self._recent_loads()
+        return _label_of(recent[-1]) if recent else None
 
     def load_count(self) -> int:
         """How many loads have taken effect."""
-        latest = self.folder.last("load=*")
-        return int(latest.removeprefix("load=").partition("-")[0]) + 1 if latest else 0
+        return _next_number(self._recent_loads())
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that occur in `rows`."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
+    def _recent_loads(self) -> list[str]:
+        """The note is written ahead of a load, so its last name counts only if that is there."""
+        noted = self.folder.read_note(_NOTE)
+        if noted is None:
+            return self.folder.find("load=*")[-REMEMBERED_LOADS:]
+        loads = noted.splitlines()
+        return loads if self.folder.has(loads[-1]) else loads[:-1]
+
     def _write_load(self, rows: DataFrame, label: str) -> str:
-        name = f"load={self.load_count():0{_NUMBER_DIGITS}d}-{label}"
+        recent = self._recent_loads()
+        name = f"load={_next_number(recent):0{_NUMBER_DIGITS}d}-{label}"
+        self._add(rows, [*recent, name][-REMEMBERED_LOADS:])
+        return name
+
+    def _add(self, rows: DataFrame, recent: list[str]) -> None:
+        """Write `rows` as the last of the `recent` loads."""
         rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        with self.folder.staging(recent[-1]) as path:
+            self._write_files(rows, path)
+            self.folder.write_note(_NOTE, "\n".join(recent))
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
         if self.partition_by:
             # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        with self.folder.staging(name) as path:
-            writer.parquet(path)
-        return name
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.parquet(path, partitionBy=self.partition_by)
 
     def _read(self, paths: Collection[str], partitions: Collection | None = None) -> DataFrame:
         if not paths:
@@ -90,6 +116,47 @@ class AppendTable(_Output):
             return self._read([])
         return self._read([self.folder.path], self.partitions_of(rows))
 
+    def compact_into(self, path: str) -> None:
+        """Copy all rows to the new folder `path`, as one load in few files.
+
+        The copy knows the same labels and count of loads, so a stopped job can go on with it in
+        place of this folder. A topic must not be swapped so, as its readers would start again.
+        """
+        copy = AppendTable(self.spark, path, self.schema, self.partition_by)
+        if copy.load_count():
+            raise FileExistsError(f"{path} already holds loads")
+        if recent := self._recent_loads():
+            copy._add(self.read() if self.partition_by else self.read().hint("rebalance"), recent)
+
+
+class OrderedLog(AppendTable):
+    """An output whose loads are sorted, and whose files are each newer than the one before.
+
+    A file stream takes the oldest files first, and so reads a load in order in batches of any size.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        order: Sequence[str],
+        rows_per_file: int,
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._order, self._rows_per_file = order, rows_per_file
+
+    def last_file(self) -> DataFrame:
+        """The rows at the end of the latest load."""
+        load = Folder(self.spark, self.folder / self._recent_loads()[-1])
+        return self._read([load / name for name in _data_files(load)[-1:]])
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        writer = rows.orderBy(*self._order).write.options(maxRecordsPerFile=self._rows_per_file)
+        writer.parquet(path)
+        load = Folder(self.spark, path)
+        load.stamp_in_order(_data_files(load))
+
 
 class MergeTable(_Output):
     """An output whose rows change. The latest load that holds a partition is its content.
@@ -128,12 +195,14 @@ class MergeTable(_Output):
         changes: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
         label: str | None = None,
+        touched: Collection | None = None,
     ) -> None:
         """Replace the partitions that `changes` touch with `resolve(their rows and changes)`.
 
         The rows given to `resolve` have a flag `is_change`. A `label` is needed only if merging
         the same changes twice would alter the result. The work runs in the table's own session,
-        and so has adaptive execution even for a batch of a stateful stream.
+        and so has adaptive execution even for a batch of a stateful stream. A caller who knows
+        the `touched` partitions saves a pass over the changes.
         """
         if label and self.has_load(label):
             return
@@ -144,7 +213,9 @@ class MergeTable(_Output):
             )
             self.replace(resolve(both), label)
 
-        if self.partition_by and self.load_count():
+        if touched is not None:
+            merge_into(self.read(touched))
+        elif self.partition_by and self.load_count():
             with cached(changes):
                 if touched := self.partitions_of(changes):
                     merge_into(self.read(touched))
@@ -158,10 +229,34 @@ class MergeTable(_Output):
 
     def _current_parts(self) -> list[str]:
         if not self.partition_by:
-            latest = self.folder.last("load=*")
-            return [latest] if latest else []
+            return self._recent_loads()[-1:]
         parts = self.folder.find(f"load=*/{self.partition_by}=*")
         return list({part.partition("/")[2]: part for part in parts}.values())
 
     def _current_loads(self) -> set[str]:
         return {part.partition("/")[0] for part in self._current_parts()}
+
+
+def open_append_table(spark: SparkSession, path: str) -> AppendTable:
+    """An existing output that only grows, with the schema and partitions that its files have."""
+    stored = spark.read.parquet(path)
+    # Spark lists the columns that come from folder names last.
+    partition_by = stored.columns[-1] if stored.columns[-1] != "load" else None
+    return AppendTable(spark, path, stored.drop("load").schema, partition_by)
+
+
+def _label_of(load: str) -> str:
+    return load.partition("-")[2]
+
+
+def _next_number(recent: list[str]) -> int:
+    return int(recent[-1].removeprefix("load=").partition("-")[0]) + 1 if recent else 0
+
+
+def _data_files(load: Folder) -> list[str]:
+    """The files of one write by the task that wrote them, and then in the order of that task."""
+
+    def place(name: str) -> list[int]:
+        return [int(number) for number in re.match(r"part-(\d+)-.*c(\d+)\.", name).groups()]
+
+    return sorted(load.find("part-*"), key=place)
