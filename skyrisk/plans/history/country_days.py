@@ -1,17 +1,21 @@
 """Daily traffic statistics per country, which late snapshots correct."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrisk.functions.times import utc_date
 from skyrisk.operators.flights import airborne, distinct_records, imperial_units
+from skyrisk.operators.picking import keep_greatest
 from skyrisk.session import cached, scratch_folder
 from skyrisk.sources.outputs import MergeTable
 from skyrisk.sources.tables import read_table
 
+# A share is either the sums of one snapshot, or the note that one aircraft was seen.
+_SHARE_KEY = ("flight_date", "origin_country", "load_date", "snapshot_id", "icao24")
 _SHARES = """
-    load_date date, flight_date date, origin_country string, icao24 string, records bigint,
-    altitude_sum double, altitudes bigint, altitude_max double, speed_sum double, speeds bigint
+    flight_date date, origin_country string, load_date date, snapshot_id bigint, icao24 string,
+    records bigint, altitude_sum double, altitudes bigint, altitude_max double, speed_sum double,
+    speeds bigint
 """
 _STATISTICS = """
     flight_date date, origin_country string, flight_count bigint, aircraft bigint,
@@ -22,38 +26,35 @@ _STATISTICS = """
 class DailyCountryStats:
     """Airborne traffic per flight date and country, maintained in daily loads.
 
-    A load is all the records received on one UTC date. Its share of the statistics is kept per
-    aircraft, so that distinct aircraft stay exact when a late snapshot reopens an earlier day.
-    Loading a date again replaces its share instead of adding to it.
+    Behind the statistics lie each snapshot's share of the sums and the aircraft that were seen,
+    so distinct aircraft stay exact when a late snapshot reopens an earlier day. Both tables are
+    divided by flight date, and a load reads and rewrites only the dates that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.shares = MergeTable(spark, f"{folder}/shares", _SHARES, partition_by="load_date")
-        self.statistics = MergeTable(
-            spark, f"{folder}/statistics", _STATISTICS, partition_by="flight_date"
-        )
+        self.shares = MergeTable(spark, f"{folder}/shares", _SHARES, "flight_date")
+        self.statistics = MergeTable(spark, f"{folder}/statistics", _STATISTICS, "flight_date")
 
     def load(self, states: DataFrame) -> None:
-        """Merge the daily loads in `states`, oldest first. Each of them must be whole.
+        """Merge any snapshots, one UTC date of receipt at a time, oldest first.
 
-        The records are read once, however many loads they span. Each load then rewrites only
-        the flight dates that it touches.
+        A snapshot that is loaded again counts once, as the load that had most of its records. The
+        records are read once, however many dates they span.
         """
-        with cached(_shares(states)) as shares:
-            self.shares.replace(shares)
-            touched = shares.groupBy("load_date").agg(F.collect_set("flight_date")).collect()
-        stored = self.shares.read()
-        waiting = {load_date for load_date, _ in touched}
-        for load_date, flight_dates in sorted(touched):
-            waiting.remove(load_date)
-            so_far = stored.where(~F.col("load_date").isin(waiting))
-            of_touched_days = so_far.where(F.col("flight_date").isin(flight_dates))
-            self.statistics.replace(_statistics(of_touched_days))
+        with cached(_shares(states).sortWithinPartitions("load_date")) as shares:
+            loads = shares.select("load_date", "flight_date").distinct().collect()
+            for load_date in sorted({row.load_date for row in loads}):
+                touched = [row.flight_date for row in loads if row.load_date == load_date]
+                self._merge(shares.where(F.col("load_date") == load_date), touched)
 
     def read(self) -> DataFrame:
         """The statistics of every flight date and country."""
         return self.statistics.read()
 
+    def _merge(self, shares: DataFrame, flight_dates: list) -> None:
+        self.shares.merge(shares, _fullest, touched=flight_dates)
+        self.statistics.replace(_statistics(self.shares.read(flight_dates)))
+
 
 def daily_country_stats_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traffic statistics per country, built up one day of received records at a time."""
@@ -67,11 +68,11 @@ def _shares(states: DataFrame) -> DataFrame:
         "load_date": utc_date(F.unix_seconds("fetch_time")),
         "flight_date": utc_date("snapshot_time"),
     }
-    keys = (*dates, "origin_country", "icao24")
+    group = (*dates, "origin_country")
     flights = imperial_units(airborne(states)).withColumns(dates)
     return (
-        distinct_records(flights, *keys, "altitude_ft", "speed_mph")
-        .groupBy(*keys)
+        distinct_records(flights, *group, "icao24", "altitude_ft", "speed_mph")
+        .groupingSets([[*group, "snapshot_id"], [*group, "icao24"]], *_SHARE_KEY)
         .agg(
             F.count("*").alias("records"),
             F.sum("altitude_ft").alias("altitude_sum"),
@@ -83,11 +84,18 @@ def _shares(states: DataFrame) -> DataFrame:
     )
 
 
+def _fullest(shares: DataFrame) -> DataFrame:
+    return keep_greatest(shares, _SHARE_KEY, ["records", "is_change"])
+
+
 def _statistics(shares: DataFrame) -> DataFrame:
+    def total(name: str) -> Column:
+        return F.sum(F.when(F.col("snapshot_id").isNotNull(), F.col(name)))
+
     return shares.groupBy("flight_date", "origin_country").agg(
-        F.sum("records").alias("flight_count"),
+        total("records").alias("flight_count"),
         F.count_distinct("icao24").alias("aircraft"),
-        F.try_divide(F.sum("altitude_sum"), F.sum("altitudes")).alias("avg_altitude_ft"),
-        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_speed_mph"),
+        F.try_divide(total("altitude_sum"), total("altitudes")).alias("avg_altitude_ft"),
+        F.try_divide(total("speed_sum"), total("speeds")).alias("avg_speed_mph"),
         F.max("altitude_max").alias("max_altitude_ft"),
     )

@@ -12,7 +12,8 @@ from skyrisk.operators.picking import keep_greatest
 from skyrisk.plans.history.country_days import DailyCountryStats
 from skyrisk.plans.history.flights import EnrichedHistory, write_position_history
 from skyrisk.plans.history.weather_cells import CellHistory
-from skyrisk.sources.outputs import AppendTable, MergeTable
+from skyrisk.sources.folders import Folder
+from skyrisk.sources.outputs import AppendTable, MergeTable, open_append_table
 from skyrisk.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.builders import archive, at, enriched_record, frame, observation, state
@@ -53,6 +54,42 @@ def test_a_failed_load_leaves_no_trace_and_can_be_retried(spark, tmp_path):
     assert_rows(table.read(), [(2, 2, 2)])
 
 
+def test_the_latest_load_and_a_label_are_found_without_listing(spark, tmp_path, monkeypatch):
+    MergeTable(spark, str(tmp_path), SCHEMA).replace(rows(spark, "(1, 1, 1)"), "first")
+    monkeypatch.delattr(Folder, "_glob")
+    table = MergeTable(spark, str(tmp_path), SCHEMA)
+    for label in ("second", "first"):
+        table.replace(rows(spark, f"({len(label)}, 0, 0)"), label)
+    assert_rows(table.read(), [(6, 0, 0)])
+
+
+def test_a_load_that_was_noted_but_never_renamed_does_not_count(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    with monkeypatch.context() as crash, pytest.raises(AttributeError):
+        crash.delattr(Folder, "rename")
+        table.append(rows(spark, "(1, 1, 1)"), "first")
+    assert table.load_count() == 0 and not table.has_load("first")
+    table.append(rows(spark, "(2, 2, 2)"), "first")
+    assert_rows(table.read(), [(2, 2, 2)])
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_small_loads_are_compacted_into_a_table_that_a_job_can_continue(
+    spark, tmp_path, partition_by
+):
+    table = AppendTable(spark, str(tmp_path / "old"), SCHEMA, partition_by)
+    for key in range(3):
+        table.append(rows(spark, f"({key}, 0, 7)"), f"batch-{key}")
+    open_append_table(spark, table.folder.path).compact_into(str(tmp_path / "new"))
+    assert len(list((tmp_path / "new").rglob("part-*"))) == 1
+
+    compacted = AppendTable(spark, str(tmp_path / "new"), SCHEMA, partition_by)
+    for key in (2, 3):
+        compacted.append(rows(spark, f"({key}, 0, 7)"), f"batch-{key}")
+    assert_rows(compacted.read(), [(key, 0, 7) for key in range(4)])
+    assert compacted.load_count() == 4
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), SCHEMA, partition_by="part")
     table.merge(rows(spark, "(1, 0, 1), (2, 0, 2), (3, 0, 2), (4, 0, NULL)"), newest)
@@ -108,6 +145,16 @@ def test_a_late_snapshot_corrects_its_day_once(spark, tmp_path):
     )
 
 
+def test_reloading_one_snapshot_or_part_of_it_loses_nothing_and_spares_other_days(spark, tmp_path):
+    stats, first_day = DailyCountryStats(spark, str(tmp_path)), [state(10), state(10, 1), state(70)]
+    for load in ([*first_day, state(90_000)], first_day[:2], first_day[:1]):
+        stats.load(frame(spark, "flight_states", load))
+        assert_rows(stats.read().select(F.day("flight_date"), "flight_count"), [(1, 3), (2, 1)])
+    for table in (tmp_path / "shares", tmp_path / "statistics"):
+        rewritten = (table / loads(table)[-1]).glob("flight_date=*")
+        assert [path.name for path in rewritten] == ["flight_date=2025-03-01"]
+
+
 def test_compacting_positions_again_leaves_the_same_rows(spark, awkward_data, tmp_path):
     states = read_table(spark, awkward_data, "flight_states")
     write_position_history(states, str(tmp_path))
