@@ -1,12 +1,12 @@
 """Typical kinds of weather, found by k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrisk.models.training import feature_vector
 from skyrisk.operators import require
-from skyrisk.session import cut_lineage, scratch_folder
+from skyrisk.session import scratch_folder
 from skyrisk.sources.tables import read_table
 
 REGIME_MEASURES = (
@@ -19,9 +19,6 @@ REGIME_MEASURES = (
     "precipitation",
 )
 
-_GRID_DEVIATIONS = 0.5
-_MIN_POINTS_PER_REGIME = 100
-
 
 def find_regimes(observations: DataFrame, centres_path: str, regimes: int = 6) -> DataFrame:
     """Give each complete observation a `regime` and its `distance` to the regime's centre.
@@ -59,20 +56,6 @@ def _assign(complete: DataFrame, scales: dict[str, float], regimes: int) -> Data
     if not any(scales.values()):
         return complete.withColumn("regime", F.lit(0))
     scaled = [F.col(name) * scale for name, scale in scales.items()]
-    points = complete.withColumns({"features": feature_vector(scaled), "weight": F.lit(1)})
-    condensed = cut_lineage(_condense(complete, scaled))
-    is_detailed_enough = condensed.count() >= _MIN_POINTS_PER_REGIME * regimes
-    k_means = KMeans(
-        k=regimes, weightCol="weight", predictionCol="regime", maxIter=50, tol=0.01, seed=0
-    )
-    return k_means.fit(condensed if is_detailed_enough else points).transform(points)
-
-
-def _condense(complete: DataFrame, scaled: list[Column]) -> DataFrame:
-    """Replace the observations in each cell of a fine grid by their mean and number.
-
-    Every observation still counts, but the many passes of k-means no longer read them all.
-    """
-    mean = feature_vector([F.avg(value) for value in scaled]).alias("features")
-    cells = complete.groupBy(*[F.floor(value / _GRID_DEVIATIONS) for value in scaled])
-    return cells.agg(mean, F.count("*").alias("weight")).select("features", "weight")
+    points = complete.withColumn("features", feature_vector(scaled))
+    k_means = KMeans(k=regimes, predictionCol="regime", maxIter=50, tol=0.01, seed=0)
+    return k_means.fit(points).transform(points)

@@ -1,74 +1,57 @@
-"""Weighted PageRank with a fixed number of iterations."""
+"""Weighted PageRank with a fixed number of iterations.
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+Every round gives all nodes an equal base: the random jumps, and the scores of nodes without links.
+That base is kept as the value of one extra node, whose id is null. A round is then a single join
+and sum over a fixed table of transitions, with nothing to collect in between.
+"""
 
-from skyrisk.session import cut_lineage, ship_with_tasks
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-ship_with_tasks(__name__)
+from skyrisk.session import cut_lineage
 
-# A graph of this many nodes and links takes about 25 MB in one task.
-MAX_SINGLE_TASK_SIZE = 1_000_000
+_ROUNDS_PER_CHECKPOINT = 5
 
 
 def page_rank(
-    nodes: DataFrame,
-    links: DataFrame,
-    iterations: int = 20,
-    damping: float = 0.85,
-    max_single_task_size: int = MAX_SINGLE_TASK_SIZE,
+    nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Give each `node` a `score`, from `links` of `source`, `target` and `weight`.
 
     A node shares its score among its links by weight, or among all nodes if it has none, so
-    scores sum to one. The graph is counted first: a small one is iterated inside one task,
-    which saves a shuffle per iteration, and a larger one by joins.
+    scores sum to one.
     """
-    node_count = nodes.count()
-    if node_count + links.count() > max_single_task_size:
-        return _iterate_by_joins(nodes, links, node_count, iterations, damping)
-    return (
-        nodes.groupBy()
-        .cogroup(links.groupBy())
-        .applyInArrow(
-            lambda left, right: _iterate_in_memory(left, right, iterations, damping),
-            "node long, score double",
+    equal_share = 1 / max(nodes.count(), 1)
+    transitions = cut_lineage(_transitions(nodes, links, damping, equal_share))
+    values = nodes.limit(1).select(_base_node().alias("node"), F.lit(equal_share).alias("value"))
+    for done in range(1, iterations + 1):
+        values = (
+            transitions.join(values, F.col("source").eqNullSafe(F.col("node")))
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("value") * F.col("share")).alias("value"))
         )
-    )
+        if done % _ROUNDS_PER_CHECKPOINT == 0:
+            values = cut_lineage(values)
+    base = values.where(F.col("node").isNull()).select("value").scalar()
+    with_base = nodes.withColumn("base", base).join(values, "node", "left")
+    return with_base.select("node", (F.col("base") + F.zeroifnull("value")).alias("score"))
 
 
-def _iterate_in_memory(
-    nodes: pa.Table, links: pa.Table, iterations: int, damping: float
-) -> pa.Table:
-    ids = np.sort(nodes["node"].to_numpy())
-    source, target = (np.searchsorted(ids, links[end].to_numpy()) for end in ("source", "target"))
-    weight = links["weight"].to_numpy()
-    share = weight / np.bincount(source, weight, len(ids))[source]
-    score = np.full(len(ids), 1 / len(ids))
-    for _ in range(iterations):
-        received = damping * np.bincount(target, score[source] * share, len(ids))
-        score = received + (1 - received.sum()) / len(ids)
-    return pa.table({"node": ids, "score": score})
+def _base_node() -> Column:
+    return F.lit(None).cast("long")
 
 
-def _iterate_by_joins(
-    nodes: DataFrame, links: DataFrame, node_count: int, iterations: int, damping: float
+def _transitions(
+    nodes: DataFrame, links: DataFrame, damping: float, equal_share: float
 ) -> DataFrame:
+    """Which `share` of the value of a `source` goes to a `target` in one round."""
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = (F.col("weight") / F.col("total")).alias("share")
-    shares = cut_lineage(
-        links.join(totals, "source").select(F.col("source").alias("node"), "target", share)
+    senders = nodes.select(F.col("node").alias("source")).join(totals, "source", "left")
+    along_links = links.join(totals, "source").select(
+        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
-    scores = nodes.select("node", F.try_divide(F.lit(1), F.lit(node_count)).alias("score"))
-    for _ in range(iterations):
-        received = cut_lineage(
-            shares.join(scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(damping * F.col("score") * F.col("share")).alias("received"))
-        )
-        (passed_on,) = received.agg(F.zeroifnull(F.sum("received"))).first()
-        score = F.zeroifnull("received") + F.try_divide(F.lit(1 - passed_on), F.lit(node_count))
-        scores = nodes.join(received, "node", "left").select("node", score.alias("score"))
-    return scores
+    spread = F.when(F.col("total").isNull(), 1).otherwise(1 - damping) * equal_share
+    of_nodes = along_links.union(senders.select("source", _base_node(), spread))
+    # The base is part of every node's score, so it flows wherever any of them sends.
+    of_base = of_nodes.groupBy(_base_node(), "target").sum("share")
+    return of_nodes.union(of_base)

@@ -37,15 +37,14 @@ def test_regions_wind_through_many_tiles(spark):
     assert_rows(labelled, [(*cell, region) for cell, region in regions.items()])
 
 
-def test_page_rank_by_joins_equals_page_rank_in_one_task(spark):
-    nodes = spark.range(5).toDF("node")
-    links = spark.createDataFrame(
-        [(0, 1, 3), (0, 2, 1), (1, 1, 2), (1, 0, 1), (2, 3, 5)],
-        "source long, target long, weight long",
-    )
-    in_one_task = page_rank(nodes, links, iterations=4).collect()
-    assert sum(row.score for row in in_one_task) == pytest.approx(1)
-    assert_rows(page_rank(nodes, links, iterations=4, max_single_task_size=0), in_one_task)
+@pytest.mark.parametrize(
+    "iterations, scores",
+    [(0, [1 / 3] * 3), (1, [7 / 18, 25 / 72, 19 / 72]), (2, [166 / 432, 154 / 432, 112 / 432])],
+)
+def test_page_rank_of_a_hand_worked_graph_with_a_dead_end(spark, iterations, scores):
+    # Half of each score jumps. Node 0 sends three quarters of the rest to 1; 2 has no link.
+    links = spark.sql("VALUES (0L, 1L, 3), (0L, 2L, 1), (1L, 0L, 5) AS t(source, target, weight)")
+    assert_rows(page_rank(spark.range(3).toDF("node"), links, iterations, 0.5), enumerate(scores))
 
 
 def test_close_pairs_are_found_across_every_seam(spark, tmp_path):
