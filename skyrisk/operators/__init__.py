@@ -1,8 +1,20 @@
 """Reusable DataFrame-to-DataFrame steps from which the jobs are composed."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def require(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows in which all `columns` are present. Unlike `dropna`, this reaches the scan."""
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
+def joinable_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by `keys`, such that a join on them can be split where one key is crowded.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle. Grouping by
+    the keys' hash as well changes no row, but makes Spark shuffle the summary again for the join.
+    """
+    return rows.groupBy(*keys, F.hash(*keys).alias("_hash")).agg(*aggregates).drop("_hash")

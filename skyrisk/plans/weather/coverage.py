@@ -7,6 +7,7 @@ from skyrisk.functions.geo import CELL, cell_columns
 from skyrisk.functions.risk import delay_probability, risk_level
 from skyrisk.functions.times import HOUR, ceil_seconds, floor_to, hour_start, utc_date
 from skyrisk.functions.weather_codes import weather_main
+from skyrisk.operators import joinable_summary
 from skyrisk.operators.flights import distinct_records, locatable_airborne
 from skyrisk.operators.sampling import LIVE_SAMPLING, Sampling, mark_sample
 from skyrisk.operators.weather import attach_weather, by_cell, spread_over_cells
@@ -103,7 +104,9 @@ def _hourly_cover(observations: DataFrame) -> DataFrame:
     is_own = F.col("is_own")
     covered_from = F.when(F.col("later") == 0, F.col("first"))
     covered_until = F.when(F.col("later") == HOUR, F.col("last") + HOUR)
-    return spread.groupBy(*CELL, (F.col("hour") + F.col("later")).alias("hour")).agg(
+    return joinable_summary(
+        spread.withColumn("hour", F.col("hour") + F.col("later")),
+        [*CELL, "hour"],
         F.min(F.when(is_own, covered_from)).alias("own_from"),
         F.max(F.when(is_own, covered_until)).alias("own_until"),
         F.min(covered_from).alias("near_from"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyrisk.functions.geo import CELL, cell_columns
 from skyrisk.functions.risk import HIGH, risk_level
 from skyrisk.functions.times import HOUR, hour_start
+from skyrisk.operators import joinable_summary
 from skyrisk.operators.flights import distinct_records, locatable_airborne
 from skyrisk.operators.picking import keep_greatest
 from skyrisk.operators.regions import label_regions
@@ -27,7 +28,9 @@ def find_storms(observations: DataFrame) -> DataFrame:
         F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
         F.col("region").alias("system_id"),
     )
-    systems = members.groupBy("system_id").agg(
+    systems = joinable_summary(
+        members,
+        ["system_id"],
         F.count("*").alias("system_size"),
         F.min("hour_start").alias("first_hour"),
         F.max("hour_start").alias("last_hour"),
