@@ -30,6 +30,11 @@ def is_datable(epoch_seconds: ColumnOrName) -> Column:
     return as_column(epoch_seconds).between(*_CALENDAR_SECONDS)
 
 
+def is_between(time: ColumnOrName, first: int, last: int) -> Column:
+    """Whether a timestamp lies within two epoch seconds, in a form that reaches the scan."""
+    return as_column(time).between(F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp"))
+
+
 def utc_date(epoch_seconds: ColumnOrName) -> Column:
     """The UTC date of epoch seconds; null if they are not datable."""
     days = F.floor(as_column(epoch_seconds) / DAY).try_cast("int")

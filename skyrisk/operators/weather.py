@@ -6,6 +6,9 @@ younger than `MAX_AGE_SECONDS`. Of simultaneous observations, the greatest id co
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +16,16 @@ from pyspark.sql import functions as F
 from skyrisk.functions import ColumnOrName
 from skyrisk.functions.geo import CELL, cell_columns, grid_index
 from skyrisk.functions.risk import delay_probability, risk_factors, risk_level
-from skyrisk.functions.times import HOUR, MINUTE, ceil_seconds, floor_to, is_datable, iso_text
+from skyrisk.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    ceil_seconds,
+    floor_to,
+    is_between,
+    is_datable,
+    iso_text,
+)
 from skyrisk.functions.weather_codes import weather_description, weather_main
 from skyrisk.operators.picking import keep_greatest
 from skyrisk.operators.sequences import SLICE, Fold, running, with_next_time
@@ -23,6 +35,9 @@ MAX_AGE_SECONDS = HOUR
 RECENCY = ("fetch_time", "observation_id")
 
 _BUCKET_SECONDS = 300
+_SCANNED_SPANS = 16
+# The cells and hours of so many flights take about 20 MB as a hash table.
+_BROADCAST_FLIGHTS = 200_000
 
 
 def describe_weather_code(weather: DataFrame) -> DataFrame:
@@ -105,17 +120,32 @@ def enrich_with_weather(flights: DataFrame, observations: DataFrame) -> DataFram
     )
 
 
-def current_during(observations: DataFrame, flights: DataFrame) -> DataFrame:
-    """Keep the observations that can be current within the time span of flight records.
+def needed_by(observations: DataFrame, flights: DataFrame) -> DataFrame:
+    """Keep the observations of the cells and hours in which flight records can find their weather.
 
-    The filter reaches the scan, so a micro-batch reads hours of weather and not its history.
+    The spans of time reach the scan, so a micro-batch reads hours of weather and not its history,
+    even if one of its messages is days late. `flights` is read twice, and so is best cached.
     """
     dated = flights.where(is_datable("timestamp"))
-    first, last = dated.agg(F.min("timestamp"), F.max("timestamp")).first()
-    if first is None:
+    days = dated.groupBy(floor_to("timestamp", DAY)).agg(
+        F.min("timestamp") - MAX_AGE_SECONDS, F.max("timestamp"), F.count("*")
+    )
+    spans = sorted(days.collect())
+    if not spans:
         return observations.limit(0)
-    bounds = [F.lit(second).cast("timestamp") for second in (first - MAX_AGE_SECONDS, last)]
-    return observations.where(F.col("fetch_time").between(*bounds))
+    scanned = _bridge_narrow_gaps([(first, last) for _, first, last, _ in spans])
+    within = [is_between("fetch_time", *span) for span in scanned]
+    since = floor_to(F.col("timestamp") - MAX_AGE_SECONDS, HOUR)
+    hours = F.explode(F.sequence(since, "timestamp", F.lit(HOUR))).alias("hour")
+    keys = dated.withColumns(cell_columns()).select(*CELL, hours)
+    is_few = sum(count for *_, count in spans) <= _BROADCAST_FLIGHTS
+    is_wanted = [
+        grid_index("latitude") == F.col("cell_lat"),
+        grid_index("longitude") == F.col("cell_lon"),
+        floor_to(F.unix_seconds("fetch_time"), HOUR) == F.col("hour"),
+    ]
+    wanted = F.broadcast(keys) if is_few else keys.distinct()
+    return observations.where(reduce(or_, within)).join(wanted, is_wanted, "left_semi")
 
 
 def weather_on_the_hour(cell_observations: DataFrame) -> DataFrame:
@@ -147,6 +177,14 @@ def with_validity(cell_observations: DataFrame, carried: Sequence[str] = ()) ->
     return linked.withColumn("valid_to", F.least("successor.fetch_time", expiry))
 
 
+def _bridge_narrow_gaps(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Cover ascending spans with at most `_SCANNED_SPANS`, which leave out the widest gaps."""
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if end < start]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _SCANNED_SPANS - 1])
+    edges = [spans[0][0], *(edge for gap in widest for edge in gap), spans[-1][1]]
+    return list(zip(edges[::2], edges[1::2]))
+
+
 def _timeline(cell_observations: DataFrame, max_age: int) -> DataFrame:
     """One row per observation and time bucket in which it holds, described by `_during`."""
     timed = cell_observations.withColumn("first_second", ceil_seconds("fetch_time"))

@@ -11,10 +11,10 @@ from skyrisk.functions.geo import COVERAGE_BOX, BoundingBox
 from skyrisk.functions.times import from_iso_text
 from skyrisk.operators.features import feature_table
 from skyrisk.operators.sampling import Sampling
-from skyrisk.operators.weather import enrich_with_weather
+from skyrisk.operators.weather import enrich_with_weather, needed_by
 from skyrisk.plans.collection.summaries import risk_mix
 from skyrisk.schemas import ENRICHED_RECORD, FLIGHT_RECORD
-from skyrisk.session import scratch_folder
+from skyrisk.session import cached, scratch_folder
 from skyrisk.sources.archives import (
     ENRICHED_ARCHIVE,
     FLIGHT_ARCHIVE,
@@ -63,9 +63,10 @@ def collect_dataset(
     A sampled flight without current weather is dropped, not replaced by another.
     """
     run_epoch = _or_now(run_epoch)
-    sample = sample_state_vectors(polls, Sampling(sample_size), box)
-    enriched = enrich_with_weather(sample, observations).drop("observation_id")
-    archive_path = write_json_archive(enriched, output_folder, ENRICHED_ARCHIVE, run_epoch)
+    with cached(sample_state_vectors(polls, Sampling(sample_size), box)) as sample:
+        weather = needed_by(observations, sample)
+        enriched = enrich_with_weather(sample, weather).drop("observation_id")
+        archive_path = write_json_archive(enriched, output_folder, ENRICHED_ARCHIVE, run_epoch)
 
     features = feature_table(read_json_archive(polls.sparkSession, archive_path, ENRICHED_RECORD))
     features_path = f"{output_folder.rstrip('/')}/features_{run_epoch}.csv"

@@ -55,6 +55,26 @@ def sample_state_vectors(
     A poll is a single row, so its sample is taken before the list is unpacked. Nothing is
     shuffled, and only the sampled vectors are decoded in full.
     """
+    listed = _answered(polls).withColumn("candidates", _candidates(box))
+    return _flight_records(listed.select("*", F.inline(sampling.of_list(F.col("candidates")))))
+
+
+def mark_state_vectors(
+    polls: DataFrame, sampling: Sampling, box: BoundingBox | None = None
+) -> DataFrame:
+    """The records of `decode_state_vectors`, with those of `sample_state_vectors` as `sampled`.
+
+    A job that needs both parses each payload once this way.
+    """
+    listed = _answered(polls).withColumn("candidates", _candidates(box))
+    chosen = listed.withColumn("chosen", sampling.of_list(F.col("candidates")).getField("pos"))
+    vectors = chosen.select("*", F.posexplode("states").alias("pos", "vector"))
+    sampled = F.array_contains("chosen", F.col("pos")).alias("sampled")
+    return within_bbox(_flight_records(vectors, sampled), box)
+
+
+def _candidates(box: BoundingBox | None) -> Column:
+    """The `pos` and `vector` of those `states` that are locatable, airborne and inside `box`."""
 
     def is_candidate(entry: Column) -> Column:
         usable = is_locatable_airborne(entry.on_ground, entry.latitude, entry.longitude)
@@ -65,9 +85,7 @@ def sample_state_vectors(
         fields = [vector_value(vector, name).alias(name) for name in names]
         return F.struct(index.alias("pos"), vector.alias("vector"), *fields)
 
-    candidates = F.filter(F.transform("states", whereabouts), is_candidate)
-    listed = _answered(polls).withColumn("candidates", candidates)
-    return _flight_records(listed.select("*", F.inline(sampling.of_list(F.col("candidates")))))
+    return F.filter(F.transform("states", whereabouts), is_candidate)
 
 
 def _answered(polls: DataFrame) -> DataFrame:
@@ -80,8 +98,8 @@ def _answered(polls: DataFrame) -> DataFrame:
     )
 
 
-def _flight_records(vectors: DataFrame) -> DataFrame:
+def _flight_records(vectors: DataFrame, *extra: Column) -> DataFrame:
     fields = [vector_value(F.col("vector"), name).alias(name) for name in STATE_VECTOR.names]
     origin = ("poll_id", F.col("pos").cast("long"))
-    records = vectors.select(*origin, *fields, "timestamp", "fetch_time")
+    records = vectors.select(*origin, *fields, "timestamp", "fetch_time", *extra)
     return records.withColumn("callsign", normalize_callsign())

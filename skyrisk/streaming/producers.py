@@ -11,7 +11,7 @@ from skyrisk.functions.times import from_iso_text
 from skyrisk.operators import require
 from skyrisk.operators.flights import locatable_airborne
 from skyrisk.operators.sampling import LIVE_SAMPLING, Sampling
-from skyrisk.operators.weather import current_during, enrich_with_weather
+from skyrisk.operators.weather import enrich_with_weather, needed_by
 from skyrisk.schemas import ENRICHED_RECORD, FLIGHT_RECORD, LONG, TABLES
 from skyrisk.session import cached, scratch_folder
 from skyrisk.sources.messages import (
@@ -22,7 +22,7 @@ from skyrisk.sources.messages import (
     record_json,
 )
 from skyrisk.sources.outputs import AppendTable
-from skyrisk.sources.polls import POLL_ORIGIN, decode_state_vectors, sample_state_vectors
+from skyrisk.sources.polls import POLL_ORIGIN, mark_state_vectors
 from skyrisk.sources.tables import read_table_at, table_path
 from skyrisk.sources.topics import (
     CACHEABLE_BATCH_BYTES,
@@ -84,12 +84,12 @@ class Ingest(StreamingJob):
         return counts
 
     def _publish(self, polls: DataFrame, label: str) -> None:
-        with cached(decode_state_vectors(polls, self._box)) as flights:
+        with cached(mark_state_vectors(polls, self._sampling, self._box)) as flights:
             raw = _poll_messages(flights, FLIGHT_RECORD)
             self._raw.publish(raw, label)
 
-            weather = _weather_for(flights, self._observations_path)
-            sample = sample_state_vectors(polls, self._sampling, self._box)
+            sample = flights.where("sampled")
+            weather = _weather_for(sample, self._observations_path)
             scored = _poll_messages(enrich_with_weather(sample, weather), ENRICHED_RECORD)
             with cached(scored):
                 self._enriched.publish(scored, label)
@@ -216,7 +216,7 @@ def _producer_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str
 
 def _weather_for(flights: DataFrame, observations_path: str) -> DataFrame:
     observations = read_table_at(flights.sparkSession, observations_path, "weather_observations")
-    return current_during(observations, flights)
+    return needed_by(observations, flights)
 
 
 def _poll_messages(records: DataFrame, schema: T.StructType) -> DataFrame:

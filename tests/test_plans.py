@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyrisk.catalog import named_queries
-from skyrisk.operators.weather import attach_weather, current_during
+from skyrisk.operators.weather import attach_weather, needed_by
 from skyrisk.sources.tables import read_table
-from tests.builders import T0, frame, observation
+from tests.builders import T0, frame, observation, state
+from tests.compare import assert_rows
 
 # Queries that do all their work in the DataFrame they return, so that its plan shows everything.
 READING_JSON = (
@@ -77,7 +78,9 @@ def test_no_cross_join_and_no_python(query):
 
 @pytest.mark.parametrize("name", READING_JSON)
 def test_json_is_parsed_once(query):
-    assert plan_of(query).count("from_json(") == 1
+    rescan_of_faulty_texts = r"from_json\(StructField\(complete,BooleanType,true\),[^#]*_faulty#"
+    others, rescans = re.subn(rescan_of_faulty_texts, "", plan_of(query))
+    assert (others.count("from_json("), rescans) == (1, 1)
 
 
 @pytest.mark.parametrize("name", JOINING_LARGE_SIDES)
@@ -110,9 +113,24 @@ def test_filters_and_columns_reach_the_scan(query):
     assert not re.search(r"ReadSchema: .*sensors", plan)
 
 
+def positions_at(spark, *seconds: int) -> DataFrame:
+    states = frame(spark, "flight_states", map(state, seconds))
+    return states.withColumnRenamed("snapshot_time", "timestamp")
+
+
+@pytest.mark.parametrize("days", [(0, 3), range(0, 60, 2)], ids=["one late message", "many"])
+def test_weather_between_a_batchs_times_and_outside_its_cells_is_left_out(spark, days):
+    here = [observation(hour, 3600 * hour + 3599) for hour in range(-24, 24 * 60)]
+    elsewhere = observation(-99, latitude=41.5)
+    flights = positions_at(spark, *(86_400 * day + 3599 for day in days))
+    kept = needed_by(frame(spark, "weather_observations", [*here, elsewhere]), flights)
+    own_hours_and_those_before = [(24 * day - back,) for day in days for back in (0, 1)]
+    assert_rows(kept.select("observation_id"), own_hours_and_those_before)
+
+
 def test_a_batch_reads_only_the_weather_of_its_own_time(spark, sample_data):
-    flights = spark.range(T0, T0 + 60).toDF("timestamp")
-    weather = current_during(read_table(spark, sample_data, "weather_observations"), flights)
+    flights = positions_at(spark, *range(60))
+    weather = needed_by(read_table(spark, sample_data, "weather_observations"), flights)
     pushed = r"PushedFilters: .*GreaterThanOrEqual\(fetch_time.*LessThanOrEqual\(fetch_time"
     assert re.search(pushed, plan_of(weather, "formatted"))
 
