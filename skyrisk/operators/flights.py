@@ -14,6 +14,7 @@ RECORD_ID = ("snapshot_id", "pos")
 AIRCRAFT = ("icao24",)
 # Tells apart the aircraft that share an address, as long as they send a callsign.
 AIRCRAFT_AND_CALLSIGN = ("icao24", "callsign")
+FLIGHT = (*AIRCRAFT_AND_CALLSIGN, "flight_date")
 
 
 def within_bbox(flights: DataFrame, box: BoundingBox | None) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from skyrisk.functions.times import utc_date
 from skyrisk.operators import require
+from skyrisk.operators.flights import FLIGHT
 from skyrisk.operators.picking import keep_greatest, keep_least
 from skyrisk.sources.messages import ARRIVAL_ORDER, decode_enriched
 
-FLIGHT = ("icao24", "callsign", "flight_date")
-
 # A flight counts as delayed from this many minutes on.
 DELAYED_MINUTES = 15
 

@@ -75,11 +75,15 @@ MESSAGE = record(
     msg_value=T.BinaryType(),
 )
 _HTTP_ANSWER = record(fetch_time=TIMESTAMP, http_status=INT, payload=TEXT)
+_STORED_STATE = record(
+    record(snapshot_id=LONG, pos=LONG), STATE_VECTOR, snapshot_time=LONG, fetch_time=TIMESTAMP
+)
+_FLIGHT = record(icao24=TEXT, callsign=TEXT, flight_date=DATE)
+_DELAY_REPORT = record(record(report_id=LONG), _FLIGHT, delay_minutes=INT, reported_at=TIMESTAMP)
 
 TABLES = {
-    "flight_states": record(
-        record(snapshot_id=LONG, pos=LONG), STATE_VECTOR, snapshot_time=LONG, fetch_time=TIMESTAMP
-    ),
+    "flight_states": _STORED_STATE,
+    "tracked_states": _STORED_STATE,
     "state_payloads": record(record(poll_id=LONG), _HTTP_ANSWER),
     "weather_observations": record(
         record(observation_id=LONG), POINT, MEASURES, fetch_time=TIMESTAMP
@@ -88,14 +92,17 @@ TABLES = {
     "flight_messages": MESSAGE,
     "enriched_messages": MESSAGE,
     "archive_files": record(file_name=TEXT, file_text=TEXT),
-    "delay_reports": record(
-        report_id=LONG,
-        icao24=TEXT,
-        callsign=TEXT,
-        flight_date=DATE,
-        delay_minutes=INT,
-        reported_at=TIMESTAMP,
+    "flight_plans": record(
+        record(plan_id=LONG),
+        _FLIGHT,
+        origin_id=LONG,
+        destination_id=LONG,
+        scheduled_departure=TIMESTAMP,
+        scheduled_arrival=TIMESTAMP,
+        filed_at=TIMESTAMP,
     ),
+    "delay_reports": _DELAY_REPORT,
+    "service_reports": _DELAY_REPORT,
     "airports": record(record(airport_id=LONG, airport_name=TEXT), POINT),
 }
 

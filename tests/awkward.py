@@ -63,6 +63,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "archive_files": _archives(random, states),
         "delay_reports": _reports(random),
         "airports": [builders.airport(n, *place) for n, place in enumerate([*PLACES, PLACES[0]])],
+        "tracked_states": [
+            row | {"snapshot_id": -1 - row["snapshot_id"]} for row in _states(random)
+        ],
+        "flight_plans": _plans(random, states),
+        "service_reports": [row | {"report_id": -1 - row["report_id"]} for row in _reports(random)],
     }
 
 
@@ -235,3 +240,24 @@ def _reports(random: Random) -> list[dict]:
         row.update(report_id=report_id, flight_date=day, reported_at=at(random.choice([0, 60])))
         rows += [row] * random.choice([1, 1, 2])
     return rows
+
+
+def _plans(random: Random, states: list[dict]) -> list[dict]:
+    rows = []
+    for plan_id in random.sample(range(10_000), 400):
+        seen = random.choice(states)
+        departure = _seconds(seen) // 60 * 60 + random.choice([0, 7200, 7260, -36_000, -35_940])
+        fields = {
+            "icao24": seen["icao24"],
+            "callsign": seen["callsign"],
+            "origin_id": random.randrange(len(PLACES) + 2),
+            "destination_id": random.choice([0, 1, 2, random.randrange(len(PLACES) + 2)]),
+            "scheduled_departure": at(departure),
+            "scheduled_arrival": at(departure + random.choice([-600, 3600, 40_020])),
+        }
+        day = at(0).date() + timedelta(days=random.randrange(-1, 3))
+        version = {"flight_date": day, "filed_at": at(random.choice([0, 0.000001]))}
+        rows += [builders.plan(plan_id, **_with_nulls(random, fields), **version)] * random.randint(
+            1, 2
+        )
+    return rows

@@ -76,6 +76,21 @@ def airport(airport_id: int, latitude: float = 40.5, longitude: float = -100.5)
     return {"airport_id": airport_id, "airport_name": f"Field {airport_id}", **place}
 
 
+def plan(plan_id: int, departure: int = 0, **changes) -> dict:
+    """The default flight's plan for an hour's way from airport 1 to airport 2."""
+    flight = {"icao24": "a00001", "callsign": "TST1", "flight_date": at(departure).date()}
+    times = {"scheduled_departure": at(departure), "scheduled_arrival": at(departure + 3600)}
+    filed = {"plan_id": plan_id, "filed_at": at(departure - 20_000)}
+    return {**filed, **flight, "origin_id": 1, "destination_id": 2, **times, **changes}
+
+
+def report(report_id: int, minutes: int | None, seconds: float = 0, **changes) -> dict:
+    """A report, made at `seconds`, of how late the default flight of the first day arrived."""
+    flight = {"icao24": "a00001", "callsign": "TST1", "flight_date": at(0).date()}
+    stated = {"report_id": report_id, "delay_minutes": minutes, "reported_at": at(seconds)}
+    return {**stated, **flight, **changes}
+
+
 def flight_record(seconds: int = 0, **changes) -> dict:
     """A flight record as it travels in JSON."""
     when = {"timestamp": T0 + seconds, "fetch_time": at(seconds).isoformat()}
