@@ -3,7 +3,7 @@
 import logging
 from datetime import timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +13,8 @@ from skyrisk.functions.times import HOUR
 from skyrisk.models.training import (
     WEATHER_INPUTS,
     Trained,
-    feature_vector,
     fit_and_save,
-    positive_probability,
+    predict_chance,
     weather_hazards,
 )
 from skyrisk.operators import require
@@ -57,12 +56,10 @@ def airport_hours(airports: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def forecast(hours: DataFrame, model_path: str) -> DataFrame:
+def forecast(hours: DataFrame, model_path: str | None) -> DataFrame:
     """The `probability` of HIGH risk an hour after each of `airport_hours`."""
-    model = LogisticRegressionModel.load(model_path)
-    return model.transform(hours.withColumn("features", feature_vector(_features()))).select(
-        "airport_id", "check_time", "high_next_hour", positive_probability().alias("probability")
-    )
+    scored = predict_chance(hours, _features(), model_path)
+    return scored.select("airport_id", "check_time", "high_next_hour", "probability")
 
 
 def train_forecast(airports: DataFrame, observations: DataFrame, model_path: str) -> Trained:
@@ -73,9 +70,10 @@ def train_forecast(airports: DataFrame, observations: DataFrame, model_path: str
 
     regression = LogisticRegression(regParam=0.003, maxIter=50, tol=1e-4)
     training = examples.where(~F.col("held_out"))
-    fit_and_save(regression, training, F.col("high_next_hour"), _features(), model_path, classes=2)
+    label = F.col("high_next_hour")
+    model = fit_and_save(regression, training, label, _features(), model_path, classes=2)
 
-    predictions = forecast(examples.where("held_out"), model_path)
+    predictions = forecast(examples.where("held_out"), model)
     squared_error = (F.col("probability") - F.col("high_next_hour").cast("int")) ** 2
     figures = predictions.agg(F.avg(squared_error).alias("mean_squared_error")).first().asDict()
     log.info("held-out error: %s", figures)

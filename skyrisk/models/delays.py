@@ -2,20 +2,21 @@
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrisk.models.training import (
     WEATHER_INPUTS,
     Trained,
-    feature_vector,
     fit_and_save,
-    positive_probability,
+    predict_chance,
+    predict_number,
     weather_hazards,
 )
-from skyrisk.plans.risk.labels import FLIGHT, labelled_flights
+from skyrisk.operators.flights import FLIGHT
+from skyrisk.plans.risk.labels import labelled_flights
 from skyrisk.session import cut_lineage, scratch_folder
 from skyrisk.sources.tables import read_tables
 
@@ -24,16 +25,14 @@ log = logging.getLogger(__name__)
 _TABLES = ("enriched_messages", "delay_reports")
 
 
-def predict_probability(flights: DataFrame, model_path: str) -> DataFrame:
+def predict_probability(flights: DataFrame, model_path: str | None) -> DataFrame:
     """Add the `probability` of a delay to rows with `WEATHER_INPUTS`."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_features(flights))
-    return scored.select(*flights.columns, positive_probability().alias("probability"))
+    return predict_chance(flights, weather_hazards(), model_path)
 
 
-def predict_minutes(flights: DataFrame, model_path: str) -> DataFrame:
+def predict_minutes(flights: DataFrame, model_path: str | None) -> DataFrame:
     """Add the `predicted_minutes` of delay to rows with `WEATHER_INPUTS`."""
-    scored = LinearRegressionModel.load(model_path).transform(_with_features(flights))
-    return scored.select(*flights.columns, F.col("prediction").alias("predicted_minutes"))
+    return predict_number(flights, weather_hazards(), model_path, "predicted_minutes")
 
 
 def train_probability_model(messages: DataFrame, reports: DataFrame, model_path: str) -> Trained:
@@ -41,9 +40,10 @@ def train_probability_model(messages: DataFrame, reports: DataFrame, model_path:
     flights = _split_flights(messages, reports)
     regression = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4)
     training = flights.where(~F.col("held_out"))
-    fit_and_save(regression, training, F.col("delayed"), weather_hazards(), model_path, classes=2)
+    label = F.col("delayed")
+    model = fit_and_save(regression, training, label, weather_hazards(), model_path, classes=2)
 
-    scored = predict_probability(flights, model_path)
+    scored = predict_probability(flights, model)
     squared_error = (F.col("probability") - F.col("delayed").cast("int")) ** 2
     predictions = scored.select(*FLIGHT, "delayed", "held_out", "probability")
     return _tested(predictions, "mean_squared_error", squared_error)
@@ -57,9 +57,10 @@ def train_minutes_model(messages: DataFrame, reports: DataFrame, model_path: str
     flights = _split_flights(messages, reports)
     regression = LinearRegression(loss="huber", regParam=0.01, maxIter=50, tol=1e-4)
     training = flights.where(~F.col("held_out"))
-    fit_and_save(regression, training, F.col("delay_minutes"), weather_hazards(), model_path)
+    label = F.col("delay_minutes")
+    model = fit_and_save(regression, training, label, weather_hazards(), model_path)
 
-    scored = predict_minutes(flights, model_path)
+    scored = predict_minutes(flights, model)
     absolute_error = F.abs(F.col("predicted_minutes") - F.col("delay_minutes"))
     predictions = scored.select(*FLIGHT, "delay_minutes", "held_out", "predicted_minutes")
     return _tested(predictions, "mean_absolute_error", absolute_error)
@@ -83,10 +84,6 @@ def _split_flights(messages: DataFrame, reports: DataFrame) -> DataFrame:
     return cut_lineage(flights.withColumn("held_out", F.col("report_id") % 5 == 0))
 
 
-def _with_features(flights: DataFrame) -> DataFrame:
-    return flights.withColumn("features", feature_vector(weather_hazards()))
-
-
 def _tested(predictions: DataFrame, metric: str, error: Column) -> Trained:
     figures = predictions.where("held_out").agg(F.avg(error).alias(metric)).first().asDict()
     log.info("held-out error: %s", figures)

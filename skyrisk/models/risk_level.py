@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrisk.functions import ColumnOrName
-from skyrisk.functions.risk import LEVELS, level_of_severity, severity
+from skyrisk.functions.risk import LEVELS, LOW, level_of_severity, severity
 from skyrisk.functions.times import MINUTE
 from skyrisk.functions.weather_codes import CONDITIONS
 from skyrisk.models.training import Trained, feature_vector, fit_and_save
 from skyrisk.operators import require
 from skyrisk.session import cut_lineage, scratch_folder
-from skyrisk.sources.archives import archived_records
+from skyrisk.sources.archives import salvaged_records
 from skyrisk.sources.messages import MESSAGE_ID, decode_enriched
 from skyrisk.sources.tables import read_table
 
@@ -38,20 +38,29 @@ MODEL_INPUTS = (*_MEASURES, "weather_main")
 _MISSING = -1000.0
 
 
-def train_risk_model(records: DataFrame, model_path: str) -> None:
-    """Learn from the flattened enriched records that have weather and a valid level."""
+def train_risk_model(records: DataFrame, model_path: str) -> str | None:
+    """Learn from the flattened enriched records that have weather and a valid level.
+
+    Returns the model's path, or None if there are no such records.
+    """
     tree = DecisionTreeClassifier(maxDepth=10, maxBins=256, minInstancesPerNode=2, seed=0)
     examples = _labelled(records)
-    fit_and_save(tree, examples, severity(), _features(), model_path, len(LEVELS), _MISSING)
+    return fit_and_save(tree, examples, severity(), _features(), model_path, len(LEVELS), _MISSING)
 
 
-def train_on_archives(texts: DataFrame, model_path: str) -> None:
-    """Learn from the records of saved collection runs."""
-    train_risk_model(archived_records(texts, *MODEL_INPUTS, "risk_level"), model_path)
+def train_on_archives(texts: DataFrame, model_path: str) -> str | None:
+    """Learn from the records of saved collection runs, whatever else their arrays hold."""
+    return train_risk_model(salvaged_records(texts, *MODEL_INPUTS, "risk_level"), model_path)
 
 
-def predict_risk(records: DataFrame, model_path: str) -> DataFrame:
-    """Add `predicted_risk` and its `confidence` to a table or stream with `MODEL_INPUTS`."""
+def predict_risk(records: DataFrame, model_path: str | None) -> DataFrame:
+    """Add `predicted_risk` and its `confidence` to a table or stream with `MODEL_INPUTS`.
+
+    Without a model the answer is LOW, with the confidence of a guess.
+    """
+    if model_path is None:
+        guess = {"predicted_risk": F.lit(LOW), "confidence": F.lit(1 / len(LEVELS))}
+        return records.withColumns(guess)
     model = DecisionTreeClassificationModel.load(model_path)
     scored = model.transform(records.withColumn("features", feature_vector(_features(), _MISSING)))
     return scored.select(
@@ -71,9 +80,9 @@ def train_and_test(messages: DataFrame, model_path: str) -> Trained:
     examples = cut_lineage(
         _labelled(records).select(*MESSAGE_ID, "weather", "risk_level", *MODEL_INPUTS, held_out)
     )
-    train_risk_model(examples.where(~F.col("held_out")), model_path)
+    model = train_risk_model(examples.where(~F.col("held_out")), model_path)
 
-    predictions = predict_risk(examples.where("held_out"), model_path).select(
+    predictions = predict_risk(examples.where("held_out"), model).select(
         *MESSAGE_ID, F.col("risk_level").alias("delay_risk"), "predicted_risk", "confidence"
     )
     is_right = (F.col("predicted_risk") == F.col("delay_risk")).cast("int")

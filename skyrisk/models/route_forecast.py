@@ -1,166 +1,188 @@
 """A forecast of each route's mean delay for the coming hours.
 
-The topics carry no flight plans, so a flight's route is inferred: from the airport nearest to a
-point behind its first position to the airport nearest to a point ahead of it. A forecast issued
-at a full hour sees the last few hours of weather and traffic at both ends, and nothing later.
-One regression over these sequences serves all routes, since most have too few flights alone.
+A flight's route and hour of departure come from its plan. A forecast issued at a full hour sees
+three sequences at both ends of the route: the weather of the last hours, the delays reported in
+them, which show queues, and the scheduled traffic. It sees nothing later. One regression over
+these sequences serves all routes, since most have too few flights alone.
+
+Flights without a usable plan form one more group, whose airports are null and whose `route_known`
+is false. Their hour is the scheduled one, or else that in which the enriched topic first saw them.
 """
 
 import logging
-import math
+from collections.abc import Sequence
+from itertools import product
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyrisk.functions.geo import CELL, EARTH_RADIUS_KM
-from skyrisk.functions.times import HOUR, floor_to, utc_date
-from skyrisk.models.training import Trained, feature_vector, fit_and_save, weather_hazards
+from skyrisk.functions.geo import CELL
+from skyrisk.functions.times import HOUR, ceil_seconds, floor_to, utc_date
+from skyrisk.models.training import Trained, fit_and_save, predict_number, weather_hazards
 from skyrisk.operators import require
-from skyrisk.operators.flights import locatable_airborne
-from skyrisk.operators.picking import keep_least
-from skyrisk.operators.proximity import with_nearest_airport
+from skyrisk.operators.flight_plans import latest_plans, with_airport
+from skyrisk.operators.flights import FLIGHT
 from skyrisk.operators.weather import airport_cells, by_cell, spread_over_cells, weather_on_the_hour
-from skyrisk.plans.risk.labels import FLIGHT, final_delays
+from skyrisk.plans.risk.labels import final_delays
 from skyrisk.session import cut_lineage, scratch_folder
-from skyrisk.sources.messages import ARRIVAL_ORDER, decode_enriched
+from skyrisk.sources.messages import decode_enriched
 from skyrisk.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
 HOURS_AHEAD = 3
-HOURS_BEHIND = 3
 HELD_OUT_HOURS = 48
 
 _ROUTE = ("origin_id", "destination_id")
-_PROJECTED = ("projected_latitude", "projected_longitude")
-_PROJECTION_KM = 150
-_SEARCH_KM = 400
-_CELLS_AROUND = 2
-
-
-def route_hours(messages: DataFrame, reports: DataFrame, airports: DataFrame) -> DataFrame:
-    """Per route and `hour` in which flights were first seen: their number and reported delay."""
-    fix = ("timestamp", "latitude", "longitude", "true_track")
-    records = decode_enriched(messages, "icao24", "callsign", "on_ground", *fix)
-    dated = locatable_airborne(records).withColumn("flight_date", utc_date("timestamp"))
-    sightings = require(dated, *FLIGHT, *fix).select(*FLIGHT, *fix, *ARRIVAL_ORDER)
-    flights = keep_least(sightings, FLIGHT, ARRIVAL_ORDER)
-    for end, km in zip(_ROUTE, (-_PROJECTION_KM, _PROJECTION_KM)):
-        projected = flights.withColumns(_along_track(km))
-        flights = with_nearest_airport(projected, airports, _SEARCH_KM, _PROJECTED, end)
-    return (
-        require(flights, *_ROUTE)
-        .join(final_delays(reports), list(FLIGHT), "left")
-        .groupBy(*_ROUTE, floor_to("timestamp", HOUR).alias("hour"))
-        .agg(
-            F.count("*").alias("flights"),
-            F.avg("delay_minutes").alias("actual_minutes"),
-            F.unix_seconds(F.max("reported_at")).alias("known_from"),
-        )
-    )
+_WEATHER_HOURS = 3
+_CELLS_AROUND = 1
+# The steps of the delay and traffic sequences, as ranges of hours before the forecast.
+_SPANS = (range(0, 3), range(3, 9), range(9, 24))
+# A single delay tells of a queue only up to so many minutes.
+_QUEUE_LIMIT_MINUTES = 90
 
 
-def airport_sequences(
-    traffic: DataFrame, observations: DataFrame, airports: DataFrame
+def routed_flights(
+    plans: DataFrame, messages: DataFrame, reports: DataFrame, airports: DataFrame
 ) -> DataFrame:
-    """Per airport and full hour `issued`, the `sequence` of its recent weather and traffic.
+    """Each planned or seen flight's route and `hour`, and its delay if one was reported.
 
-    The weather is the mean over the surrounding cells, through which its flights pass.
+    A route is known only between two different listed airports.
     """
-    badness = sum(F.zeroifnull(hazard.cast("double")) for hazard in weather_hazards())
-    weather = (
-        weather_on_the_hour(by_cell(observations, badness.alias("badness")))
-        .join(spread_over_cells(airport_cells(airports), _CELLS_AROUND), list(CELL))
-        .groupBy("airport_id", F.unix_seconds("check_time").alias("known"))
-        .agg(F.avg("badness").alias("badness"))
+    planned = latest_plans(plans)
+    for end in ("origin", "destination"):
+        planned = with_airport(planned, airports, end, "left")
+    records = decode_enriched(messages, "icao24", "callsign", "timestamp")
+    dated = require(records.withColumn("flight_date", utc_date("timestamp")), *FLIGHT)
+    seen = dated.groupBy(*FLIGHT).agg(F.min("timestamp").alias("first_seen"))
+
+    listed = F.col("origin").isNotNull() & F.col("destination").isNotNull()
+    is_known = listed & (F.col("origin_id") != F.col("destination_id"))
+    start = F.coalesce(F.unix_seconds("scheduled_departure"), "first_seen")
+    flights = planned.join(seen, list(FLIGHT), "full").select(
+        *FLIGHT,
+        *[F.when(is_known, F.col(end)).alias(end) for end in _ROUTE],
+        floor_to(start, HOUR).alias("hour"),
     )
-    # An hour's traffic is known only once the hour is over.
-    visits = traffic.select(
-        F.explode(F.array(*_ROUTE)).alias("airport_id"),
-        (F.col("hour") + HOUR).alias("known"),
-        "flights",
-    )
-    steps = [
-        F.sum(F.when(F.col("age") == age, F.col(signal))).alias(f"{signal}_{age}")
-        for signal in ("badness", "flights")
-        for age in range(HOURS_BEHIND)
-    ]
+    delays = final_delays(reports).select(*FLIGHT, "delay_minutes", "reported_at")
+    return require(flights, "hour").join(delays, list(FLIGHT), "left").drop(*FLIGHT)
+
+
+def airport_sequences(
+    flights: DataFrame, observations: DataFrame, airports: DataFrame
+) -> DataFrame:
+    """Per airport and full hour `issued`, the `sequence` of all that had become known by then."""
+
+    def over(ages: Sequence[int], signal: str) -> Column:
+        return F.sum(F.when(F.col("age").between(ages[0], ages[-1]), F.col(signal)))
+
+    steps = {f"weather_{age}": over([age], "badness") for age in range(_WEATHER_HOURS)}
+    for number, ages in enumerate(_SPANS):
+        # One report says little, so its delay and its weight are both drawn towards zero.
+        reports = over(ages, "reports")
+        steps[f"queue_{number}"] = over(ages, "minutes") / (reports + 1)
+        steps[f"evidence_{number}"] = reports / (reports + 1)
+        steps[f"traffic_{number}"] = F.log1p(over(ages, "flights") / len(ages))
     return (
-        weather.unionByName(visits, allowMissingColumns=True)
-        .withColumn("age", F.explode(F.lit(list(range(HOURS_BEHIND)))))
+        _hourly_signals(flights, observations, airports)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_SPANS[-1][-1]))))
         .groupBy("airport_id", (F.col("known") + F.col("age") * HOUR).alias("issued"))
-        .agg(F.struct(*steps).alias("sequence"))
+        .agg(F.struct(*[step.alias(name) for name, step in steps.items()]).alias("sequence"))
     )
 
 
 def train_route_forecast(
-    messages: DataFrame,
-    observations: DataFrame,
-    reports: DataFrame,
-    airports: DataFrame,
-    model_path: str,
+    flights: DataFrame, observations: DataFrame, airports: DataFrame, model_path: str
 ) -> Trained:
-    """Forecast every known route for the `HOURS_AHEAD` hours after the latest weather.
+    """Forecast every route of `routed_flights` for `HOURS_AHEAD` hours after the latest weather.
 
     The result also has the forecasts of the last `HELD_OUT_HOURS` beside the `actual_minutes`.
-    The model learns only from delays that had been reported before those hours began.
+    The model learns only from delays that had been reported before those hours began. Its figures
+    are its mean error at each horizon, as a share of that of the training hours' median.
     """
     (now,) = observations.agg(floor_to(F.unix_seconds(F.max("fetch_time")), HOUR)).first()
     now = F.lit(now).cast("long")
     cutoff = now - HELD_OUT_HOURS * HOUR
-    traffic = cut_lineage(route_hours(messages, reports, airports))
-    cases = cut_lineage(_cases(traffic, airport_sequences(traffic, observations, airports), now))
+    flights = cut_lineage(flights)
+    cases = cut_lineage(_cases(flights, airport_sequences(flights, observations, airports), now))
 
-    regression = LinearRegression(loss="huber", regParam=0.01, maxIter=50, tol=1e-4)
+    regression = LinearRegression(loss="huber", regParam=0.001, maxIter=50, tol=1e-4)
     training = cases.where((F.col("known_from") < cutoff) & (F.col("issued") < cutoff))
-    fit_and_save(regression, training, F.col("actual_minutes"), _features(), model_path)
+    model = fit_and_save(regression, training, F.col("actual_minutes"), _features(), model_path)
 
     unseen = cases.where(F.col("issued") >= cutoff)
-    predictions = (
-        LinearRegressionModel.load(model_path)
-        .transform(unseen.withColumn("features", feature_vector(_features())))
-        .select(
-            *_ROUTE,
-            F.timestamp_seconds("issued").alias("issued_at"),
-            "hours_ahead",
-            F.timestamp_seconds("hour").alias("hour_start"),
-            F.col("prediction").alias("predicted_minutes"),
-            "actual_minutes",
-        )
+    predictions = predict_number(unseen, _features(), model, "predicted_minutes").select(
+        *_ROUTE,
+        F.col("origin_id").isNotNull().alias("route_known"),
+        F.timestamp_seconds("issued").alias("issued_at"),
+        "hours_ahead",
+        F.timestamp_seconds("hour").alias("hour_start"),
+        "predicted_minutes",
+        "actual_minutes",
     )
-    error = F.avg(F.abs(F.col("predicted_minutes") - F.col("actual_minutes")))
-    figures = predictions.agg(error.alias("mean_absolute_error")).first().asDict()
-    log.info("held-out error: %s", figures)
+    (usual,) = training.agg(F.percentile_approx("actual_minutes", 0.5)).first()
+    guesses = (F.col("predicted_minutes"), F.lit(usual))
+    errors = [F.sum(F.abs(F.col("actual_minutes") - guess)) for guess in guesses]
+    horizon = F.format_string("%d_hours_ahead", "hours_ahead")
+    figures = dict(predictions.groupBy(horizon).agg(F.try_divide(*errors)).collect())
+    log.info("held-out error as a share of that of a constant: %s", figures)
     return Trained(predictions, figures)
 
 
 def route_delay_sequence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's forecast delay for the next three hours, with a two-day backtest."""
-    names = ("enriched_messages", "weather_observations", "delay_reports", "airports")
+    plans, messages, observations, airports = read_tables(
+        spark, data_dir, "flight_plans", "enriched_messages", "weather_observations", "airports"
+    )
+    reports = DataFrame.union(*read_tables(spark, data_dir, "delay_reports", "service_reports"))
+    flights = routed_flights(plans, messages, reports, airports)
     path = scratch_folder(spark, "route-model")
-    return train_route_forecast(*read_tables(spark, data_dir, *names), path).predictions
+    return train_route_forecast(flights, observations, airports, path).predictions
 
 
-def _along_track(km: float) -> dict[str, Column]:
-    """The `_PROJECTED` position about `km` ahead of an aircraft."""
-    degrees, track = math.degrees(km / EARTH_RADIUS_KM), F.radians("true_track")
-    latitude = F.col("latitude") + degrees * F.cos(track)
-    longitude = F.col("longitude") + degrees * F.sin(track) / F.cos(F.radians("latitude"))
-    return dict(zip(_PROJECTED, (latitude, longitude)))
+def _hourly_signals(flights: DataFrame, observations: DataFrame, airports: DataFrame) -> DataFrame:
+    """Each airport's weather, reported delays and traffic, by the hour from which they are `known`.
+
+    The weather is the mean over the surrounding cells, through which its flights pass.
+    """
+    badness = sum(F.zeroifnull(hazard.cast("double")) for hazard in weather_hazards())
+    weather = (
+        weather_on_the_hour(by_cell(observations, badness.alias("badness")))
+        .join(spread_over_cells(airport_cells(airports), _CELLS_AROUND), list(CELL))
+        .groupBy("airport_id", F.unix_seconds("check_time").alias("known"))
+        .agg(F.avg("badness").alias("badness"))
+    )
+    visits = require(flights, *_ROUTE).withColumn("airport_id", F.explode(F.array(*_ROUTE)))
+    delays = (
+        require(visits, "delay_minutes")
+        .groupBy("airport_id", ceil_seconds("reported_at", HOUR).alias("known"))
+        .agg(
+            F.count("*").alias("reports"),
+            F.sum(F.least("delay_minutes", F.lit(_QUEUE_LIMIT_MINUTES))).alias("minutes"),
+        )
+    )
+    hours = visits.groupBy("airport_id", (F.col("hour") + HOUR).alias("known"))
+    traffic = hours.agg(F.count("*").alias("flights"))
+    return weather.unionByName(delays, True).unionByName(traffic, True)
 
 
-def _cases(traffic: DataFrame, sequences: DataFrame, now: Column) -> DataFrame:
-    """Each past hour with a known delay and each coming hour, once for each lead time."""
+def _cases(flights: DataFrame, sequences: DataFrame, now: Column) -> DataFrame:
+    """Each route's past hours with a known delay and its coming hours, once for each lead time."""
     horizons = F.explode(F.sequence(F.lit(1), F.lit(HOURS_AHEAD))).alias("hours_ahead")
     lead_time = (F.col("hours_ahead") - 1) * HOUR
     past = (
-        require(traffic, "actual_minutes")
-        .select(*_ROUTE, "hour", "actual_minutes", "known_from", horizons)
+        require(flights, "delay_minutes")
+        .groupBy(*_ROUTE, "hour")
+        .agg(
+            F.avg("delay_minutes").alias("actual_minutes"),
+            F.unix_seconds(F.max("reported_at")).alias("known_from"),
+        )
+        .select("*", horizons)
         .withColumn("issued", F.col("hour") - lead_time)
         .where(F.col("issued") < now)
     )
-    routes = traffic.select(*_ROUTE).distinct()
+    routes = flights.select(*_ROUTE).distinct()
     coming = routes.select("*", horizons).withColumns({"issued": now, "hour": now + lead_time})
     cases = past.unionByName(coming, allowMissingColumns=True)
     for end in _ROUTE:
@@ -170,20 +192,21 @@ def _cases(traffic: DataFrame, sequences: DataFrame, now: Column) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    """The steps of the route's sequences, averaged over its two ends.
+    """The steps of the sequences at both ends of the route.
 
-    Weather enters once per lead time, because the hour that matters moves with the lead time.
+    Weather is averaged over the two ends and enters once per lead time, because the hour that
+    matters moves with the lead time.
     """
+    origin, destination = ends = [F.col(f"at_{end}") for end in _ROUTE]
 
-    def at_both_ends(step: str) -> Column:
-        origin, destination = (F.col(f"at_{end}")[step] for end in _ROUTE)
-        return F.coalesce((origin + destination) / 2, origin, destination)
+    def weather(age: int) -> Column:
+        here, there = origin[f"weather_{age}"], destination[f"weather_{age}"]
+        return F.coalesce((here + there) / 2, here, there)
 
-    ages = range(HOURS_BEHIND)
-    traffic = [F.log1p(at_both_ends(f"flights_{age}")) for age in ages]
-    weather = [
-        F.when(F.col("hours_ahead") == ahead, at_both_ends(f"badness_{age}"))
+    by_lead_time = [
+        F.when(F.col("hours_ahead") == ahead, weather(age))
         for ahead in range(1, HOURS_AHEAD + 1)
-        for age in ages
+        for age in range(_WEATHER_HOURS)
     ]
-    return traffic + weather
+    steps = product(ends, ("queue", "evidence", "traffic"), range(len(_SPANS)))
+    return by_lead_time + [end[f"{signal}_{number}"] for end, signal, number in steps]

@@ -1,10 +1,13 @@
 """Steps that the supervised models share."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from skyrisk.functions import ColumnOrName, as_column
 from skyrisk.functions.weather_codes import is_condition
 from skyrisk.session import cached
 
+log = logging.getLogger(__name__)
+
 WEATHER_INPUTS = ("clouds", "wind_speed", "wind_gusts", "precipitation", "snowfall", "weather_code")
 
 
@@ -56,24 +61,45 @@ def fit_and_save(
     label: Column,
     features: Sequence[ColumnOrName],
     path: str,
-    classes: int = 1,
+    classes: int | None = None,
     missing: float = 0.0,
-) -> None:
-    """Fit a model and save it at the new `path`.
+) -> str | None:
+    """Fit a model, save it at the new `path` and return that path.
 
-    As in add-one smoothing, each class gets one extra example of which nothing is known. The
-    model then knows all its classes, and exists even if there are no examples yet.
+    A classifier is told its number of `classes`, in case the examples lack some. Without any
+    example there is no model: nothing is saved, and the result is None.
     """
+    described = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
     labelled = examples.select(
-        label.cast("double").alias("label"), feature_vector(features, missing).alias("features")
-    )
-    prior = examples.sparkSession.range(classes, numPartitions=1).select(
-        F.col("id").cast("double"), feature_vector([F.lit(None)] * len(features), missing)
+        label.cast("double").alias("label", metadata=described),
+        feature_vector(features, missing).alias("features"),
     )
-    with cached(labelled.union(prior)) as training:
-        estimator.fit(training).save(path)
-
-
-def positive_probability() -> Column:
-    """The probability of class 1 in the output of a binary classifier."""
-    return vector_to_array(F.col("probability"))[1]
+    with cached(labelled):
+        if labelled.isEmpty():
+            log.warning("there are no examples to learn from, so no model is saved at %s", path)
+            return None
+        estimator.fit(labelled).save(path)
+    return path
+
+
+def predict_chance(
+    rows: DataFrame, features: Sequence[Column], model_path: str | None
+) -> DataFrame:
+    """Add the `probability` of class 1 by a saved logistic regression; 0.5 without a model."""
+    if model_path is None:
+        return rows.withColumn("probability", F.lit(0.5))
+    described = rows.withColumn("features", feature_vector(features))
+    scored = LogisticRegressionModel.load(model_path).transform(described)
+    chance = vector_to_array(F.col("probability"))[1]
+    return scored.select(*rows.columns, chance.alias("probability"))
+
+
+def predict_number(
+    rows: DataFrame, features: Sequence[Column], model_path: str | None, name: str
+) -> DataFrame:
+    """Add the prediction of a saved linear regression as `name`; 0 without a model."""
+    if model_path is None:
+        return rows.withColumn(name, F.lit(0.0))
+    described = rows.withColumn("features", feature_vector(features))
+    scored = LinearRegressionModel.load(model_path).transform(described)
+    return scored.select(*rows.columns, F.col("prediction").alias(name))

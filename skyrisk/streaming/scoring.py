@@ -15,7 +15,7 @@ from skyrisk.streaming.job import Flow, StreamingJob, to_parquet
 class ModelScoring(StreamingJob):
     """Appends the predicted and the stated level of every message that has weather."""
 
-    def __init__(self, enriched: DataFrame, model_path: str, folder: str) -> None:
+    def __init__(self, enriched: DataFrame, model_path: str | None, folder: str) -> None:
         super().__init__(enriched.sparkSession, folder)
         records = require(decode_enriched(enriched, "risk_level", *MODEL_INPUTS), "weather")
         self._predictions = predict_risk(records, model_path).select(
@@ -33,6 +33,5 @@ class ModelScoring(StreamingJob):
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched topic scored by a risk model that was trained on the saved archives."""
     folder = scratch_folder(spark, "model-scoring")
-    model_path = f"{folder}/model"
-    train_on_archives(read_table(spark, data_dir, "archive_files"), model_path)
-    return ModelScoring(enriched_topic(data_dir).stream(spark), model_path, folder).catch_up()
+    model = train_on_archives(read_table(spark, data_dir, "archive_files"), f"{folder}/model")
+    return ModelScoring(enriched_topic(data_dir).stream(spark), model, folder).catch_up()

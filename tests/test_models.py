@@ -14,7 +14,13 @@ from skyrisk.models.airport_forecast import airport_hours
 from skyrisk.models.anomalies import flight_anomaly_scores
 from skyrisk.models.delays import train_minutes_model
 from skyrisk.models.risk_level import train_and_test
-from skyrisk.models.route_forecast import HOURS_AHEAD, route_delay_sequence_forecast
+from skyrisk.models.route_forecast import (
+    HOURS_AHEAD,
+    airport_sequences,
+    route_delay_sequence_forecast,
+    routed_flights,
+    train_route_forecast,
+)
 from skyrisk.models.weather_regimes import REGIME_MEASURES, find_regimes
 from skyrisk.sources.tables import read_tables
 from tests import builders
@@ -74,6 +80,14 @@ def test_risk_classifier_learns_nothing_from_held_out_minutes(spark, tmp_path):
     assert train_and_test(topic, str(tmp_path / "model")).held_out == {"HIGH": 0.0}
 
 
+def test_without_training_examples_no_model_is_made_up(spark, tmp_path):
+    topic = frame(spark, "enriched_messages", builders.messages(enriched_record()))
+    held_out = frame(spark, "delay_reports", [builders.report(5, 40)])
+    trained = train_minutes_model(topic, held_out, str(tmp_path / "model"))
+    assert_rows(trained.predictions.select("predicted_minutes"), [(0.0,)])
+    assert not (tmp_path / "model").exists()
+
+
 def test_model_from_the_archives_makes_half_the_errors_of_guessing(spark, sample_data):
     scored = """
         SELECT msg_partition, msg_offset, risk_level AS stated_level FROM {records}
@@ -195,11 +209,11 @@ def test_odd_flights_are_singled_out_with_their_reason(spark, tmp_path):
 def test_route_forecast_learns_that_storms_bring_delays_hours_later(spark, tmp_path):
     random = Random(7)
     stormy = [random.random() < 0.3 for _ in range(300)]
-    weather, topic, reports = [], [], []
+    weather, plans, reports = [], [], []
     for hour, has_storm in enumerate(stormy):
         seconds, flight = 3600 * hour, {"icao24": "a00001", "callsign": f"TST{hour}"}
         weather.append(observation(hour, seconds, longitude=-102.2, weather_code=95 * has_storm))
-        topic.append(builders.message(hour, enriched_record(seconds + 60, **flight), seconds + 60))
+        plans.append(builders.plan(hour, seconds + 60, **flight))
         delay = 40 * stormy[hour - 2] + random.randrange(5)
         when = {"flight_date": at(seconds).date(), "reported_at": at(seconds + 7200)}
         reports.append({"report_id": hour, **flight, "delay_minutes": delay, **when})
@@ -207,7 +221,7 @@ def test_route_forecast_learns_that_storms_bring_delays_hours_later(spark, tmp_p
         tmp_path,
         airports=[builders.airport(1, longitude=-102.2), builders.airport(2, longitude=-98.8)],
         weather_observations=weather,
-        enriched_messages=topic,
+        flight_plans=plans,
         delay_reports=reports,
     )
 
@@ -215,3 +229,39 @@ def test_route_forecast_learns_that_storms_bring_delays_hours_later(spark, tmp_p
     assert set(zip(rows.origin_id, rows.destination_id)) == {(1, 2)}
     assert rows.actual_minutes.isna().sum() == HOURS_AHEAD
     assert (rows.predicted_minutes - rows.actual_minutes).abs().mean() < 4
+
+
+def flights_of(spark, data_dir: str):
+    tables = ("flight_plans", "enriched_messages", "service_reports", "airports")
+    return routed_flights(*read_tables(spark, data_dir, *tables))
+
+
+def test_route_forecast_beats_a_constant_at_every_horizon(spark, sample_data, tmp_path):
+    places = read_tables(spark, sample_data, "weather_observations", "airports")
+    trained = train_route_forecast(flights_of(spark, sample_data), *places, str(tmp_path / "model"))
+    assert len(trained.held_out) == HOURS_AHEAD and max(trained.held_out.values()) < 1
+
+
+def test_flights_without_a_usable_plan_are_kept_with_an_unknown_route(spark, tmp_path):
+    ends = {"KNOWN": 2, "CIRCLE": 1, "UNLISTED": 9, "OPEN": None}
+    data = write_tables(
+        tmp_path,
+        airports=[builders.airport(1), builders.airport(2)],
+        flight_plans=[
+            builders.plan(n, 3600 * n, callsign=name, destination_id=ends[name])
+            for n, name in enumerate(ends)
+        ],
+        enriched_messages=builders.messages(enriched_record(4 * 3600 + 5, callsign="UNPLANNED")),
+        service_reports=[builders.report(1, 30, 3600.001, callsign="KNOWN")],
+    )
+    flights = flights_of(spark, data)
+    assert_rows(
+        flights.select((flights.hour - builders.T0) / 3600, "origin_id", "destination_id"),
+        [(0.0, 1, 2), *((float(hour), None, None) for hour in range(1, 5))],
+    )
+
+    sequences = airport_sequences(
+        flights, *read_tables(spark, data, "weather_observations", "airports")
+    )
+    knowing = sequences.where(F.col("sequence.queue_0").isNotNull())
+    assert knowing.agg(F.min("issued")).first()[0] == builders.T0 + 7200
