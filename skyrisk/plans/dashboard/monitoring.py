@@ -1,13 +1,14 @@
 """Windowed statistics and alerts over messages. Each works on a table and on a stream.
 
 Windows follow `msg_time`, the arrival at the broker. It stands for processing time, yet gives
-the same result whenever a topic is read again. For the wall clock instead, replace that column
-with `current_timestamp()`.
+the same result whenever a topic is read again. For windows of the wall clock, pass
+`current_timestamp()` as the `time`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyrisk.functions import ColumnOrName
 from skyrisk.operators.flights import airborne, imperial_units
 from skyrisk.sources.messages import MESSAGE_ID, decode_enriched, decode_flights, decode_high_risk
 
@@ -16,7 +17,9 @@ WINDOW_LENGTH = "30 seconds"
 COUNTRY_FIELDS = ("origin_country", "on_ground", "baro_altitude", "velocity")
 
 
-def country_statistics(flights: DataFrame, time: str, length: str = WINDOW_LENGTH) -> DataFrame:
+def country_statistics(
+    flights: DataFrame, time: ColumnOrName, length: str = WINDOW_LENGTH
+) -> DataFrame:
     """Airborne traffic, altitude and speed per country and window of `time`."""
     statistics = (
         imperial_units(airborne(flights))
@@ -31,17 +34,21 @@ def country_statistics(flights: DataFrame, time: str, length: str = WINDOW_LENGT
     return _with_window_bounds(statistics)
 
 
-def country_windows(raw: DataFrame, length: str = WINDOW_LENGTH) -> DataFrame:
-    """The `country_statistics` of raw messages by their arrival."""
-    return country_statistics(decode_flights(raw, *COUNTRY_FIELDS), "msg_time", length)
+def country_windows(
+    raw: DataFrame, length: str = WINDOW_LENGTH, time: ColumnOrName = "msg_time"
+) -> DataFrame:
+    """The `country_statistics` of raw messages."""
+    return country_statistics(decode_flights(raw, *COUNTRY_FIELDS), time, length)
 
 
-def risk_windows(enriched: DataFrame, length: str = WINDOW_LENGTH) -> DataFrame:
+def risk_windows(
+    enriched: DataFrame, length: str = WINDOW_LENGTH, time: ColumnOrName = "msg_time"
+) -> DataFrame:
     """Messages and mean weather per stated risk level and window; unreadable ones have no level."""
     fields = ("risk_level", "delay_probability", "temperature", "wind_speed")
     statistics = (
         decode_enriched(enriched, *fields, keep_malformed=True)
-        .groupBy("risk_level", F.window("msg_time", length))
+        .groupBy("risk_level", F.window(time, length))
         .agg(
             F.count("*").alias("flight_count"),
             F.avg("delay_probability").alias("avg_delay_prob"),

@@ -5,8 +5,9 @@ Both kinds give rows of `schemas.MESSAGE`, so no job needs to know which one it
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
+import pyspark
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,11 @@ EARLIEST, LATEST = STARTS = ("earliest", "latest")
 # For jobs that cache each batch: a large backlog of files is worked off in batches of this size.
 CACHEABLE_BATCH_BYTES = 64 * 2**30
 
+# About what a message takes up in a Parquet file.
+MESSAGE_BYTES = 100
+
+# The Maven coordinates of the connector that fits the running Spark.
+KAFKA_PACKAGE = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 _KAFKA_SCHEME = "kafka://"
 
 # Spark numbers the rows of one task within this range.
@@ -30,9 +36,20 @@ _OFFSETS_PER_LOAD = 2**33
 class Topic(ABC):
     """A log of messages that can be followed as a stream and published to."""
 
+    # About how much a micro-batch holds at most, or None for all that is new.
+    batch_bytes: int | None
+
+    def session_settings(self) -> dict[str, str]:
+        """What a session must be started with to reach this topic."""
+        return {}
+
     def create(self, spark: SparkSession) -> None:
         """Make a new topic readable before its first message. A broker sees to that itself."""
 
+    @abstractmethod
+    def uncapped(self) -> "Topic":
+        """The same topic, of which each micro-batch takes all that is new."""
+
     @abstractmethod
     def read(self, spark: SparkSession, **beside: T.DataType) -> DataFrame:
         """All messages so far, with the columns that were published `beside` them."""
@@ -54,9 +71,8 @@ class Topic(ABC):
 class FolderTopic(Topic):
     """A topic kept as Parquet files, where publishing under a known label changes nothing.
 
-    A micro-batch takes all new files, or the oldest of them up to `batch_bytes`. Order within
-    a batch never matters, but jobs that depend on arrival order expect later batches to hold
-    later messages.
+    A micro-batch takes all new files, or the oldest of them up to `batch_bytes`, whatever
+    messages they hold. Jobs that depend on arrival order read through `streaming.replay`.
     """
 
     path: str
@@ -65,6 +81,9 @@ class FolderTopic(Topic):
     def create(self, spark: SparkSession) -> None:
         Folder(spark, self.path).create()
 
+    def uncapped(self) -> Topic:
+        return replace(self, batch_bytes=None)
+
     def read(self, spark: SparkSession, **beside: T.DataType) -> DataFrame:
         reader = spark.read.schema(record(MESSAGE, **beside))
         return reader.parquet(self.path, recursiveFileLookup=True)
@@ -106,6 +125,16 @@ class KafkaTopic(Topic):
     batch_messages: int | None = None
     client_settings: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def batch_bytes(self) -> int | None:
+        return self.batch_messages and self.batch_messages * MESSAGE_BYTES
+
+    def session_settings(self) -> dict[str, str]:
+        return {"spark.jars.packages": KAFKA_PACKAGE}
+
+    def uncapped(self) -> Topic:
+        return replace(self, batch_messages=None)
+
     def read(self, spark: SparkSession, **beside: T.DataType) -> DataFrame:
         rows = spark.read.load(format="kafka", includeHeaders=True, **self._subscription(spark))
         return from_kafka_rows(rows, **beside)
@@ -117,8 +146,16 @@ class KafkaTopic(Topic):
         return self._follow(spark, LATEST)
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        writer = to_kafka_rows(messages).write.mode("append")
-        writer.save(format="kafka", topic=self.name, **self._connection())
+        to_kafka_rows(messages).write.save(format="kafka", mode="append", **self.sink_options())
+
+    def stream_options(self, spark: SparkSession, start: str) -> dict[str, str]:
+        """The connector's options for following the topic from `earliest` or `latest`."""
+        limit = {"maxOffsetsPerTrigger": str(self.batch_messages)} if self.batch_messages else {}
+        return {**self._subscription(spark), "startingOffsets": start, **limit}
+
+    def sink_options(self) -> dict[str, str]:
+        """The connector's options for publishing."""
+        return {**self._connection(), "topic": self.name}
 
     def _connection(self) -> dict[str, str]:
         settings = {"bootstrap.servers": self.servers, **self.client_settings}
@@ -130,9 +167,7 @@ class KafkaTopic(Topic):
         return {**self._connection(), "subscribe": self.name, "minPartitions": tasks}
 
     def _follow(self, spark: SparkSession, start: str) -> DataFrame:
-        options = {**self._subscription(spark), "startingOffsets": start}
-        if self.batch_messages:
-            options["maxOffsetsPerTrigger"] = str(self.batch_messages)
+        options = self.stream_options(spark, start)
         return from_kafka_rows(spark.readStream.load(format="kafka", **options))
 
 

@@ -22,8 +22,9 @@ from skyrisk.sources.messages import (
     decode_high_risk,
 )
 from skyrisk.sources.outputs import AppendTable, MergeTable
-from skyrisk.sources.topics import enriched_topic, raw_topic
+from skyrisk.sources.topics import Topic, enriched_topic, raw_topic
 from skyrisk.streaming.job import Flow, StreamingJob, to_batches
+from skyrisk.streaming.replay import OrderedJob
 
 EPISODE_MAX_GAP_SECONDS = 300
 SILENCE_SECONDS = 300
@@ -45,17 +46,18 @@ _EPISODE_FOLDS = {
 }
 
 
-class RiskChanges(StreamingJob):
+class RiskChanges(OrderedJob):
     """Appends an event whenever an aircraft's risk level rises or falls.
 
     A message is accepted only if its timestamp is newer than that of all that arrived before,
     so late and resent messages cause no events. The state is each aircraft's last accepted one.
     """
 
-    def __init__(self, enriched: DataFrame, folder: str) -> None:
-        super().__init__(enriched.sparkSession, folder)
+    def __init__(self, spark: SparkSession, enriched: Topic, folder: str) -> None:
+        super().__init__(spark, folder)
+        messages = self.in_arrival_order("enriched", enriched)
         fields = ("icao24", "timestamp", "callsign", "risk_level")
-        records = require(decode_enriched(enriched, *fields), "icao24", "timestamp")
+        records = require(decode_enriched(messages, *fields), "icao24", "timestamp")
         self._levels = records.where(F.col("risk_level").isin(*LEVELS)).select(
             *fields, F.struct(*ARRIVAL_ORDER).alias("arrival")
         )
@@ -142,16 +144,19 @@ class AlertEpisodes(StreamingJob):
         return collapse_runs(ordered, keys, "start_time", continues, _EPISODE_FOLDS)
 
 
-class LostContacts(StreamingJob):
+class LostContacts(OrderedJob):
     """Appends a loss whenever an airborne aircraft is not heard for over `silence` seconds.
 
     The clock is the latest arrival on the topic, so a loss is reported without waiting for the
     aircraft to return. The state holds only the aircraft heard within the last `silence`.
     """
 
-    def __init__(self, raw: DataFrame, folder: str, silence: int = SILENCE_SECONDS) -> None:
-        super().__init__(raw.sparkSession, folder)
-        messages = decode_flights(raw, "icao24", *_CONTACT_FIELDS, keep_malformed=True)
+    def __init__(
+        self, spark: SparkSession, raw: Topic, folder: str, silence: int = SILENCE_SECONDS
+    ) -> None:
+        super().__init__(spark, folder)
+        arrivals = self.in_arrival_order("raw", raw)
+        messages = decode_flights(arrivals, "icao24", *_CONTACT_FIELDS, keep_malformed=True)
         self._contacts = messages.select("icao24", *ARRIVAL_ORDER, *_CONTACT_FIELDS)
         self._silence = silence
         self._losses = AppendTable(self.spark, f"{folder}/losses", _LOSSES)
@@ -193,8 +198,8 @@ class LostContacts(StreamingJob):
 
 def stream_risk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every rise or fall of an aircraft's risk level."""
-    enriched = enriched_topic(data_dir).stream(spark)
-    return RiskChanges(enriched, scratch_folder(spark, "risk-changes")).catch_up()
+    folder = scratch_folder(spark, "risk-changes")
+    return RiskChanges(spark, enriched_topic(data_dir), folder).catch_up()
 
 
 def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,8 +210,8 @@ def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lost_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aircraft that fell silent for over five minutes while airborne."""
-    raw = raw_topic(data_dir).stream(spark)
-    return LostContacts(raw, scratch_folder(spark, "lost-contacts")).catch_up()
+    folder = scratch_folder(spark, "lost-contacts")
+    return LostContacts(spark, raw_topic(data_dir), folder).catch_up()
 
 
 def _last_at_each_level(levels: DataFrame) -> DataFrame:

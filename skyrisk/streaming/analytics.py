@@ -5,17 +5,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyrisk.functions import ColumnOrName
 from skyrisk.plans.dashboard.monitoring import alerts, country_windows, risk_windows
 from skyrisk.session import cached, scratch_folder
 from skyrisk.sources.outputs import MergeTable
-from skyrisk.sources.topics import (
-    EARLIEST,
-    FolderTopic,
-    Topic,
-    enriched_topic,
-    raw_topic,
-    read_message_stream,
-)
+from skyrisk.sources.topics import EARLIEST, Topic, enriched_topic, raw_topic, read_message_stream
 from skyrisk.streaming.job import (
     AS_SOON_AS_POSSIBLE,
     Flow,
@@ -24,6 +18,7 @@ from skyrisk.streaming.job import (
     to_console,
     to_parquet,
 )
+from skyrisk.streaming.replay import Replay
 
 RISK_STATS_INTERVAL = "10 seconds"
 ALERTS_INTERVAL = "5 seconds"
@@ -36,6 +31,8 @@ class _CompleteStatistics(StreamingJob):
     bounded state, see `skyrisk.streaming.windows`.
     """
 
+    console_rows = 20
+
     def __init__(
         self, name: str, statistics: DataFrame, order: Column, interval: str, folder: str
     ) -> None:
@@ -52,7 +49,7 @@ class _CompleteStatistics(StreamingJob):
 
     def console_flow(self) -> Flow:
         """A flow that prints the top of the result."""
-        writer = to_console(self._statistics.orderBy(*self._order), "complete")
+        writer = to_console(self._statistics.orderBy(*self._order), "complete", self.console_rows)
         return Flow(f"{self._name}_console", writer, self._interval)
 
     def read(self) -> DataFrame:
@@ -67,17 +64,19 @@ class _CompleteStatistics(StreamingJob):
 class CountryStats(_CompleteStatistics):
     """Airborne traffic per country and 30-second window, busiest first."""
 
-    def __init__(self, raw: DataFrame, folder: str) -> None:
-        order = F.desc("flight_count")
-        super().__init__("country_stats", country_windows(raw), order, AS_SOON_AS_POSSIBLE, folder)
+    console_rows = 10
+
+    def __init__(self, raw: DataFrame, folder: str, time: ColumnOrName = "msg_time") -> None:
+        statistics, order = country_windows(raw, time=time), F.desc("flight_count")
+        super().__init__("country_stats", statistics, order, AS_SOON_AS_POSSIBLE, folder)
 
 
 class RiskStats(_CompleteStatistics):
     """Messages and mean weather per risk level and 30-second window, in level order."""
 
-    def __init__(self, enriched: DataFrame, folder: str) -> None:
-        order = F.asc("risk_level")
-        super().__init__("risk_stats", risk_windows(enriched), order, RISK_STATS_INTERVAL, folder)
+    def __init__(self, enriched: DataFrame, folder: str, time: ColumnOrName = "msg_time") -> None:
+        statistics, order = risk_windows(enriched, time=time), F.asc("risk_level")
+        super().__init__("risk_stats", statistics, order, RISK_STATS_INTERVAL, folder)
 
 
 class HighRiskAlerts(StreamingJob):
@@ -100,7 +99,10 @@ class HighRiskAlerts(StreamingJob):
 
 
 class Analytics(StreamingJob):
-    """All three outputs as one application, which with `console` also prints them."""
+    """All three outputs as one application, which with `console` also prints them.
+
+    With `wall_clock`, windows follow the time of processing instead of the time of arrival.
+    """
 
     def __init__(
         self,
@@ -110,12 +112,14 @@ class Analytics(StreamingJob):
         folder: str,
         start: str = EARLIEST,
         console: bool = False,
+        wall_clock: bool = False,
     ) -> None:
         super().__init__(spark, folder)
         flights = read_message_stream(spark, raw, start, f"{folder}/bookmarks/raw")
         scored = read_message_stream(spark, enriched, start, f"{folder}/bookmarks/enriched")
-        self.country_stats = CountryStats(flights, folder)
-        self.risk_stats = RiskStats(scored, folder)
+        time = F.current_timestamp() if wall_clock else "msg_time"
+        self.country_stats = CountryStats(flights, folder, time)
+        self.risk_stats = RiskStats(scored, folder, time)
         self.alerts = HighRiskAlerts(scored, folder)
         self._console = console
 
@@ -140,18 +144,15 @@ class Analytics(StreamingJob):
         return reduce(DataFrame.union, tallies)
 
 
-def rehearse_restart(raw: DataFrame, enriched: DataFrame, folder: str) -> DataFrame:
-    """Replay two stored topics through `Analytics`, with a stop and restart at half time.
-
-    The later half arrives while the application is down, as it would in an outage.
-    """
-    spark = raw.sparkSession
-    arrival = F.unix_seconds("msg_time")
-    (half_time,) = raw.union(enriched).agg(F.zeroifnull(F.avg(arrival))).first()
-    topics = (FolderTopic(f"{folder}/raw"), FolderTopic(f"{folder}/enriched"))
-    for has_arrived in (arrival < half_time, arrival >= half_time):
-        for messages, topic in zip((raw, enriched), topics):
-            messages.where(has_arrived).write.mode("append").parquet(topic.path)
+def replay_with_restart(spark: SparkSession, raw: Topic, enriched: Topic, folder: str) -> DataFrame:
+    """Run `Analytics` over two stored topics up to their half time, and in a new run to the end."""
+    replays = [Replay(spark, raw, f"{folder}/raw"), Replay(spark, enriched, f"{folder}/enriched")]
+    mean_arrival = F.avg(F.unix_micros("msg_time")).cast("long")
+    (half_time,) = raw.read(spark).union(enriched.read(spark)).agg(mean_arrival).first()
+    for before_micros in (half_time, None):
+        for replay in replays:
+            replay.catch_up(before_micros)
+        topics = [replay.as_topic() for replay in replays]
         tallies = Analytics(spark, *topics, f"{folder}/analytics").catch_up()
     return tallies
 
@@ -176,5 +177,5 @@ def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_analytics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the three analytics outputs hold after a stop and restart partway through."""
-    raw, enriched = raw_topic(data_dir).read(spark), enriched_topic(data_dir).read(spark)
-    return rehearse_restart(raw, enriched, scratch_folder(spark, "restart"))
+    raw, enriched = raw_topic(data_dir), enriched_topic(data_dir)
+    return replay_with_restart(spark, raw, enriched, scratch_folder(spark, "restart"))

@@ -1,8 +1,8 @@
 """What all streaming jobs share: sinks, checkpoints, triggers and safe replays."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,18 +52,27 @@ class StreamingJob(ABC):
     def _start(self, trigger: Callable[[Flow], dict]) -> list[StreamingQuery]:
         self.prepare()
         queries = []
-        with ExitStack() as on_failure:
+        with stopped_on_failure(queries):
             for flow in self.flows():
                 query = flow.writer.trigger(**trigger(flow)).start(
                     queryName=f"{flow.name} in {self.folder}",
                     checkpointLocation=f"{self.folder}/checkpoints/{flow.name}",
                 )
-                on_failure.callback(query.stop)
                 queries.append(query)
-            on_failure.pop_all()
         return queries
 
 
+@contextmanager
+def stopped_on_failure(queries: list[StreamingQuery]) -> Iterator[None]:
+    """If the block fails, stop the queries that it has put into the list so far."""
+    try:
+        yield
+    except BaseException:
+        for query in queries:
+            query.stop()
+        raise
+
+
 def to_parquet(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append a stream to a Parquet table, each row exactly once."""
     return stream.writeStream.format("parquet").option("path", path)

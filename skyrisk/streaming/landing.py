@@ -12,8 +12,9 @@ from skyrisk.session import cached, scratch_folder
 from skyrisk.sources.messages import ARRIVAL_ORDER, MESSAGE_ID, decode_flights
 from skyrisk.sources.outputs import AppendTable, MergeTable
 from skyrisk.sources.tables import read_table
-from skyrisk.sources.topics import raw_topic
+from skyrisk.sources.topics import Topic, raw_topic
 from skyrisk.streaming.job import Flow, StreamingJob, to_batches
+from skyrisk.streaming.replay import OrderedJob
 
 _RECORD_KEY = ("icao24", "callsign", "timestamp")
 _LANDED = record(
@@ -30,17 +31,18 @@ _STATE_FIELDS = (
 )
 
 
-class DedupedFlights(StreamingJob):
+class DedupedFlights(OrderedJob):
     """Appends the first arrival of each aircraft, callsign and timestamp to a dated table.
 
     A repeat may come days later, beyond any watermark. The table itself is therefore the memory:
     a batch is checked against the stored keys of just the dates and the time span that it touches.
     """
 
-    def __init__(self, raw: DataFrame, folder: str) -> None:
-        super().__init__(raw.sparkSession, folder)
+    def __init__(self, spark: SparkSession, raw: Topic, folder: str) -> None:
+        super().__init__(spark, folder)
+        arrivals = self.in_arrival_order("raw", raw)
         skipped = F.col("icao24").isNull() | F.col("timestamp").isNull()
-        self._messages = decode_flights(raw, keep_malformed=True).withColumns(
+        self._messages = decode_flights(arrivals, keep_malformed=True).withColumns(
             {
                 "flight_date": utc_date("timestamp"),
                 "skipped": skipped,
@@ -98,7 +100,7 @@ class LatestStates(StreamingJob):
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw topic landed in a dated table in which resent flight records appear once."""
-    landed = DedupedFlights(raw_topic(data_dir).stream(spark), scratch_folder(spark, "landed"))
+    landed = DedupedFlights(spark, raw_topic(data_dir), scratch_folder(spark, "landed"))
     shown = ("latitude", "longitude", "baro_altitude", "on_ground")
     return landed.catch_up().select(*_RECORD_KEY, "flight_date", *MESSAGE_ID, *shown)
 

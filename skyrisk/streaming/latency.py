@@ -8,8 +8,9 @@ from skyrisk.operators import require
 from skyrisk.session import cached, scratch_folder
 from skyrisk.sources.messages import MESSAGE_ID, both_topics, decode_flights
 from skyrisk.sources.outputs import AppendTable, MergeTable
-from skyrisk.sources.topics import enriched_topic, raw_topic
-from skyrisk.streaming.job import Flow, StreamingJob, to_batches
+from skyrisk.sources.topics import Topic, enriched_topic, raw_topic
+from skyrisk.streaming.job import Flow, to_batches
+from skyrisk.streaming.replay import OrderedJob
 
 MAX_LATENCY_SECONDS = 600
 
@@ -20,7 +21,7 @@ _LATENCIES = """
 """
 
 
-class EnrichmentLatency(StreamingJob):
+class EnrichmentLatency(OrderedJob):
     """Matches each enriched message to the raw ones that arrived up to `max_latency` before it.
 
     A watermarked stream-to-stream join would pair every copy of a resent record with every
@@ -32,13 +33,16 @@ class EnrichmentLatency(StreamingJob):
 
     def __init__(
         self,
-        raw: DataFrame,
-        enriched: DataFrame,
+        spark: SparkSession,
+        raw: Topic,
+        enriched: Topic,
         folder: str,
         max_latency: int = MAX_LATENCY_SECONDS,
     ) -> None:
-        super().__init__(raw.sparkSession, folder)
-        both = both_topics(raw, enriched)
+        super().__init__(spark, folder)
+        both = both_topics(
+            self.in_arrival_order("raw", raw), self.in_arrival_order("enriched", enriched)
+        )
         self._messages = decode_flights(both, *_RECORD_KEY, keep_malformed=True).select(
             "is_raw", *MESSAGE_ID, *_RECORD_KEY, F.unix_micros("msg_time").alias("arrived")
         )
@@ -73,8 +77,8 @@ class EnrichmentLatency(StreamingJob):
 
 def stream_enrichment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enriched message's number of raw matches, and its delay from the earliest of them."""
-    raw, enriched = raw_topic(data_dir).stream(spark), enriched_topic(data_dir).stream(spark)
-    return EnrichmentLatency(raw, enriched, scratch_folder(spark, "latency")).catch_up()
+    raw, enriched = raw_topic(data_dir), enriched_topic(data_dir)
+    return EnrichmentLatency(spark, raw, enriched, scratch_folder(spark, "latency")).catch_up()
 
 
 def _match(messages: DataFrame, reach: int) -> DataFrame:

@@ -13,8 +13,9 @@ from skyrisk.schemas import MESSAGE
 from skyrisk.session import scratch_folder
 from skyrisk.sources.messages import decode_enriched, decode_flights
 from skyrisk.sources.outputs import MergeTable
-from skyrisk.sources.topics import enriched_topic, raw_topic
+from skyrisk.sources.topics import Topic, enriched_topic, raw_topic
 from skyrisk.streaming.job import Flow, StreamingJob, to_batches, to_parquet
+from skyrisk.streaming.replay import OrderedJob
 
 MAX_DELAY_SECONDS = 600
 REGION_DEGREES = 5
@@ -22,30 +23,27 @@ REGION_DEGREES = 5
 _REGION_WINDOW = ("south", "west", "window_start")
 
 
-class EventTimeCountryStats(StreamingJob):
+class EventTimeCountryStats(OrderedJob):
     """Country statistics by the flights' own time, upserted into a table as they change.
 
     A message counts if it arrived within `max_delay` seconds of its timestamp; all others are
     stored apart. This is decided before the watermark sees a message, so one dated in the future
-    cannot close windows early. `max_disorder` allows for partitions being read out of step.
+    cannot close windows early. As messages come in arrival order, the watermark drops none.
     """
 
     def __init__(
-        self,
-        raw: DataFrame,
-        folder: str,
-        max_delay: int = MAX_DELAY_SECONDS,
-        max_disorder: int = MAX_DELAY_SECONDS,
+        self, spark: SparkSession, raw: Topic, folder: str, max_delay: int = MAX_DELAY_SECONDS
     ) -> None:
-        super().__init__(raw.sparkSession, folder)
+        super().__init__(spark, folder)
+        arrivals = self.in_arrival_order("raw", raw)
         reason = _reason_to_set_aside(max_delay)
-        dated = decode_flights(raw, "timestamp", keep_malformed=True)
+        dated = decode_flights(arrivals, "timestamp", keep_malformed=True)
         self._set_aside = require(dated.select(*MESSAGE.names, reason.alias("reason")), "reason")
         on_time = (
-            decode_flights(raw, "timestamp", *COUNTRY_FIELDS, keep_malformed=True)
+            decode_flights(arrivals, "timestamp", *COUNTRY_FIELDS, keep_malformed=True)
             .where(reason.isNull())
             .withColumn("event_time", F.timestamp_seconds("timestamp"))
-            .withWatermark("event_time", f"{max_delay + max_disorder} seconds")
+            .withWatermark("event_time", f"{max_delay} seconds")
         )
         statistics = country_statistics(on_time, "event_time").drop("window_end", "max_altitude_ft")
         self._changes = _with_window_date(statistics)
@@ -62,7 +60,8 @@ class EventTimeCountryStats(StreamingJob):
 
     def set_aside(self) -> DataFrame:
         """The messages that did not count, each with its `reason`."""
-        return self.spark.read.schema(self._set_aside.schema).parquet(f"{self.folder}/set_aside")
+        unfit = self.spark.read.schema(self._set_aside.schema).parquet(f"{self.folder}/set_aside")
+        return unfit.unionByName(self.replays["raw"].set_aside.read())
 
     def _upsert(self, changes: DataFrame, label: str) -> None:
         key = ["origin_country", "window_start"]
@@ -106,8 +105,8 @@ class SlidingRiskShare(StreamingJob):
 
 def stream_event_time_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country statistics by the flights' own time, without late and misdated messages."""
-    raw = raw_topic(data_dir).stream(spark)
-    return EventTimeCountryStats(raw, scratch_folder(spark, "event-time-stats")).catch_up()
+    folder = scratch_folder(spark, "event-time-stats")
+    return EventTimeCountryStats(spark, raw_topic(data_dir), folder).catch_up()
 
 
 def stream_sliding_risk_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from skyrisk.definitions import sql_definition
 from skyrisk.sources.folders import Folder
-from skyrisk.sources.tables import read_table, table_path
+from skyrisk.sources.tables import read_table, read_tables, table_path
 from skyrisk.sources.topics import FolderTopic, enriched_topic, raw_topic
 from skyrisk.streaming.aircraft_events import AlertEpisodes, LostContacts, RiskChanges
 from skyrisk.streaming.analytics import Analytics, CountryStats, HighRiskAlerts, RiskStats
+from skyrisk.streaming.arrivals import ArrivalEstimates
 from skyrisk.streaming.job import StreamingJob
 from skyrisk.streaming.landing import DedupedFlights, LatestStates
 from skyrisk.streaming.latency import EnrichmentLatency
@@ -32,8 +33,7 @@ CUTS = {
     "state_payloads": (0, 0.5, 0.7, 0.8, 0.9, 1),
 }
 FILES_BEFORE_EACH_RUN = ([0], [1], [2, 3, 4])
-JOBS_ON_RAW = {
-    "stream_country_stats": CountryStats,
+ORDERED_JOBS_ON_RAW = {
     "stream_dedupe_messages": DedupedFlights,
     "stream_event_time_country_stats": EventTimeCountryStats,
     "stream_lost_contacts": LostContacts,
@@ -42,15 +42,17 @@ JOBS_ON_ENRICHED = {
     "stream_alert_episodes": AlertEpisodes,
     "stream_high_risk_alerts": HighRiskAlerts,
     "stream_live_summary": LiveSummary,
-    "stream_risk_changes": RiskChanges,
     "stream_risk_stats": RiskStats,
     "stream_sliding_risk_share": SlidingRiskShare,
 }
 OTHER_JOBS = (
     "aircraft_latest_state_upsert",
     "stream_analytics_restart",
+    "stream_arrival_estimates",
+    "stream_country_stats",
     "stream_enrichment_latency",
     "stream_polls_to_risk_stats",
+    "stream_risk_changes",
     "stream_weather_enrichment",
 )
 CRASH = "made-up crash"
@@ -61,16 +63,23 @@ ONE_FILE = 1
 def open_job(spark, name: str, data: str, folder: str) -> StreamingJob:
     raw, enriched = raw_topic(data, ONE_FILE), enriched_topic(data, ONE_FILE)
     weather = table_path(data, "weather_observations")
-    if name in JOBS_ON_RAW:
-        return JOBS_ON_RAW[name](raw.stream(spark), folder)
+    if name in ORDERED_JOBS_ON_RAW:
+        return ORDERED_JOBS_ON_RAW[name](spark, raw, folder)
     if name in JOBS_ON_ENRICHED:
         return JOBS_ON_ENRICHED[name](enriched.stream(spark), folder)
     if name == "aircraft_latest_state_upsert":
         return LatestStates(read_table(spark, data, "flight_states"), raw.stream(spark), folder)
     if name == "stream_analytics_restart":
         return Analytics(spark, raw, enriched, folder)
+    if name == "stream_arrival_estimates":
+        plans, airports = read_tables(spark, data, "flight_plans", "airports")
+        return ArrivalEstimates(raw.stream(spark), plans, airports, folder)
+    if name == "stream_country_stats":
+        return CountryStats(raw.stream(spark), folder)
     if name == "stream_enrichment_latency":
-        return EnrichmentLatency(raw.stream(spark), enriched.stream(spark), folder)
+        return EnrichmentLatency(spark, raw, enriched, folder)
+    if name == "stream_risk_changes":
+        return RiskChanges(spark, enriched, folder)
     if name == "stream_weather_enrichment":
         return WeatherEnrichment(raw.stream(spark), weather, FolderTopic(f"{folder}/out"), folder)
     polls = stream_polls(spark, table_path(data, "state_payloads"))
@@ -81,7 +90,7 @@ def catch_up_despite_crashes(reopen: Callable[[], StreamingJob]) -> DataFrame:
     for _ in range(10):
         try:
             return reopen().catch_up()
-        except StreamingQueryException as failure:
+        except (StreamingQueryException, RuntimeError) as failure:
             if CRASH not in str(failure):
                 raise
     raise AssertionError("the job makes no progress between crashes")
@@ -131,7 +140,7 @@ def results(request, spark, tmp_path_factory, doomed_folders):
     yield from run_selected(request, run_in_three_parts)
 
 
-@pytest.mark.parametrize("name", [*OTHER_JOBS, *JOBS_ON_RAW, *JOBS_ON_ENRICHED])
+@pytest.mark.parametrize("name", [*OTHER_JOBS, *ORDERED_JOBS_ON_RAW, *JOBS_ON_ENRICHED])
 def test_restarts_and_crashes_leave_no_trace(results, awkward_data, name):
     expected = run_sql(sql_definition(name), awkward_data)
     assert_rows(results[name].result().select(*expected.column_names), rows_of(expected))

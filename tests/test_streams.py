@@ -1,24 +1,30 @@
 """What the streaming jobs do between batches: their side outputs and the size of their state."""
 
 import json
+import time
 from itertools import starmap
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from skyrisk.functions.geo import BoundingBox
+from skyrisk.models.risk_level import train_on_archives
 from skyrisk.schemas import ENRICHED_RECORD, FLIGHT_RECORD
+from skyrisk.sources import polls as poll_decoding
 from skyrisk.sources.topics import FolderTopic
 from skyrisk.streaming.aircraft_events import AlertEpisodes, LostContacts, RiskChanges
 from skyrisk.streaming.analytics import Analytics
+from skyrisk.streaming.arrivals import ArrivalEstimates
 from skyrisk.streaming.job import Flow, StreamingJob, await_all, to_batches
 from skyrisk.streaming.landing import DedupedFlights
 from skyrisk.streaming.latency import EnrichmentLatency
 from skyrisk.streaming.live_summary import LiveSummary
 from skyrisk.streaming.producers import Ingest, stream_polls
+from skyrisk.streaming.scoring import ModelScoring
 from skyrisk.streaming.windows import EventTimeCountryStats
 from tests import builders
-from tests.builders import T0, add_file, at, enriched_record, flight_record
+from tests.builders import T0, add_file, at, enriched_record, flight_record, frame
 from tests.compare import assert_rows
 
 
@@ -30,14 +36,18 @@ class Feed:
         self.topic = FolderTopic(add_file(folder, "flight_messages", []))
 
     def deliver(self, *arrivals: tuple[float, object]):
-        """Add values that arrive at the given seconds, and return the topic as a stream."""
+        """Like `add`, but return the topic as a stream."""
+        return self.add(*arrivals).stream(self._spark)
+
+    def add(self, *arrivals: tuple[float, object]):
+        """Add values that arrive at the given seconds, and return the topic."""
         rows = [
             builders.message(offset, value, seconds)
             for offset, (seconds, value) in enumerate(arrivals, self._sent)
         ]
         self._sent += len(rows)
         add_file(self._folder, "flight_messages", rows)
-        return self.topic.stream(self._spark)
+        return self.topic
 
 
 @pytest.fixture
@@ -71,6 +81,36 @@ def test_ingest_publishes_whole_records_and_counts_them(spark, tmp_path, folder)
         assert (message.msg_key, list(json.loads(message.msg_value))) == (b"a00001", schema.names)
 
 
+def test_ingest_parses_each_payload_once(spark, tmp_path, folder, monkeypatch):
+    parsed, parse = spark.sparkContext.accumulator(0), poll_decoding.parse_polls
+
+    @F.udf("string")
+    def counted(payload):
+        parsed.add(1)
+        return payload
+
+    def parse_counted(rows):
+        return parse(rows.withColumn("payload", counted("payload")))
+
+    monkeypatch.setattr(poll_decoding, "parse_polls", parse_counted)
+    answers = [builders.poll(n, {"time": T0, "states": [builders.vector()] * 10}) for n in range(3)]
+    polls = stream_polls(spark, add_file(tmp_path, "state_payloads", answers))
+    weather = add_file(tmp_path, "weather_observations", [builders.observation(1)])
+    topics = FolderTopic(f"{tmp_path}/raw"), FolderTopic(f"{tmp_path}/enriched")
+    assert_rows(Ingest(polls, weather, *topics, folder).catch_up(), [(n, 10, 10) for n in range(3)])
+    assert parsed.value == len(answers)
+
+
+def test_windows_can_follow_the_wall_clock(spark, raw, enriched, folder):
+    topics, started = (raw.add((0, flight_record())), enriched.add((0, {}))), time.time()
+    job = Analytics(spark, *topics, folder, wall_clock=True)
+    job.catch_up()
+    for statistics in (job.country_stats, job.risk_stats):
+        (end,) = statistics.read().select(F.unix_seconds("window_end")).first()
+        assert started <= end <= time.time() + 30
+    assert (job.country_stats.console_rows, job.risk_stats.console_rows) == (10, 20)
+
+
 def test_starting_from_the_latest_skips_the_backlog_only_once(spark, raw, enriched, folder):
     def run():
         job = Analytics(spark, raw.topic, enriched.topic, folder, "latest", console=True)
@@ -124,9 +164,9 @@ def test_one_failing_flow_stops_the_others(spark, raw, folder):
 
 def test_misdated_messages_are_set_aside_and_closed_windows_leave_the_state(spark, raw, folder):
     first = [(0, flight_record(7200)), (1, {}), (2, b""), (600, flight_record(600))]
-    EventTimeCountryStats(raw.deliver(*first), folder).catch_up()
+    EventTimeCountryStats(spark, raw.add(*first), folder).catch_up()
     second = [(600, flight_record(0)), (600.001, flight_record(0)), (5000, flight_record(5000))]
-    job = EventTimeCountryStats(raw.deliver(*second), folder)
+    job = EventTimeCountryStats(spark, raw.add(*second), folder)
 
     assert_rows(job.catch_up().select("window_start"), [(at(0),), (at(600),), (at(4980),)])
     assert_rows(
@@ -136,17 +176,17 @@ def test_misdated_messages_are_set_aside_and_closed_windows_leave_the_state(spar
     assert spark.read.format("statestore").load(f"{folder}/checkpoints/windows").count() == 1
 
 
-def test_a_repeat_is_suppressed_days_later(raw, folder):
+def test_a_repeat_is_suppressed_days_later(spark, raw, folder):
     nameless = flight_record(callsign=None)
-    DedupedFlights(raw.deliver((0, nameless), (1, b"")), folder).catch_up()
-    job = DedupedFlights(raw.deliver((500_000, nameless), (500_001, flight_record())), folder)
+    DedupedFlights(spark, raw.add((0, nameless), (1, b"")), folder).catch_up()
+    job = DedupedFlights(spark, raw.add((500_000, nameless), (500_001, flight_record())), folder)
     assert_rows(job.catch_up().select("msg_offset", "callsign"), [(0, None), (3, "TST1")])
     assert_rows(job.set_aside.read().select("msg_offset", "msg_value"), [(1, b"")])
 
 
 def test_a_late_alert_joins_two_episodes_across_midnight(enriched, folder):
     def episodes(*times: int):
-        stream = enriched.deliver(*[(900_000, enriched_record(time, "HIGH")) for time in times])
+        stream = enriched.deliver(*[(900_000, enriched_record(when, "HIGH")) for when in times])
         found = AlertEpisodes(stream, folder).catch_up()
         return found.select(found.start_time - T0, found.end_time - T0, "alerts")
 
@@ -154,25 +194,26 @@ def test_a_late_alert_joins_two_episodes_across_midnight(enriched, folder):
     assert_rows(episodes(-100, -100), [(-400, 200, 4), (501, 501, 1)])
 
 
-def test_late_and_resent_messages_change_no_level(enriched, folder):
-    RiskChanges(enriched.deliver((0, enriched_record(60, "LOW"))), folder).catch_up()
+def test_late_and_resent_messages_change_no_level(spark, enriched, folder):
+    RiskChanges(spark, enriched.add((0, enriched_record(60, "LOW"))), folder).catch_up()
     later = [(0, "HIGH"), (60, "HIGH"), (180, "MEDIUM"), (120, "HIGH")]
-    stream = enriched.deliver(*[(200, enriched_record(*stated)) for stated in later])
-    changes = RiskChanges(stream, folder).catch_up()
+    topic = enriched.add(*[(200, enriched_record(*stated)) for stated in later])
+    changes = RiskChanges(spark, topic, folder).catch_up()
     assert_rows(changes, [("a00001", T0 + 180, "TST1", "LOW", "MEDIUM", 120, True)])
 
 
-def test_a_loss_is_reported_as_soon_as_any_message_moves_the_clock(raw, folder):
-    assert LostContacts(raw.deliver((0, flight_record()), (300, {})), folder).catch_up().isEmpty()
+def test_a_loss_is_reported_as_soon_as_any_message_moves_the_clock(spark, raw, folder):
+    topic = raw.add((0, flight_record()), (300, {}))
+    assert LostContacts(spark, topic, folder).catch_up().isEmpty()
     for arrival in [(300.001, None), (400, flight_record())]:
-        losses = LostContacts(raw.deliver(arrival), folder).catch_up()
+        losses = LostContacts(spark, raw.add(arrival), folder).catch_up()
         assert_rows(losses.select("icao24", "last_heard"), [("a00001", at(0))])
 
 
-def test_latency_waits_for_a_slow_raw_topic_and_then_releases_it(raw, enriched, folder):
+def test_latency_waits_for_a_slow_raw_topic_and_then_releases_it(spark, raw, enriched, folder):
     def run(raw_arrivals, enriched_arrivals):
-        streams = raw.deliver(*raw_arrivals), enriched.deliver(*enriched_arrivals)
-        job = EnrichmentLatency(*streams, folder)
+        topics = raw.add(*raw_arrivals), enriched.add(*enriched_arrivals)
+        job = EnrichmentLatency(spark, *topics, folder)
         latencies = job.catch_up().select("raw_matches", "latency_ms")
         return latencies, job.waiting.read().dropna().count()
 
@@ -197,3 +238,36 @@ def test_live_summary_stores_full_list_entries(enriched, folder):
         job.recent.read().drop(*arrival),
         [(1, "TST1", 9000.0, 200.0, "HIGH", 10.0), (2, "N/A", 0.0, 0.0, "UNKNOWN", 0.0)],
     )
+
+
+def test_scoring_learns_from_a_mixed_archive_and_resumes_without_repeats(
+    spark, enriched, tmp_path, folder
+):
+    gale, calm = enriched_record(level="HIGH", measures={"wind_speed": 30.0}), enriched_record()
+    mixed = [gale, 5, calm, None, gale, json.dumps(gale), calm, [calm]]
+    archives = frame(spark, "archive_files", [builders.archive(1, mixed)])
+    model = train_on_archives(archives, str(tmp_path / "model"))
+
+    ModelScoring(enriched.deliver((0, gale), (1, {})), model, folder).catch_up()
+    scored = ModelScoring(enriched.deliver((2, calm), (3, gale)), model, folder).catch_up()
+    assert_rows(
+        scored.select("msg_offset", "predicted_risk"), [(0, "HIGH"), (2, "LOW"), (3, "HIGH")]
+    )
+
+
+def test_a_late_message_moves_only_the_time_at_which_a_flight_first_looked_late(spark, raw, folder):
+    airports = frame(spark, "airports", [builders.airport(2, latitude=41.5)])
+
+    def estimates(plans: list[dict], *positions: tuple[int, float]):
+        records = [flight_record(seconds, velocity=speed) for seconds, speed in positions]
+        stream = raw.deliver(*[(9000, record) for record in records])
+        filed = frame(spark, "flight_plans", plans)
+        rows = ArrivalEstimates(stream, filed, airports, folder).catch_up()
+        return rows.select(rows.position_time - T0, "delay_seconds", rows.first_late_time - T0)
+
+    # One degree of latitude takes 1112 seconds at 100 m/s, and the plan allows 3600.
+    plans = [builders.plan(1)]
+    assert_rows(estimates(plans, (3387, 100.0), (3400, 0.0), (36_001, 100.0)), [(3387, 899, None)])
+    assert_rows(estimates(plans, (3500, 200.0)), [(3500, 456, None)])
+    assert_rows(estimates(plans, (3388, 100.0)), [(3500, 456, 3388)])
+    assert_rows(estimates([*plans, builders.plan(2)]), [])
