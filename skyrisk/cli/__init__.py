@@ -10,7 +10,7 @@ from skyrisk.catalog import named_queries
 from skyrisk.cli.commands import BATCH_COMMANDS, STREAM_COMMANDS
 from skyrisk.functions.geo import BoundingBox
 from skyrisk.session import build_session
-from skyrisk.sources.topics import STARTS, open_topic
+from skyrisk.sources.topics import STARTS, Topic, open_topic
 from skyrisk.streaming.job import await_all
 
 
@@ -29,6 +29,8 @@ _OPTIONS = {
     "answers": {"help": "a table of raw weather answers"},
     "states": {"help": "a table of stored flight records"},
     "weather": {"help": "a table of weather observations"},
+    "plans": {"help": "a table of flight plans"},
+    "table": {"help": "the folder of a job's table that only grows"},
     "airports": {"help": "a table of airports"},
     "archives": {"help": "a folder of saved collection runs"},
     "model": {"help": "the folder of a saved risk model"},
@@ -39,6 +41,7 @@ _OPTIONS = {
     "since": {"type": date.fromisoformat, "help": "leave the days before YYYY-MM-DD as they are"},
     "start": {"choices": STARTS, "help": "where the first run begins (default: %(default)s)"},
     "console": {"action": "store_true", "help": "also print the results as they change"},
+    "wall_clock": {"action": "store_true", "help": "window by processing time, not by arrival"},
 }
 
 
@@ -56,7 +59,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("skyrisk").setLevel(logging.INFO)
-    spark = build_session(f"skyrisk {command.__name__}")
+    topics = [value for value in options.values() if isinstance(value, Topic)]
+    settings = dict(setting for topic in topics for setting in topic.session_settings().items())
+    spark = build_session(f"skyrisk {command.__name__}", settings=settings)
     if command in BATCH_COMMANDS:
         command(spark, **options)
         return

@@ -14,11 +14,13 @@ from skyrisk.plans.history.country_days import DailyCountryStats
 from skyrisk.plans.history.flights import EnrichedHistory, write_position_history
 from skyrisk.plans.history.weather_cells import CellHistory
 from skyrisk.plans.traffic.sketches import AircraftSketches
-from skyrisk.sources.archives import list_archives, read_archives, read_latest_archive
+from skyrisk.sources.archives import read_all_archives, read_latest_archive
+from skyrisk.sources.outputs import open_append_table
 from skyrisk.sources.tables import read_table_at
 from skyrisk.sources.topics import EARLIEST, Topic
 from skyrisk.streaming.aircraft_events import AlertEpisodes, LostContacts, RiskChanges
 from skyrisk.streaming.analytics import Analytics
+from skyrisk.streaming.arrivals import ArrivalEstimates
 from skyrisk.streaming.busiest_cells import BusiestCells
 from skyrisk.streaming.job import StreamingJob
 from skyrisk.streaming.landing import DedupedFlights, LatestStates
@@ -101,7 +103,7 @@ def load_weather(spark: SparkSession, weather: str, folder: str) -> None:
 
 
 def load_country_days(spark: SparkSession, states: str, folder: str) -> None:
-    """Merge whole days of received records into the daily country statistics."""
+    """Merge received snapshots into the daily country statistics."""
     DailyCountryStats(spark, folder).load(read_table_at(spark, states, "flight_states"))
 
 
@@ -112,7 +114,13 @@ def load_sketches(spark: SparkSession, states: str, folder: str) -> None:
 
 def train_risk_model(spark: SparkSession, archives: str, model: str) -> None:
     """Train a risk model on a folder of enriched archives."""
-    train_on_archives(read_archives(spark, archives, list_archives(spark, archives)), model)
+    if not train_on_archives(read_all_archives(spark, archives), model):
+        raise SystemExit(f"{archives} holds no records with weather and a risk level")
+
+
+def compact_loads(spark: SparkSession, table: str, output: str) -> None:
+    """Copy a job's growing table into few files, to take its place while the job is stopped."""
+    open_append_table(spark, table).compact_into(output)
 
 
 def ingest(
@@ -136,9 +144,10 @@ def analytics(
     folder: str,
     start: str = EARLIEST,
     console: bool = False,
+    wall_clock: bool = False,
 ) -> StreamingJob:
     """Keep country statistics, risk statistics and high-risk alerts."""
-    return Analytics(spark, raw, enriched, folder, start, console)
+    return Analytics(spark, raw, enriched, folder, start, console, wall_clock)
 
 
 def polls_to_risk_stats(spark: SparkSession, polls: str, weather: str, folder: str) -> StreamingJob:
@@ -160,7 +169,7 @@ def live_summary(spark: SparkSession, enriched: Topic, folder: str) -> Streaming
 
 def land(spark: SparkSession, raw: Topic, folder: str) -> StreamingJob:
     """Land the raw topic in a dated table without repeats."""
-    return DedupedFlights(raw.stream(spark), folder)
+    return DedupedFlights(spark, raw, folder)
 
 
 def latest_states(spark: SparkSession, states: str, raw: Topic, folder: str) -> StreamingJob:
@@ -170,7 +179,7 @@ def latest_states(spark: SparkSession, states: str, raw: Topic, folder: str) ->
 
 def event_time_stats(spark: SparkSession, raw: Topic, folder: str) -> StreamingJob:
     """Keep country statistics by the flights' own time, with bounded state."""
-    return EventTimeCountryStats(raw.stream(spark), folder)
+    return EventTimeCountryStats(spark, raw, folder)
 
 
 def sliding_risk_share(spark: SparkSession, enriched: Topic, folder: str) -> StreamingJob:
@@ -180,7 +189,7 @@ def sliding_risk_share(spark: SparkSession, enriched: Topic, folder: str) -> Str
 
 def risk_changes(spark: SparkSession, enriched: Topic, folder: str) -> StreamingJob:
     """Record every rise and fall of an aircraft's risk level."""
-    return RiskChanges(enriched.stream(spark), folder)
+    return RiskChanges(spark, enriched, folder)
 
 
 def alert_episodes(spark: SparkSession, enriched: Topic, folder: str) -> StreamingJob:
@@ -190,12 +199,21 @@ def alert_episodes(spark: SparkSession, enriched: Topic, folder: str) -> Streami
 
 def lost_contacts(spark: SparkSession, raw: Topic, folder: str) -> StreamingJob:
     """Record the aircraft that fall silent while airborne."""
-    return LostContacts(raw.stream(spark), folder)
+    return LostContacts(spark, raw, folder)
 
 
 def latency(spark: SparkSession, raw: Topic, enriched: Topic, folder: str) -> StreamingJob:
     """Measure the delay from each raw message to its enriched message."""
-    return EnrichmentLatency(raw.stream(spark), enriched.stream(spark), folder)
+    return EnrichmentLatency(spark, raw, enriched, folder)
+
+
+def arrivals(
+    spark: SparkSession, raw: Topic, plans: str, airports: str, folder: str
+) -> StreamingJob:
+    """Keep an arrival estimate for every planned flight."""
+    filed = read_table_at(spark, plans, "flight_plans")
+    places = read_table_at(spark, airports, "airports")
+    return ArrivalEstimates(raw.stream(spark), filed, places, folder)
 
 
 def busiest_cells(spark: SparkSession, raw: Topic, folder: str) -> StreamingJob:
@@ -222,6 +240,7 @@ BATCH_COMMANDS = (
     load_country_days,
     load_sketches,
     train_risk_model,
+    compact_loads,
 )
 STREAM_COMMANDS = (
     ingest,
@@ -237,6 +256,7 @@ STREAM_COMMANDS = (
     alert_episodes,
     lost_contacts,
     latency,
+    arrivals,
     busiest_cells,
     score,
 )

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyrisk.functions.geo import CELL
@@ -163,18 +163,30 @@ def airport_traffic_and_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_lines(checks: DataFrame) -> DataFrame:
-    """One line of text per airport, in name order."""
+    """One line of text per airport, in name order. What was not measured is left out."""
+
+    def part(before: str, measure: str, after: str = "") -> Column:
+        return F.concat(F.lit(before), F.col(measure).cast("string"), F.lit(after))
+
     weather = F.concat_ws(
         " | ",
         "conditions",
-        F.concat(F.col("temperature").cast("string"), F.lit("°C")),
-        F.concat(F.lit("wind "), "wind"),
-        F.concat(F.lit("gusts "), "gusts"),
+        part("", "temperature", "°C"),
+        part("pressure ", "pressure", "hPa"),
+        part("humidity ", "humidity", "%"),
+        part("wind ", "wind"),
+        part("from ", "wind_direction", "°"),
+        part("gusts ", "gusts"),
+        part("cloud cover ", "clouds", "%"),
+        part("precipitation ", "precipitation_mm", "mm"),
+        part("rain ", "rain_mm", "mm"),
+        part("snow ", "snowfall_mm", "mm"),
         F.format_string("%s risk, %d%% chance of delay", "risk_level", "delay_percent"),
         "remarks",
     )
     failure = F.format_string("lookup failed: %s", "outcome")
     finding = F.when(F.col("outcome") == OK, weather).otherwise(failure)
-    reports = format_reports(checks, "airport_name", "outcome", "temperature")
+    as_measured = ("temperature", "pressure", "humidity", "clouds")
+    reports = format_reports(checks, "airport_name", "outcome", *as_measured)
     line = F.format_string("%s %s: %s", "airport_name", "location", finding)
     return reports.select(line.alias("line")).orderBy("line")

@@ -19,7 +19,7 @@ from skyrisk.plans.collection.publishing import (
 from skyrisk.plans.collection.runs import collect_dataset, collect_snapshots
 from skyrisk.plans.collection.summaries import preview_features
 from skyrisk.schemas import ENRICHED_RECORD, FLIGHT_RECORD, LONG, STATE_VECTOR
-from skyrisk.sources.archives import list_archives, read_archives, read_latest_archive
+from skyrisk.sources.archives import read_all_archives, read_latest_archive
 from skyrisk.sources.feature_csv import read_feature_csv
 from skyrisk.sources.topics import (
     FolderTopic,
@@ -93,7 +93,7 @@ def test_an_existing_archive_is_never_replaced(polls, tmp_path):
 def test_both_archive_layouts_are_read_in_record_order(spark, dataset, tmp_path):
     single_file = builders.archive(400, [enriched_record(callsign=name) for name in "BA"])
     (tmp_path / single_file["file_name"]).write_text(single_file["file_text"])
-    texts = read_archives(spark, str(tmp_path), list_archives(spark, str(tmp_path)))
+    texts = read_all_archives(spark, str(tmp_path))
     preview = preview_features(texts).orderBy("file_name", "pos").collect()
     assert [row.callsign for row in preview] == ["B", "A", "TST0", "TST2", "TST4"]
     assert preview[-1].file_name == Path(dataset.archive_path).name
@@ -125,6 +125,8 @@ def test_awkward_text_survives_csv(spark, tmp_path):
 
 def test_the_airport_report_gives_risk_factors_and_names_failed_lookups(spark, tmp_path):
     fog = {"current": {"temperature_2m": 4.5, "wind_speed_10m": 5, "weather_code": 45}}
+    fog["current"] |= {"pressure_msl": 1009.5, "relative_humidity_2m": 99, "cloud_cover": 80}
+    fog["current"] |= {"wind_direction_10m": 270, "precipitation": 0.2, "rain": 0.2, "snowfall": 0}
     answers = [
         poll(0, fog, seconds, status) | {"request_id": seconds, "latitude": north, "longitude": 1}
         for seconds, north, status in [(1, 1, 200), (2, 2, 200), (3, 2, 429)]
@@ -132,7 +134,8 @@ def test_the_airport_report_gives_risk_factors_and_names_failed_lookups(spark, t
     airports = frame(spark, "airports", [builders.airport(n, n, 1) for n in (1, 2, 3)])
     check_airports(airports, frame(spark, "weather_payloads", answers), str(tmp_path / "report"))
     assert [line for (line,) in rows_of(spark.read.text(str(tmp_path / "report")))] == [
-        "Field 1 (1.00, 1.00): Fog - Foggy | 4.5°C | wind 5.0m/s (11mph)"
+        "Field 1 (1.00, 1.00): Fog - Foggy | 4.5°C | pressure 1009.5hPa | humidity 99%"
+        " | wind 5.0m/s (11mph) | from 270° | cloud cover 80% | precipitation 0.2mm | rain 0.2mm"
         " | HIGH risk, 70% chance of delay | Low visibility: Fog",
         "Field 2 (2.00, 1.00): lookup failed: rate_limited",
         "Field 3 (3.00, 1.00): lookup failed: not_asked",
@@ -147,6 +150,16 @@ def test_topic_addresses():
         open_topic("kafka://one:9092")
 
 
+def test_kafka_options_name_the_topic_its_start_its_limit_and_the_client_settings(spark):
+    topic = KafkaTopic("one:9092", "raw", 500, {"security.protocol": "SSL"})
+    connection = {"kafka.bootstrap.servers": "one:9092", "kafka.security.protocol": "SSL"}
+    reading = {"subscribe": "raw", "minPartitions": str(spark.sparkContext.defaultParallelism)}
+    following = connection | reading | {"startingOffsets": "latest"}
+    assert topic.stream_options(spark, "latest") == following | {"maxOffsetsPerTrigger": "500"}
+    assert topic.uncapped().stream_options(spark, "latest") == following
+    assert topic.sink_options() == connection | {"topic": "raw"}
+
+
 def test_messages_survive_the_shape_of_kafka_rows(spark):
     sent = frame(spark, "flight_messages", messages({})).withColumn("pos", F.lit(7).cast("long"))
     by_broker = {
