@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder of sample tables, a week of dirty traffic."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data sf0.01", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
