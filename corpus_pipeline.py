@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns that they were given. Nulls, repeated rows and empty tables are
 treated as the operators of `skyrisk.llm` describe.
+
+    spark-submit corpus_pipeline.py --data /data/tables --output /data/prepared
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from skyrisk.llm.jaccard.join import drop_near_duplicates
 from skyrisk.llm.packing import pack_documents
 from skyrisk.llm.personal_data.spans import find_personal_data, redact
 from skyrisk.llm.quality import drop_low_quality, fit_quality_model
-from skyrisk.session import scratch_folder
+from skyrisk.session import build_session, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +34,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the one with the least id.
 
-    Null and empty texts are nobody's copies, and stay.
+    Null and empty texts are nobody's copies, and stay. A repeated row stays once.
     """
     return drop_near_duplicates(docs)
 
@@ -84,3 +88,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(path, compression="zstd")
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Prepare a text corpus for training.")
+    parser.add_argument("--data", required=True, help="the folder that holds the input tables")
+    parser.add_argument("--output", required=True, help="where to write each stage's result")
+    options = parser.parse_args()
+    run(build_session("skyrisk corpus pipeline"), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()

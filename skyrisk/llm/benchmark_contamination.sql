@@ -9,7 +9,10 @@ WITH texts AS (
     ) AS words
     FROM benchmark
 ), windows AS (
-    SELECT item_id, least(len(words), 13) AS size, array_to_string(words[place:place + 12], ' ') AS run
+    SELECT
+        item_id,
+        least(len(words), 13) AS size,
+        array_to_string(words[place:place + 12], ' ') AS run
     FROM items, unnest(range(1, greatest(len(words) - 12, 1) + 1)) AS t(place)
     WHERE len(words) > 0
 ), runs AS (

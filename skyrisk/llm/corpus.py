@@ -48,6 +48,16 @@ def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return _filter_by_id(rows, ids, "left_anti")
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """One row of each `doc_id`, and all without one. Only the repeated rows are shuffled."""
+    counts = rows.dropna(subset="doc_id").groupBy("doc_id").count()
+    repeated = cut_lineage(counts.where(F.col("count") > 1))
+    if repeated.count() == 0:
+        return rows
+    once = only_ids(rows, repeated).dropDuplicates(["doc_id"])
+    return without_ids(rows, repeated).union(once)
+
+
 def _filter_by_id(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The ids are counted first: few are broadcast, so that the wide rows stay where they are."""
     listed = cut_lineage(ids.select(F.col("doc_id").alias("listed_id")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyrisk.llm.corpus import Store
+from skyrisk.operators import joinable_summary
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
@@ -29,14 +30,18 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where((F.col("end") == 0) & (F.col("edges") > 1)).count() == 0
 
 
+def _least_parents(edges: DataFrame) -> DataFrame:
+    return joinable_summary(edges, ["child"], F.min("parent").alias("least"))
+
+
 def _keep_least_parent(edges: DataFrame) -> DataFrame:
     """Hang each child, and its other parents, from its least parent."""
-    least = edges.groupBy("child").agg(F.min("parent").alias("least"))
+    least = _least_parents(edges)
     child = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
     return edges.join(least, "child").select(child.alias("child"), F.col("least").alias("parent"))
 
 
 def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
-    above = edges.groupBy("child").agg(F.min("parent")).toDF("parent", "grandparent")
+    above = _least_parents(edges).toDF("parent", "grandparent")
     parent = F.coalesce("grandparent", "parent").alias("parent")
     return edges.join(above, "parent", "left").select("child", parent)

@@ -19,20 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyrisk.llm.batches import (
-    Columns,
-    bytes_as_rows,
-    map_pieces,
-    pieces,
-    rows_as_bytes,
-    sum_over_texts,
-)
-from skyrisk.llm.corpus import Store, only_ids, texts_of, without_ids, workspace
+from skyrisk.llm.batches import Columns, map_pieces, pieces, sum_over_texts
+from skyrisk.llm.corpus import Store, only_ids, texts_of, without_ids, without_repeats, workspace
 from skyrisk.llm.jaccard import shingles
 from skyrisk.llm.jaccard.components import connected_components
 from skyrisk.llm.jaccard.rtree import CountTree
 from skyrisk.llm.jaccard.shingles import Similarity
 from skyrisk.llm.jaccard.tiles import spanning_links
+from skyrisk.operators import joinable_summary
 from skyrisk.session import cut_lineage
 
 TILE_ROWS = 1024
@@ -53,9 +47,9 @@ def similarity_components(
     texts = texts_of(documents)
     with workspace(documents.sparkSession, "jaccard") as store:
         points = store(_points(texts, similarity))
-        firsts = points.groupBy("digest").agg(F.min("doc_id").alias("original"))
+        firsts = joinable_summary(points, ["digest"], F.min("doc_id").alias("original"))
         originals = store(
-            points.join(firsts.where(F.col("digest").isNotNull()), "digest", "left")
+            points.join(firsts, "digest", "left")
             .groupBy("doc_id")
             .agg(F.max("size").alias("n_shingles"), F.min("original").alias("original"))
         )
@@ -66,7 +60,7 @@ def similarity_components(
         component = F.coalesce("component_id", "original", "doc_id").alias("component_id")
         placed = originals.join(verified.toDF("original", "component_id"), "original", "left")
         placed = placed.select("doc_id", "n_shingles", component)
-        sizes = placed.groupBy("component_id").agg(F.count("*").alias("component_size"))
+        sizes = joinable_summary(placed, ["component_id"], F.count("*").alias("component_size"))
         sized = placed.join(sizes, "component_id").select(*placed.columns, "component_size")
         return cut_lineage(sized)
 
@@ -74,11 +68,11 @@ def similarity_components(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the least id of each component, unchanged.
 
-    Empty texts and rows without an id all stay. Rows that share the id of a kept document are that
-    one document, and stay as they are.
+    Empty texts and rows without an id all stay. A repeated row stays once.
     """
     components = similarity_components(documents, similarity)
-    return without_ids(documents, components.where(F.col("doc_id") != F.col("component_id")))
+    duplicates = components.where(F.col("doc_id") != F.col("component_id"))
+    return without_ids(without_repeats(documents), duplicates)
 
 
 def _points(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -92,7 +86,7 @@ def _points(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def describe(piece: pa.RecordBatch) -> Columns:
         sets = shingles.shingle_sets(piece["text"], width)
-        counts = np.minimum([shingles.count_vector(codes) for codes in sets], 255)
+        counts = [shingles.count_vector(codes, similarity.groups(len(codes))) for codes in sets]
         routes = [
             shingles.rarest(codes, similarity.prefix_length(len(codes)), levels).view(np.int64)
             for codes in sets
@@ -101,7 +95,7 @@ def _points(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "doc_id": piece["doc_id"],
             "size": [len(codes) for codes in sets],
             "digest": [_digest(codes) for codes in sets],
-            "counts": rows_as_bytes(counts.astype(np.uint8)),
+            "counts": [np.minimum(vector, 255).astype(np.uint8).tobytes() for vector in counts],
             "routes": routes,
         }
 
@@ -113,19 +107,33 @@ def _digest(codes: np.ndarray) -> bytes | None:
     return blake2b(codes, digest_size=16).digest() if len(codes) else None
 
 
+def _meetings(points: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Each `doc_id` on each route, or `group`, on which it could first meet a partner.
+
+    Sets that first meet on a route share no earlier shingle, which limits the size of a partner.
+    Pages that have a long template in common, yet too much of their own to link, drop out here.
+    """
+    routed = points.select("doc_id", "size", F.posexplode("routes").alias("place", "group"))
+    visits = joinable_summary(routed, ["group"], F.count("*").alias("visits"))
+    met = store(routed.join(visits.where(F.col("visits") > 1), "group", "left_semi"))
+
+    size, (above, below) = F.col("size"), similarity.threshold.as_integer_ratio()
+    room = F.floor((size - F.col("place")) * (above + below) / above) - size
+    limits = joinable_summary(met, ["group"], F.min(size).alias("least"), F.max(room).alias("room"))
+    fits = (F.col("least") <= room) & (size <= F.col("room"))
+    return store(met.join(limits, "group").where(fits).select("group", "doc_id"))
+
+
 def _neighbourhoods(
     points: DataFrame, similarity: Similarity, tile_rows: int, store: Store
 ) -> DataFrame:
     """The components of the pairs that share a route and survive the overlap bound."""
-    routed = points.select(F.explode("routes").alias("group"), "doc_id")
-    shared = routed.groupBy("group").count().where(F.col("count") > 1)
-    met = store(routed.join(shared, "group", "left_semi"))
+    met = _meetings(points, similarity, store)
     # Near copies meet on many routes. One route for each set of members is enough.
-    rosters = met.groupBy("group").agg(
-        F.sum(F.xxhash64("doc_id").cast("decimal(28)")).alias("roster")
-    )
-    needed = rosters.groupBy("roster").agg(F.min("group").alias("group"))
-    members = store(met.join(needed, "group", "left_semi").distinct())
+    roster = F.sum(F.xxhash64("doc_id").cast("decimal(28)")).alias("roster")
+    rosters = met.groupBy("group").agg(roster, F.count("*").alias("visits"))
+    needed = rosters.where(F.col("visits") > 1).groupBy("roster").agg(F.min("group").alias("group"))
+    members = store(met.join(needed, "group", "left_semi"))
 
     vectors = points.select("doc_id", "size", "counts")
     weighted = members.withColumn("weight", F.lit(1 / tile_rows))
@@ -136,11 +144,21 @@ def _neighbourhoods(
 def _connect_candidates(
     similarity: Similarity, rows: pa.RecordBatch, tiles: np.ndarray, labels: np.ndarray
 ) -> None:
+    """The tree holds all vectors at one width; a long set's own groups then sharpen the bound."""
     sizes = rows["size"].to_numpy()
-    counts = bytes_as_rows(rows["counts"], np.uint8, shingles.GROUPS)
+    vectors = [np.frombuffer(counts, np.uint8) for counts in rows["counts"].to_pylist()]
+    counts = np.array([shingles.fold(vector, shingles.GROUPS) for vector in vectors], int)
     # What did not fit into the stored counts is one more coordinate, which keeps the bound valid.
-    overflow = sizes - counts.sum(axis=1, dtype=np.int64)
-    CountTree(tiles, sizes, np.column_stack([counts, overflow])).connect(similarity, labels)
+    overflow = sizes - counts.sum(axis=1)
+
+    def may_link(first: int, second: int) -> bool:
+        groups = min(len(vectors[first]), len(vectors[second]))
+        minima = np.minimum(*(shingles.fold(vectors[row], groups) for row in (first, second)))
+        overlap = int(minima.sum()) + min(overflow[first], overflow[second])
+        return similarity.reached(overlap, sizes[first] + sizes[second])
+
+    tree = CountTree(tiles, sizes, np.column_stack([counts, overflow]))
+    tree.connect(similarity, labels, may_link)
 
 
 def _verify(
@@ -162,8 +180,9 @@ def _verify(
 def _connect_verified(
     similarity: Similarity, rows: pa.RecordBatch, tiles: np.ndarray, labels: np.ndarray
 ) -> None:
-    width = similarity.shingle_words
-    sets = [codes for part in pieces([rows]) for codes in shingles.shingle_sets(part["text"], width)]
+    sets = []
+    for piece in pieces([rows]):
+        sets += shingles.shingle_sets(piece["text"], similarity.shingle_words)
     sizes = np.array([len(codes) for codes in sets])
 
     def is_link(first: int, second: int) -> bool:

@@ -37,6 +37,16 @@ class Similarity:
         """In any fixed order of shingles, linked sets share one among their first so many."""
         return size - math.ceil(self.threshold * size) + 1
 
+    def groups(self, size: int) -> int:
+        """`GROUPS`, doubled until the overlap bound tells a set of `size` from unrelated ones.
+
+        With n shingles to a group, the counts of unrelated sets differ by a share of about
+        1.13 / sqrt(n). That has to stay well above the share by which linked sets may differ.
+        """
+        allowed = 2 * (1 - float(self.threshold)) / (1 + float(self.threshold))
+        needed = size * min(max((allowed / 0.8) ** 2, 1 / 32), 1)
+        return GROUPS << math.ceil(math.log2(max(needed / GROUPS, 1)))
+
 
 def shingle_codes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit code for every shingle of the texts, repeats included, and how many each text has.
@@ -71,9 +81,14 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return np.split(codes[kept], np.searchsorted(kept, ends))[:-1]
 
 
-def count_vector(shingles: np.ndarray) -> np.ndarray:
+def count_vector(shingles: np.ndarray, groups: int = GROUPS) -> np.ndarray:
     """How many shingles hash into each group. No two sets share more than the lesser count."""
-    return np.bincount((shingles & (GROUPS - 1)).astype(np.intp), minlength=GROUPS)
+    return np.bincount((shingles & (groups - 1)).astype(np.intp), minlength=groups)
+
+
+def fold(counts: np.ndarray, groups: int) -> np.ndarray:
+    """The count vector of the same set for fewer groups."""
+    return counts if len(counts) == groups else counts.reshape(-1, groups).sum(axis=0, dtype=int)
 
 
 def counter_of(shingles: np.ndarray) -> np.ndarray:

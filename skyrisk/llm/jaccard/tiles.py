@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skyrisk.llm.batches import pieces
 from skyrisk.llm.corpus import Store
+from skyrisk.operators import joinable_summary
 
 HUBS = 8
 
@@ -46,8 +47,8 @@ def spanning_links(
 
 
 def _deal_with_hubs(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("group").agg(
-        F.count("*").alias("n_members"), F.ceil(F.sum("weight")).alias("chunks")
+    sizes = joinable_summary(
+        members, ["group"], F.count("*").alias("n_members"), F.ceil(F.sum("weight")).alias("chunks")
     )
     is_hub = F.pmod(F.xxhash64("doc_id"), "n_members") < HUBS
     chunks = F.when(is_hub, _numbers_below(F.col("chunks")))
@@ -62,14 +63,16 @@ def _deal_with_hubs(members: DataFrame) -> DataFrame:
 def _deal_unsettled(labelled: DataFrame, store: Store) -> DataFrame:
     """Chunks of unsettled members come first; a tile pairs one of them with any later chunk."""
     roots = labelled.groupBy("group", "root").count()
-    mains = roots.groupBy("group").agg(F.max(F.struct("count", "root")).root.alias("main"))
-    members = store(
-        labelled.join(mains, "group")
+    mains = joinable_summary(roots, ["group"], F.max(F.struct("count", "root")).root.alias("main"))
+    members = (
+        store(labelled.join(mains, "group"))
         .groupBy("group", "doc_id", "weight")
         .agg(F.bool_or(F.col("root") == F.col("main")).alias("settled"))
     )
     settled = F.col("settled")
-    sizes = members.groupBy("group").agg(
+    sizes = joinable_summary(
+        members,
+        ["group"],
         F.ceil(F.sum(F.when(~settled, F.col("weight")))).alias("open_chunks"),
         F.ceil(F.sum(F.when(settled, F.col("weight")))).alias("settled_chunks"),
     )

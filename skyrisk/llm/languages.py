@@ -44,6 +44,7 @@ _FEATURE_BITS = 12
 _FEATURES = 1 << _FEATURE_BITS
 _LETTER = r"\p{L}"
 _NOT_LETTERS = BLANKS_AND_SIGNS + b"0123456789"
+_ZERO_UNLESS_LETTER = bytes.maketrans(_NOT_LETTERS, bytes(len(_NOT_LETTERS)))
 # The odd number nearest 2**32 divided by the golden ratio, for multiplicative hashing.
 _SPREAD = np.uint32(0x9E3779B9)
 
@@ -76,7 +77,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     Digits and ASCII signs count as blanks, and A to Z as lower case.
     """
     words = Words.of(texts, _NOT_LETTERS)
-    blanked = words.data.tobytes().translate(bytes.maketrans(_NOT_LETTERS, bytes(len(_NOT_LETTERS))))
+    blanked = words.data.tobytes().translate(_ZERO_UNLESS_LETTER)
     letters, size = np.frombuffer(blanked, np.uint8), words.text_starts[-1]
     first_cells = np.arange(len(texts)) * _FEATURES
     byte_cells = np.repeat(first_cells, np.diff(words.text_starts))

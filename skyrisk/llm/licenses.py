@@ -138,7 +138,8 @@ def _blocks(
             held = F.array_intersect(F.lit(vocabulary), F.slice(words, start + 1, 2 * stride))
             return F.struct(start.cast("long").alias("block_start"), held.alias("block_words"))
 
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - stride - 1, F.lit(0)), F.lit(stride))
+        latest_start = F.greatest(F.size(words) - stride - 1, F.lit(0))
+        starts = F.sequence(F.lit(0), latest_start, F.lit(stride))
         promising = F.arrays_overlap(words, F.lit(sorted(prefix_words)))
         return F.when(promising, F.transform(starts, block))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyrisk.llm.batches import Columns, map_pieces
-from skyrisk.llm.corpus import texts_of
+from skyrisk.llm.corpus import texts_of, without_repeats
 from skyrisk.llm.words import Words, ranges
 from skyrisk.session import cut_lineage
 
@@ -166,6 +166,6 @@ def _deal_batches(sequences: DataFrame, packing: Packing) -> DataFrame:
 def pack_documents(documents: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """The rows of `plan_batches`, each with the `text` of its sequence."""
     plan = plan_batches(documents, packing)
-    texts = texts_of(documents).dropDuplicates(["doc_id"])
+    texts = without_repeats(texts_of(documents))
     text = F.substr("text", F.col("start") + 1, F.col("end") - F.col("start"))
     return plan.join(texts, "doc_id").withColumn("text", text)

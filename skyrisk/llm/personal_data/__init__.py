@@ -1,4 +1,4 @@
-"""Finding and removing personal data by bootstrapped contextual extraction, without Python in tasks.
+"""Finding and removing personal data by bootstrapped patterns, without Python in tasks.
 
 `mentions` finds seed entities by rule, and anything else that looks like an identifier.
 `bootstrap` learns from the seeds which contexts announce personal data. `spans` has the operators.

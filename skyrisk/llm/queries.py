@@ -18,7 +18,7 @@ SHARDS = 64
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of close copies: 85% of their four-word shingles, or more, in common."""
+    """Each document's group of close copies, which share 85% or more of their four-word runs."""
     return similarity_components(_documents(spark, data_dir), CLOSE_COPIES)
 
 

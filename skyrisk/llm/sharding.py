@@ -28,7 +28,7 @@ def numbered_shards(count: int) -> list[str]:
 
 def fill_table(shards: Sequence[str], size: int = TABLE_SIZE) -> list[str]:
     """The shard that owns each slot. The order of `shards` does not matter."""
-    if not 2 <= size <= MAX_TABLE_SIZE or any(size % d == 0 for d in range(2, math.isqrt(size) + 1)):
+    if size > MAX_TABLE_SIZE or not _is_prime(size):
         raise ValueError(f"the table size must be a prime up to {MAX_TABLE_SIZE}, not {size}")
     if not 0 < len(shards) <= size or len(set(shards)) < len(shards):
         raise ValueError(f"there must be 1 to {size} shards, each with a name of its own")
@@ -39,6 +39,10 @@ def fill_table(shards: Sequence[str], size: int = TABLE_SIZE) -> list[str]:
     return [owners[slot] for slot in range(size)]
 
 
+def _is_prime(number: int) -> bool:
+    return number > 1 and all(number % divisor for divisor in range(2, math.isqrt(number) + 1))
+
+
 def _preferred_slots(name: str, size: int) -> Iterator[int]:
     """A permutation of all slots: any step reaches them all, as their number is prime."""
     digest = int.from_bytes(blake2b(name.encode(), digest_size=16).digest(), "big")

@@ -33,7 +33,8 @@ def by_definition(doc_id: int, text: str | None, counts: Counter, model: Backoff
     total = math.fsum(math.log10(score(ngram)) for ngram in ngrams)
     backed_off = sum(len(ngram) > 1 and not counts[ngram] for ngram in ngrams)
     unseen = sum(not counts[ngram[-1:]] for ngram in ngrams)
-    return doc_id, len(words), backed_off, unseen, total, 10 ** (-total / len(words)) if words else None
+    perplexity = 10 ** (-total / len(words)) if words else None
+    return doc_id, len(words), backed_off, unseen, total, perplexity
 
 
 def mixed_texts(seed: int) -> list[str | None]:

@@ -55,11 +55,15 @@ def test_suffixes_are_sorted_up_to_the_next_break(seed):
     assert sorted(order) == [place for place, token in enumerate(tokens) if token != BREAK]
 
 
-@pytest.mark.parametrize("overlap, shard_bytes", [(Overlap(), 1 << 20), (Overlap(5, block_bytes=300), 900)])
+@pytest.mark.parametrize(
+    "overlap, shard_bytes", [(Overlap(), 1 << 20), (Overlap(5, block_bytes=300), 900)]
+)
 def test_hits_are_those_of_sliding_windows_in_any_shards(spark, monkeypatch, overlap, shard_bytes):
     monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
     random = Random(5)
-    items = [(number, prose(random, random.choice([3, 12, 13, 30]), "a B é")) for number in range(9)]
+    items = [
+        (number, prose(random, random.choice([3, 12, 13, 30]), "a B é")) for number in range(9)
+    ]
     items += [(9, "a " * 40), (10, "X"), (11, None), (12, "?!"), (None, "a"), items[0], (1, "霧")]
     texts = [*ODD_TEXTS, "a " * 5000, "a " * 6, "a " * 7]
     for _ in range(60):
@@ -78,7 +82,8 @@ def test_hits_are_those_of_sliding_windows_in_any_shards(spark, monkeypatch, ove
 
 def test_a_twentieth_of_the_words_contaminates_and_less_does_not(spark):
     texts = [QUESTION + " z" * 247, QUESTION + " z" * 248, QUESTION[3:], None, ""]
-    rows, benchmark = untidy(documents(spark, texts)), table(spark, "benchmark", item_rows((1, QUESTION)))
+    rows = untidy(documents(spark, texts))
+    benchmark = table(spark, "benchmark", item_rows((1, QUESTION)))
     kept = drop_contaminated(rows, benchmark)
     assert kept.columns == rows.columns
     assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in (None, 1, 2, 3, 3, 4)])

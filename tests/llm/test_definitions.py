@@ -18,5 +18,6 @@ def test_query_matches_its_definition(spark, sample_data, query):
             connection.read_parquet(table_path(sample_data, name)).create_view(name)
         expected = connection.sql(sql_definition(query.__name__)).to_arrow_table()
     result = query(spark, sample_data).toArrow()
-    assert (result.column_names, result.schema.types) == (expected.column_names, expected.schema.types)
+    assert result.column_names == expected.column_names
+    assert result.schema.types == expected.schema.types
     assert_rows(result, rows_of(expected))

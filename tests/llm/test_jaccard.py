@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from skyrisk.llm.corpus import workspace
+from skyrisk.llm.jaccard import join
 from skyrisk.llm.jaccard.components import connected_components
 from skyrisk.llm.jaccard.join import drop_near_duplicates, similarity_components
 from skyrisk.llm.jaccard.rtree import CountTree
@@ -84,7 +85,22 @@ def test_the_least_id_of_each_group_stays_and_a_tie_with_the_threshold_links(spa
     rows = untidy(documents(spark, [*texts, "ALONE"]))
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
-    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in (None, 0, 0, 1, 3, 3, 4, 5, 6, 6)])
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in (None, 0, 1, 3, 4, 5, 6)])
+
+
+def test_pages_that_share_a_template_but_cannot_link_are_never_compared(spark, monkeypatch):
+    compared, spanning_links = [], join.spanning_links
+
+    def count_members(members, *rest):
+        compared.append(members.count())
+        return spanning_links(members, *rest)
+
+    monkeypatch.setattr(join, "spanning_links", count_members)
+    template = " ".join(f"w{number}" for number in range(100))
+    pages = [" ".join([template, *(f"p{page}-{n}" for n in range(12))]) for page in range(300)]
+    found = similarity_components(documents(spark, pages), CLOSE)
+    assert_rows(found, [(page, 109, page, 1) for page in range(300)])
+    assert compared == [0, 0]
 
 
 def test_no_documents_have_no_components(spark):
@@ -94,7 +110,11 @@ def test_no_documents_have_no_components(spark):
 def test_the_tree_loses_no_link_and_verifies_few_pairs():
     random = Random(3)
     bases = [random.sample(range(10**6), random.randint(1, 300)) for _ in range(150)]
-    sets = [set(random.sample(base, round(len(base) * share))) for base in bases for share in (1, 0.9, 0.8)]
+    sets = [
+        set(random.sample(base, round(len(base) * share)))
+        for base in bases
+        for share in (1, 0.9, 0.8)
+    ]
     tiles = np.array([random.randrange(2) for _ in sets])
     verified = []
 
@@ -106,7 +126,9 @@ def test_the_tree_loses_no_link_and_verifies_few_pairs():
     labels = np.arange(len(sets))
     CountTree(tiles, counts.sum(axis=1), counts).connect(CLOSE, labels, verify)
 
-    links = [(a, b) for a, b in all_links(dict(enumerate(sets)), CLOSE.threshold) if tiles[a] == tiles[b]]
+    links = [
+        (a, b) for a, b in all_links(dict(enumerate(sets)), CLOSE.threshold) if tiles[a] == tiles[b]
+    ]
     assert labels.tolist() == list(least_reachable(range(len(sets)), links).values())
     assert 50 < len(verified) < len(sets)
 

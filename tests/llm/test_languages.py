@@ -40,7 +40,8 @@ def labelled_rows(per_language: int, seed: int) -> list[dict]:
 
 def test_held_out_sample_documents_are_identified(spark, sample_data):
     truth = read_corpus_table(spark, sample_data, "documents").select("doc_id", "lang")
-    rows = language_predictions(spark, sample_data).where("held_out").join(truth, "doc_id").toPandas()
+    held_out = language_predictions(spark, sample_data).where("held_out")
+    rows = held_out.join(truth, "doc_id").toPandas()
     assert (rows.lang_pred == rows.lang).groupby(rows.lang).mean().min() >= 0.95
     assert rows.score.between(0, 1).all()
 
@@ -56,19 +57,24 @@ def test_close_relatives_are_separated_within_their_family(spark):
 
     texts = [None, "", "12 + 3 = 15 😀", "霧", prose(Random(3), 200_000, SYLLABLES["no"])]
     found = identify_languages(untidy(documents(spark, texts)), model)
-    expected = [(0, "und", False), (1, "und", False), (2, "und", False), (3, "xx", True), (4, "no", True)]
+    expected = [
+        (0, "und", False), (1, "und", False), (2, "und", False), (3, "xx", True), (4, "no", True)
+    ]
     assert_rows(found.select("doc_id", "lang_pred", found.score > 0), expected + expected[::3])
 
 
 def test_a_rare_language_keeps_its_place_in_a_small_sample(spark):
     rows = [row for row in labelled_rows(300, 4) if row["lang"] == "it" or row["doc_id"] < 5]
     model = fit_language_model(table(spark, "documents", rows), max_examples=20)
-    assert sorted(name for family in model.languages.values() for name in family.classes) == sorted(SYLLABLES)
+    learned = {name for family in model.languages.values() for name in family.classes}
+    assert learned == set(SYLLABLES)
 
 
 def test_held_out_labels_move_no_prediction(spark, tmp_path_factory):
     rows = labelled_rows(12, 5)
-    found = rows_of(language_predictions(spark, data_folder(tmp_path_factory.mktemp("a"), documents=rows)))
+    found = rows_of(
+        language_predictions(spark, data_folder(tmp_path_factory.mktemp("a"), documents=rows))
+    )
     held_out = {doc_id for doc_id, is_held_out, *_ in found if is_held_out}
     spoiled = [row | {"lang": "zz"} if row["doc_id"] in held_out else row for row in rows[::-1]]
     misleading = data_folder(tmp_path_factory.mktemp("b"), documents=spoiled)

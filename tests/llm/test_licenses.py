@@ -26,7 +26,7 @@ def compare_all(texts: list[str | None], catalogue: Catalogue) -> list[tuple]:
         for start in range(0, max(len(words) - stride, 1), stride):
             for number, (label, text) in enumerate(catalogue.templates):
                 wanted = set(plain_words(text))
-                held = Fraction(len(wanted.intersection(words[start : start + 2 * stride])), len(wanted))
+                held = Fraction(len(wanted & set(words[start : start + 2 * stride])), len(wanted))
                 if held >= catalogue.containment:
                     matches.append((doc_id, start, number, label, float(held)))
     return matches
@@ -35,7 +35,9 @@ def compare_all(texts: list[str | None], catalogue: Catalogue) -> list[tuple]:
 @pytest.mark.parametrize("containment", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
 def test_the_filters_lose_no_match(spark, containment):
     random = Random(15)
-    templates = [(f"t{number % 9}", prose(random, random.randint(1, 12), "A é")) for number in range(14)]
+    templates = [
+        (f"t{number % 9}", prose(random, random.randint(1, 12), "A é")) for number in range(14)
+    ]
     texts = [*ODD_TEXTS, *(prose(random, random.randrange(90), "a A é") for _ in range(80))]
     catalogue = Catalogue(templates=templates, containment=containment)
     expected = compare_all(texts, catalogue)
@@ -46,7 +48,9 @@ def test_the_filters_lose_no_match(spark, containment):
 def test_every_notice_is_found_wherever_it_lies_and_however_it_is_wrapped(spark):
     random = Random(16)
     wrapped = [text.upper().replace(" ", "\n * ") for _, text in TEMPLATES]
-    texts = [f"{prose(random, random.randrange(200))} {text} {prose(random, 50)}" for text in wrapped]
+    texts = [
+        f"{prose(random, random.randrange(200))} {text} {prose(random, 50)}" for text in wrapped
+    ]
     texts[0] = f"{prose(random, 100_000)} {texts[0]}"
     rows = sorted(scan_licenses(untidy(documents(spark, texts))).collect())
     assert [row.doc_id for row in rows] == list(range(len(texts)))
@@ -54,8 +58,9 @@ def test_every_notice_is_found_wherever_it_lies_and_however_it_is_wrapped(spark)
 
 
 def test_the_report_counts_names_by_word_and_adds_the_labels_of_notices(spark, tmp_path):
+    both = "apache,mit"
     cases = {
-        "The MIT-License; mit_license or Apache\nLICENSE": (8, 3, 1, 6, "apache,mit", "apache,mit", 0.5),
+        "The MIT-License; mit_license or Apache\nLICENSE": (8, 3, 1, 6, both, both, 0.5),
         "submit license, mit licenses, mit license, mİt license": (7, 0, None, None, "", "", 0.0),
         "General Public License. All rights reserved.": (6, 1, 0, 0, "gpl", "gpl,proprietary", 1.0),
         "": (0, 0, None, None, "", "", 0.0),

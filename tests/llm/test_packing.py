@@ -19,18 +19,22 @@ SMALL = Packing(max_length=40, token_budget=200, buckets=4)
 
 
 def padded_size(histogram: dict[int, int], boundaries) -> int:
-    return sum(count * min(b for b in boundaries if b >= length) for length, count in histogram.items())
+    return sum(
+        count * min(b for b in boundaries if b >= length) for length, count in histogram.items()
+    )
 
 
 @pytest.mark.parametrize("seed", range(20))
 def test_no_other_boundaries_need_less_padding(seed):
     random = Random(seed)
-    lengths, buckets = sorted(random.sample(range(1, 40), random.randint(1, 10))), random.randint(1, 5)
+    lengths = sorted(random.sample(range(1, 40), random.randint(1, 10)))
+    buckets = random.randint(1, 5)
     histogram = {length: random.choice([1, 1, 5, 10**12]) for length in lengths}
     chosen = optimal_boundaries(lengths, list(histogram.values()), buckets)
     others = combinations(lengths[:-1], min(buckets, len(lengths)) - 1)
     assert len(chosen) <= buckets
-    assert padded_size(histogram, chosen) == min(padded_size(histogram, (*o, lengths[-1])) for o in others)
+    least = min(padded_size(histogram, (*lower, lengths[-1])) for lower in others)
+    assert padded_size(histogram, chosen) == least
 
 
 def test_of_equally_good_boundaries_the_lower_are_taken():
@@ -40,7 +44,9 @@ def test_of_equally_good_boundaries_the_lower_are_taken():
 @pytest.fixture(scope="module")
 def texts():
     random = Random(11)
-    usual = [prose(random, random.choice([7, 7, random.randrange(130)]), "é a 😀") for _ in range(400)]
+    usual = [
+        prose(random, random.choice([7, 7, random.randrange(130)]), "é a 😀") for _ in range(400)
+    ]
     return [*ODD_TEXTS, *usual, " lead and trail \n" * 3000]
 
 
@@ -54,7 +60,7 @@ def test_batches_are_full_within_budget_and_hold_every_text(spark, texts):
     rows = rows.dropna()
     boundaries = sorted(set(rows.padded_length))
     assert len(boundaries) == SMALL.buckets and boundaries[-1] == SMALL.max_length
-    assert rows.padded_length.sum() == padded_size(rows.n_tokens.value_counts().to_dict(), boundaries)
+    assert rows.padded_length.sum() == padded_size(rows.n_tokens.value_counts(), boundaries)
     assert set(rows.batch_id) == set(range(rows.batch_id.nunique()))
     last_batches = set(rows.groupby("bucket").batch_id.max())
     for batch_id, batch in rows.groupby("batch_id"):
@@ -74,7 +80,9 @@ def test_tokens_can_come_from_a_vocabulary_file(spark, tmp_path):
     pairs.save(str(tmp_path / "pairs.json"))
     packing = Packing(2, 4, tokenizer=vocabulary_tokens(str(tmp_path / "pairs.json")))
     packed = pack_documents(documents(spark, ["aéaaé", ""]), packing)
-    assert_rows(packed.select("part", "n_tokens", "text"), [(0, 2, "aéa"), (1, 1, "aé"), (0, 0, "")])
+    assert_rows(
+        packed.select("part", "n_tokens", "text"), [(0, 2, "aéa"), (1, 1, "aé"), (0, 0, "")]
+    )
 
 
 def test_no_documents_make_no_batches(spark):

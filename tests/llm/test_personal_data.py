@@ -58,12 +58,14 @@ def test_rules_find_what_the_plain_expressions_find(spark, tmp_path):
     random = Random(10)
     texts = ["".join(random.choices(FRAGMENTS, k=random.randrange(14))) for _ in range(1500)]
     texts += [*ODD_TEXTS[:-1], "a@b.c_d@e.f"]
-    rows = personal_data_report(spark, data_folder(tmp_path, documents=document_rows(texts))).collect()
+    data = data_folder(tmp_path, documents=document_rows(texts))
+    rows = personal_data_report(spark, data).collect()
     assert len(rows) == len(texts)
     for row in rows:
         *figures, listed = plain_report(row.doc_id, texts[row.doc_id])
         assert list(row[:6]) == figures
-        assert ",".join(span for span in row.spans.split(",") if span in listed.split(",")) == listed
+        ruled = [span for span in row.spans.split(",") if span in listed.split(",")]
+        assert ",".join(ruled) == listed
 
 
 def test_very_long_runs_take_neither_stack_nor_quadratic_time(spark):
@@ -92,7 +94,9 @@ def test_patterns_find_unseen_identifiers_which_then_teach_further_patterns(spar
 
 def test_given_seeds_teach_a_new_kind(spark):
     keys = [f"k{number}x9f3a" for number in range(10)]
-    seeds = spark.createDataFrame([("key", key) for key in [*keys[1:], None]], "kind string, value string")
+    seeds = spark.createDataFrame(
+        [("key", key) for key in [*keys[1:], None]], "kind string, value string"
+    )
     rows = documents(spark, [f'token = "{key}"' for key in keys])
     redacted = redact(rows, find_personal_data(rows, seeds))
     assert_rows(redacted.select("text").distinct(), [('token = "<KEY>"',)])
@@ -113,7 +117,9 @@ def test_redaction_merges_overlaps_and_keeps_everything_else(spark, monkeypatch)
         monkeypatch.setattr(spans_module, "BROADCAST_SPANS", limit)
         redacted = redact(rows, spans)
         assert redacted.columns == rows.columns
-        assert_rows(redacted.select("doc_id", "text"), [*once, *once[::3], (None, list(changes)[0])])
+        assert_rows(
+            redacted.select("doc_id", "text"), [*once, *once[::3], (None, list(changes)[0])]
+        )
 
 
 def test_no_documents_have_no_spans(spark, tmp_path):

@@ -36,7 +36,9 @@ def stages(spark, tmp_path_factory):
     pq.write_table(given, folder / "documents.parquet")
 
     corpus_pipeline.run(spark, data, str(folder / "out"))
-    written = {path.name.partition("_")[2]: pq.read_table(path) for path in (folder / "out").iterdir()}
+    written = {
+        path.name.partition("_")[2]: pq.read_table(path) for path in (folder / "out").iterdir()
+    }
     return {"given": given, **written}
 
 

@@ -39,7 +39,9 @@ def test_held_out_sample_documents_are_classified_well(spark, sample_data):
 
 def test_held_out_labels_and_other_columns_move_no_score(spark, tmp_path_factory):
     texts, labels = good_and_bad(60)
-    honest = data_folder(tmp_path_factory.mktemp("a"), documents=document_rows(texts), labels=labels)
+    honest = data_folder(
+        tmp_path_factory.mktemp("a"), documents=document_rows(texts), labels=labels
+    )
     scores = rows_of(quality_scores(spark, honest))
     held_out = {doc_id for doc_id, is_held_out, *_ in scores if is_held_out}
     assert 0 < len(held_out) < len(texts)
@@ -54,7 +56,9 @@ def test_odd_rows_and_labels_are_scored_and_filtered_by_their_text(spark):
     texts, labels = good_and_bad(90)
     odd_labels = [{"doc_id": None, "quality": 1}, {"doc_id": 1}, {"doc_id": 999, "quality": 0}]
     rows = untidy(documents(spark, [*texts, *ODD_TEXTS, prose(Random(7), 300_000)]))
-    model = fit_quality_model(rows, table(spark, "labels", labels * 2 + odd_labels), max_examples=50)
+    model = fit_quality_model(
+        rows, table(spark, "labels", labels * 2 + odd_labels), max_examples=50
+    )
 
     scores = dict(score_quality(rows, model).select("doc_id", "score").collect())
     assert len(scores) == 100 and all(0 <= score <= 1 for score in scores.values())

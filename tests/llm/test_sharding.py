@@ -24,7 +24,9 @@ def test_shares_differ_by_one_slot_at_most_in_any_order_of_names(count, size):
     assert set(owners) == set(shards) and owners == fill_table(shards[::-1], size)
 
 
-@pytest.mark.parametrize("shards, size", [(["a"], 100), (["a"], 1), ([], 7), (["a", "a"], 7), ("abc", 2)])
+@pytest.mark.parametrize(
+    "shards, size", [(["a"], 100), (["a"], 1), ([], 7), (["a", "a"], 7), ("abc", 2)]
+)
 def test_impossible_tables_are_refused(shards, size):
     with pytest.raises(ValueError):
         fill_table(shards, size)
@@ -49,5 +51,6 @@ def test_written_shards_hold_exactly_the_rows_given(spark, tmp_path, texts):
     rows = untidy(documents(spark, texts))
     stored = write_shards(rows, str(tmp_path / "shards"), ["007", "b"], 13)
     assert_rows(stored.drop("slot", "shard"), rows_of(rows.drop("slot", "shard")))
-    assert stored.select("doc_id", "shard").distinct().count() == rows.select("doc_id").distinct().count()
+    placements = stored.select("doc_id", "shard").distinct()
+    assert placements.count() == rows.select("doc_id").distinct().count()
     assert {row.shard for row in stored.collect()} == ({"007", "b"} if texts else set())

@@ -20,12 +20,16 @@ repeatable = settings(deadline=None, derandomize=True, database=None)
 some_texts = st.lists(st.text("aAb9é😀\x00.-_ \n\x0b ", max_size=40), max_size=6)
 
 
-@pytest.mark.parametrize("separators, split", [(BLANKS, blank_words), (BLANKS_AND_SIGNS, plain_words)])
+@pytest.mark.parametrize(
+    "separators, split", [(BLANKS, blank_words), (BLANKS_AND_SIGNS, plain_words)]
+)
 @repeatable
 @given(some_texts)
 def test_words_are_those_of_the_regular_expression(separators, split, texts):
     words = Words.of(pa.array(["skipped", *texts]).slice(1), separators)
-    spelled = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
+    spelled = [
+        words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)
+    ]
     assert spelled == [word for text in texts for word in split(text)]
     assert words.counts().tolist() == [len(split(text)) for text in texts]
     assert len(set(zip(spelled, words.hashes()))) == len(set(spelled)) == len(set(words.hashes()))
@@ -69,5 +73,7 @@ def test_a_workspace_leaves_nothing_behind_even_after_a_failure(spark):
 
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # The broken text is made up for the test.
-    broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff").cast("string").alias("text"))
+    broken = spark.range(1).select(
+        F.col("id").alias("doc_id"), F.lit(b"a\xff").cast("string").alias("text")
+    )
     assert_rows(corpus.texts_of(broken), [(0, "a�")])
