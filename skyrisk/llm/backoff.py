@@ -16,27 +16,35 @@ What travels between a block and a partition is packed by column, at a few bytes
 numbers of blocks and partitions grow with the corpus, and no count is pruned or broadcast. Within
 a partition of some million n-grams, 40 bits of a hash stand for an n-gram, so about two in a
 million share their count with another.
+
+No task writes to more than `fan_out` others or hears from more than twice as many. A table with
+more partitions is reached through relays, each of which sums one range of keys for some blocks.
+So the packed rows stay long, and no task gets a row from every block. Relays change no count.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyrisk.llm.batches import pack, unpack
 from skyrisk.llm.corpus import texts_of
 from skyrisk.llm.words import Words, extend_hashes
 
-_KEY_BITS = 40
+_KEYS_PER_PARTITION = 1 << 40
+_MAX_KEYS = (1 << 63) - 1
 _BLOCKS_PER_PARTITION = 2
 _ROW_OVERHEAD_BYTES = 16
 
-# Counts of the n-grams of one order. Without a block, they train the model and get no answer.
+# A cell: one block's or relay's counts of the n-grams of one order and one range of keys.
 _COUNTS = pa.schema(
     {
         "block": pa.int64(),
@@ -46,30 +54,55 @@ _COUNTS = pa.schema(
         "counts": pa.binary(),
     }
 )
+_TOTALS = "block long, order int, partition long, totals binary"
 
 
 @dataclass(frozen=True)
 class Backoff:
-    """The model's longest n-gram and its discount, and how much text a task holds at once."""
+    """The model's longest n-gram and its discount, and how much a task handles at once.
+
+    By default the first relays are needed from 48 GiB of text, and a second round from 192 TiB.
+    """
 
     order: int = 3
     discount: float = 0.4
     block_bytes: int = 6 << 20
+    fan_out: int = 4096
 
     def __post_init__(self) -> None:
-        if self.order < 1 or not 0 < self.discount <= 1 or self.block_bytes < 1:
-            raise ValueError("need order >= 1, 0 < discount <= 1 and block_bytes >= 1")
+        if self.order < 1 or not 0 < self.discount <= 1:
+            raise ValueError("need order >= 1 and 0 < discount <= 1")
+        if self.block_bytes < 1 or self.fan_out < 2:
+            raise ValueError("need block_bytes >= 1 and fan_out >= 2")
+
+
+class _Layout(NamedTuple):
+    """Keys reach their partition in `hops` shuffles, each of which cuts a range into `fan`."""
+
+    fan: int
+    hops: int
+
+    @classmethod
+    def of(cls, blocks: int, fan_out: int) -> "_Layout":
+        partitions = math.ceil(blocks / _BLOCKS_PER_PARTITION)
+        hops = next(hops for hops in count(1) if fan_out**hops >= partitions)
+        return cls(next(fan for fan in count(1) if fan**hops >= partitions), hops)
+
+    def width(self, hop: int) -> int:
+        """The number of keys in a range after so many hops; after none, that of all keys."""
+        narrowest = min(_KEYS_PER_PARTITION, _MAX_KEYS // self.fan**self.hops)
+        return narrowest * self.fan ** (self.hops - hop)
 
 
 class _Block:
     """The distinct documents of one block, exploded into n-grams."""
 
-    def __init__(self, rows: pa.Table, partitions: int) -> None:
+    def __init__(self, rows: pa.Table, layout: _Layout) -> None:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.doc_ids, firsts = np.unique(rows["doc_id"].to_numpy(), return_index=True)
         words = Words.of(rows["text"].take(firsts).combine_chunks())
         self.n_words, self.owners, self.places = words.counts(), words.owners(), words.places()
-        self._hashes, self._key_space = words.hashes(), np.uint64(partitions << _KEY_BITS)
+        self._hashes, self._layout = words.hashes(), layout
 
     def ngrams(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each order, the words at which an n-gram ends and the keys of those n-grams.
@@ -79,32 +112,26 @@ class _Block:
         runs = np.zeros_like(self._hashes)
         for order in range(longest + 1):
             ends = np.flatnonzero(self.places >= order - 1)
-            yield order, ends, (runs[ends] % self._key_space).astype(np.int64)
+            yield order, ends, (runs[ends] % np.uint64(self._layout.width(0))).astype(np.int64)
             runs = extend_hashes(np.roll(runs, 1), self._hashes)
 
-    def counts(self, longest: int, answer_to: int | None) -> pa.Table:
-        """The block's own counts, one row per order and partition."""
+    def counts(self, longest: int, number: int, weight: int) -> pa.Table:
+        """The cells of block `number`. With a `weight` of 0 they ask for totals and add nothing."""
         cells = []
         for order, _, keys in self.ngrams(longest):
             keys, counts = np.unique(keys, return_counts=True)
-            partitions, firsts = np.unique(keys >> _KEY_BITS, return_index=True)
-            for partition, first, end in zip(partitions, firsts, [*firsts[1:], len(keys)]):
-                steps = np.diff(keys[first:end], prepend=partition << _KEY_BITS)
-                cell = (answer_to, order, partition, pack(steps), pack(counts[first:end]))
-                cells.append(dict(zip(_COUNTS.names, cell)))
-        return pa.Table.from_pylist(cells, _COUNTS)
+            cells.append(_cells(number, order, keys, weight * counts, self._layout.width(1)))
+        return pa.concat_tables(cells)
 
     def scores(self, totals: pa.Table, model: Backoff, leave_own_out: bool) -> pa.Table:
         """Score every word from the corpus totals of the block's n-grams, and sum by document."""
-        totals = totals.sort_by("partition")
         ratios, matched = np.ones(len(self.places)), np.zeros(len(self.places), np.int8)
         shorter = np.zeros(len(self.places), np.int64)
         for order, ends, keys in self.ngrams(model.order):
-            packed = totals.filter(pc.field("order") == order)["totals"].to_pylist()
             seen = np.zeros_like(shorter)
-            if packed:
+            if len(keys):
                 entries = np.unique(keys, return_inverse=True)[1]
-                seen[ends] = np.concatenate([unpack(part) for part in packed])[entries]
+                seen[ends] = _in_key_order(totals.filter(pc.field("order") == order))[entries]
                 if leave_own_out:
                     seen[ends] -= _repeats(entries * len(self.doc_ids) + self.owners[ends])
             if order > 1:
@@ -139,25 +166,72 @@ def _repeats(values: np.ndarray) -> np.ndarray:
     return counts[entries]
 
 
-def _join_totals(cells: pa.Table) -> pa.Table:
-    """Sum one partition of the count table, and give each block the totals of its n-grams."""
-    keys = [np.cumsum(unpack(steps)) for steps in cells["keys"].to_pylist()]
-    cuts = np.cumsum([len(part) for part in keys])[:-1]
-    entries = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    counts = np.concatenate([unpack(part) for part in cells["counts"].to_pylist()])
-    table = np.bincount(entries, counts).astype(np.int64)
-    totals = pa.array([pack(table[part]) for part in np.split(entries, cuts)])
-    answers = cells.select(["block", "order", "partition"]).append_column("totals", totals)
-    return answers.filter(pc.field("block").is_valid())
+def _cells(sender: int, order: int, keys: np.ndarray, counts: np.ndarray, width: int) -> pa.Table:
+    """Ascending keys and their counts, as one cell for each range of `width` keys."""
+    cells = []
+    partitions, firsts = np.unique(keys // width, return_index=True)
+    for partition, first, end in zip(partitions, firsts, [*firsts[1:], len(keys)]):
+        steps = np.diff(keys[first:end], prepend=partition * width)
+        cell = (sender, order, partition, pack(steps), pack(counts[first:end]))
+        cells.append(dict(zip(_COUNTS.names, cell)))
+    return pa.Table.from_pylist(cells, _COUNTS)
+
+
+def _in_key_order(totals: pa.Table) -> np.ndarray:
+    """The answers to the cells that `_cells` made, as one total for each of the keys."""
+    packed = totals.sort_by("partition")["totals"].to_pylist()
+    return np.concatenate([unpack(part) for part in packed])
+
+
+class _CountTable:
+    """The sum of some cells of one order and range. `keys` count from the start of the range."""
+
+    def __init__(self, cells: pa.Table) -> None:
+        keys = [np.cumsum(unpack(steps)) for steps in cells["keys"].to_pylist()]
+        self.keys, entries = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.concatenate([unpack(part) for part in cells["counts"].to_pylist()])
+        self.counts = np.bincount(entries, counts).astype(np.int64)
+        self._senders = cells.select(["block", "order", "partition"])
+        self._asked = np.split(entries, np.cumsum([len(part) for part in keys])[:-1])
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """Join the cells to `totals`, which has a number for each of the table's keys."""
+        packed = pa.array([pack(totals[entries]) for entries in self._asked])
+        return self._senders.append_column("totals", packed)
+
+
+def _join_totals(cells: DataFrame, layout: _Layout, hop: int = 1) -> DataFrame:
+    """Give each cell the corpus totals of its n-grams."""
+
+    def answer(rows: pa.Table) -> pa.Table:
+        table = _CountTable(rows)
+        return table.answers(table.counts)
+
+    def pass_on(rows: pa.Table) -> pa.Table:
+        table = _CountTable(rows)
+        relay, order, part = (rows[name][0].as_py() for name in ("relay", "order", "partition"))
+        keys = table.keys + part * layout.width(hop)
+        return _cells(relay, order, keys, table.counts, layout.width(hop + 1))
+
+    def hand_back(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        return _CountTable(rows).answers(_in_key_order(totals))
+
+    if hop == layout.hops:
+        return cells.groupBy("order", "partition").applyInArrow(answer, _TOTALS)
+    # Each run of as many senders as there are ranges shares one relay per range.
+    first_of_run = F.col("block") - F.col("block") % layout.fan**hop
+    relays = cells.withColumn("relay", first_of_run + F.col("partition")).groupBy("relay", "order")
+    totals = _join_totals(relays.applyInArrow(pass_on, cells.schema), layout, hop + 1)
+    return relays.cogroup(totals.groupBy("block", "order")).applyInArrow(hand_back, _TOTALS)
 
 
 def _in_blocks(documents: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
     """Documents grouped by a hash of their id into blocks of about `block_bytes`."""
     texts = texts_of(documents)
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 1
-    count = math.ceil(size / block_bytes)
-    blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
-    return blocked.groupBy("block"), count
+    blocks = math.ceil(size / block_bytes)
+    blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    return blocked.groupBy("block"), blocks
 
 
 def score_documents(
@@ -172,33 +246,24 @@ def score_documents(
     """
     scored, blocks = _in_blocks(documents, model.block_bytes)
     taught, more_blocks = (None, 0) if training is None else _in_blocks(training, model.block_bytes)
-    partitions = math.ceil((blocks + more_blocks) / _BLOCKS_PER_PARTITION)
+    layout = _Layout.of(blocks + more_blocks, model.fan_out)
     self_scored = training is None
 
     def ask(rows: pa.Table) -> pa.Table:
-        cells = _Block(rows, partitions).counts(model.order, rows["block"][0].as_py())
-        return cells if self_scored else _without_weight(cells)
+        return _Block(rows, layout).counts(model.order, rows["block"][0].as_py(), int(self_scored))
 
     def teach(rows: pa.Table) -> pa.Table:
-        return _Block(rows, partitions).counts(model.order, None)
+        return _Block(rows, layout).counts(model.order, blocks + rows["block"][0].as_py(), 1)
 
     def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
-        return _Block(rows, partitions).scores(totals, model, leave_own_out=self_scored)
+        return _Block(rows, layout).scores(totals, model, leave_own_out=self_scored)
 
-    address = "block long, order int, partition long"
-    cells = scored.applyInArrow(ask, f"{address}, keys binary, counts binary")
+    cells = scored.applyInArrow(ask, from_arrow_schema(_COUNTS))
     if taught is not None:
         cells = cells.union(taught.applyInArrow(teach, cells.schema))
-    partitioned = cells.groupBy("order", "partition")
-    totals = partitioned.applyInArrow(_join_totals, f"{address}, totals binary")
+    totals = _join_totals(cells, layout).where(F.col("block") < blocks)
     scores = scored.cogroup(totals.groupBy("block")).applyInArrow(
         score, "doc_id long, n_words long, n_backed_off long, n_unseen long, log10_score double"
     )
     per_word = F.try_divide("log10_score", "n_words")
     return scores.withColumn("perplexity", F.pow(10.0, -per_word))
-
-
-def _without_weight(cells: pa.Table) -> pa.Table:
-    """The same n-grams with counts of zero, which look totals up and add nothing to them."""
-    zeros = [pack(0 * unpack(counts)) for counts in cells["counts"].to_pylist()]
-    return cells.drop_columns("counts").append_column("counts", pa.array(zeros, pa.binary()))

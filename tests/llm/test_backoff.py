@@ -10,6 +10,8 @@ from skyrisk.llm.backoff import Backoff, score_documents
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, blank_words, documents, prose, untidy
 
+TWICE_RELAYED = Backoff(block_bytes=5_000, fan_out=3)
+
 
 def count_ngrams(texts: list[str | None], longest: int) -> Counter:
     return Counter(
@@ -43,7 +45,9 @@ def mixed_texts(seed: int) -> list[str | None]:
     return [*ODD_TEXTS, *usual, *usual[:3], prose(random, 20_000, "a B"), "a " * 5000]
 
 
-@pytest.mark.parametrize("model", [Backoff(), Backoff(4, 0.5, block_bytes=20_000), Backoff(1)])
+@pytest.mark.parametrize(
+    "model", [Backoff(), Backoff(4, 0.5, block_bytes=20_000), Backoff(1), TWICE_RELAYED]
+)
 def test_each_document_is_scored_by_all_the_others_in_any_blocks(spark, model):
     texts = mixed_texts(12)
     counts = count_ngrams(texts, model.order)
@@ -55,8 +59,9 @@ def test_each_document_is_scored_by_all_the_others_in_any_blocks(spark, model):
 
 
 @pytest.mark.parametrize("training", [mixed_texts(13), []], ids=["some", "none"])
-def test_a_training_corpus_alone_gives_the_counts(spark, training):
-    model, texts = Backoff(block_bytes=50_000), mixed_texts(14)
+@pytest.mark.parametrize("fan_out", [2, 4096])
+def test_a_training_corpus_alone_gives_the_counts(spark, training, fan_out):
+    model, texts = Backoff(block_bytes=50_000, fan_out=fan_out), mixed_texts(14)
     counts = count_ngrams(training, model.order)
     scores = score_documents(documents(spark, texts), untidy(documents(spark, training)), model)
     assert_rows(scores, [by_definition(n, text, counts, model) for n, text in enumerate(texts)])
