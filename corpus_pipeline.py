@@ -50,7 +50,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and bring `n_chars` up to date. Every row stays.
 
-    A row with a null text is unchanged.
+    A row with a null text is unchanged. One whose id is missing or shared is redacted as any other.
     """
     redacted = redact(docs, find_personal_data(docs))
     if "n_chars" not in docs.columns:

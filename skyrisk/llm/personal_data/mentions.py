@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyrisk.llm.corpus import evaluated_once
+from skyrisk.llm.corpus import evaluated_once, readable
 
 CANDIDATE = "candidate"
 MIN_CANDIDATE_LENGTH = 6
@@ -67,19 +67,31 @@ _CANDIDATE_RULE = Rule(
 )
 
 
-def find_mentions(texts: DataFrame) -> DataFrame:
-    """Rows of `doc_id`, `kind`, `start`, `end`, `value`, and the text `before` and `after` it.
+def text_key(documents: DataFrame) -> Column:
+    """A hash of each row's id and text. It tells texts apart whose id is shared or missing."""
+    return F.xxhash64(documents["doc_id"].cast("long"), readable(documents["text"]))
 
-    Matches are leftmost and do not overlap within a kind; one that is not valid is dropped without
-    another try. Candidates that overlap a seed are dropped too.
+
+def find_mentions(documents: DataFrame) -> DataFrame:
+    """Rows of `doc_id`, `text_key`, `kind`, `start`, `end`, `value`, `before` and `after`.
+
+    The last two are the text around the value. Matches are leftmost and do not overlap within a
+    kind; one that is not valid is dropped without another try. Candidates that overlap a seed are
+    dropped too.
     """
+    owner = ("doc_id", "text_key")
+    texts = documents.select(
+        F.col("doc_id").cast("long"),
+        text_key(documents).alias("text_key"),
+        readable("text").alias("text"),
+    )
     rules = {**SEED_RULES, CANDIDATE: _CANDIDATE_RULE}
     matches = F.flatten(F.array_compact(F.array(*(_matches(*rule) for rule in rules.items()))))
-    found = texts.where(F.col("text").rlike("[0-9@]")).select("doc_id", F.inline(matches))
+    found = texts.where(F.col("text").rlike("[0-9@]")).select(*owner, F.inline(matches))
 
-    in_kind = Window.partitionBy("doc_id", "kind").orderBy("number")
+    in_kind = Window.partitionBy(*owner, "kind").orderBy("number")
     placed = (
-        found.repartition("doc_id")
+        found.repartition(*owner)
         .distinct()
         .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(in_kind))
         .withColumn("start", F.col("end") - F.length("value"))
@@ -87,12 +99,12 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     )
 
     is_seed = F.col("kind") != CANDIDATE
-    forwards = Window.partitionBy("doc_id").orderBy("start")
-    backwards = Window.partitionBy("doc_id").orderBy(F.desc("start"))
+    forwards = Window.partitionBy(*owner).orderBy("start")
+    backwards = Window.partitionBy(*owner).orderBy(F.desc("start"))
     inside = F.max(F.when(is_seed, F.col("end"))).over(forwards) > F.col("start")
     reaching = F.min(F.when(is_seed, F.col("start"))).over(backwards) < F.col("end")
     clear = placed.withColumn("kept", is_seed | ~F.coalesce(inside | reaching, F.lit(False)))
-    return clear.where("kept").select("doc_id", "kind", "start", "end", "value", "before", "after")
+    return clear.where("kept").select(*owner, "kind", "start", "end", "value", "before", "after")
 
 
 def _matches(kind: str, rule: Rule) -> Column:

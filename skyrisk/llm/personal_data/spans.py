@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyrisk.llm.corpus import evaluated_once, readable, texts_of, workspace
+from skyrisk.llm.corpus import evaluated_once, readable, workspace
 from skyrisk.llm.personal_data.bootstrap import Bootstrap, known_values
-from skyrisk.llm.personal_data.mentions import CANDIDATE, find_mentions
+from skyrisk.llm.personal_data.mentions import CANDIDATE, find_mentions, text_key
 from skyrisk.session import cut_lineage
 
 # So many spans take about 30 MB as a hash table.
@@ -15,15 +15,16 @@ BROADCAST_SPANS = 250_000
 def find_personal_data(
     documents: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
 ) -> DataFrame:
-    """One row per span: `doc_id`, `kind`, `start`, `end`, `learned` and `confidence`.
+    """One row per span: `doc_id`, `kind`, `start`, `end`, `learned`, `confidence`, `text_key`.
 
     Places are code points from 0, with the end excluded. Rules find the kinds `email`, `ip`, `card`
     and `phone`, with confidence 1; spans of different kinds may overlap. What they find, and any
     `seeds` of `kind` and `value`, teach the patterns that add the `learned` spans, which overlap
-    no other. A null or empty text has no spans, and a repeated row has its spans once.
+    no other. A null or empty text has no spans, and a repeated row has its spans once. Rows whose
+    id is missing, or shared with another text, have spans too: `text_key` says whose they are.
     """
     with workspace(documents.sparkSession, "personal-data") as store:
-        mentions = store(find_mentions(texts_of(documents)))
+        mentions = store(find_mentions(documents))
         ruled = mentions.where(F.col("kind") != CANDIDATE)
         examples = ruled.select("kind", "value")
         if seeds is not None:
@@ -34,16 +35,17 @@ def find_personal_data(
         spans = ruled.withColumns({"learned": F.lit(False), "confidence": F.lit(1.0)}).unionByName(
             learned.withColumn("learned", F.lit(True))
         )
-        return cut_lineage(spans.select("doc_id", "kind", "start", "end", "learned", "confidence"))
+        columns = ("doc_id", "kind", "start", "end", "learned", "confidence", "text_key")
+        return cut_lineage(spans.select(*columns))
 
 
 def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Every row, with the spans of `find_personal_data` replaced by marks such as `<EMAIL>`.
 
     Overlapping spans become the one mark of the earliest. Rows without spans, among them those
-    with a null text or id, are unchanged. If the spans are few, the texts are not shuffled.
+    with a null text, are unchanged. If the spans are few, the texts are not shuffled.
     """
-    listed = spans.groupBy(F.col("doc_id").alias("listed_id")).agg(
+    listed = spans.groupBy(F.struct("doc_id", "text_key").alias("owner")).agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("spans")
     )
     if spans.count() <= BROADCAST_SPANS:
@@ -51,8 +53,11 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     characters = F.split(readable(documents["text"]), "")
     replaced = evaluated_once(characters, lambda each: _replace(each, listed["spans"]))
     text = F.when(listed["spans"].isNull(), documents["text"]).otherwise(replaced)
-    joined = documents.join(listed, documents["doc_id"] == listed["listed_id"], "left")
-    return joined.withColumn("text", text).drop(listed["listed_id"], listed["spans"])
+    owner = F.struct(
+        documents["doc_id"].cast("long").alias("doc_id"), text_key(documents).alias("text_key")
+    )
+    joined = documents.join(listed, owner == listed["owner"], "left")
+    return joined.withColumn("text", text).drop(listed["owner"], listed["spans"])
 
 
 def _replace(characters: Column, spans: Column) -> Column:

@@ -58,7 +58,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.collect_list(F.when(included, entry))).text, ",")
 
     ids = texts_of(documents).select("doc_id")
-    rows = ids.unionByName(find_personal_data(documents), allowMissingColumns=True)
+    spans = find_personal_data(documents).dropna(subset="doc_id")
+    rows = ids.unionByName(spans, allowMissingColumns=True)
     return rows.groupBy("doc_id").agg(
         *(F.count_if(ruled & (F.col("kind") == kind)).alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(ruled), 256).alias("base_sha256"),

@@ -30,7 +30,7 @@ ODD_TEXTS = [None, "", " \t\n", "x", "É é É", "\x00a\x00", "😀 霧 😀",
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "block bucket count digest end group key kind label listed_id n_words score shard size slot "
-    "spans start turn value word"
+    "owner spans start summary text_key turn value word words"
 ).split()
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

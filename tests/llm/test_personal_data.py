@@ -117,9 +117,20 @@ def test_redaction_merges_overlaps_and_keeps_everything_else(spark, monkeypatch)
         monkeypatch.setattr(spans_module, "BROADCAST_SPANS", limit)
         redacted = redact(rows, spans)
         assert redacted.columns == rows.columns
-        assert_rows(
-            redacted.select("doc_id", "text"), [*once, *once[::3], (None, list(changes)[0])]
-        )
+        assert_rows(redacted.select("doc_id", "text"), [*once, *once[::3], (None, once[0][1])])
+
+
+def test_texts_whose_id_is_shared_or_missing_lose_their_own_personal_data(spark):
+    changes = {
+        "a long way before first@example.com": "a long way before <EMAIL>",
+        "b@c.example or 192.0.2.1": "<EMAIL> or <IP>",
+        "short": "short",
+        None: None,
+    }
+    given = [(doc_id, text) for doc_id in (7, None) for text in changes]
+    rows = spark.createDataFrame(given, "doc_id int, text string")
+    redacted = redact(rows, find_personal_data(rows))
+    assert_rows(redacted, [(doc_id, changes[text]) for doc_id, text in given])
 
 
 def test_no_documents_have_no_spans(spark, tmp_path):
