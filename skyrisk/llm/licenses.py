@@ -4,25 +4,28 @@ Texts are cut into blocks that overlap by half, so a notice of up to half a bloc
 one. A block matches a template if it holds a given share of the template's distinct words. Words
 are ordered by their frequency in the whole corpus, rarest first. In that order, a match must
 share a word of both prefixes, be long enough, and have enough words left after the first shared
-one; pairs that pass these three filters are verified. No match is missed.
+one; pairs that pass these three filters are verified. No match is missed. The texts are read twice:
+once for the frequencies, and once for everything else.
 
 Words are runs of ASCII letters, digits and anything beyond ASCII, with A to Z lowered, and are
 numbered from 0.
 """
 
 import math
+import operator
 import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyrisk.llm.corpus import evaluated_once, texts_of
+from skyrisk.llm.corpus import texts_of
 from skyrisk.llm.license_notices import NAMES, TEMPLATES
 
 # The catalogue is broadcast, so its size is limited.
@@ -30,9 +33,10 @@ MAX_TEMPLATE_WORDS = 100_000
 # The score of a document that names a licence but holds no template.
 MENTION_SCORE = 0.5
 
-_SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+# The only character beyond ASCII whose lower case is all ASCII.
+_KELVIN_SIGN = "\u212a"
 
 
 def _words_in(text: str) -> list[str]:
@@ -59,6 +63,11 @@ class Catalogue:
         """Half a block: the length of the longest template."""
         return max(len(_words_in(text)) for _, text in self.templates)
 
+    @property
+    def is_ascii(self) -> bool:
+        """Whether no name or template has a character beyond ASCII."""
+        return all(text.isascii() for _, text in (*self.names, *self.templates))
+
 
 class _PrefixEntry(NamedTuple):
     """One word of a template's prefix, with how many of its words remain from there."""
@@ -77,33 +86,54 @@ def match_templates(documents: DataFrame, catalogue: Catalogue = Catalogue()) ->
     A block exactly at the threshold matches. A null or empty text has no blocks. Only word counts
     are shuffled, so a repeated row has its matches again.
     """
-    texts = texts_of(documents)
+    findings = _findings(texts_of(documents), catalogue)
+    return findings.where(F.col("match").isNotNull()).select("doc_id", "match.*")
+
+
+def _findings(texts: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Rows of a `doc_id` with a `match`, a `summary` of the text, or both. Every text has some."""
     vocabulary = _rarest_first(texts, catalogue)
     entries = _prefix_entries(catalogue, vocabulary)
-    index = pa.Table.from_pylist([entry._asdict() for entry in entries])
+    index = texts.sparkSession.createDataFrame(
+        pa.Table.from_pylist([entry._asdict() for entry in entries])
+    )
     fewest = min(entry.required for entry in entries)
 
     size = F.size("block_words")
-    blocks = _blocks(texts, vocabulary, {entry.word for entry in entries}, catalogue.stride)
+    blocks = _blocks(texts, catalogue, vocabulary, {entry.word for entry in entries})
     prefix = F.slice("block_words", 1, F.greatest(size - fewest + 1, F.lit(0)))
-    probes = blocks.select("*", F.posexplode(prefix).alias("place", "word"))
+    probes = blocks.select("*", F.posexplode_outer(prefix).alias("place", "probe"))
+
+    in_both_prefixes = F.col("probe") == F.col("word")
     long_enough = size >= F.col("required")
     enough_left = F.least(size - F.col("place"), "remaining") >= F.col("required")
-    candidates = probes.join(F.broadcast(documents.sparkSession.createDataFrame(index)), "word")
-    candidates = candidates.where(long_enough & enough_left)
-
     shared = F.array_intersect("block_words", "template_words")
     # A pair meets once for each shared word of its prefixes, and is kept at the first.
-    verified = (F.size(shared) >= F.col("required")) & (F.get(shared, 0) == F.col("word"))
-    containment = (F.size(shared) / F.size("template_words")).alias("containment")
-    return candidates.where(verified).select(
-        "doc_id", "block_start", "template", "label", containment
+    first_meeting = F.array_position(shared, F.col("word")) == 1
+    verified = (F.size(shared) >= F.col("required")) & first_meeting
+    joined = probes.join(
+        F.broadcast(index), in_both_prefixes & long_enough & enough_left & verified, "left"
     )
 
+    matched = F.col("template").isNotNull()
+    containment = (F.size(shared) / F.size("template_words")).alias("containment")
+    match = F.when(matched, F.struct("block_start", "template", "label", containment))
+    kept = joined.where(matched | F.col("summary").isNotNull())
+    return kept.select("doc_id", "summary", match.alias("match"))
+
 
-def _words(text: Column) -> Column:
-    # `lower` is far faster than `translate`, but would also change letters beyond ASCII.
-    folded = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+def _words(catalogue: Catalogue) -> Column:
+    """The words of `text`, in a case in which they can be compared with the catalogue's.
+
+    `lower` is far faster than `translate`, but also changes letters beyond ASCII. It is used
+    wherever that can neither make nor break a word of the catalogue.
+    """
+    text = F.col("text")
+    if catalogue.is_ascii:
+        harmless = ~text.contains(_KELVIN_SIGN)
+    else:
+        harmless = F.octet_length(text) == F.length(text)
+    folded = F.when(harmless, F.lower(text)).otherwise(
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     )
     return F.regexp_extract_all(folded, F.lit(_WORD), 0)
@@ -112,7 +142,7 @@ def _words(text: Column) -> Column:
 def _rarest_first(texts: DataFrame, catalogue: Catalogue) -> list[str]:
     """The words of the templates by their frequency in the corpus. No other word can be shared."""
     vocabulary = sorted({word for _, text in catalogue.templates for word in _words_in(text)})
-    words = texts.select(F.explode(_words(F.col("text"))).alias("word"))
+    words = texts.select(F.explode(_words(catalogue)).alias("word"))
     counts = dict(words.where(F.col("word").isin(vocabulary)).groupBy("word").count().collect())
     return sorted(vocabulary, key=lambda word: counts.get(word, 0))
 
@@ -129,40 +159,39 @@ def _prefix_entries(catalogue: Catalogue, vocabulary: list[str]) -> list[_Prefix
 
 
 def _blocks(
-    texts: DataFrame, vocabulary: list[str], prefix_words: set[str], stride: int
+    texts: DataFrame, catalogue: Catalogue, vocabulary: list[str], prefix_words: set[str]
 ) -> DataFrame:
-    """Each block's template words, rarest first, for the texts that hold any prefix word."""
+    """Each block's template words, rarest first. A text's first row carries its `summary`.
 
-    def cut(words: Column) -> Column:
-        def block(start: Column) -> Column:
-            held = F.array_intersect(F.lit(vocabulary), F.slice(words, start + 1, 2 * stride))
-            return F.struct(start.cast("long").alias("block_start"), held.alias("block_words"))
+    A text without any prefix word cannot match, and gets one row without a block.
+    """
+    words, stride = F.col("words"), catalogue.stride
 
-        latest_start = F.greatest(F.size(words) - stride - 1, F.lit(0))
-        starts = F.sequence(F.lit(0), latest_start, F.lit(stride))
-        promising = F.arrays_overlap(words, F.lit(sorted(prefix_words)))
-        return F.when(promising, F.transform(starts, block))
+    def block(start: Column) -> Column:
+        held = F.array_intersect(F.lit(vocabulary), F.slice(words, start + 1, 2 * stride))
+        return F.struct(start.cast("long").alias("block_start"), held.alias("block_words"))
 
-    return texts.select("doc_id", F.inline(evaluated_once(_words(F.col("text")), cut)))
+    latest_start = F.greatest(F.size(words) - stride - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), latest_start, F.lit(stride))
+    promising = F.arrays_overlap(words, F.lit(sorted(prefix_words)))
+    blocks = F.when(promising, F.transform(starts, block)).otherwise(F.array())
+    named = F.concat(*(_named_places(words, label, name) for label, name in catalogue.names))
+    summary = F.struct(F.size(words).cast("long").alias("n_words"), named.alias("named"))
+    rows = F.inline(F.arrays_zip(F.array(summary), blocks)).alias("summary", "block")
+    worded = texts.select("doc_id", _words(catalogue).alias("words"))
+    return worded.select("doc_id", rows).select("doc_id", "summary", "block.*")
 
 
-def _named_places(text: Column, names: Sequence[tuple[str, str]]) -> Column:
+def _named_places(words: Column, label: str, name: str) -> Column:
     """The `start` and `label` of every place where the words of a name stand in a row."""
-    phrases = [(label, _words_in(name)) for label, name in names]
-
-    def places_of(words: Column, label: str, phrase: list[str]) -> Column:
-        def place(word: Column, start: Column) -> Column:
-            here = (word == phrase[0]) & (F.slice(words, start + 1, len(phrase)) == F.lit(phrase))
-            return F.when(here, F.struct(start.alias("start"), F.lit(label).alias("label")))
+    phrase = _words_in(name)
 
-        return F.transform(words, place)
+    def place(word: Column, start: Column) -> Column:
+        here = (word == phrase[0]) & (F.slice(words, start + 1, len(phrase)) == F.lit(phrase))
+        return F.when(here, F.struct(start.alias("start"), F.lit(label).alias("label")))
 
-    def all_places(words: Column) -> Column:
-        return F.array_compact(F.concat(*(places_of(words, *phrase) for phrase in phrases)))
-
-    anywhere = "|".join(f"{_SEPARATOR}++".join(phrase) for _, phrase in phrases)
-    places = evaluated_once(_words(text), all_places)
-    return F.when(text.rlike(f"(?i){anywhere}"), places).otherwise(F.array())
+    possible = reduce(operator.and_, (F.array_contains(words, word) for word in phrase))
+    return F.when(possible, F.array_compact(F.transform(words, place))).otherwise(F.array())
 
 
 def scan_licenses(documents: DataFrame, catalogue: Catalogue = Catalogue()) -> DataFrame:
@@ -172,17 +201,10 @@ def scan_licenses(documents: DataFrame, catalogue: Catalogue = Catalogue()) -> D
     `match_templates`, and `labels` the sorted labels of both. The score is the best containment,
     or 0.5 for a mere name, or 0. A null or empty text has no words and empty lists.
     """
-    match = F.struct("block_start", "template", "label", "containment")
-    matched = match_templates(documents, catalogue).select("doc_id", match.alias("match"))
-    counted = texts_of(documents).select(
-        "doc_id",
-        F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"),
-        _named_places(F.col("text"), catalogue.names).alias("named"),
-    )
-    found = counted.unionByName(matched, allowMissingColumns=True).groupBy("doc_id")
+    found = _findings(texts_of(documents), catalogue).groupBy("doc_id")
     merged = found.agg(
-        F.max("n_words").alias("n_words"),
-        F.sort_array(F.max("named")).alias("named"),
+        F.max("summary.n_words").alias("n_words"),
+        F.sort_array(F.max("summary.named")).alias("named"),
         F.sort_array(F.collect_set("match")).alias("matches"),
     )
     labels = F.sort_array(F.array_union("named.label", "matches.label"))

@@ -71,6 +71,21 @@ def test_the_report_counts_names_by_word_and_adds_the_labels_of_notices(spark, t
     assert "Python" not in report._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_ascii_capitals_are_lowered(spark):
+    texts = ["KIT Terms É", "\u212aIT Terms", "K\u0130T Terms", "\u212a KIT TERMS", "CAFÉ", "CAFé"]
+    kit, cafe = ("kit", "kit terms"), ("cafe", "café")
+    for known, expected in (([kit], [0, 3]), ([kit, cafe], [0, 3, 5])):
+        rows = sorted(scan_licenses(documents(spark, texts), Catalogue(known, known)).collect())
+        assert [row.doc_id for row in rows if row.named] == expected
+        assert [row.doc_id for row in rows if row.matches] == expected
+
+
+def test_counts_names_and_matches_come_from_one_split_into_words(spark, tmp_path):
+    report = license_report(spark, data_folder(tmp_path, documents=document_rows(["MIT License"])))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_no_documents_have_no_licenses(spark):
     assert_rows(scan_licenses(documents(spark, [])), [])
 
