@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from skyrisk.operators.weather import attach_weather, current_during, enrich_with_weather
+from skyrisk.operators.weather import attach_weather, enrich_with_weather, needed_by
 from skyrisk.schemas import ENRICHED_RECORD
 from skyrisk.sources.polls import decode_state_vectors
 from tests.builders import T0, at, frame, observation, poll, state, vector
@@ -75,5 +75,5 @@ def test_enriched_record_names_the_flights_position_and_the_weathers_time(spark,
 
 def test_only_weather_that_can_be_current_is_read(spark, one_flight):
     rows = [observation(n, seconds) for n, seconds in enumerate([-1, 0.5, 3600, 3600.5])]
-    kept = current_during(frame(spark, "weather_observations", rows), one_flight)
+    kept = needed_by(frame(spark, "weather_observations", rows), one_flight)
     assert_rows(kept.select("observation_id"), [(1,), (2,)])
