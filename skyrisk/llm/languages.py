@@ -20,6 +20,7 @@ from skyrisk.llm.corpus import texts_of
 from skyrisk.llm.examples import FEATURE_ROWS, collect_examples, draw
 from skyrisk.llm.svm import OneVersusOne
 from skyrisk.llm.words import BLANKS_AND_SIGNS, Words
+from skyrisk.operators import joinable_summary
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 8_000
@@ -116,7 +117,8 @@ def fit_language_model(
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     labels = labelled.dropna(subset="doc_id").groupBy("doc_id").agg(F.min("lang").alias("label"))
-    turns = labels.join(labels.groupBy("label").count(), "label").select(
+    sizes = joinable_summary(labels, ["label"], F.count("*").alias("count"))
+    turns = labels.join(sizes, "label").select(
         "doc_id", "label", (draw() * F.col("count")).alias("turn")
     )
     features, languages = collect_examples(documents, turns, max_examples, text_features, _FEATURES)
