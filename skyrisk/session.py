@@ -3,10 +3,11 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -73,6 +74,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Run independent actions at once, so that small Spark jobs do not queue behind each other.
+
+    They stay in the caller's job group. A failure is raised only when all have ended, so that a
+    restarted job never meets a write of the failed one.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's Python functions inside the tasks that use them.
 

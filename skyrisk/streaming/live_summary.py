@@ -18,7 +18,7 @@ from skyrisk.plans.dashboard.panels import (
 )
 from skyrisk.plans.dashboard.trend import POINTS_SHOWN, count_seconds, point_columns
 from skyrisk.schemas import INT, record
-from skyrisk.session import cached, scratch_folder
+from skyrisk.session import cached, scratch_folder, side_by_side
 from skyrisk.sources.messages import ARRIVAL_ORDER
 from skyrisk.sources.outputs import MergeTable
 from skyrisk.sources.topics import CACHEABLE_BATCH_BYTES, enriched_topic
@@ -28,8 +28,8 @@ from skyrisk.streaming.job import Flow, StreamingJob, to_batches
 class LiveSummary(StreamingJob):
     """Keeps totals, top countries, latest alerts, recent flights and the risk trend stored.
 
-    Each batch is parsed once and merged into four small tables: the counts of each country,
-    the two lists, and the counts of the seconds that the trend still shows.
+    Each batch is parsed once and merged into four small tables at the same time: the counts of
+    each country, the two lists, and the counts of the seconds that the trend still shows.
     """
 
     def __init__(self, enriched: DataFrame, folder: str) -> None:
@@ -69,11 +69,17 @@ class LiveSummary(StreamingJob):
 
     def _store(self, records: DataFrame, label: str) -> None:
         latest = partial(last_overall, order=ARRIVAL_ORDER)
+        merges = [
+            partial(table.merge, changes, resolve, label)
+            for table, changes, resolve in (
+                (self.countries, count_countries(records), _add_countries),
+                (self.seconds, count_seconds(records), _add_seconds),
+                (self.alerts, alert_rows(records), partial(latest, count=ALERTS_SHOWN)),
+                (self.recent, recent_rows(records), partial(latest, count=RECENT_SHOWN)),
+            )
+        ]
         with cached(records):
-            self.countries.merge(count_countries(records), _add_countries, label)
-            self.seconds.merge(count_seconds(records), _add_seconds, label)
-            self.alerts.merge(alert_rows(records), partial(latest, count=ALERTS_SHOWN), label)
-            self.recent.merge(recent_rows(records), partial(latest, count=RECENT_SHOWN), label)
+            side_by_side(self.spark, *merges)
 
 
 def stream_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Choosing the folder for intermediate data."""
+"""Choosing the folder for intermediate data, and running actions side by side."""
 
+import time
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
-from skyrisk.session import scratch_folder, shared_folder
+from skyrisk.session import scratch_folder, shared_folder, side_by_side
 
 
 def stand_in_session(master: str, **settings: str) -> SimpleNamespace:
@@ -31,3 +33,30 @@ def test_a_single_machine_gets_one_temporary_folder():
     session = stand_in_session("local[4]")
     assert Path(shared_folder(session)).is_dir()
     assert shared_folder(session) == shared_folder(session)
+
+
+def test_actions_run_at_once_and_with_the_callers_properties(spark):
+    context, meeting, seen = spark.sparkContext, Barrier(2, timeout=30), []
+
+    def meet() -> None:
+        meeting.wait()
+        seen.append(context.getLocalProperty("owner"))
+
+    context.setLocalProperty("owner", "caller")
+    try:
+        side_by_side(spark, meet, meet)
+    finally:
+        context.setLocalProperty("owner", None)
+    assert seen == ["caller", "caller"]
+
+
+def test_a_failure_is_raised_when_the_other_actions_have_ended(spark):
+    ended = []
+
+    def linger() -> None:
+        time.sleep(0.2)
+        ended.append(True)
+
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, linger)
+    assert ended
