@@ -3,13 +3,12 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyrisk.functions.risk import RULE_MEASURES, risk_level, severity
 from skyrisk.functions.times import floor_to
 from skyrisk.operators import require
-from skyrisk.operators.sequences import Fold, running
 from skyrisk.sources.messages import MESSAGE_ID, decode_enriched, decode_flights
 from skyrisk.sources.tables import read_table, read_tables
 
@@ -51,20 +50,27 @@ def risk_rescore_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _audit_offsets(messages: DataFrame) -> DataFrame:
-    offsets = running(
-        messages.select(*_PARTITION, "msg_offset"),
-        keys=_PARTITION,
-        order=["msg_offset"],
-        sliced_by=floor_to("msg_offset", _OFFSETS_PER_SLICE),
-        before={"previous": Fold(F.max, "msg_offset")},
+    """Each offset is a stretch of one. They are merged slice by slice, and then the slices are."""
+    single = messages.select(
+        *_PARTITION,
+        floor_to("msg_offset", _OFFSETS_PER_SLICE).alias("slice"),
+        F.lit(1).alias("messages"),
+        *(F.col("msg_offset").alias(name) for name in ("first_offset", "last_offset")),
+        *(F.lit(0).alias(name) for name in ("missing_offsets", "largest_gap")),
     )
-    gap = F.zeroifnull(F.col("msg_offset") - F.col("previous") - 1)
-    return offsets.groupBy(*_PARTITION).agg(
-        F.count("*").alias("messages"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-        F.sum(gap).alias("missing_offsets"),
-        F.max(gap).alias("largest_gap"),
+    return _merge_stretches(_merge_stretches(single, [*_PARTITION, "slice"]), _PARTITION)
+
+
+def _merge_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:
+    """One stretch of offsets per key, with the gaps within its parts and those between them."""
+    previous = F.lag("last_offset").over(Window.partitionBy(*keys).orderBy("first_offset"))
+    spaced = stretches.withColumn("gap", F.greatest(F.col("first_offset") - previous - 1, F.lit(0)))
+    return spaced.groupBy(*keys).agg(
+        F.sum("messages").alias("messages"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.sum(F.col("missing_offsets") + F.col("gap")).alias("missing_offsets"),
+        F.max(F.greatest("largest_gap", "gap")).alias("largest_gap"),
     )
 
 
