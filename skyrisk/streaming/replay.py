@@ -7,14 +7,15 @@ without parsing, cache or per-key state. The job follows the log, in batches of
 """
 
 import logging
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyrisk.schemas import MESSAGE, TEXT, record
-from skyrisk.session import cached
 from skyrisk.sources.messages import ARRIVAL_ORDER
 from skyrisk.sources.outputs import AppendTable, MergeTable, OrderedLog
 from skyrisk.sources.topics import CACHEABLE_BATCH_BYTES, MESSAGE_BYTES, FolderTopic, Topic
@@ -95,25 +96,40 @@ class Replay(StreamingJob):
         """The log is written first and the progress last, so a replayed batch decides the same."""
         if self._progress.has_load(label):
             return
-        known = self._progress.read()
-        frontier = known.agg(F.max("frontier")).first()[0] or []
+        known = self._progress.read().collect()
+        frontier = known[0].frontier if known else []
         is_late = _place() <= _literal(frontier)
-        placed = arrivals.select("msg_partition", _place().alias("latest"), is_late.alias("late"))
-        partitions = placed.unionByName(known, allowMissingColumns=True).groupBy("msg_partition")
-        with cached(partitions.agg(F.max("latest").alias("latest"), F.count_if("late"))) as clocks:
-            rows = clocks.collect()
-            latest, late = [row.latest for row in rows] or [[0]], sum(row[2] for row in rows)
-            pending = self.waiting.read().unionByName(arrivals.where(~is_late))
-            self._log.append(pending.where(_place() <= _literal(self._horizon(latest))), label)
-            # Read back, because a run with other settings may have written this load.
-            frontier = max(frontier, self._log.last_file().agg(F.max(_place())).first()[0] or [])
-            if late:
-                log.warning("setting %d messages aside that came out of order", late)
-                reason = F.lit(OUT_OF_ORDER)
-                self.set_aside.append(arrivals.where(is_late).withColumn("reason", reason), label)
-            if rows and frontier < max(latest) or self.waiting.load_count():
-                self.waiting.replace(pending.where(_place() > _literal(frontier)), label)
-            self._progress.replace(clocks.withColumn("frontier", _literal(frontier)), label)
+        measures = (F.max(_place()).alias("latest"), F.count_if(is_late).alias("late"))
+        arrived = arrivals.groupBy("msg_partition").agg(*measures).collect()
+        clocks = _latest_by_partition(known + arrived)
+        latest = list(clocks.values()) or [[0]]
+
+        pending = self.waiting.read().unionByName(arrivals.where(~is_late))
+        frontier = max(frontier, self._append_due(pending, latest, label))
+        if late := sum(row.late for row in arrived):
+            log.warning("setting %d messages aside that came out of order", late)
+            reason = F.lit(OUT_OF_ORDER)
+            self.set_aside.append(arrivals.where(is_late).withColumn("reason", reason), label)
+        if clocks and frontier < max(latest):
+            self.waiting.replace(pending.where(_place() > _literal(frontier)), label)
+        elif self.waiting.load_count():
+            self.waiting.replace(pending.limit(0), label)
+        self._save_progress(clocks, frontier, label)
+
+    def _append_due(self, pending: DataFrame, latest: list[Place], label: str) -> Place:
+        """Add the messages up to the horizon to the log, and return the place of the last."""
+        horizon, is_new = self._horizon(latest), not self._log.has_load(label)
+        self._log.append(pending.where(_place() <= _literal(horizon)), label)
+        if is_new and horizon in latest:
+            return horizon
+        # Read back: the horizon is a mere time, or a run with other settings wrote this load.
+        return self._log.last_file().agg(F.max(_place())).first()[0] or []
+
+    def _save_progress(self, clocks: dict[int, Place], frontier: Place, label: str) -> None:
+        schema = self._progress.schema
+        columns = [list(clocks), list(clocks.values()), [frontier] * len(clocks)]
+        progress = self.spark.createDataFrame(pa.table(columns, schema.names), schema)
+        self._progress.replace(progress.coalesce(1), label)
 
     def _horizon(self, latest: list[Place]) -> Place:
         """How far it is safe to deliver, given the latest message of each partition."""
@@ -148,6 +164,15 @@ class OrderedJob(StreamingJob):
         return super().catch_up()
 
 
+def _latest_by_partition(rows: list[Row]) -> dict[int, Place]:
+    """The greatest `latest` of each `msg_partition`. As in Spark, a null precedes any number."""
+
+    def order(row: Row) -> list[float]:
+        return [-math.inf if part is None else part for part in row.latest]
+
+    return {row.msg_partition: row.latest for row in sorted(rows, key=order)}
+
+
 def _place() -> Column:
     return F.array(F.unix_micros("msg_time"), "msg_partition", "msg_offset")
 

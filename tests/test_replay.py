@@ -4,9 +4,11 @@ from datetime import timedelta
 from operator import itemgetter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from skyrisk.definitions import sql_definition
 from skyrisk.sources.messages import MESSAGE_ID
+from skyrisk.sources.outputs import MergeTable, OrderedLog
 from skyrisk.sources.topics import FolderTopic, enriched_topic, raw_topic
 from skyrisk.streaming.aircraft_events import LostContacts, RiskChanges
 from skyrisk.streaming.job import to_batches
@@ -16,7 +18,7 @@ from skyrisk.streaming.replay import Replay
 from skyrisk.streaming.windows import EventTimeCountryStats
 from tests.awkward import awkward_tables
 from tests.background import run_selected
-from tests.builders import add_file, flight_record, in_arrival_order, message
+from tests.builders import T0, add_file, flight_record, in_arrival_order, message
 from tests.compare import assert_rows, rows_of, run_sql
 
 # A limit in bytes under which every batch is a single file.
@@ -112,3 +114,55 @@ def test_a_message_behind_the_frontier_is_set_aside_and_not_lost(spark, tmp_path
         counted = sum(row.flight_count for row in job.catch_up().collect())
     assert counted == 3
     assert_rows(job.set_aside().select("msg_offset", "reason"), [(10, "out_of_order")])
+
+
+def micros(seconds: int) -> int:
+    return (T0 + seconds) * 1_000_000
+
+
+def offsets(rows) -> list[int]:
+    return sorted(row.msg_offset for row in rows.select("msg_offset").collect())
+
+
+@pytest.fixture
+def replay_of_six(spark, tmp_path):
+    """Six messages in two partitions, whose offsets are their seconds: 0, 10 and so on."""
+    rows = [message(10 * n, {}, 10 * n, n % 2) for n in range(6)]
+    topic = FolderTopic(add_file(tmp_path, "flight_messages", rows))
+    return Replay(spark, topic, str(tmp_path / "job"))
+
+
+def test_delivering_all_that_waits_reads_messages_only_to_sort_them(replay_of_six, monkeypatch):
+    assert offsets(replay_of_six.catch_up(micros(25))) == [0, 10, 20]
+    scanned, replace = [], MergeTable.replace
+
+    def note_scans_and_replace(table, rows, label):
+        scanned.extend(rows.inputFiles())
+        replace(table, rows, label)
+
+    monkeypatch.setattr(MergeTable, "replace", note_scans_and_replace)
+    monkeypatch.setattr(OrderedLog, "last_file", lambda _: pytest.fail("the log was read back"))
+    assert offsets(replay_of_six.catch_up()) == [0, 10, 20, 30, 40, 50]
+    assert replay_of_six.waiting.read().isEmpty() and not scanned
+
+
+def test_a_load_from_a_crashed_run_with_an_earlier_stop_loses_nothing(replay_of_six, monkeypatch):
+    def crash(*_):
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(MergeTable, "replace", crash)
+        replay_of_six.catch_up(micros(25))
+    assert offsets(replay_of_six.catch_up()) == [0, 10, 20]
+    assert offsets(replay_of_six.waiting.read()) == [30, 40, 50]
+    assert offsets(replay_of_six.catch_up()) == [0, 10, 20, 30, 40, 50]
+
+
+def test_progress_survives_empty_batches_repeats_and_messages_without_a_time(spark, tmp_path):
+    timeless = message(2, None) | {"msg_time": None}
+    for rows in ([], [message(1, {}, 10)] * 2, [timeless], [], [message(3, None, 20)]):
+        topic = FolderTopic(add_file(tmp_path, "flight_messages", rows))
+        replay = Replay(spark, topic, str(tmp_path / "job"))
+        delivered = replay.catch_up()
+    assert offsets(delivered) == [1, 1, 3]
+    assert offsets(replay.set_aside.read()) == [2]
