Cut texts into words faster in the licence scan

Symptom: license_report used 261 CPU seconds per GB, nearly all of it in the JVM.
Evidence: Timed expression by expression, cutting the text into words was the main cost of both passes; its pattern made Java test four ranges in turn for every character.
Fix: List the same 66 separators one by one, so that the pattern looks each character up in a table.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1623 -> 318 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 74 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 12980 -> 1242 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 153 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 637 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -33,7 +33,9 @@ MAX_TEMPLATE_WORDS = 100_000
 # The score of a document that names a licence but holds no template.
 MENTION_SCORE = 0.5
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one: Java looks single characters up in a table, but tests each range in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # The only character beyond ASCII whose lower case is all ASCII.
 _KELVIN_SIGN = "\u212a"

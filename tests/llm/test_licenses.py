@@ -1,5 +1,6 @@
 """The containment join against comparing every block with every template."""
 
+import re
 from fractions import Fraction
 from random import Random
 
@@ -86,6 +87,24 @@ def test_counts_names_and_matches_come_from_one_split_into_words(spark, tmp_path
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_words_are_cut_without_testing_ranges_of_characters(spark, tmp_path):
+    report = license_report(spark, data_folder(tmp_path, documents=document_rows(["MIT License"])))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    (separators,) = re.findall(r"regexp_extract_all\(.*\[\^(.*?)\]\+", plan)
+    assert "-" not in separators
+
+
+def test_all_ascii_but_letters_and_digits_parts_words_and_nothing_else_does(spark):
+    between = [*map(chr, range(0x180)), "\u2003", "\u2028", "\ufffd", "😀"]
+    texts = [*ODD_TEXTS, *(f"{char}mit{char}license{char}" for char in between)]
+    report = scan_licenses(untidy(documents(spark, texts))).select("doc_id", "n_words", "labels")
+    expected = [
+        (doc_id, len(words), ["mit"] if words == ["mit", "license"] else [])
+        for doc_id, words in enumerate(map(plain_words, texts))
+    ]
+    assert_rows(report, expected)
+
+
 def test_no_documents_have_no_licenses(spark):
     assert_rows(scan_licenses(documents(spark, [])), [])
 
