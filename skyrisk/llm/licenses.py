Search for licences only in texts that can hold one

Symptom: license_report's matching pass took 53 JVM seconds, against 31 for the pass that only counts the same words.
Evidence: The searches for names and blocks run interpreted and walked every text's words four times; the pass cost almost as much when no text had a block to match.
Fix: One overlap test in generated code, against the templates' prefix words and one word of each name, decides which texts hand their words on; every text is still counted.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1623 -> 318 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 74 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 12980 -> 1242 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 153 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 637 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -178,12 +178,31 @@ def _blocks(
     promising = F.arrays_overlap(words, F.lit(sorted(prefix_words)))
     blocks = F.when(promising, F.transform(starts, block)).otherwise(F.array())
     named = F.concat(*(_named_places(words, label, name) for label, name in catalogue.names))
-    summary = F.struct(F.size(words).cast("long").alias("n_words"), named.alias("named"))
+    summary = F.struct("n_words", named.alias("named"))
     rows = F.inline(F.arrays_zip(F.array(summary), blocks)).alias("summary", "block")
-    worded = texts.select("doc_id", _words(catalogue).alias("words"))
+    worded = _screened(texts, catalogue, prefix_words | _rarest_of_names(catalogue, vocabulary))
     return worded.select("doc_id", rows).select("doc_id", "summary", "block.*")
 
 
+def _rarest_of_names(catalogue: Catalogue, vocabulary: list[str]) -> set[str]:
+    """One word of each name: the rarest, or one that is in no template and so was not counted."""
+    ranks = {word: rank for rank, word in enumerate(vocabulary)}
+    phrases = (_words_in(name) for _, name in catalogue.names)
+    return {min(phrase, key=lambda word: ranks.get(word, -1)) for phrase in phrases}
+
+
+def _screened(texts: DataFrame, catalogue: Catalogue, clues: set[str]) -> DataFrame:
+    """Each text's `n_words`, and its `words` if one of the `clues` is among them.
+
+    This test runs as generated code. The searches for names and blocks are interpreted, so they
+    are spared the words of texts in which they can find nothing.
+    """
+    words = F.col("words")
+    kept = F.when(F.arrays_overlap(words, F.lit(sorted(clues))), words).otherwise(F.array())
+    worded = texts.select("doc_id", _words(catalogue).alias("words"))
+    return worded.select("doc_id", F.size(words).cast("long").alias("n_words"), kept.alias("words"))
+
+
 def _named_places(words: Column, label: str, name: str) -> Column:
     """The `start` and `label` of every place where the words of a name stand in a row."""
     phrase = _words_in(name)

@@ -105,6 +105,23 @@ def test_all_ascii_but_letters_and_digits_parts_words_and_nothing_else_does(spar
     assert_rows(report, expected)
 
 
+def test_texts_are_screened_in_generated_code_before_they_are_searched(spark, tmp_path):
+    report = license_report(spark, data_folder(tmp_path, documents=document_rows(["MIT License"])))
+    report.collect()
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\*\(\d+\) Project .*arrays_overlap", plan)
+
+
+def test_a_name_is_found_in_a_text_without_any_rare_word_of_a_template(spark):
+    names = [("common", "the terms"), ("uncounted", "kit deed"), ("mixed", "the pact")]
+    catalogue = Catalogue(names, [("notice", "granted under the terms")])
+    texts = ["see the terms", "a Kit deed", "the pact", "terms the kit pact", "none here", "", None]
+    report = scan_licenses(untidy(documents(spark, texts)), catalogue)
+    named = [(0, 3, [1], ["common"]), (1, 3, [1], ["uncounted"]), (2, 2, [0], ["mixed"])]
+    others = [(3, 4, [], []), (4, 2, [], []), (5, 0, [], []), (6, 0, [], [])]
+    assert_rows(report.select("doc_id", "n_words", "named.start", "labels"), named + others)
+
+
 def test_no_documents_have_no_licenses(spark):
     assert_rows(scan_licenses(documents(spark, [])), [])
 
