@@ -14,7 +14,7 @@ from skyrisk.operators.sampling import Sampling
 from skyrisk.operators.weather import enrich_with_weather, needed_by
 from skyrisk.plans.collection.summaries import risk_mix
 from skyrisk.schemas import ENRICHED_RECORD, FLIGHT_RECORD
-from skyrisk.session import cached, scratch_folder
+from skyrisk.session import cached, kept_on_disk, scratch_folder
 from skyrisk.sources.archives import (
     ENRICHED_ARCHIVE,
     FLIGHT_ARCHIVE,
@@ -63,15 +63,14 @@ def collect_dataset(
     A sampled flight without current weather is dropped, not replaced by another.
     """
     run_epoch = _or_now(run_epoch)
-    with cached(sample_state_vectors(polls, Sampling(sample_size), box)) as sample:
-        weather = needed_by(observations, sample)
-        enriched = enrich_with_weather(sample, weather).drop("observation_id")
-        archive_path = write_json_archive(enriched, output_folder, ENRICHED_ARCHIVE, run_epoch)
-
-    features = feature_table(read_json_archive(polls.sparkSession, archive_path, ENRICHED_RECORD))
     features_path = f"{output_folder.rstrip('/')}/features_{run_epoch}.csv"
     mix = Observation()
-    write_feature_csv(features.observe(mix, *risk_mix("delay_risk")), features_path)
+    with cached(sample_state_vectors(polls, Sampling(sample_size), box)) as sample:
+        weather = needed_by(observations, sample)
+        with kept_on_disk(enrich_with_weather(sample, weather).drop("observation_id")) as enriched:
+            archive_path = write_json_archive(enriched, output_folder, ENRICHED_ARCHIVE, run_epoch)
+            features = feature_table(enriched).observe(mix, *risk_mix("delay_risk"))
+            write_feature_csv(features, features_path)
     log.info("run %d saved to %s, risk mix: %s", run_epoch, output_folder, mix.get)
     return Dataset(archive_path, features_path, mix.get)
 

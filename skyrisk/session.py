@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -74,6 +75,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors' disks while they are written to several outputs.
+
+    Adaptive execution is allowed to size the partitions. By default Spark would keep every shuffle
+    partition, however small, and each would become a file of each output.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_ADAPTIVE_CACHE_SETTING)
+    settings.set(_ADAPTIVE_CACHE_SETTING, "true")
+    try:
+        rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        settings.set(_ADAPTIVE_CACHE_SETTING, before)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], None]) -> None:
     """Run independent actions at once, so that small Spark jobs do not queue behind each other.
 

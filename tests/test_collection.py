@@ -1,6 +1,7 @@
 """What collection and publishing jobs write can be read back unchanged."""
 
 import json
+import math
 from datetime import datetime
 from pathlib import Path
 
@@ -8,8 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skyrisk.operators.features import FEATURE_SOURCES
+from skyrisk.operators.features import FEATURE_SOURCES, feature_table
 from skyrisk.plans.airports.conditions import check_airports
+from skyrisk.plans.collection import runs
 from skyrisk.plans.collection.decoding import export_features
 from skyrisk.plans.collection.publishing import (
     publish_archives,
@@ -17,10 +19,10 @@ from skyrisk.plans.collection.publishing import (
     publish_states,
 )
 from skyrisk.plans.collection.runs import collect_dataset, collect_snapshots
-from skyrisk.plans.collection.summaries import preview_features
+from skyrisk.plans.collection.summaries import preview_features, risk_mix
 from skyrisk.schemas import ENRICHED_RECORD, FLIGHT_RECORD, LONG, STATE_VECTOR
-from skyrisk.sources.archives import read_all_archives, read_latest_archive
-from skyrisk.sources.feature_csv import read_feature_csv
+from skyrisk.sources.archives import read_all_archives, read_json_archive, read_latest_archive
+from skyrisk.sources.feature_csv import read_feature_csv, write_feature_csv
 from skyrisk.sources.topics import (
     FolderTopic,
     KafkaTopic,
@@ -84,6 +86,47 @@ def test_a_run_stamps_both_outputs_and_reports_its_risk_mix(dataset):
     assert set(json.loads(lines[0])) >= set(ENRICHED_RECORD.names)
 
 
+def test_features_need_neither_the_archive_nor_a_second_lookup(spark, polls, tmp_path, monkeypatch):
+    sources = []
+
+    def note_sources_and_write(features, path):
+        leaves = features._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sources.extend(leaves.apply(n).nodeName() for n in range(leaves.size()))
+        write_feature_csv(features, path)
+
+    monkeypatch.setattr(runs, "write_feature_csv", note_sources_and_write)
+    observations = frame(spark, "weather_observations", [builders.observation(1)])
+    collect_dataset(polls, observations, str(tmp_path))
+    assert sources == ["InMemoryRelation"]
+
+
+@pytest.mark.parametrize(("copies", "cells", "total"), [(2, 2, 6), (2, 0, 0), (0, 2, 0)])
+def test_features_and_risk_mix_are_those_of_the_archive(spark, tmp_path, copies, cells, total):
+    def lines(folder: str) -> list[bytes]:
+        parts = Path(folder).glob("*.csv")
+        return sorted(line for part in parts for line in part.read_bytes().splitlines()[1:])
+
+    # The garbled names and impossible measures are made up for the test.
+    states = [
+        vector(callsign='a,"b"\nc', origin_country=""),
+        vector(callsign=None, origin_country=None, velocity=None),
+        vector(origin_country=" Tüst\x00\ud800 ", latitude=41.5, vertical_rate=-0.0),
+    ]
+    weather = [
+        builders.observation(1, temperature=math.nan, wind_speed=math.inf, pressure=-0.0),
+        builders.observation(2, latitude=41.5, **dict.fromkeys(builders.CALM)),
+    ]
+    polls = frame(spark, "state_payloads", [poll(1, {"time": T0, "states": states})] * copies)
+    observations = frame(spark, "weather_observations", weather[:cells])
+    dataset = collect_dataset(polls, observations, str(tmp_path))
+
+    archived = feature_table(read_json_archive(spark, dataset.archive_path, ENRICHED_RECORD))
+    write_feature_csv(archived, expected := str(tmp_path / "expected"))
+    assert lines(dataset.features_path) == lines(expected)
+    assert dataset.risk_mix == archived.agg(*risk_mix("delay_risk")).first().asDict()
+    assert dataset.risk_mix["total"] == total
+
+
 def test_an_existing_archive_is_never_replaced(polls, tmp_path):
     collect_snapshots(polls, str(tmp_path), run_epoch=1)
     with pytest.raises(FileExistsError, match="already exists"):

@@ -1,4 +1,4 @@
-"""Choosing the folder for intermediate data, and running actions side by side."""
+"""Choosing where intermediate data is kept, and running actions side by side."""
 
 import time
 from pathlib import Path
@@ -6,8 +6,9 @@ from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
+from pyspark import StorageLevel
 
-from skyrisk.session import scratch_folder, shared_folder, side_by_side
+from skyrisk.session import kept_on_disk, scratch_folder, shared_folder, side_by_side
 
 
 def stand_in_session(master: str, **settings: str) -> SimpleNamespace:
@@ -35,6 +36,16 @@ def test_a_single_machine_gets_one_temporary_folder():
     assert shared_folder(session) == shared_folder(session)
 
 
+def test_few_rows_kept_on_disk_make_one_file_and_leave_the_session_as_it_was(spark, tmp_path):
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(setting)
+    with kept_on_disk(spark.range(100).repartition("id")) as rows:
+        assert rows.storageLevel == StorageLevel.DISK_ONLY
+        rows.write.json(str(tmp_path / "rows"))
+    assert len(list(tmp_path.glob("rows/part-*"))) == 1
+    assert rows.storageLevel == StorageLevel.NONE and spark.conf.get(setting) == before
+
+
 def test_actions_run_at_once_and_with_the_callers_properties(spark):
     context, meeting, seen = spark.sparkContext, Barrier(2, timeout=30), []
 
